@@ -1,6 +1,6 @@
 """The run and the country that the named queries describe unless the caller passes others.
 
-Queries never read the wall clock, so the same tables always give the same answer.
+With them, the same tables always give the same answer. Passing None for an instant selects the wall clock.
 """
 
 from datetime import UTC, date, datetime

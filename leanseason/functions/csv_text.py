@@ -14,7 +14,7 @@ _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_BODY}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
 

@@ -39,6 +39,11 @@ def as_utc(instant: datetime) -> datetime:
     return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def or_now(instant: datetime | None) -> datetime:
+    """The given instant, or the wall clock if there is none."""
+    return as_utc(instant) if instant else datetime.now(UTC)
+
+
 def start_of_day(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 

@@ -26,7 +26,7 @@ BACKFILL_BATCHES = Table(
 )
 
 
-def backfill_prices(store: Store, pages: DataFrame, loaded_at: datetime) -> DataFrame:
+def backfill_prices(store: Store, pages: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Load the days that are not loaded yet, oldest first, and return the counts of all days.
 
     A day's rows and its counts are committed together. After a failure, calling this again therefore

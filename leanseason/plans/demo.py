@@ -1,0 +1,48 @@
+"""Made-up prices for a demonstration serving store. They must never go into one that holds real data."""
+
+from __future__ import annotations
+
+import math
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leanseason.schemas import SERVED_PRICES
+from leanseason.storage.store import Store
+from leanseason.storage.writes import upsert
+
+# The shape of a demonstration series, as shares of its base price.
+MONTHLY_DRIFT = 0.003
+SEASONAL_SWING = 0.06
+NOISE_RANGE = (-0.04, 0.07)
+
+LOCAL_PER_USD = 600
+MARKET_COUNT = 3
+
+
+def demo_prices(base_prices: DataFrame, first_month: date, last_month: date, seed: int = 0) -> DataFrame:
+    """Serving price rows for every month, from one ``price`` per country, commodity, unit and currency.
+
+    The noise is a hash of the row's key, so it does not depend on partitioning or on retried tasks.
+    """
+    months = F.sequence(F.lit(first_month.replace(day=1)), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *SERVED_PRICES.key), F.lit(2**32)) / 2**32
+    noise = NOISE_RANGE[0] + draw * (NOISE_RANGE[1] - NOISE_RANGE[0])
+    season = F.sin(F.month("period") * math.tau / 12) * SEASONAL_SWING
+    price = F.round(F.col("price") * (1 + F.col("elapsed") * MONTHLY_DRIFT + season + noise), 2)
+    return base_prices.select("*", F.posexplode(months).alias("elapsed", "period")).select(
+        *SERVED_PRICES.key,
+        "unit",
+        "currency",
+        price.alias("avg_price_local"),
+        (price / LOCAL_PER_USD).alias("avg_price_usd"),
+        F.lit(MARKET_COUNT).alias("market_count"),
+        F.lit(0).alias("null_price_count"),
+    )
+
+
+def seed_demo_store(store: Store, prices: DataFrame) -> int:
+    """Upsert demonstration prices. Rows that exist already take only the two prices."""
+    with store.transaction() as transaction:
+        return upsert(transaction, SERVED_PRICES, prices, update=("avg_price_local", "avg_price_usd"))

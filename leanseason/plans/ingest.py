@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.functions.dates import as_utc, rolling_window, time_within, utc_date
+from leanseason.functions.dates import or_now, rolling_window, time_within, utc_date
 from leanseason.operators.execution import cached, concurrently, with_retries
 from leanseason.operators.keyed import first_per_key
 from leanseason.schemas import (
@@ -108,12 +108,13 @@ def load_records(
     transaction: Transaction,
     feed: Feed,
     judged: DataFrame,
-    loaded_at: datetime,
+    loaded_at: datetime | None = None,
     window: tuple[date | None, date | None] = (None, None),
 ) -> LoadReport:
     """Quarantine the unusable records and insert the first record of each unseen key in the window.
 
-    ``judged`` is read several times and should be cached.
+    New rows are stamped ``loaded_at``, by default the present. ``judged`` is read several times and
+    should be cached.
     """
     in_window = time_within(*window)
     period = F.when(F.col("reason").isNull() & in_window, utc_date("time").cast("string")).alias("period")
@@ -122,7 +123,7 @@ def load_records(
     submitted = {row.period: row.records for row in tally if row.period}
 
     firsts = first_per_key(accepted(judged).where(in_window), feed.target.key, ARRIVAL)
-    batch = firsts.withColumn("ingested_at", F.lit(as_utc(loaded_at)))
+    batch = firsts.withColumn("ingested_at", F.lit(or_now(loaded_at)))
     inserted, _ = concurrently(
         judged.sparkSession,
         lambda: insert_new(transaction, feed.target, batch, periods=submitted.keys()),
@@ -141,7 +142,7 @@ def load_records(
 
 
 def load_month(
-    store: Store, feed: Feed, pages: DataFrame, logical_date: date, loaded_at: datetime
+    store: Store, feed: Feed, pages: DataFrame, logical_date: date, loaded_at: datetime | None = None
 ) -> LoadReport:
     """Load a feed's rolling window in one commit, with its rejects and a count of what was fetched."""
     window = rolling_window(logical_date)
@@ -156,7 +157,7 @@ def load_month(
 
 
 def ingest_month(
-    store: Store, pages: Mapping[Feed, DataFrame], logical_date: date, loaded_at: datetime
+    store: Store, pages: Mapping[Feed, DataFrame], logical_date: date, loaded_at: datetime | None = None
 ) -> list[Gate]:
     """Load and gate each feed independently, and release the transformation only if all gates pass."""
     since = time_within(rolling_window(logical_date)[0], None)

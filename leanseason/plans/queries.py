@@ -21,7 +21,7 @@ from leanseason.marts.core import PRICE_COLUMNS, read_indicators, read_prices
 from leanseason.marts.prices import PUBLIC_COLUMNS, RUNNING_PRICES_MONTHLY
 from leanseason.marts.risk import RISK_SCORE_MONTHLY
 from leanseason.operators.execution import concurrently
-from leanseason.plans import dashboards, direct, ingest, refresh, revisions, snapshots, sync, warehouse
+from leanseason.plans import backfill, dashboards, direct, ingest, refresh, revisions, snapshots, sync, warehouse
 from leanseason.plans.ingest import FEEDS, INDICATORS, PRICES, Feed
 from leanseason.plans.reports import report_rows
 from leanseason.schemas import (
@@ -49,7 +49,7 @@ def ingest_prices_monthly(
     spark: SparkSession,
     data_dir: str,
     logical_date: date = LOGICAL_DATE,
-    loaded_at: datetime = LOADED_AT,
+    loaded_at: datetime | None = LOADED_AT,
     output: str | None = None,
 ) -> DataFrame:
     """Insert the unseen prices of the landed pages into the raw price table, and return the table."""
@@ -60,7 +60,7 @@ def ingest_macro_monthly(
     spark: SparkSession,
     data_dir: str,
     logical_date: date = LOGICAL_DATE,
-    loaded_at: datetime = LOADED_AT,
+    loaded_at: datetime | None = LOADED_AT,
     output: str | None = None,
 ) -> DataFrame:
     """Insert the unseen values of the landed pages into the raw indicator table, and return the table."""
@@ -71,7 +71,7 @@ def ingest_monthly_with_gate(
     spark: SparkSession,
     data_dir: str,
     logical_date: date = LOGICAL_DATE,
-    loaded_at: datetime = LOADED_AT,
+    loaded_at: datetime | None = LOADED_AT,
     output: str | None = None,
 ) -> DataFrame:
     """Run both monthly loads and their gates, then both again to show that a replay inserts nothing."""
@@ -89,6 +89,14 @@ def ingest_monthly_with_gate(
     return report_rows(spark, rows, f"source string, {counts}, passed boolean, replay_inserted bigint")
 
 
+def backfill_prices(
+    spark: SparkSession, data_dir: str, loaded_at: datetime | None = LOADED_AT, output: str | None = None
+) -> DataFrame:
+    """Load all landed price history day by day, resuming where a run stopped, and return each day's counts."""
+    store = _seeded(open_store(spark, output), data_dir, RAW_PRICES)
+    return backfill.backfill_prices(store, read_landed(spark, data_dir, PRICE_PAGES), loaded_at)
+
+
 def rejected_price_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every unusable price page and record with its reason, and return the quarantine table."""
     return _quarantine(open_store(spark, output), data_dir, PRICES)
@@ -100,7 +108,7 @@ def rejected_macro_records(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def upsert_price_revisions(
-    spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT, output: str | None = None
+    spark: SparkSession, data_dir: str, loaded_at: datetime | None = LOADED_AT, output: str | None = None
 ) -> DataFrame:
     """Merge landed prices into the raw table, revisions included, and return it with each row's outcome."""
     store = _seeded(open_store(spark, output), data_dir, RAW_PRICES)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.functions.dates import as_utc
+from leanseason.functions.dates import or_now
 from leanseason.operators.execution import cached
 from leanseason.operators.keyed import last_per_key
 from leanseason.operators.merge import differs
@@ -28,7 +28,7 @@ _KEY = list(RAW_PRICES.key)
 PRICE_CHANGES = Table("price_changes", (*RAW_PRICES.fields, Field("outcome", "string")), key=RAW_PRICES.key)
 
 
-def merge_price_revisions(store: Store, pages: DataFrame, loaded_at: datetime) -> int:
+def merge_price_revisions(store: Store, pages: DataFrame, loaded_at: datetime | None = None) -> int:
     """Merge each key's last landed record into the raw prices; return how many rows that changed.
 
     A revision replaces both prices and the load time, and keeps the stored unit and currency.
@@ -40,7 +40,7 @@ def merge_price_revisions(store: Store, pages: DataFrame, loaded_at: datetime) -
         outcome = F.when(old.isNull(), "inserted").when(differs(old, new, _PRICES), "updated")
         changes = (
             landed.join(stored.select(*_KEY, new.alias("old")), _KEY, "left")
-            .withColumns({"outcome": outcome, "ingested_at": F.lit(as_utc(loaded_at))})
+            .withColumns({"outcome": outcome, "ingested_at": F.lit(or_now(loaded_at))})
             .where(F.col("outcome").isNotNull())
         )
         changed = transaction.replace(PRICE_CHANGES, changes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def price_ingest(loaded_at: datetime | None = None) -> StreamJob:
 
     def apply(transaction: Transaction, pages: DataFrame) -> None:
         with cached(PRICES.judge(spread(pages))) as judged:
-            load_records(transaction, PRICES, judged, loaded_at or datetime.now(UTC))
+            load_records(transaction, PRICES, judged, loaded_at)
 
     return StreamJob("price_ingest", PRICE_PAGES, apply)
 

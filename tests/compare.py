@@ -31,7 +31,7 @@ def sorted_rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     with connect(data_dir) as connection:
-        expected = connection.execute(sql).to_arrow_table()
+        expected = connection.sql(sql).to_arrow_table()
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), [_plain(row) for row in expected.to_pylist()])
 

@@ -1,42 +1,69 @@
-"""Every query that SQL can state returns what DuckDB makes of that SQL."""
+"""Every query runs on sample, awkward and empty tables, and returns what its SQL does if it has any."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from leanseason.plans import queries as jobs
+from leanseason.plans.warehouse import GateClosed
 from leanseason.registry import named_queries
+from leanseason.serving.reads import InvalidRead
 from leanseason.sources import sql as sources_sql
-from tests.compare import assert_matches_sql
+from tests import awkward, build
+from tests.compare import assert_matches_sql, rows_of
 
 QUERIES = named_queries()
 
+# SQL for all columns but ``raw_text``, whose form is free.
+QUARANTINE_SQL = {
+    "rejected_price_records": sources_sql.PRICE_REJECTION_REASONS,
+    "rejected_macro_records": sources_sql.MACRO_REJECTION_REASONS,
+}
+
+REFUSED_ON_EMPTY_TABLES = {
+    "warehouse_run_monthly": GateClosed,
+    "read_food_prices": InvalidRead,
+    "read_macro_indicators": InvalidRead,
+    "read_risk_scores": InvalidRead,
+}
+
 
 def sql_of(name: str) -> str | None:
     module = QUERIES[name].__module__.removesuffix("queries") + "sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.fixture(params=["sf0.01"])
-def data_dir(request, data_root):
-    return data_root / request.param
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark, str(data_dir))
+    if name in QUARANTINE_SQL:
+        assert_matches_sql(result.drop("raw_text"), QUARANTINE_SQL[name], data_dir)
+    elif sql := sql_of(name):
+        assert_matches_sql(result, sql, data_dir)
+    else:
+        rows_of(result)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), sql_of(name), data_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root, tmp_path_factory):
+    """The selected cases, started ahead on a few threads: one small query leaves most cores idle."""
+    folders = {
+        "sample": data_root / "sf0.001",
+        "awkward": build.data_folder(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        "empty": build.data_folder(tmp_path_factory.mktemp("empty"), {}),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(p["name"], p["tables"]): pool.submit(check, spark, p["name"], folders[p["tables"]]) for p in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (jobs.rejected_price_records, sources_sql.PRICE_REJECTION_REASONS),
-        (jobs.rejected_macro_records, sources_sql.MACRO_REJECTION_REASONS),
-    ],
-    ids=["prices", "indicators"],
-)
-def test_quarantine_gives_the_reasons_that_sql_gives(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, str(data_dir)).drop("raw_text"), sql, data_dir)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query(outcomes, name, tables):
+    refusal = REFUSED_ON_EMPTY_TABLES.get(name) if tables == "empty" else None
+    with pytest.raises(refusal) if refusal else nullcontext():
+        outcomes[name, tables].result()
