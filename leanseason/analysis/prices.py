@@ -9,6 +9,7 @@ from leanseason.functions.dates import month_number
 from leanseason.marts.core import PRICE_SERIES
 from leanseason.marts.indicators import inflation_rates
 from leanseason.marts.prices import GRAIN
+from leanseason.operators.groups import join_groups
 from leanseason.operators.ranking import middle_values
 from leanseason.operators.series import in_time
 
@@ -56,7 +57,7 @@ def estimated_usd_prices(raw_prices: DataFrame) -> DataFrame:
     """The rows that have only a local price, with the dollar price that the implied rate gives."""
     lacking = raw_prices.where(F.col("price_local").isNotNull() & F.col("price_usd").isNull())
     estimate = (F.col("price_local").cast("double") / F.col("rate")).alias("estimated_usd")
-    rated = lacking.join(implied_exchange_rates(raw_prices), ["currency", "time"], "left")
+    rated = join_groups(lacking, implied_exchange_rates(raw_prices), ["currency", "time"], "left")
     return rated.select("time", *PRICE_SERIES, "currency", "price_local", "rate", estimate)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leanseason.functions.bands import CRITICAL_RISK, HIGH_RISK, risk_level
 from leanseason.functions.dates import as_utc, month_number
-from leanseason.functions.numbers import decimal_mean, relative_change, settled
+from leanseason.functions.numbers import price_mean, relative_change, settled
 from leanseason.marts import risk
 from leanseason.marts.risk import PER_COUNTRY, PER_MARKET
 from leanseason.operators.ranking import with_rank
@@ -62,7 +62,7 @@ def variant_gaps(prices: DataFrame) -> DataFrame:
 
 def _trends(prices: DataFrame, series: Sequence[str], price: str) -> DataFrame:
     priced = prices.where(F.col(price).isNotNull())
-    monthly = priced.groupBy("period", *series).agg(decimal_mean(price).alias("mean"))
+    monthly = priced.groupBy("period", *series).agg(price_mean(price).alias("mean"))
     based = risk.with_baseline(monthly, series, "mean")
     return based.withColumn("trend", risk.trend_score(F.col("mean"), F.col("baseline_3m")))
 

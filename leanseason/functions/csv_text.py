@@ -24,11 +24,12 @@ def split_records(content: Column) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """The cells of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    """The cells of one record, without their quoting."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(cell: Column) -> Column:
+def _unquote(cell: Column) -> Column:
     opened = F.regexp_replace(cell, rf'\A"({_QUOTED_BODY})"?', "$1")
     return F.when(cell.startswith('"'), F.replace(opened, F.lit('""'), F.lit('"'))).otherwise(cell)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _CANCELLATION = 1e-14
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
+def clamp(value: Column, low: float, high: Column | float) -> Column:
     """Limit a value to a range. Null becomes ``low``."""
     return F.least(F.lit(high), F.greatest(F.lit(low), value))
 
@@ -20,12 +20,14 @@ def mean_from_totals(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast("double"), count)
 
 
-def decimal_mean(column: Column | str) -> Column:
-    """Aggregate: the mean of a decimal column as a double, null if it has no values.
+def price_mean(column: str) -> Column:
+    """Aggregate: the mean of a four-place decimal as a double, null if it has no values.
 
-    ``avg`` would round to eight places, and summing doubles would depend on the order of the rows.
+    ``avg`` would round to eight places. Whole ten-thousandths add up exactly in a double, in any order,
+    to a total of 9e11 and with sixteen digits beyond, at half the cost of adding decimals.
     """
-    return mean_from_totals(F.sum(column), F.count(column))
+    units = F.rint(F.col(column).cast("double") * 10_000)
+    return F.try_divide(F.sum(units), F.count(column) * 10_000)
 
 
 def float_mean(value: Column, frame: WindowSpec | None = None) -> Column:
@@ -53,7 +55,7 @@ def settled(value: Column) -> Column:
     """A computed double as a decimal without its floating-point noise.
 
     Scores and percentages carry errors below 1e-12, enough to turn an exact 10 into 10.000000000000009
-    or 49.995 into 49.99499999999999. Rounding or comparing the settled value judges such ties exactly.
+    or 49.995 into 49.99499999999999. Rounding or comparing the settled value decides such ties exactly.
     """
     return value.cast("decimal(38,11)")
 

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leanseason.functions.numbers import clamp, decimal_mean, relative_change, settled
+from leanseason.functions.numbers import clamp, price_mean, relative_change, settled
 from leanseason.marts.core import read_indicators, read_prices
 from leanseason.marts.indicators import with_inflation_rate
 from leanseason.operators.series import trailing_mean
@@ -57,7 +57,7 @@ def inflation_score(rate: Column) -> Column:
 def monthly_prices(prices: DataFrame, series: Sequence[str]) -> DataFrame:
     """``avg_price_usd`` per series and month. A month without any dollar price does not exist."""
     priced = prices.where(F.col("price_usd").isNotNull())
-    return priced.groupBy("period", *series).agg(decimal_mean("price_usd").alias("avg_price_usd"))
+    return priced.groupBy("period", *series).agg(price_mean("price_usd").alias("avg_price_usd"))
 
 
 def with_baseline(monthly: DataFrame, series: Sequence[str], price: str = "avg_price_usd") -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL for what this package's queries return; the tests compare the two.
 
-Whatever is rounded is computed here as a fraction of 128-bit integers, so ties are judged exactly.
+Whatever is rounded is computed here as a fraction of 128-bit integers, so ties are decided exactly.
 """
 
 from leanseason.sources.sql import PICK_CSV_RESOURCE, USABLE_MACRO_RECORDS, USABLE_PRICE_LINES

@@ -71,10 +71,10 @@ def _loss_and_derivatives(
     inputs = [F.lit(1.0), *map(F.col, features)]
     logit, positives, negatives = F.col("logit"), F.col("positives"), F.col("negatives")
     chance, against = 1 / (1 + F.exp(-logit)), 1 / (1 + F.exp(logit))
-    misjudged = F.when(logit > 0, negatives).otherwise(positives)
+    wrong_side = F.when(logit > 0, negatives).otherwise(positives)
     terms = examples.withColumn("logit", sum(x * float(w) for x, w in zip(inputs, weights, strict=True))).select(
         *features,
-        ((positives + negatives) * F.log1p(F.exp(-F.abs(logit))) + misjudged * F.abs(logit)).alias("loss"),
+        ((positives + negatives) * F.log1p(F.exp(-F.abs(logit))) + wrong_side * F.abs(logit)).alias("loss"),
         (positives * against - negatives * chance).alias("residual"),
         ((positives + negatives) * chance * against).alias("variance"),
     )

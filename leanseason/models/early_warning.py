@@ -10,10 +10,8 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +53,7 @@ def price_signals(prices: DataFrame) -> DataFrame:
 
 def with_signals(reports: DataFrame, prices: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each report once, with what prices of earlier months and inflation of the year before had shown."""
-    markets = price_signals(prices)
+    markets = checkpointed(price_signals(prices))
     countries = markets.groupBy("country_code", "month").agg(
         *(F.avg(rise).alias(f"country_{rise}") for rise in _RISES)
     )
@@ -88,22 +86,23 @@ def train(signalled: DataFrame, before: date, model_dir: str) -> None:
     spark = signalled.sparkSession
     concurrently(spark, *(partial(save_track_record, name, key) for name, (key, _) in _TRACK_RECORDS.items()))
     # An example's own verdict is left out of its track records, or they would give the answer away.
-    features = _with_features(examples, model_dir, own_surplus=surplus).select("label", *FEATURES)
+    described = _with_features(examples, model_dir, own_surplus=surplus).select("label", "features")
     # One neutral example of each class keeps the fit defined when the reports show only one, or none.
-    neutral = spark.range(2, numPartitions=1).select(F.col("id").cast("double"), *[F.lit(0.0)] * len(FEATURES))
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=0.001)]
-    Pipeline(stages=stages).fit(checkpointed(features.union(neutral))).save(f"{model_dir}/classifier")
+    no_signal = array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES)))
+    neutral = spark.range(2, numPartitions=1).select(F.col("id").cast("double"), no_signal)
+    classifier = LogisticRegression(regParam=0.001).fit(checkpointed(described.union(neutral)))
+    classifier.save(f"{model_dir}/classifier")
 
 
 def predict(signalled: DataFrame, model_dir: str) -> DataFrame:
     """The ``probability`` of a crisis for each report, by the saved model. Verdicts are not looked at."""
-    features = _with_features(signalled, model_dir).select("report_id", *FEATURES)
-    scored = PipelineModel.load(f"{model_dir}/classifier").transform(features)
+    classifier = LogisticRegressionModel.load(f"{model_dir}/classifier")
+    scored = classifier.transform(_with_features(signalled, model_dir))
     return scored.select("report_id", vector_to_array("probability")[1].alias("probability"))
 
 
 def _with_features(signalled: DataFrame, model_dir: str, own_surplus: Column | None = None) -> DataFrame:
-    """Add the saved track records. A signal that is unknown counts as 0, which says nothing either way."""
+    """Add ``features``, with the saved track records. An unknown signal is 0: no sign either way."""
     surplus, reports = F.col("surplus"), F.col("reports")
     if own_surplus is not None:
         surplus, reports = surplus - own_surplus, reports - 1
@@ -112,4 +111,4 @@ def _with_features(signalled: DataFrame, model_dir: str, own_surplus: Column | N
         record = signalled.sparkSession.read.parquet(f"{model_dir}/{name}")
         rated = rows.join(record, key, "left").withColumn(name, surplus / (reports + prior_reports))
         rows = rated.drop("surplus", "reports")
-    return rows.fillna(0.0, subset=FEATURES)
+    return rows.fillna(0.0, subset=FEATURES).withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -16,6 +16,8 @@ from leanseason.functions.dates import shift_months
 from leanseason.marts.core import PRICE_SERIES
 from leanseason.marts.risk import PER_MARKET
 from leanseason.models.log_prices import damped, log_prices
+from leanseason.operators.execution import checkpointed
+from leanseason.operators.groups import join_groups
 from leanseason.operators.series import in_time
 
 HORIZON_MONTHS = 6
@@ -39,7 +41,7 @@ def forecasts(prices: DataFrame, first_month: date, horizon: int = HORIZON_MONTH
     periods = [shift_months(first_month.replace(day=1), ahead) for ahead in range(horizon)]
     months_of_year = sorted({period.month for period in periods})
     history = log_prices(prices.where(F.col("period") < periods[0]))
-    markets = _market_steps(history, months_of_year)
+    markets = checkpointed(_market_steps(history, months_of_year))
     countries = markets.groupBy("country_code").agg(
         *(
             (F.sum(f"total_{m}") / (F.sum(f"count_{m}") + _COUNTRY_PRIOR_STEPS)).alias(f"usual_{m}")
@@ -47,7 +49,7 @@ def forecasts(prices: DataFrame, first_month: date, horizon: int = HORIZON_MONTH
         )
     )
     moves = F.array(*accumulate(_expected_step(period.month) for period in periods)).alias("moves")
-    paths = markets.join(countries, "country_code").select(*PER_MARKET, moves)
+    paths = join_groups(markets, countries, ["country_code"]).select(*PER_MARKET, moves)
     starts = _starting_levels(history, last_month=first_month.year * 12 + first_month.month - 2)
     ahead = starts.join(paths, list(PER_MARKET)).select("*", F.posexplode("moves").alias("ahead", "move"))
     return ahead.select(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.operators.execution import checkpointed, portable
+from leanseason.operators.execution import checkpointed, checkpointed_with, portable
 
 # A graph counted to have no more edges than this, 16 bytes each, is finished in one step.
 FINAL_STEP_EDGES = 500_000
@@ -23,10 +23,10 @@ def connected_components(edges: DataFrame, final_step_edges: int = FINAL_STEP_ED
     logarithmically many passes.
     """
     renamings = []
-    edges = checkpointed(edges.select("a", "b"))
-    while edges.count() > final_step_edges:
+    edges, size = checkpointed_with(edges.select("a", "b"), F.count("*"))
+    while size > final_step_edges:
         names = checkpointed(_lowest_neighbours(edges, seed=len(renamings)))
-        edges = checkpointed(_renamed(edges, names))
+        edges, size = checkpointed_with(_renamed(edges, names), F.count("*"))
         renamings.append(names)
     components = edges.coalesce(1).mapInArrow(_small_graph_components, "node bigint, component bigint")
     for names in reversed(renamings):

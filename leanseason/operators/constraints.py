@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,45 +10,41 @@ from leanseason.operators.keyed import repeated_keys
 from leanseason.schemas import Table
 
 
-def row_faults(table: Table) -> dict[str, Column]:
-    """For each constraint on single rows, by name, the condition under which a row breaks it."""
-    faults = {}
-    for field in table.fields:
-        if not field.nullable:
-            faults[f"{field.name}_not_null"] = F.col(field.name).isNull()
-        if field.max_length is not None:
-            faults[f"{field.name}_length"] = F.length(field.name) > field.max_length
-    if table.layout is not None:
-        column, grain = table.layout.column, table.layout.grain
-        faults[f"{column}_starts_{grain}"] = F.col(column) != _grain_start(table)
-    return faults
+def column_faults(table: Table) -> dict[str, Column]:
+    """For each null and length constraint, by name, the condition under which a row breaks it."""
+    nulls = {f"{f.name}_not_null": f"`{f.name}` IS NULL" for f in table.fields if not f.nullable}
+    lengths = {f"{f.name}_length": f"length(`{f.name}`) > {f.max_length}" for f in table.fields if f.max_length}
+    return {name: F.expr(condition) for name, condition in (nulls | lengths).items()}
 
 
-def _grain_start(table: Table) -> Column:
+def layout_faults(table: Table) -> dict[str, Column]:
+    """The same for the rule that a layout column holds the start of its hour, month or year."""
+    if table.layout is None:
+        return {}
     column, grain = table.layout.column, table.layout.grain
     if grain == "hour":
-        return hour_start(column)
-    if table.field(column).type == "date":
-        return F.trunc(column, grain)
-    return utc_midnight(F.trunc(utc_date(column), grain))
+        start = hour_start(column)
+    elif table.field(column).type == "date":
+        start = F.trunc(column, grain)
+    else:
+        start = utc_midnight(F.trunc(utc_date(column), grain))
+    return {f"{column}_starts_{grain}": F.col(column) != start}
 
 
-def conform(rows: DataFrame, table: Table, also: Sequence[str] = ()) -> DataFrame:
-    """The table's columns in its types, then ``also``. A row that breaks a constraint fails the job."""
-    typed = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in table.fields), *also)
-    faults = row_faults(table)
+def refusing(rows: DataFrame, table: Table, faults: dict[str, Column]) -> DataFrame:
+    """The same rows, but the job that reads them fails on one that has any of the faults."""
     if not faults:
-        return typed
+        return rows
     broken = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
     complaint = F.concat(F.lit(f"A row of {table.name} breaks "), broken)
     # The check rides on a column, because a filter could be pushed down to rows that are never written.
     first = table.columns[0]
-    return typed.withColumn(first, F.when(broken.isNull(), F.col(first)).otherwise(F.raise_error(complaint)))
+    return rows.withColumn(first, F.when(F.isnull(broken), F.col(first)).otherwise(F.raise_error(complaint)))
 
 
 def violation_counts(rows: DataFrame, table: Table) -> DataFrame:
     """One row per constraint with its ``failures``: offending rows, or repeated keys for ``unique_key``."""
-    faults = row_faults(table)
+    faults = column_faults(table) | layout_faults(table)
     counts = rows.agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
     report = counts.unpivot([], list(faults), "constraint", "failures")
     if table.key:

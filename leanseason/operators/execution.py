@@ -7,13 +7,13 @@ import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leanseason.session import shared_folder
+from leanseason.session import new_workspace
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -49,9 +49,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and read them back without their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once into a table in the shared folder, and read them back without their lineage.
+
+    Unlike ``DataFrame.checkpoint``, later steps read only the columns they need and know the true size.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """:func:`checkpointed`, and the value of an aggregate that is taken while the rows are written."""
+    observation = Observation()
+    written = checkpointed(rows.observe(observation, measure.alias("measure")))
+    return written, observation.get["measure"]
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

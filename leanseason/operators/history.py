@@ -29,7 +29,7 @@ def opened_versions(
     )
     is_unseen = F.col("open_since").isNull()
     has_changed = (F.col("open_since") < instant) & ~F.col(value).eqNullSafe(F.col("open_value"))
-    compared = current.select(*key, value).join(latest, list(key), "left")
+    compared = current.select(*key, value).join(latest.hint("merge"), list(key), "left")
     return compared.where(is_unseen | has_changed).select(*key, value, instant.alias("valid_from"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.operators.components import connected_components
-from leanseason.operators.execution import checkpointed
+from leanseason.operators.execution import checkpointed, checkpointed_with
 
 EARTH_RADIUS_KM = 6371
 
@@ -66,17 +66,17 @@ def _box(position: str, bits: int) -> Column:
 def _cube_links(points: DataFrame, sparse_box: int) -> DataFrame:
     """The pairs of cubes ``a`` and ``b`` that have two points within reach of each other."""
     links, undecided = [], None
+    is_crowded = ~F.col("sparse") & ~F.col("certain")
     for bits in range(_CUBE_BITS, -1, -_SPLIT_BITS):
         boxed = points.withColumn("box", _box("at", bits))
         outlines = _outlines(boxed)
         pairs = _neighbours(outlines) if undecided is None else _parts(undecided, outlines)
-        judged = checkpointed(_judged(pairs, sparse_box))
-        certain = judged.where("certain").select("a", "b")
-        links += [certain, _compare_points(judged.where("sparse AND NOT certain"), boxed)]
-        crowded = judged.where("NOT sparse AND NOT certain")
-        if crowded.isEmpty():
+        screened, crowded = checkpointed_with(_screened(pairs, sparse_box), F.count_if(is_crowded))
+        certain = screened.where("certain").select("a", "b")
+        links += [certain, _compare_points(screened.where("sparse AND NOT certain"), boxed)]
+        if not crowded:
             break
-        undecided = crowded.join(certain, ["a", "b"], "left_anti")
+        undecided = screened.where(is_crowded).join(certain, ["a", "b"], "left_anti")
     return reduce(DataFrame.union, links).distinct()
 
 
@@ -102,7 +102,7 @@ def _parts(undecided: DataFrame, outlines: DataFrame) -> DataFrame:
     return undecided.join(parts.toDF("box_a", "one"), "box_a").join(parts.toDF("box_b", "other"), "box_b")
 
 
-def _judged(pairs: DataFrame, sparse_box: int) -> DataFrame:
+def _screened(pairs: DataFrame, sparse_box: int) -> DataFrame:
     """Drop the pairs whose outlines are out of reach; of the rest, those with near samples are certain."""
     one, other = F.col("one"), F.col("other")
     gaps = [

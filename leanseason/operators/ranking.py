@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leanseason.operators.execution import checkpointed_with
+from leanseason.operators.groups import join_groups
+
+SORTABLE_VALUES = 100_000
+
 
 def with_rank(rows: DataFrame, group: Sequence[str], score: str, name: str) -> DataFrame:
     """Add each row's rank in its group, highest score first, ties sharing a rank.
@@ -20,41 +25,42 @@ def with_rank(rows: DataFrame, group: Sequence[str], score: str, name: str) -> D
     return rows.join(ranks, [*group, score]).select(*rows.columns, name)
 
 
-def middle_values(rows: DataFrame, group: Sequence[str], value: str, buckets: Sequence[Column]) -> DataFrame:
+def middle_values(
+    rows: DataFrame, group: Sequence[str], value: str, buckets: Sequence[Column], sortable: int = SORTABLE_VALUES
+) -> DataFrame:
     """Each group's number of non-null values ``n`` and its two middle values, ``low`` and ``high``.
 
     They are equal if ``n`` is odd, and their mean is the exact median. Spark's ``median`` gathers a
     group's values in one task's memory. This narrows down by histograms instead: ``buckets`` are
-    non-decreasing expressions of the value, from coarse to fine, and each step keeps only the one or
-    two buckets that hold the middle. A window never sees more rows than two buckets have sub-buckets.
+    non-decreasing expressions of the value, from coarse to fine, and each step keeps only the one or two
+    buckets that hold the middle, until no group has more than ``sortable`` values left.
     """
-    group = list(group)
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("size"))
-    candidates = counts.withColumns({"n": F.lit(None).cast("bigint"), "skipped": F.lit(0).cast("bigint")})
+    values = rows.where(F.col(value).isNotNull()).select(*group, value)
+    candidates = values.selectExpr("*", "CAST(NULL AS BIGINT) AS n", "0L AS skipped")
     for bucket in buckets:
-        histogram = candidates.groupBy(*group, "n", "skipped", bucket.alias("bucket")).agg(
-            F.sum("size").alias("size")
-        )
-        middle = _middle_of_histogram(histogram, group, "bucket")
-        candidates = counts.join(middle, group).where(bucket.between(F.col("low"), F.col("high")))
-    return _middle_of_histogram(candidates, group, value).drop("skipped")
-
-
-def _middle_of_histogram(histogram: DataFrame, group: list[str], bucket: str) -> DataFrame:
-    """The first and last bucket holding a middle position, and how many values lie below them."""
-    whole = Window.partitionBy(*group).orderBy(bucket)
-    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    positioned = histogram.select(
-        *group,
-        bucket,
-        "size",
-        F.coalesce("n", F.sum("size").over(everything)).alias("n"),
-        (F.col("skipped") + F.sum("size").over(so_far)).alias("through"),
+        middle, most_left = checkpointed_with(_middle_buckets(candidates, group, bucket), F.max("left"))
+        candidates = join_groups(values, middle, group).where(bucket.between(F.col("low"), F.col("high")))
+        if (most_left or 0) <= sortable:
+            break
+    return _middle_buckets(candidates, group, F.col(value)).drop("skipped", "left")
+
+
+def _middle_buckets(candidates: DataFrame, group: Sequence[str], bucket: Column) -> DataFrame:
+    """The first and last bucket with a middle position, the values ``left`` in them and ``skipped`` below."""
+    histogram = candidates.groupBy(*group, "n", "skipped", bucket.alias("bucket")).count()
+    so_far = Window.partitionBy(*group).orderBy("bucket")
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    positioned = histogram.withColumns(
+        {
+            "n": F.coalesce("n", F.sum("count").over(everything)),
+            "through": F.col("skipped") + F.sum("count").over(so_far),
+        }
     )
-    before, n = F.col("through") - F.col("size"), F.col("n")
-    return (
-        positioned.where((before * 2 <= n) & (F.col("through") * 2 >= n))
-        .groupBy(*group, "n")
-        .agg(F.min(bucket).alias("low"), F.max(bucket).alias("high"), F.min(before).alias("skipped"))
+    before, n = F.col("through") - F.col("count"), F.col("n")
+    middle = positioned.where((before * 2 <= n) & (F.col("through") * 2 >= n))
+    return middle.groupBy(*group, "n").agg(
+        F.min("bucket").alias("low"),
+        F.max("bucket").alias("high"),
+        F.min(before).alias("skipped"),
+        F.sum("count").alias("left"),
     )

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leanseason.functions.numbers import float_mean
+from leanseason.operators.groups import join_groups
 
 
 def in_time(series: Sequence[str], order: str = "period") -> WindowSpec:
-    return Window.partitionBy(*series).orderBy(order)
+    """A series' rows in order. Its broadest key goes last, as a sort is fastest if the first tells most."""
+    return Window.partitionBy(*series[1:], series[0]).orderBy(order)
 
 
 def previous(value: str, series: Sequence[str]) -> Column:
@@ -53,7 +55,7 @@ def latest_months(rows: DataFrame, group: Sequence[str], earlier_months: int = 0
         F.coalesce(F.get("periods", 1) >= since, F.lit(False)).alias("has_earlier"),
     )
     return (
-        rows.join(spans, list(group))
+        join_groups(rows, spans, group)
         .where(F.col("period") >= F.col("since"))
         .select(*rows.columns, (F.col("period") == F.col("latest")).alias("is_latest"), "has_earlier")
     )

@@ -35,8 +35,8 @@ def backfill_prices(store: Store, pages: DataFrame, loaded_at: datetime | None =
     for day in _pending_days(store, pages):
         fetched_at = F.col("fetched_at")
         on_day = (fetched_at >= start_of_day(day)) & (fetched_at < start_of_day(day + timedelta(days=1)))
-        with store.transaction() as transaction, cached(PRICES.judge(pages.where(on_day))) as judged:
-            load = load_records(transaction, PRICES, judged, loaded_at)
+        with store.transaction() as transaction, cached(PRICES.validate(pages.where(on_day))) as validated:
+            load = load_records(transaction, PRICES, validated, loaded_at)
             counts = [(day, load.submitted, load.inserted, load.skipped)]
             transaction.append(BACKFILL_BATCHES, report_rows(store.spark, counts, BACKFILL_BATCHES.ddl))
     return store.read(BACKFILL_BATCHES)

@@ -25,9 +25,9 @@ from leanseason.schemas import (
     Field,
     Table,
 )
-from leanseason.sources.macro_pages import judge_macro_records
+from leanseason.sources.macro_pages import validate_macro_records
 from leanseason.sources.pages import ARRIVAL, accepted, rejected
-from leanseason.sources.price_pages import judge_price_records
+from leanseason.sources.price_pages import validate_price_records
 from leanseason.storage.store import Store, Transaction
 from leanseason.storage.writes import insert_new
 
@@ -53,7 +53,7 @@ class Feed:
 
     name: str
     pages: Table
-    judge: Callable[[DataFrame], DataFrame]
+    validate: Callable[[DataFrame], DataFrame]
     target: Table
     quarantine: Table
     fetched: Table
@@ -62,7 +62,7 @@ class Feed:
 PRICES = Feed(
     "prices",
     PRICE_PAGES,
-    judge_price_records,
+    validate_price_records,
     RAW_PRICES,
     Table("rejected_price_records", _QUARANTINE_FIELDS, key=ARRIVAL),
     Table("fetched_price_records", (COUNTRY_CODE, _RECORDS), key=("country_code",)),
@@ -70,7 +70,7 @@ PRICES = Feed(
 INDICATORS = Feed(
     "indicators",
     MACRO_PAGES,
-    judge_macro_records,
+    validate_macro_records,
     RAW_INDICATORS,
     Table("rejected_macro_records", _QUARANTINE_FIELDS, key=ARRIVAL),
     Table("fetched_macro_records", (INDICATOR_CODE, _RECORDS), key=("indicator_code",)),
@@ -107,27 +107,27 @@ class Gate:
 def load_records(
     transaction: Transaction,
     feed: Feed,
-    judged: DataFrame,
+    validated: DataFrame,
     loaded_at: datetime | None = None,
     window: tuple[date | None, date | None] = (None, None),
 ) -> LoadReport:
     """Quarantine the unusable records and insert the first record of each unseen key in the window.
 
-    New rows are stamped ``loaded_at``, by default the present. ``judged`` is read several times and
+    New rows are stamped ``loaded_at``, by default the present. ``validated`` is read several times and
     should be cached.
     """
     in_window = time_within(*window)
     period = F.when(F.col("reason").isNull() & in_window, utc_date("time").cast("string")).alias("period")
     # One row per reason and per period.
-    tally = judged.groupBy("reason", period).agg(F.count("*").alias("records")).collect()
+    tally = validated.groupBy("reason", period).agg(F.count("*").alias("records")).collect()
     submitted = {row.period: row.records for row in tally if row.period}
 
-    firsts = first_per_key(accepted(judged).where(in_window), feed.target.key, ARRIVAL)
+    firsts = first_per_key(accepted(validated).where(in_window), feed.target.key, ARRIVAL)
     batch = firsts.withColumn("ingested_at", F.lit(or_now(loaded_at)))
     inserted, _ = concurrently(
-        judged.sparkSession,
+        validated.sparkSession,
         lambda: insert_new(transaction, feed.target, batch, periods=submitted.keys()),
-        lambda: insert_new(transaction, feed.quarantine, rejected(judged)),
+        lambda: insert_new(transaction, feed.quarantine, rejected(validated)),
     )
     report = LoadReport(sum(submitted.values()), inserted, {r.reason: r.records for r in tally if r.reason})
     log.info(
@@ -146,11 +146,11 @@ def load_month(
 ) -> LoadReport:
     """Load a feed's rolling window in one commit, with its rejects and a count of what was fetched."""
     window = rolling_window(logical_date)
-    with store.transaction() as transaction, cached(feed.judge(pages)) as judged:
-        fetched = accepted(judged).where(time_within(*window)).groupBy(*feed.fetched.key).count()
+    with store.transaction() as transaction, cached(feed.validate(pages)) as validated:
+        fetched = accepted(validated).where(time_within(*window)).groupBy(*feed.fetched.key).count()
         report, _ = concurrently(
             store.spark,
-            lambda: load_records(transaction, feed, judged, loaded_at, window),
+            lambda: load_records(transaction, feed, validated, loaded_at, window),
             lambda: transaction.replace(feed.fetched, fetched.withColumnRenamed("count", "records")),
         )
     return report
@@ -176,7 +176,7 @@ def ingest_month(
 def quarantine(store: Store, feed: Feed, pages: DataFrame) -> dict[str, int]:
     """Store the unusable pages and records without loading anything; return the stored counts per reason."""
     with store.transaction() as transaction:
-        insert_new(transaction, feed.quarantine, rejected(feed.judge(pages)))
+        insert_new(transaction, feed.quarantine, rejected(feed.validate(pages)))
     counts = dict(store.read(feed.quarantine).groupBy("reason").count().collect())
     log.info("%s: quarantined %s", feed.name, counts)
     return counts

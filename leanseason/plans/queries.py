@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leanseason.analysis.corrections import corrected_indicators
 from leanseason.defaults import LOADED_AT, LOGICAL_DATE, NOW, TODAY
-from leanseason.functions.dates import as_utc, rolling_window, shift_months, start_of_day, utc_date, within
+from leanseason.functions.dates import as_utc, or_now, rolling_window, shift_months, start_of_day, utc_date, within
 from leanseason.marts.core import PRICE_COLUMNS, read_indicators, read_prices
 from leanseason.marts.prices import PUBLIC_COLUMNS, RUNNING_PRICES_MONTHLY
 from leanseason.marts.risk import RISK_SCORE_MONTHLY
@@ -234,7 +234,7 @@ def refresh_price_mart_incrementally(
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, output: str | None = None
+    spark: SparkSession, data_dir: str, now: datetime | None = NOW, output: str | None = None
 ) -> DataFrame:
     """Replace the tables behind all dashboards in one commit, and return the size of each panel."""
     sizes = dashboards.refresh_dashboards(
@@ -243,7 +243,7 @@ def dashboard_refresh(
         read_indicators(spark, data_dir),
         read_table(spark, data_dir, COUNTRIES),
         read_table(spark, data_dir, API_REQUESTS),
-        now,
+        or_now(now),
     )
     rows = [(*name.split("."), size) for name, size in sizes.items()]
     return report_rows(spark, rows, "dashboard string, panel string, row_count bigint")

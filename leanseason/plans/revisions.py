@@ -35,7 +35,7 @@ def merge_price_revisions(store: Store, pages: DataFrame, loaded_at: datetime |
     """
     landed = last_per_key(price_records(pages), _KEY, ARRIVAL)
     with store.transaction() as transaction, cached(landed):
-        stored = transaction.read(RAW_PRICES, periods_in(landed, RAW_PRICES))
+        stored = transaction.read(RAW_PRICES, periods_in(landed, RAW_PRICES)).hint("merge")
         old, new = F.col("old"), F.struct(*_PRICES)
         outcome = F.when(old.isNull(), "inserted").when(differs(old, new, _PRICES), "updated")
         changes = (

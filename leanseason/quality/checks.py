@@ -74,9 +74,9 @@ def mart_test_results(
 
 
 def summarise(failing_rows: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per test: ``test_name``, its number of ``failures`` and whether it ``passed``."""
+    """One row per test, by ``test_name``, with its number of ``failures`` and whether it ``passed``."""
     counts = (
         rows.agg(F.lit(name).alias("test_name"), F.count("*").alias("failures"))
-        for name, rows in failing_rows.items()
+        for name, rows in sorted(failing_rows.items())
     )
     return reduce(DataFrame.union, counts).withColumn("passed", F.col("failures") == 0)

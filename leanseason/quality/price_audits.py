@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leanseason.functions.dates import month_number, utc_date
 from leanseason.marts.core import PRICE_SERIES
 from leanseason.operators.execution import checkpointed
+from leanseason.operators.groups import join_groups
 from leanseason.operators.ranking import middle_values
 from leanseason.operators.series import in_time, previous
 
@@ -64,7 +65,7 @@ def implausible_prices(raw_prices: DataFrame) -> DataFrame:
     """Prices that are not positive, or far from the median of the same goods in the country's markets."""
     price = F.col("price_local")
     priced = raw_prices.where(price.isNotNull()).select(*_PEERS, "market_name", price)
-    suspects = checkpointed(priced.join(_suspect_groups(priced), _PEERS))
+    suspects = checkpointed(join_groups(priced, _suspect_groups(priced), _PEERS))
     # Buckets of 100 split the range of a price into a million, with a million possible prices in each.
     medians = middle_values(suspects.where(price > 0), _PEERS, "price_local", [F.floor(price / 100)])
     twice_median, enough = F.col("low") + F.col("high"), F.col("n") >= MIN_PEERS
@@ -73,14 +74,14 @@ def implausible_prices(raw_prices: DataFrame) -> DataFrame:
         .when(enough & (price * 2 > twice_median * OUTLIER_FACTOR), "too_high")
         .when(enough & (price * 2 * OUTLIER_FACTOR < twice_median), "too_low")
     )
-    judged = suspects.join(medians, _PEERS, "left").select(
+    compared = join_groups(suspects, medians, _PEERS, "left").select(
         "time",
         *PRICE_SERIES,
         price,
         (twice_median.cast("double") / 2).alias("peer_median"),
         reason.alias("reason"),
     )
-    return judged.where(F.col("reason").isNotNull())
+    return compared.where(F.col("reason").isNotNull())
 
 
 def _suspect_groups(priced: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late prices arrive per country and month, to judge when a month's score is settled."""
+    """How late prices arrive per country and month, to tell when a month's score is settled."""
     return price_audits.arrival_lags(read_prices(spark, data_dir))
 
 

@@ -43,6 +43,10 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def only(self, *names: str) -> Table:
+        """The table as a reader that needs only some of its columns sees it."""
+        return Table(self.name, tuple(map(self.field, names)))
+
 
 TIME = Field("time", "timestamp")
 PERIOD = Field("period", "date")

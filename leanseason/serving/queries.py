@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from leanseason.defaults import COUNTRY, NOW, TODAY
-from leanseason.functions.dates import as_utc, shift_months
+from leanseason.functions.dates import or_now, shift_months
 from leanseason.marts.core import read_indicators, read_prices
 from leanseason.marts.indicators import INFLATION, indicator_mart
 from leanseason.marts.prices import PUBLIC_COLUMNS, price_mart, recent_price_mart
@@ -189,14 +189,16 @@ def export_latest_prices(spark: SparkSession, data_dir: str, output: str | None
 
 
 def situation_report_text(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, output: str | None = None
+    spark: SparkSession, data_dir: str, now: datetime | None = NOW, output: str | None = None
 ) -> DataFrame:
     """Write the situation report as one text file, and return its lines in order."""
-    cards, headlines = situation_cards(spark, data_dir), top_price_mover(spark, data_dir, as_utc(now).date())
+    now = or_now(now)
+    cards, headlines = situation_cards(spark, data_dir), top_price_mover(spark, data_dir, now.date())
     lines = checkpointed(report.report_lines(cards, headlines, read_table(spark, data_dir, COUNTRIES), now))
     # At most ten lines per tracked country.
-    lines.select("text").coalesce(1).write.text(output or new_workspace(spark, "report"))
-    return lines
+    ordered = lines.coalesce(1).sortWithinPartitions(*report.ORDER)
+    ordered.select("text").write.text(output or new_workspace(spark, "report"))
+    return ordered
 
 
 def _exported(rows: DataFrame, output: str | None) -> DataFrame:

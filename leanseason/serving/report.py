@@ -42,8 +42,7 @@ def report_lines(cards: DataFrame, movers: DataFrame, countries: DataFrame, now:
     frame = cards.sparkSession.range(1, numPartitions=1).select(
         F.stack(F.lit(2), F.lit(1), no_country, title, F.lit(3), no_country, closing).alias(*body.columns)
     )
-    lines = frame.union(body).select("section", "country_code", F.posexplode("lines").alias("line_no", "text"))
-    return lines.orderBy(*ORDER)
+    return frame.union(body).select("section", "country_code", F.posexplode("lines").alias("line_no", "text"))
 
 
 def _country_lines() -> list[Column]:

@@ -9,7 +9,7 @@ from leanseason.functions import json_text
 from leanseason.functions.dates import utc_midnight
 from leanseason.operators.execution import select_once
 from leanseason.schemas import COUNTRY_CODE, INDICATOR_CODE, INDICATOR_NAME, INDICATOR_VALUE, RAW_INDICATORS
-from leanseason.sources.pages import accepted, any_empty, any_too_long, explode_records, judge
+from leanseason.sources.pages import accepted, any_empty, any_too_long, explode_records, with_reason
 
 # The fields of a record that are used, as the service writes them.
 RECORD_SCHEMA = (
@@ -21,7 +21,7 @@ RECORD_COLUMNS = [name for name in RAW_INDICATORS.columns if name != "ingested_a
 _UNROUNDED_VALUE = "decimal(35,24)"
 
 
-def judge_macro_records(pages: DataFrame) -> DataFrame:
+def validate_macro_records(pages: DataFrame) -> DataFrame:
     """Every record in the raw indicator table's columns, with the reason if it cannot be used.
 
     A missing value or indicator is no fault. Also returns ``written_value``, the value before rounding
@@ -45,7 +45,7 @@ def judge_macro_records(pages: DataFrame) -> DataFrame:
         "too_long": any_too_long(COUNTRY_CODE, INDICATOR_CODE, INDICATOR_NAME),
         "bad_number": json_text.is_given(record.value) & F.col("value").isNull(),
     }
-    return judge(typed, [*RECORD_COLUMNS, "written_value", "requested_name"], faults)
+    return with_reason(typed, [*RECORD_COLUMNS, "written_value", "requested_name"], faults)
 
 
 def _has_record_slot(document: Column) -> Column:
@@ -55,7 +55,7 @@ def _has_record_slot(document: Column) -> Column:
 
 def macro_records(pages: DataFrame) -> DataFrame:
     """The usable records, repeats included, with ``page_id`` and ``position``."""
-    return accepted(judge_macro_records(pages))
+    return accepted(validate_macro_records(pages))
 
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the two page parsers share.
 
-A parser returns *judged* rows: one per record, plus one per page that cannot be read at all, each with
+A parser returns *validated* rows: one per record, plus one per page that cannot be read at all, each with
 ``page_id``, ``position`` and a ``reason`` that is null for a usable record.
 """
 
@@ -58,7 +58,7 @@ def explode_records(
     )
 
 
-def judge(typed: DataFrame, columns: Sequence[str], faults: dict[str, Column]) -> DataFrame:
+def with_reason(typed: DataFrame, columns: Sequence[str], faults: dict[str, Column]) -> DataFrame:
     """Give each exploded row the first of ``faults`` that applies, and the text that caused it."""
     reason = F.when(F.col("position") == UNREADABLE_POSITION, "unreadable_page")
     for name, applies in faults.items():
@@ -75,9 +75,9 @@ def any_too_long(*fields: Field) -> Column:
     return reduce(or_, (F.length(field.name) > field.max_length for field in fields))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).drop("reason", "raw_text")
+def accepted(validated: DataFrame) -> DataFrame:
+    return validated.where(F.col("reason").isNull()).drop("reason", "raw_text")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select(*ARRIVAL, "reason", "raw_text")
+def rejected(validated: DataFrame) -> DataFrame:
+    return validated.where(F.col("reason").isNotNull()).select(*ARRIVAL, "reason", "raw_text")

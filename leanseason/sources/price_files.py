@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.functions.csv_text import first_non_empty, split_cells, split_records, strip, unquote
+from leanseason.functions.csv_text import first_non_empty, split_cells, split_records, strip
 from leanseason.operators.execution import select_once
 from leanseason.schemas import PRICE
 
@@ -83,22 +83,20 @@ def _cells(files: DataFrame) -> DataFrame:
     """One row per data line with the text of each column in ``HEADERS``, empty where a file lacks it."""
     file = ["file_id", "country_code"]
     split = select_once(files, *file, records=split_records(F.col("content")))
-    headed = select_once(split, "*", header=F.transform(split_cells(F.get("records", 0)), unquote))
-    names = [name for dialects in HEADERS.values() for name in dialects]
-    located = select_once(headed, *file, "records", **{f"at_{name}": _header_index(name) for name in names})
+    headed = split.withColumn("header", split_cells(F.get("records", 0)))
+    places = {f"at_{name}": _header_index(name) for dialects in HEADERS.values() for name in dialects}
+    located = select_once(headed, *file, "records", **places)
     lines = located.select("*", F.posexplode("records").alias("line_no", "record")).where("line_no > 0")
-    cells = lines.withColumn("cells", split_cells(F.col("record")))
-    texts = select_once(
-        cells, *file, "line_no", **{name: unquote(F.get("cells", F.col(f"at_{name}"))) for name in names}
-    )
-    columns = (first_non_empty(*map(F.col, dialects)).alias(name) for name, dialects in HEADERS.items())
-    return texts.select(*file, "line_no", *columns)
+    texts = {
+        column: first_non_empty(*(F.get("cells", f"at_{name}") for name in dialects))
+        for column, dialects in HEADERS.items()
+    }
+    return select_once(lines.withColumn("cells", split_cells(F.col("record"))), *file, "line_no", **texts)
 
 
 def _header_index(name: str) -> Column:
     """Where the header has a name, from 0: the last place if it is repeated, null if it is absent."""
-    from_end = F.nullif(F.array_position(F.reverse("header"), name), F.lit(0))
-    return (F.size("header") - from_end).cast("int")
+    return F.expr(f"size(header) - CAST(nullif(array_position(reverse(header), '{name}'), 0) AS INT)")
 
 
 def _date_part(start: int, length: int, fallback: str) -> Column:

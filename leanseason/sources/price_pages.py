@@ -9,8 +9,8 @@ from leanseason.functions import json_text
 from leanseason.functions.dates import parse_iso_date, utc_midnight
 from leanseason.operators.execution import select_once
 from leanseason.operators.keyed import first_per_key
-from leanseason.schemas import COMMODITY, COUNTRY_CODE, CURRENCY, MARKET_NAME, PRICE, RAW_PRICES, UNIT
-from leanseason.sources.pages import accepted, any_empty, any_too_long, explode_records, judge
+from leanseason.schemas import COMMODITY, CURRENCY, MARKET_NAME, PRICE, RAW_PRICES, UNIT
+from leanseason.sources.pages import accepted, any_empty, any_too_long, explode_records, with_reason
 
 # A record as the service writes it. Numbers stay variants so that text posing as one can be told apart.
 RECORD_SCHEMA = (
@@ -20,7 +20,7 @@ RECORD_SCHEMA = (
 RECORD_COLUMNS = [name for name in RAW_PRICES.columns if name != "ingested_at"]
 
 
-def judge_price_records(pages: DataFrame) -> DataFrame:
+def validate_price_records(pages: DataFrame) -> DataFrame:
     """Every record in the raw price table's columns, with the reason if it cannot be used.
 
     A missing price is no fault: it tells that collection broke down in that market. The month is the one
@@ -41,16 +41,16 @@ def judge_price_records(pages: DataFrame) -> DataFrame:
     faults = {
         "missing_field": any_empty("record.date", "market_name", "commodity", "unit", "currency"),
         "bad_date": F.col("time").isNull(),
-        "too_long": any_too_long(COUNTRY_CODE, MARKET_NAME, COMMODITY, UNIT, CURRENCY),
+        "too_long": any_too_long(MARKET_NAME, COMMODITY, UNIT, CURRENCY),
         "bad_number": (json_text.is_given(record.price) & F.col("price_local").isNull())
         | (json_text.is_given(record.usdprice) & F.col("price_usd").isNull()),
     }
-    return judge(typed, RECORD_COLUMNS, faults)
+    return with_reason(typed, RECORD_COLUMNS, faults)
 
 
 def price_records(pages: DataFrame) -> DataFrame:
     """The usable records, repeats included, with ``page_id`` and ``position``."""
-    return accepted(judge_price_records(pages))
+    return accepted(validate_price_records(pages))
 
 
 def fetch_completeness(pages: DataFrame, countries: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def _elements(pages: str, path: str) -> str:
     """
 
 
-_JUDGED_PRICE_RECORDS = f"""
+_VALIDATED_PRICE_RECORDS = f"""
     SELECT page_id, position, country_code, fetched_at,
         (record ->> 'date') AS written_date,
         (record ->> 'mktName') AS market_name,
@@ -42,14 +42,14 @@ _JUDGED_PRICE_RECORDS = f"""
                 THEN 'missing_field'
             WHEN time IS NULL THEN 'bad_date'
             WHEN length(market_name) > 100 OR length(commodity) > 100 OR length(unit) > 50
-                OR length(currency) > 3 OR length(country_code) > 3 THEN 'too_long'
+                OR length(currency) > 3 THEN 'too_long'
             WHEN ({_is_given("record -> 'price'")} AND price_local IS NULL)
                 OR ({_is_given("record -> 'usdprice'")} AND price_usd IS NULL) THEN 'bad_number'
         END AS reason
     FROM ({_elements("price_pages", "$.records")})
 """
 
-_JUDGED_MACRO_RECORDS = f"""
+_VALIDATED_MACRO_RECORDS = f"""
     SELECT page_id, position, page.indicator_name AS requested_name,
         (record ->> 'date') AS written_year,
         (record ->> 'countryiso3code') AS country_code,
@@ -68,12 +68,12 @@ _JUDGED_MACRO_RECORDS = f"""
     FROM ({_elements("macro_pages", "$[1]")}) AS page
 """
 
-USABLE_PRICE_RECORDS = f"SELECT * FROM ({_JUDGED_PRICE_RECORDS}) WHERE reason IS NULL"
+USABLE_PRICE_RECORDS = f"SELECT * FROM ({_VALIDATED_PRICE_RECORDS}) WHERE reason IS NULL"
 
 USABLE_MACRO_RECORDS = f"""
     SELECT page_id, position, make_date(year, 1, 1)::TIMESTAMP AS time, country_code,
         code AS indicator_code, name AS indicator_name, value, written_value, requested_name
-    FROM ({_JUDGED_MACRO_RECORDS}) WHERE reason IS NULL
+    FROM ({_VALIDATED_MACRO_RECORDS}) WHERE reason IS NULL
 """
 
 PARSE_PRICE_PAGES = f"""
@@ -86,14 +86,14 @@ PARSE_MACRO_PAGES = f"SELECT * EXCLUDE (written_value, requested_name) FROM ({US
 
 # The quarantine tables without ``raw_text``, whose form is free.
 PRICE_REJECTION_REASONS = f"""
-    SELECT page_id, position, reason FROM ({_JUDGED_PRICE_RECORDS}) WHERE reason IS NOT NULL
+    SELECT page_id, position, reason FROM ({_VALIDATED_PRICE_RECORDS}) WHERE reason IS NOT NULL
     UNION ALL
     SELECT page_id, -1, 'unreadable_page' FROM ({_documents("price_pages")})
     WHERE json_type(document) IS DISTINCT FROM 'OBJECT'
 """
 
 MACRO_REJECTION_REASONS = f"""
-    SELECT page_id, position, reason FROM ({_JUDGED_MACRO_RECORDS}) WHERE reason IS NOT NULL
+    SELECT page_id, position, reason FROM ({_VALIDATED_MACRO_RECORDS}) WHERE reason IS NOT NULL
     UNION ALL
     SELECT page_id, -1, 'unreadable_page' FROM ({_documents("macro_pages")})
     WHERE coalesce(json_array_length(document), 0) < 2

@@ -20,10 +20,10 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leanseason.operators.constraints import conform
+from leanseason.operators.constraints import layout_faults, refusing
 from leanseason.schemas import Table
 from leanseason.session import new_workspace
 from leanseason.storage import layout
@@ -65,6 +65,13 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that the latest commit does not name: superseded, or left by a failed job."""
+        written = self.folder.list(table.name)
+        if table.layout is not None:
+            written = [f"{name}/{period}" for name in written for period in self.folder.list(f"{table.name}/{name}")]
+        return [f"{self.path(table)}/{name}" for name in sorted(set(written) - set(self.snapshot().folders(table)))]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the writes of the block together when it ends without an error."""
@@ -146,22 +153,19 @@ class Transaction(Snapshot):
         return count
 
     def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        periods: Collection[str] | None = None,
-        counted: Column | None = None,
+        self, table: Table, rows: DataFrame, periods: Collection[str] | None = None, counted: str = "true"
     ) -> int:
-        """Replace the table, or only the given periods. ``counted`` limits which rows the result counts."""
+        """Replace the table, or only the given periods. Only rows that meet ``counted`` are counted."""
         folders, count = self._write(table, rows, counted)
         kept = [f for f in self.folders(table) if periods is not None and layout.period_of(f) not in periods]
         self.new_folders[table.name] = kept + folders
         return count
 
-    def _write(self, table: Table, rows: DataFrame, counted: Column | None = None) -> tuple[list[str], int]:
+    def _write(self, table: Table, rows: DataFrame, counted: str = "true") -> tuple[list[str], int]:
         name = f"{layout.WRITE}={uuid.uuid4().hex}"
-        flagged = rows.withColumn("_counted", F.lit(True) if counted is None else counted)
-        arranged = layout.arrange(conform(flagged, table, also=["_counted"]), table)
+        columns = (f"CAST(`{column.name}` AS {column.type}) AS `{column.name}`" for column in table.fields)
+        typed = rows.selectExpr(*columns, f"{counted} AS _counted")
+        arranged = layout.arrange(refusing(typed, table, layout_faults(table)), table)
         # Observed in the writing stage itself, where a retried task is counted only once.
         written = Observation()
         observed = arranged.observe(written, F.count_if("_counted").alias("rows")).drop("_counted")

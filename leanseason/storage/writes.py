@@ -6,8 +6,8 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from leanseason.operators.constraints import column_faults, refusing
 from leanseason.operators.execution import cached, concurrently
 from leanseason.operators.keyed import repeated_keys
 from leanseason.operators.merge import unseen, upserted
@@ -39,7 +39,7 @@ def import_rows(store: Store, table: Table, rows: DataFrame) -> int:
     with store.transaction() as transaction:
         count, repeats = concurrently(
             store.spark,
-            lambda: transaction.replace(table, rows),
+            lambda: transaction.replace(table, refusing(rows, table, column_faults(table))),
             lambda: repeated_keys(rows, table.key).take(1),
         )
         if repeats:
@@ -54,16 +54,22 @@ def insert_new(
 
     The batch has unique keys. If it lies within known ``periods``, no others are searched.
     """
-    return transaction.append(table, unseen(batch, transaction.read(table, periods), table.key))
+    # Keys compress so well that Spark would think millions of them small enough to broadcast.
+    stored = transaction.read(table, periods).hint("merge")
+    return transaction.append(table, unseen(batch, stored, table.key))
 
 
 def upsert(
     transaction: Transaction, table: Table, batch: DataFrame, update: Sequence[str] | None = None
 ) -> int:
-    """Insert new keys and overwrite the ``update`` columns of stored ones. Returns the batch's size."""
+    """Insert new keys and overwrite the ``update`` columns of stored ones. Returns the batch's size.
+
+    A batch that breaks a constraint or repeats a key fails the job.
+    """
     with _touched(transaction, table, batch) as periods:
-        merged = upserted(transaction.read(table, periods), batch, table.key, update)
-        return transaction.replace(table, merged, periods, counted=F.col("from_batch"))
+        checked = refusing(batch, table, column_faults(table))
+        merged = upserted(transaction.read(table, periods), checked, table.key, update)
+        return transaction.replace(table, merged, periods, counted="from_batch")
 
 
 def fold_in(

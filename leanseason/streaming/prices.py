@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.functions.bands import CRITICAL_RISK
+from leanseason.functions.dates import utc_date
 from leanseason.functions.numbers import mean_from_totals
 from leanseason.marts.core import core_prices
 from leanseason.marts.risk import PER_COUNTRY, score_months
@@ -41,8 +42,8 @@ def price_ingest(loaded_at: datetime | None = None) -> StreamJob:
     """Insert the unseen keys of landed pages into the raw prices, stamped ``loaded_at`` or by the clock."""
 
     def apply(transaction: Transaction, pages: DataFrame) -> None:
-        with cached(PRICES.judge(spread(pages))) as judged:
-            load_records(transaction, PRICES, judged, loaded_at)
+        with cached(PRICES.validate(spread(pages))) as validated:
+            load_records(transaction, PRICES, validated, loaded_at)
 
     return StreamJob("price_ingest", PRICE_PAGES, apply)
 
@@ -65,7 +66,7 @@ def critical_alerts(indicators: DataFrame) -> StreamJob:
     name = "critical_alerts"
 
     def apply(transaction: Transaction, raw_prices: DataFrame) -> None:
-        priced = core_prices(raw_prices).where(F.col("price_usd").isNotNull())
+        priced = raw_prices.where(F.col("price_usd").isNotNull()).withColumn("period", utc_date("time"))
         singles = priced.select(*_MONTH, F.col("price_usd").alias("total"), F.lit(1).alias("prices"))
         fold_in(transaction, USD_TOTALS, _add_up(singles), _add_up)
 
@@ -80,7 +81,7 @@ def critical_alerts(indicators: DataFrame) -> StreamJob:
         batch = F.lit(int(transaction.mark(name)))
         transaction.append(NOTIFICATIONS, raised.union(withdrawn).withColumn("batch", batch))
 
-    return StreamJob(name, RAW_PRICES, apply)
+    return StreamJob(name, RAW_PRICES.only("time", "country_code", "price_usd"), apply)
 
 
 def _add_up(totals: DataFrame) -> DataFrame:

@@ -11,23 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from leanseason.defaults import LOADED_AT
 from leanseason.marts.core import read_indicators
 from leanseason.marts.prices import MART_COLUMNS, RUNNING_PRICES_MONTHLY
-from leanseason.schemas import RAW_INDICATORS, RAW_PRICES
+from leanseason.schemas import API_REQUESTS, INDICATOR_EDITS, MACRO_PAGES, PRICE_PAGES, RAW_INDICATORS, RAW_PRICES
 from leanseason.sources.tables import read_table
-from leanseason.storage.store import Store, open_store
+from leanseason.storage.store import open_store
 from leanseason.storage.writes import seed_table
 from leanseason.streaming import indicators, prices, requests
 from leanseason.streaming.replay import BATCHES, replay
-from leanseason.streaming.runner import StreamJob
 
 
 def stream_price_ingest(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
     """Stream the landed price pages into the raw price table, and return the rows that they added."""
-    store = open_store(spark, output)
+    store, pages = open_store(spark, output), read_table(spark, data_dir, PRICE_PAGES)
     seed_table(store, RAW_PRICES, read_table(spark, data_dir, RAW_PRICES))
     before = store.snapshot()
-    _replay(prices.price_ingest(LOADED_AT), store, data_dir, "page_id", batches)
+    replay(prices.price_ingest(LOADED_AT), store, pages, "page_id", batches)
     return store.snapshot().read_appended(RAW_PRICES, since=before).drop("ingested_at")
 
 
@@ -35,7 +34,8 @@ def stream_macro_upsert(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
     """Stream the landed indicator pages into a table of the latest published values."""
-    store = _replay(indicators.indicator_upsert(), open_store(spark, output), data_dir, "page_id", batches)
+    store, pages = open_store(spark, output), read_table(spark, data_dir, MACRO_PAGES)
+    replay(indicators.indicator_upsert(), store, pages, "page_id", batches)
     return store.read(indicators.PUBLISHED_INDICATORS).drop("position")
 
 
@@ -43,7 +43,8 @@ def stream_prices_monthly(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
     """Maintain the monthly price mart from the stream of loaded prices."""
-    store = _replay(prices.price_mart_upkeep(), open_store(spark, output), data_dir, "ingested_at", batches)
+    store, loaded = open_store(spark, output), read_table(spark, data_dir, RAW_PRICES)
+    replay(prices.price_mart_upkeep(), store, loaded, "ingested_at", batches)
     return store.read(RUNNING_PRICES_MONTHLY).select(*MART_COLUMNS)
 
 
@@ -51,8 +52,8 @@ def stream_critical_alerts(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
     """Raise and withdraw critical-risk alerts as prices stream in, and return those left standing."""
-    job = prices.critical_alerts(read_indicators(spark, data_dir))
-    store = _replay(job, open_store(spark, output), data_dir, "ingested_at", batches)
+    store, loaded = open_store(spark, output), read_table(spark, data_dir, RAW_PRICES)
+    replay(prices.critical_alerts(read_indicators(spark, data_dir)), store, loaded, "ingested_at", batches)
     return store.read(prices.CRITICAL_ALERTS)
 
 
@@ -60,8 +61,8 @@ def stream_indicator_history(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
     """Version indicator values edit by edit from a stream of corrections that may be out of order."""
-    job = indicators.edit_history(read_table(spark, data_dir, RAW_INDICATORS))
-    store = _replay(job, open_store(spark, output), data_dir, "edit_id", batches)
+    store, edits = open_store(spark, output), read_table(spark, data_dir, INDICATOR_EDITS)
+    replay(indicators.edit_history(read_table(spark, data_dir, RAW_INDICATORS)), store, edits, "edit_id", batches)
     return store.read(indicators.EDIT_HISTORY)
 
 
@@ -69,10 +70,6 @@ def stream_request_rates(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
     """Maintain request and error rates per route from a log with repeated and late rows."""
-    store = _replay(requests.request_rates(), open_store(spark, output), data_dir, "logged_at", batches)
+    store, log = open_store(spark, output), read_table(spark, data_dir, API_REQUESTS)
+    replay(requests.request_rates(), store, log, "logged_at", batches)
     return store.read(requests.REQUEST_WINDOWS).drop("hour_start")
-
-
-def _replay(job: StreamJob, store: Store, data_dir: str, arrival: str, batches: int) -> Store:
-    replay(job, store, read_table(store.spark, data_dir, job.source), arrival, batches)
-    return store

@@ -23,7 +23,7 @@ def replay(job: StreamJob, store: Store, rows: DataFrame, arrival: str, batches:
         raise FileExistsError(f"{job.name} has been fed in this store before; a replay would double its rows")
     path = f"{store.folder.uri}/{landing}"
     for is_in_batch in _batch_conditions(rows, arrival, batches):
-        rows.where(is_in_batch).write.mode("append").parquet(path)
+        rows.where(is_in_batch).select(*job.source.columns).write.mode("append").parquet(path)
         catch_up(job, store, path)
 
 

@@ -41,7 +41,7 @@ def request_rates() -> StreamJob:
 
     def apply(transaction: Transaction, log: DataFrame) -> None:
         hourly = log.withColumn("hour_start", hour_start("ts"))
-        seen = transaction.read(SEEN_REQUESTS, periods_in(hourly, SEEN_REQUESTS))
+        seen = transaction.read(SEEN_REQUESTS, periods_in(hourly, SEEN_REQUESTS)).hint("merge")
         requests = traffic.distinct_requests(hourly, "ts", "hour_start", "status_code")
         with cached(unseen(requests, seen, SEEN_REQUESTS.key)) as new:
             counts = traffic.sliding_counts(new, requests=F.lit(True), errors=traffic.is_server_error())
@@ -51,7 +51,7 @@ def request_rates() -> StreamJob:
                 lambda: fold_in(transaction, REQUEST_WINDOWS, _as_windows(counts), _add_up),
             )
 
-    return StreamJob("request_rates", API_REQUESTS, apply)
+    return StreamJob("request_rates", API_REQUESTS.only("request_id", "ts", "handler", "status_code"), apply)
 
 
 def watermarked_rates(log: DataFrame, lateness: str) -> DataFrame:

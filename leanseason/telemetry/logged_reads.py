@@ -1,11 +1,14 @@
-"""The logged reads, judged by the service's own rules: were they valid, and how large was the answer?"""
+"""The logged reads under the service's own rules: were they valid, and how large was the answer?"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.functions.dates import parse_iso_date
+from leanseason.functions.dates import month_number, parse_iso_date
+from leanseason.functions.numbers import clamp
+from leanseason.operators.groups import join_groups
+from leanseason.operators.series import in_time
 from leanseason.serving.reads import MAX_END_YEAR, MIN_START_YEAR
 
 # The routes that take parameters.
@@ -44,43 +47,52 @@ def _parse_year(text: Column) -> Column:
 
 
 def verdict_counts(log: DataFrame, countries: DataFrame) -> DataFrame:
-    judged = with_verdict(log, countries)
-    return judged.groupBy("handler", "verdict").agg(F.count_distinct("request_id").alias("requests"))
+    validated = with_verdict(log, countries)
+    return validated.groupBy("handler", "verdict").agg(F.count_distinct("request_id").alias("requests"))
 
 
 def price_read_answers(log: DataFrame, price_mart: DataFrame, countries: DataFrame) -> DataFrame:
     """The number of rows, and the first and last month, that each valid price read would return.
 
-    Joining reads to mart rows would produce every answer in full. Each read meets a single row instead:
-    its country's list of months with their row counts.
+    Joining reads to mart rows would produce every answer in full. Each read looks its two bounds up in
+    its country's running totals instead.
     """
-    reads = (
-        with_verdict(log.where(F.col("handler") == PRICES_ROUTE), countries)
-        .where(F.col("verdict") == "ok")
-        .select(
-            "request_id",
-            "country_code",
-            parse_iso_date(F.col("start_param")).alias("start"),
-            parse_iso_date(F.col("end_param")).alias("end"),
-        )
-        .distinct()
-    )
-    months = price_mart.groupBy("country_code", "period").agg(F.count("*").alias("rows"))
-    calendars = months.groupBy("country_code").agg(
-        F.sort_array(F.collect_list(F.struct("period", "rows"))).alias("months")
+    validated = with_verdict(log.where(F.col("handler") == PRICES_ROUTE), countries)
+    reads = validated.where(F.col("verdict") == "ok").select(
+        "request_id",
+        "country_code",
+        F.date_sub(parse_iso_date(F.col("start_param")), 1).alias("day_before"),
+        parse_iso_date(F.col("end_param")).alias("last_day"),
     )
 
-    def is_asked_for(month: Column) -> Column:
-        return month.period.between(F.coalesce("start", month.period), F.coalesce("end", month.period))
+    def periods_through(day: str) -> Column:
+        months = month_number(day) - month_number(F.get("periods", 0)) + 1
+        return F.get("periods_by_month", clamp(months, 0, F.size("periods_by_month") - 1))
 
-    answers = reads.join(calendars, "country_code", "left").select(
-        "request_id", F.filter("months", is_asked_for).alias("answer")
+    # The answer is the slice of ``periods`` from ``skipped`` up to, and without, ``reached``.
+    sliced = join_groups(reads.distinct(), _running_totals(price_mart), ["country_code"], "left").withColumns(
+        {
+            "skipped": F.when(F.isnull("day_before"), 0).otherwise(periods_through("day_before")),
+            "reached": F.when(F.isnull("last_day"), F.size("periods")).otherwise(periods_through("last_day")),
+        }
     )
-    none = F.lit(0).cast("bigint")
-    row_count = F.aggregate("answer", none, lambda total, month: total + month.rows)
-    return answers.select(
+    has_rows = F.col("reached") > F.col("skipped")
+    return sliced.select(
         "request_id",
-        F.coalesce(row_count, none).alias("row_count"),
-        F.try_element_at("answer", F.lit(1)).period.alias("first_period"),
-        F.try_element_at("answer", F.lit(-1)).period.alias("last_period"),
+        F.when(has_rows, F.get("totals", "reached") - F.get("totals", "skipped")).otherwise(0).alias("row_count"),
+        F.when(has_rows, F.get("periods", "skipped")).alias("first_period"),
+        F.when(has_rows, F.get("periods", F.col("reached") - 1)).alias("last_period"),
+    )
+
+
+def _running_totals(price_mart: DataFrame) -> DataFrame:
+    """Per country: its sorted ``periods``, the rows in the first n, and how many lie in its first n months."""
+    months = price_mart.groupBy("country_code", "period").count()
+    running = months.withColumn("total", F.sum("count").over(in_time(["country_code"])))
+    countries = running.groupBy("country_code").agg(
+        F.sort_array(F.collect_list("period")).alias("periods"),
+        F.array_prepend(F.sort_array(F.collect_list("total")), 0).alias("totals"),
+        F.sequence(F.min("period"), F.add_months(F.max("period"), 1), F.expr("INTERVAL 1 MONTH")).alias("months"),
     )
+    earlier = F.transform("months", lambda month: F.size(F.filter("periods", lambda period: period < month)))
+    return countries.withColumn("periods_by_month", earlier).drop("months")

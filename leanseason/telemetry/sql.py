@@ -56,7 +56,7 @@ def _is_year(text: str) -> str:
     return f"({text} IS NULL OR regexp_full_match({text}, '[+-]?[0-9]+'))"
 
 
-_JUDGED = f"""(
+_VALIDATED = f"""(
     SELECT *, CASE
         WHEN handler <> '/v1/compare'
             AND (country_param IN (SELECT country_code FROM countries)) IS NOT true THEN 'bad_country'
@@ -69,14 +69,14 @@ _JUDGED = f"""(
     FROM {_REQUESTS} WHERE handler IN ('/v1/food-prices', '/v1/risk-score', '/v1/inflation', '/v1/compare')
 )"""
 
-VALIDATE_READ_REQUESTS = f"SELECT handler, verdict, count(*) AS requests FROM {_JUDGED} GROUP BY ALL"
+VALIDATE_READ_REQUESTS = f"SELECT handler, verdict, count(*) AS requests FROM {_VALIDATED} GROUP BY ALL"
 
 ANSWER_LOGGED_PRICE_READS = f"""
     SELECT request_id, count(period) AS row_count, min(period) AS first_period, max(period) AS last_period
     FROM (
         SELECT request_id, country_param, coalesce(TRY_CAST(start_param AS DATE), '-infinity') AS first_day,
             coalesce(TRY_CAST(end_param AS DATE), 'infinity') AS last_day
-        FROM {_JUDGED} WHERE handler = '/v1/food-prices' AND verdict = 'ok'
+        FROM {_VALIDATED} WHERE handler = '/v1/food-prices' AND verdict = 'ok'
     )
     LEFT JOIN ({PRICES_MONTHLY}) ON country_code = country_param AND period BETWEEN first_day AND last_day
     GROUP BY request_id

@@ -109,9 +109,9 @@ def test_forecasts_beat_repeating_the_last_price_on_held_out_months(spark, data_
     stored = read_prices(spark, folder).where("price_usd > 0")
     april = stored.where("period = '2024-04-01'").select(*PRICE_SERIES, F.col("price_usd").alias("april"))
     forecasts = queries.forecast_prices(spark, folder)
-    judged = forecasts.join(stored, [*PRICE_SERIES, "period"]).join(april, list(PRICE_SERIES))
+    compared = forecasts.join(stored, [*PRICE_SERIES, "period"]).join(april, list(PRICE_SERIES))
     errors = (F.avg(F.abs(F.log(name) - F.log("price_usd"))) for name in ("forecast_usd", "april"))
-    model, naive = judged.agg(*errors).first()
+    model, naive = compared.agg(*errors).first()
     assert forecasts.count() == 6 * april.count()
     assert model <= 0.97 * naive
 
@@ -180,6 +180,6 @@ def test_early_warning_does_not_look_ahead(spark, tmp_path):
     verdicts = [build.report(-1, "2024-01", True), build.report(-2, "2024-01", False)]
     late = build.report(-3, "2023-12", True, reported_at=new_year)
     knowing = predictions("knowing", tables | {CRISIS_REPORTS: [*training, *verdicts, late]})
-    earlier = {table: [row for row in tables[table] if row["time"] < new_year] for table in (RAW_PRICES, RAW_INDICATORS)}
+    earlier = {t: [row for row in tables[t] if row["time"] < new_year] for t in (RAW_PRICES, RAW_INDICATORS)}
     blind = predictions("blind", earlier | {CRISIS_REPORTS: [*training, build.report(-1, "2024-01", None)]})
     assert knowing[-1] == knowing[-2] == pytest.approx(blind[-1], abs=1e-9)

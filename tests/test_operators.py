@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leanseason.operators.components import connected_components
 from leanseason.operators.execution import concurrently, with_retries
+from leanseason.operators.groups import join_groups
 from leanseason.operators.history import versions_from_log
 from leanseason.operators.keyed import first_per_key, last_per_key
 from leanseason.operators.proximity import EARTH_RADIUS_KM, proximity_clusters
@@ -46,11 +47,20 @@ def test_middle_values_are_exact_however_the_buckets_fall(spark, widths):
     dice = random.Random(1)
     groups = {size: [dice.randrange(-300, 300) // dice.choice((1, 40)) for _ in range(size)] for size in range(1, 60)}
     rows = frame(spark, "g int, v int", [{"g": g, "v": v} for g, values in groups.items() for v in (*values, None)])
-    middles = middle_values(rows, ["g"], "v", [F.floor(F.col("v") / width) for width in widths])
+    middles = middle_values(rows, ["g"], "v", [F.floor(F.col("v") / width) for width in widths], sortable=0)
     expected = [(g, len(v), statistics.median_low(v), statistics.median_high(v)) for g, v in groups.items()]
     assert sorted_rows(middles, "g", "n", "low", "high") == expected
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("broadcast_groups", [0, 100])
+def test_joining_groups_equals_a_plain_join_whether_broadcast_or_split(spark, how, broadcast_groups):
+    rows = spark.range(300).selectExpr("if(id % 3 = 0, 0, id % 20) AS g", "id")
+    groups = spark.range(-2, 15).selectExpr("id AS g", "id * 2 AS fact")
+    joined = join_groups(rows, groups, ["g"], how, broadcast_groups, share_rows=20)
+    assert sorted_rows(joined) == sorted_rows(rows.join(groups, "g", how))
+
+
 def test_tied_scores_share_a_rank_and_leave_a_gap(spark):
     rows = frame(spark, "g int, s int", [{"g": g, "s": s} for g, s in ((1, 9), (1, 9), (1, 4), (2, 4))])
     assert sorted_rows(with_rank(rows, ["g"], "s", "rank")) == [(1, 4, 3), (1, 9, 1), (1, 9, 1), (2, 4, 1)]
@@ -97,7 +107,8 @@ def test_proximity_clusters_equal_those_of_all_pairs(spark, sparse_box):
     for step in range(8):
         places += cloud(0, 20 + step, 0.05, 45) + cloud(0.268 + step / 1000, 20 + step, 0.05, 45)
     rows = [{"id": n, "latitude": lat, "longitude": lon} for n, (lat, lon) in enumerate(places)]
-    clusters = proximity_clusters(frame(spark, "id bigint, latitude double, longitude double", rows), "id", 25, sparse_box)
+    located = frame(spark, "id bigint, latitude double, longitude double", rows)
+    clusters = proximity_clusters(located, "id", 25, sparse_box)
     links = [(a, b) for a, b in combinations(range(len(places)), 2) if distance_km(places[a], places[b]) <= 25]
     expected = [(n, min(group), len(group)) for group in groups_of(range(len(places)), links) for n in group]
     assert sorted_rows(clusters) == sorted(expected)

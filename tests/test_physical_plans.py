@@ -26,7 +26,7 @@ def test_the_risk_score_reads_three_price_columns_and_only_inflation(plan_of):
     plan = plan_of("risk_history")
     assert "ReadSchema: struct<time:timestamp,country_code:string,price_usd:decimal(12,4)>" in plan
     assert "EqualTo(indicator_code,FP.CPI.TOTL.ZG)" in plan
-    assert "partial_sum(price_usd" in plan
+    assert "partial_sum(rint((cast(price_usd" in plan
 
 
 def test_a_read_pushes_its_country_and_dates_into_the_scan(plan_of):
@@ -42,7 +42,11 @@ def test_the_core_view_prunes_month_folders(plan_of):
 
 @pytest.mark.parametrize(
     ("name", "costly", "uses"),
-    [("parse_price_pages", "parseJson", 1), ("parse_macro_pages", "parseJson", 1), ("parse_price_csv", "regexp_extract_all", 3)],
+    [
+        ("parse_price_pages", "parseJson", 1),
+        ("parse_macro_pages", "parseJson", 1),
+        ("parse_price_csv", "regexp_extract_all", 3),
+    ],
 )
 def test_landed_text_is_parsed_once_and_inside_the_jvm(plan_of, name, costly, uses):
     plan = plan_of(name)

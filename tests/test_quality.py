@@ -24,7 +24,7 @@ from tests.compare import rows_of, sorted_rows
         (timedelta(days=40, microseconds=1), ("960.0", "error", "red")),
     ],
 )
-def test_freshness_judges_the_exact_age_and_an_empty_table_is_an_error(spark, age, expected):
+def test_freshness_goes_by_the_exact_age_and_an_empty_table_is_an_error(spark, age, expected):
     prices = build.prices(spark, [price("2024-01", 1, ingested_at=NOW - age)])
     view = monitoring.evaluate(monitoring.freshness_view(NOW), prices, build.indicators(spark))
     hours, *labels = expected
@@ -42,7 +42,8 @@ def test_every_mart_test_reports_its_own_failures(spark):
 
 def test_coverage_notices_a_country_without_any_score(spark):
     scored = [{"period": month(when), "country_code": "XZZ"} for when in ("2024-06", "2024-07", "2024-08")]
-    poor = checks.poorly_covered(frame(spark, "period date, country_code string", scored), build.countries(spark, "XAB"), TODAY)
+    mart = frame(spark, "period date, country_code string", scored)
+    poor = checks.poorly_covered(mart, build.countries(spark, "XAB"), TODAY)
     assert sorted_rows(poor) == [("XAB", 0, True), ("XZZ", 2, False)]
 
 

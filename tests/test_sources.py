@@ -42,17 +42,17 @@ def test_a_price_record_is_rejected_for_its_first_fault(spark):
         (price_record(usdprice=1e8), "bad_number"),
         (price_record(umName="é" * 50, mktName=" ", price=-99999999.9999), None),
     ]
-    judged = price_pages.judge_price_records(frame(spark, PRICE_PAGES, [price_page(1, *(c for c, _ in cases))]))
-    assert sorted_rows(judged, "position", "reason") == list(enumerate(reason for _, reason in cases))
-    assert "2024-13-45" in sorted_rows(rejected(judged))[2][-1]
+    validated = price_pages.validate_price_records(frame(spark, PRICE_PAGES, [price_page(1, *(c for c, _ in cases))]))
+    assert sorted_rows(validated, "position", "reason") == list(enumerate(reason for _, reason in cases))
+    assert "2024-13-45" in sorted_rows(rejected(validated))[2][-1]
 
 
 def test_a_page_that_is_not_wholly_json_yields_none_of_its_records(spark):
     whole = price_page(0, price_record())["payload"]
     payloads = [whole[:-1], whole + "<html>", whole + "]", f"{whole},{whole}", f"[{whole}]", "null", "", None]
     pages = frame(spark, PRICE_PAGES, [price_page(n, payload=text) for n, text in enumerate(payloads)])
-    judged = sorted_rows(price_pages.judge_price_records(pages), "page_id", "position", "reason", "raw_text")
-    assert judged == [(n, -1, "unreadable_page", text) for n, text in enumerate(payloads)]
+    validated = sorted_rows(price_pages.validate_price_records(pages), "page_id", "position", "reason", "raw_text")
+    assert validated == [(n, -1, "unreadable_page", text) for n, text in enumerate(payloads)]
 
 
 def test_indicator_records_may_lack_value_and_indicator_but_not_year_or_country(spark):
@@ -62,14 +62,14 @@ def test_indicator_records_may_lack_value_and_indicator_but_not_year_or_country(
         macro_record(countryiso3code=""),
     )
     empty, paused = macro_page(2, payload='[{"pages":0},null]'), macro_page(3, payload='[{"message":"Paused"}]')
-    judged = macro_pages.judge_macro_records(frame(spark, MACRO_PAGES, [macro_page(1, *records), empty, paused]))
-    assert sorted_rows(judged, "page_id", "position", "reason") == [
+    validated = macro_pages.validate_macro_records(frame(spark, MACRO_PAGES, [macro_page(1, *records), empty, paused]))
+    assert sorted_rows(validated, "page_id", "position", "reason") == [
         (1, 0, None),
         (1, 1, "bad_year"),
         (1, 2, "missing_field"),
         (3, -1, "unreadable_page"),
     ]
-    usable = rows_of(judged.where("reason IS NULL"), *macro_pages.RECORD_COLUMNS)
+    usable = rows_of(validated.where("reason IS NULL"), *macro_pages.RECORD_COLUMNS)
     assert usable == [(datetime(2015, 1, 1), "XAB", "", "", None)]
 
 
@@ -111,7 +111,8 @@ def test_the_first_csv_resource_is_picked_even_without_a_url(spark):
 def test_each_file_is_read_by_its_own_header(spark):
     one = f'\N{BYTE ORDER MARK}{HEADER}#date,#item\n2024-03-15,"Sugar, ""raw""","Old\nPort",KG,, 1.00005 \n'
     one += "2019-12-15,Yam,Port,KG,QAB,1\n2024-03-15,Yam,Port,KG,QAB,\n2024-03-15,Yam,Port,KG,QAB,NaN"
-    other = 'price,mp_month,mp_year,mktName,cmName\r\n\r\n2,3,2024,Port,\tYam \r\n2,13,2024,Port,Yam\r\n"1,5",3,2024,P,Y'
+    other = "price,mp_month,mp_year,mktName,cmName\r\n\r\n2,3,2024,Port,\tYam \r\n"
+    other += '2,13,2024,Port,Yam\r\n"1,5",3,2024,P,Y'
     files = frame(spark, PRICE_FILES, [price_file(1, one), price_file(2, other), price_file(3, "<html>")])
     assert sorted_rows(price_files.price_lines(files).drop("line_no")) == [
         (1, date(2024, 3, 1), "XAB", 'Sugar, "raw"', "Old\nPort", "KG", "XOF", Decimal("1.0001")),
@@ -123,10 +124,7 @@ def test_csv_splitting_agrees_with_the_standard_library(spark, data_root):
     odd = ['a,5" pipe,b\nc', '"x"y,z\r"",""""\n', 'a,"never closed\nb,c', ",,\n \n", '"' + 'a""' * 50_000 + '",b']
     sample = read_table(spark, str(data_root / "sf0.001"), PRICE_FILES).where("content IS NOT NULL")
     files = sample.union(frame(spark, PRICE_FILES, [price_file(n, text) for n, text in enumerate(odd)]))
-    cells = F.transform(
-        csv_text.split_records(F.col("content")),
-        lambda record: F.transform(csv_text.split_cells(record), csv_text.unquote),
-    )
+    cells = F.transform(csv_text.split_records(F.col("content")), csv_text.split_cells)
     for content, got in rows_of(files.select("content", cells)):
         reader = csv.reader(io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
         assert got == tuple(tuple(record) for record in reader if record)

@@ -77,6 +77,7 @@ def test_an_upsert_updates_only_the_named_columns_and_touched_months(spark, stor
     rows = rows_of(store.read(RAW_PRICES).orderBy("time"), "unit", "price_local", "price_usd")
     assert rows == [("KG", 1, 1), ("KG", None, 2), ("Sack", 3, 3)]
     assert [Path(name).name for name in before & set(store.snapshot().folders(RAW_PRICES))] == ["month=2024-01-01"]
+    assert [Path(name).name for name in store.unused_folders(RAW_PRICES)] == ["month=2024-02-01"]
 
 
 def test_an_upsert_refuses_a_batch_that_repeats_a_key(spark, store):

@@ -28,7 +28,12 @@ def test_three_errors_in_a_window_raise_the_alert(spark):
 
 @pytest.mark.parametrize(
     ("durations", "expected"),
-    [([100], (95, "green")), ([0] * 14 + [101], (200, "yellow")), ([0] * 19 + [5000], (100, "green")), ([5000], (1000, "red"))],
+    [
+        ([100], (95, "green")),
+        ([0] * 14 + [101], (200, "yellow")),
+        ([0] * 19 + [5000], (100, "green")),
+        ([5000], (1000, "red")),
+    ],
 )
 def test_latency_is_interpolated_inside_its_bucket(spark, durations, expected):
     log = frame(spark, API_REQUESTS, [request(n, "13:00:00", duration_ms=ms) for n, ms in enumerate(durations)])
@@ -46,8 +51,8 @@ def test_a_logged_read_gets_the_first_verdict_that_applies(spark):
         ({"handler": "/v1/inflation", "start_param": "+02000", "end_param": "-5"}, "ok"),
     ]
     log = frame(spark, API_REQUESTS, [request(n, "13:00:00", **sent) for n, (sent, _) in enumerate(cases)])
-    judged = logged_reads.with_verdict(log, build.countries(spark, "XAB"))
-    assert sorted_rows(judged, "request_id", "verdict") == list(enumerate(verdict for _, verdict in cases))
+    validated = logged_reads.with_verdict(log, build.countries(spark, "XAB"))
+    assert sorted_rows(validated, "request_id", "verdict") == list(enumerate(verdict for _, verdict in cases))
 
 
 def test_logged_price_reads_are_answered_by_size_and_span(spark):
