@@ -13,8 +13,10 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from leanseason.marts.core import read_indicators
+from leanseason.plans.warehouse import GateClosed
 from leanseason.registry import named_queries
 from leanseason.schemas import RAW_INDICATORS
+from leanseason.serving.reads import InvalidRead
 from leanseason.session import build_session
 from leanseason.sources.tables import read_table
 from leanseason.storage.store import Store
@@ -35,7 +37,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leanseason").setLevel(logging.INFO)
-    run(build_session(arguments.cores), arguments)
+    try:
+        run(build_session(arguments.cores), arguments)
+    except (GateClosed, InvalidRead) as refusal:
+        raise SystemExit(f"leanseason: {refusal}") from refusal
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -50,13 +50,20 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._committing = threading.Lock()
+        names = self.folder.list(_COMMITS)
+        self._last_seen = self._read_commit(int(names[-1].removesuffix(".json"))) if names else Commit()
 
     def path(self, table: Table) -> str:
         return f"{self.folder.uri}/{table.name}"
 
     def latest(self) -> Commit:
-        names = self.folder.list(_COMMITS)
-        return Commit(**json.loads(self.folder.read_text(f"{_COMMITS}/{names[-1]}"))) if names else Commit()
+        commit = self._last_seen
+        while self.folder.exists(_commit_file(commit.number + 1)):
+            commit = self._last_seen = self._read_commit(commit.number + 1)
+        return commit
+
+    def _read_commit(self, number: int) -> Commit:
+        return Commit(**json.loads(self.folder.read_text(_commit_file(number))))
 
     def snapshot(self) -> Snapshot:
         """All tables as they stand now, unaffected by later commits."""
@@ -91,7 +98,11 @@ class Store:
                 latest.folders | transaction.new_folders,
                 latest.marks | transaction.new_marks,
             )
-            self.folder.create_text(f"{_COMMITS}/{commit.number:010d}.json", json.dumps(asdict(commit)))
+            self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+
+
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:010d}.json"
 
 
 def open_store(spark: SparkSession, root: str | None) -> Store:

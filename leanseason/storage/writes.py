@@ -1,7 +1,8 @@
-"""Keyed writes. Each reads and rewrites only the periods that its batch touches."""
+"""The ways in which jobs change a table. Merges read and rewrite only the periods that their batch touches."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -12,7 +13,7 @@ from leanseason.operators.execution import cached, concurrently
 from leanseason.operators.keyed import repeated_keys
 from leanseason.operators.merge import unseen, upserted
 from leanseason.schemas import Table
-from leanseason.storage.layout import periods_in
+from leanseason.storage.layout import period_of, periods_in
 from leanseason.storage.store import Store, Transaction
 
 
@@ -81,6 +82,15 @@ def fold_in(
         transaction.replace(table, combine(both), periods)
 
 
+def compact(store: Store, table: Table, max_folders: int = 8) -> None:
+    """Rewrite each period, or a table without layout, that appends have spread over many small folders."""
+    with store.transaction() as transaction:
+        spread = Counter(period_of(name) if table.layout else None for name in transaction.folders(table))
+        if scattered := {period for period, folders in spread.items() if folders > max_folders}:
+            periods = scattered if table.layout else None
+            transaction.replace(table, transaction.read(table, periods), periods)
+
+
 @contextmanager
 def _touched(transaction: Transaction, table: Table, batch: DataFrame) -> Iterator[set[str] | None]:
     """The periods of the batch, which stays cached meanwhile; None where there is nothing to narrow down."""

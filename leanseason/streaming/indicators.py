@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leanseason.functions.dates import time_within
 from leanseason.operators.execution import spread
 from leanseason.operators.history import versions_from_log
 from leanseason.operators.keyed import last_per_key
@@ -41,7 +43,7 @@ PUBLISHED_INDICATORS = Table(
 )
 
 # Edits that changed nothing are kept too: a late edit before them can turn them into changes.
-RECEIVED_EDITS = Table("received_edits", INDICATOR_EDITS.fields, key=INDICATOR_EDITS.key)
+RECEIVED_EDITS = Table("received_edits", INDICATOR_EDITS.fields, INDICATOR_EDITS.key, RAW_INDICATORS.layout)
 EDIT_HISTORY = Table(
     "indicator_edit_history",
     (
@@ -75,9 +77,10 @@ def edit_history(raw_indicators: DataFrame) -> StreamJob:
         if not transaction.append(RECEIVED_EDITS, edits):
             return
         touched, years = edits.select(*_KEY).distinct(), periods_in(edits, EDIT_HISTORY)
+        span = time_within(date.fromisoformat(min(years)), date.fromisoformat(max(years)))
         versions = _versions(
-            raw_indicators.join(touched, _KEY, "left_semi"),
-            transaction.read(RECEIVED_EDITS).join(touched, _KEY, "left_semi"),
+            raw_indicators.where(span).join(touched, _KEY, "left_semi"),
+            transaction.read(RECEIVED_EDITS, years).join(touched, _KEY, "left_semi"),
         )
         untouched = unseen(transaction.read(EDIT_HISTORY, years), touched, _KEY)
         transaction.replace(EDIT_HISTORY, untouched.unionByName(versions), years)

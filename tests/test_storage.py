@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -11,7 +12,7 @@ from leanseason.session import shared_folder
 from leanseason.storage import exports
 from leanseason.storage.catalog import Namespace
 from leanseason.storage.store import ConcurrentWriteError, Store
-from leanseason.storage.writes import import_rows, replace_table, upsert
+from leanseason.storage.writes import compact, import_rows, replace_table, upsert
 from tests.build import at, frame, indicator, price, series, served_price
 from tests.compare import rows_of, sorted_rows
 
@@ -86,6 +87,16 @@ def test_an_upsert_refuses_a_batch_that_repeats_a_key(spark, store):
         upsert(transaction, SERVED_PRICES, batch)
 
 
+@pytest.mark.parametrize(("table", "folders"), [(RAW_PRICES, 2), (replace(RAW_PRICES, layout=None), 1)])
+def test_compaction_merges_folders_and_keeps_the_rows(spark, store, table, folders):
+    for row in [price("2024-01", 1), *(price("2024-02", 2, market_name=name) for name in "ABC")]:
+        with store.transaction() as transaction:
+            transaction.append(table, frame(spark, table, [row]))
+    before = sorted_rows(store.read(table))
+    compact(store, table, max_folders=2)
+    assert (sorted_rows(store.read(table)), len(store.snapshot().folders(table))) == (before, folders)
+
+
 def test_a_published_view_shows_one_commit_until_it_is_published_again(spark, tmp_path):
     store = Store(spark, str(tmp_path / "o'clock store"))
     namespace = Namespace(spark, "published_view_test", str(tmp_path))
