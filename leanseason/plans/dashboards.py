@@ -6,12 +6,13 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leanseason.functions.dates import as_utc, shift_months, within
 from leanseason.marts.indicators import INFLATION, indicator_mart
 from leanseason.marts.prices import GRAIN, MART_COLUMNS, PUBLIC_COLUMNS, price_mart
 from leanseason.marts.risk import risk_mart
-from leanseason.operators.execution import cached, concurrently
+from leanseason.operators.execution import checkpointed, concurrently
 from leanseason.operators.series import latest_months
 from leanseason.quality import monitoring
 from leanseason.schemas import Field, Table
@@ -31,18 +32,21 @@ def refresh_dashboards(
 
     The inputs' files are listed once, so all panels show one state even while loads go on.
     """
-    with (
-        cached(price_mart(prices).select(*MART_COLUMNS)) as monthly,
-        cached(risk_mart(prices, indicators)) as risk,
-        store.transaction() as transaction,
-    ):
-        dashboards = {
-            "prices": _price_panels(prices, monthly, now),
-            "inflation": _inflation_panels(indicators),
-            "risk": _risk_panels(risk, countries, now),
-            "freshness": _freshness_panels(prices, indicators, now),
-            "service": _service_panels(log),
-        }
+    view = partial(monitoring.evaluate, prices=prices, indicators=indicators)
+    shared = (
+        price_mart(prices).select(*MART_COLUMNS),
+        risk_mart(prices, indicators),
+        view(monitoring.null_rates_view()),
+    )
+    monthly, risk, null_rates = concurrently(store.spark, *(partial(checkpointed, rows) for rows in shared))
+    dashboards = {
+        "prices": _price_panels(prices, monthly, now),
+        "inflation": _inflation_panels(indicators),
+        "risk": _risk_panels(risk, countries, now),
+        "freshness": _freshness_panels(view(monitoring.freshness_view(now)), null_rates),
+        "service": _service_panels(log),
+    }
+    with store.transaction() as transaction:
         writes = {
             f"{dashboard}.{panel}": partial(transaction.replace, _table(f"{dashboard}.{panel}", rows), rows)
             for dashboard, panels in dashboards.items()
@@ -72,6 +76,7 @@ def _price_panels(prices: DataFrame, monthly: DataFrame, now: datetime) -> dict[
         "commodity_prices": _charted(monthly, now).select(*GRAIN, "avg_price_local"),
         "latest_detail": latest_months(monthly, ["country_code"]).select(*PUBLIC_COLUMNS),
         "market_activity": charts.market_figures(prices),
+        "last_load": monthly.agg(F.max("last_ingested_at").alias("last_ingested_at")),
     }
 
 
@@ -89,13 +94,11 @@ def _risk_panels(risk: DataFrame, countries: DataFrame, now: datetime) -> dict[s
     }
 
 
-def _freshness_panels(prices: DataFrame, indicators: DataFrame, now: datetime) -> dict[str, DataFrame]:
-    view = partial(monitoring.evaluate, prices=prices, indicators=indicators)
-    null_rates = view(monitoring.null_rates_view())
+def _freshness_panels(freshness: DataFrame, null_rates: DataFrame) -> dict[str, DataFrame]:
     return {
-        "sources": view(monitoring.freshness_view(now)),
+        "sources": monitoring.with_display_times(freshness),
         "rows_by_source": null_rates.select("source", "period", "total_rows"),
-        "null_rates": null_rates,
+        "null_rates": null_rates.withColumn("label", F.concat("source", F.lit(": "), "monitored_column")),
         "newest_null_rates": monitoring.newest_null_rates(null_rates),
     }
 

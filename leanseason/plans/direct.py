@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.marts import direct
-from leanseason.operators.execution import cached, concurrently
+from leanseason.operators.execution import checkpointed, concurrently
 from leanseason.schemas import SERVED_INDICATORS, SERVED_PRICES, SERVED_RISK, Field, Table
 from leanseason.sources.macro_pages import macro_records
 from leanseason.sources.price_files import csv_resources, picked_files, price_lines
@@ -68,27 +68,27 @@ def run_month(
 
 
 def _load_indicators(transaction: Transaction, pages: DataFrame, last_year: int) -> Counter[str]:
-    with cached(direct.latest_records(macro_records(pages), last_year)) as latest:
-        indicators, scores = concurrently(
-            pages.sparkSession,
-            lambda: upsert(transaction, SERVED_INDICATORS, direct.indicator_rows(latest)),
-            lambda: upsert(transaction, SERVED_RISK, direct.inflation_only_scores(latest)),
-        )
+    latest = checkpointed(direct.latest_records(macro_records(pages), last_year))
+    indicators, scores = concurrently(
+        pages.sparkSession,
+        lambda: upsert(transaction, SERVED_INDICATORS, direct.indicator_rows(latest)),
+        lambda: upsert(transaction, SERVED_RISK, direct.inflation_only_scores(latest)),
+    )
     log.info("Indicator job: %d indicator rows and %d inflation-only scores upserted", indicators, scores)
     return Counter({SERVED_INDICATORS.name: indicators, SERVED_RISK.name: scores})
 
 
 def _load_prices(transaction: Transaction, datasets: DataFrame, files: DataFrame) -> Counter[str]:
-    with cached(direct.commodity_prices(price_lines(picked_files(files, datasets)))) as monthly:
-        risk = direct.risk_scores(direct.commodity_trends(monthly), transaction.read(SERVED_INDICATORS))
-        kept_lines = monthly.groupBy("country_code").agg(F.sum("market_count").alias("lines"))
-        prices, scores, without_csv, _ = concurrently(
-            files.sparkSession,
-            lambda: upsert(transaction, SERVED_PRICES, monthly, PRICE_UPDATES),
-            lambda: upsert(transaction, SERVED_RISK, risk),
-            lambda: transaction.replace(DATASETS_WITHOUT_CSV, csv_resources(datasets).where("NOT found")),
-            lambda: transaction.replace(KEPT_LINES, kept_lines),
-        )
+    monthly = checkpointed(direct.commodity_prices(price_lines(picked_files(files, datasets))))
+    risk = direct.risk_scores(direct.commodity_trends(monthly), transaction.read(SERVED_INDICATORS))
+    kept_lines = monthly.groupBy("country_code").agg(F.sum("market_count").alias("lines"))
+    prices, scores, without_csv, _ = concurrently(
+        files.sparkSession,
+        lambda: upsert(transaction, SERVED_PRICES, monthly, PRICE_UPDATES),
+        lambda: upsert(transaction, SERVED_RISK, risk),
+        lambda: transaction.replace(DATASETS_WITHOUT_CSV, csv_resources(datasets).where("NOT found")),
+        lambda: transaction.replace(KEPT_LINES, kept_lines),
+    )
     if without_csv:
         log.warning("%d datasets offer no CSV; they are listed in %s", without_csv, DATASETS_WITHOUT_CSV.name)
     log.info("Price job: %d price rows and %d scores upserted", prices, scores)

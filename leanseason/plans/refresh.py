@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.marts.prices import RUNNING_PRICES_MONTHLY, combine_marts, price_mart
+from leanseason.storage.layout import periods_in
 from leanseason.storage.store import Store, Transaction
 from leanseason.storage.writes import fold_in
 
@@ -19,7 +20,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 def add_to_mart(transaction: Transaction, prices: DataFrame) -> None:
     """Fold core prices that the mart has not seen into it, rewriting only the months they belong to."""
-    fold_in(transaction, RUNNING_PRICES_MONTHLY, price_mart(prices), combine_marts)
+    months = periods_in(prices, RUNNING_PRICES_MONTHLY)
+    fold_in(transaction, RUNNING_PRICES_MONTHLY, price_mart(prices), combine_marts, months)
 
 
 def refresh_price_mart(store: Store, prices: DataFrame) -> bool:

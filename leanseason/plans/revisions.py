@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.functions.dates import or_now
-from leanseason.operators.execution import cached
+from leanseason.operators.execution import checkpointed
 from leanseason.operators.keyed import last_per_key
 from leanseason.operators.merge import differs
 from leanseason.schemas import RAW_PRICES, Field, Table
@@ -33,8 +33,8 @@ def merge_price_revisions(store: Store, pages: DataFrame, loaded_at: datetime |
 
     A revision replaces both prices and the load time, and keeps the stored unit and currency.
     """
-    landed = last_per_key(price_records(pages), _KEY, ARRIVAL)
-    with store.transaction() as transaction, cached(landed):
+    landed = checkpointed(last_per_key(price_records(pages), _KEY, ARRIVAL))
+    with store.transaction() as transaction:
         stored = transaction.read(RAW_PRICES, periods_in(landed, RAW_PRICES)).hint("merge")
         old, new = F.col("old"), F.struct(*_PRICES)
         outcome = F.when(old.isNull(), "inserted").when(differs(old, new, _PRICES), "updated")

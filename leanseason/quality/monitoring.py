@@ -89,6 +89,19 @@ def evaluate(view: str, prices: DataFrame, indicators: DataFrame) -> DataFrame:
     return prices.sparkSession.sql(view, prices=prices, indicators=indicators)
 
 
+def with_display_times(freshness: DataFrame) -> DataFrame:
+    """Add the last load in epoch milliseconds and as UTC text to the minute."""
+    # Unlike date_format, the CSV formatter takes a time zone of its own.
+    text_format = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm"}
+    as_text = F.to_csv(F.struct("last_ingested_at"), text_format)
+    return freshness.withColumns(
+        {
+            "last_load_ms": F.unix_millis("last_ingested_at"),
+            "last_load": F.when(F.col("last_ingested_at").isNotNull(), as_text),
+        }
+    )
+
+
 def newest_null_rates(null_rates: DataFrame, count: int = NEWEST_NULL_RATES) -> DataFrame:
     """The ``count`` newest null rates, numbered and coloured."""
     order = [F.desc("period"), F.asc("source")]

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from leanseason.operators.constraints import column_faults, refusing
-from leanseason.operators.execution import cached, concurrently
+from leanseason.operators.execution import concurrently
 from leanseason.operators.keyed import repeated_keys
 from leanseason.operators.merge import unseen, upserted
 from leanseason.schemas import Table
@@ -67,19 +66,25 @@ def upsert(
 
     A batch that breaks a constraint or repeats a key fails the job.
     """
-    with _touched(transaction, table, batch) as periods:
-        checked = refusing(batch, table, column_faults(table))
-        merged = upserted(transaction.read(table, periods), checked, table.key, update)
-        return transaction.replace(table, merged, periods, counted="from_batch")
+    periods = periods_in(batch, table)
+    checked = refusing(batch, table, column_faults(table))
+    merged = upserted(transaction.read(table, periods), checked, table.key, update)
+    return transaction.replace(table, merged, periods, counted="from_batch")
 
 
 def fold_in(
-    transaction: Transaction, table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    transaction: Transaction,
+    table: Table,
+    batch: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    periods: Collection[str] | None = None,
 ) -> None:
-    """Merge a batch by ``combine``, which reduces stored and new rows together to one row per key."""
-    with _touched(transaction, table, batch) as periods:
-        both = transaction.read(table, periods).unionByName(batch.select(*table.columns))
-        transaction.replace(table, combine(both), periods)
+    """Merge a batch by ``combine``, which reduces stored and new rows together to one row per key.
+
+    If the batch lies within known ``periods``, no others are read or rewritten.
+    """
+    both = transaction.read(table, periods).unionByName(batch.select(*table.columns))
+    transaction.replace(table, combine(both), periods)
 
 
 def compact(store: Store, table: Table, max_folders: int = 8) -> None:
@@ -89,13 +94,3 @@ def compact(store: Store, table: Table, max_folders: int = 8) -> None:
         if scattered := {period for period, folders in spread.items() if folders > max_folders}:
             periods = scattered if table.layout else None
             transaction.replace(table, transaction.read(table, periods), periods)
-
-
-@contextmanager
-def _touched(transaction: Transaction, table: Table, batch: DataFrame) -> Iterator[set[str] | None]:
-    """The periods of the batch, which stays cached meanwhile; None where there is nothing to narrow down."""
-    if table.layout is None or not transaction.folders(table):
-        yield None
-    else:
-        with cached(batch):
-            yield periods_in(batch, table)

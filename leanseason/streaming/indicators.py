@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.functions.dates import time_within
-from leanseason.operators.execution import spread
+from leanseason.operators.execution import cached, spread
 from leanseason.operators.history import versions_from_log
 from leanseason.operators.keyed import last_per_key
 from leanseason.operators.merge import unseen
@@ -63,8 +63,8 @@ def indicator_upsert() -> StreamJob:
     latest = partial(last_per_key, key=_KEY, order=ARRIVAL)
 
     def apply(transaction: Transaction, pages: DataFrame) -> None:
-        records = macro_records(spread(pages)).select(*PUBLISHED_INDICATORS.columns)
-        fold_in(transaction, PUBLISHED_INDICATORS, records, latest)
+        with cached(macro_records(spread(pages)).select(*PUBLISHED_INDICATORS.columns)) as records:
+            fold_in(transaction, PUBLISHED_INDICATORS, records, latest, periods_in(records, PUBLISHED_INDICATORS))
 
     return StreamJob("indicator_upsert", MACRO_PAGES, apply)
 

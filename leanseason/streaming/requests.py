@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.functions.dates import hour_start
-from leanseason.operators.execution import cached, concurrently
-from leanseason.operators.merge import unseen
 from leanseason.schemas import API_REQUESTS, Field, Layout, Table
 from leanseason.storage.layout import periods_in
 from leanseason.storage.store import Transaction
-from leanseason.storage.writes import fold_in
+from leanseason.storage.writes import fold_in, insert_new
 from leanseason.streaming.runner import StreamJob
 from leanseason.telemetry import traffic
 
+_LOG = API_REQUESTS.only("request_id", "ts", "handler", "status_code")
 _HOUR = Field("hour_start", "timestamp")
 _BY_HOUR = Layout("hour_start", "hour")
 
 # Copies of a request share its start, so a batch is checked only against the hours that it touches.
-SEEN_REQUESTS = Table("seen_requests", (Field("request_id", "bigint"), _HOUR), ("request_id",), _BY_HOUR)
+SEEN_REQUESTS = Table("seen_requests", (*_LOG.fields, _HOUR), ("request_id",), _BY_HOUR)
 REQUEST_WINDOWS = Table(
     "request_windows",
     (
@@ -40,18 +41,17 @@ def request_rates() -> StreamJob:
     """Add each request to its stored sliding windows once, however late it or a copy of it arrives."""
 
     def apply(transaction: Transaction, log: DataFrame) -> None:
-        hourly = log.withColumn("hour_start", hour_start("ts"))
-        seen = transaction.read(SEEN_REQUESTS, periods_in(hourly, SEEN_REQUESTS)).hint("merge")
-        requests = traffic.distinct_requests(hourly, "ts", "hour_start", "status_code")
-        with cached(unseen(requests, seen, SEEN_REQUESTS.key)) as new:
+        # A request is filed under the hour of its start, and its windows end up to five minutes later.
+        reach = F.array("ts", F.col("ts") + F.lit(timedelta(seconds=traffic.WINDOW_SECONDS)))
+        hours = periods_in(log.select(F.explode(F.transform(reach, hour_start)).alias("hour_start")), SEEN_REQUESTS)
+        requests = traffic.distinct_requests(log, "ts", "status_code").withColumn("hour_start", hour_start("ts"))
+        before = transaction.store.snapshot()
+        if insert_new(transaction, SEEN_REQUESTS, requests, hours):
+            new = transaction.read_appended(SEEN_REQUESTS, since=before)
             counts = traffic.sliding_counts(new, requests=F.lit(True), errors=traffic.is_server_error())
-            concurrently(
-                log.sparkSession,
-                lambda: transaction.append(SEEN_REQUESTS, new),
-                lambda: fold_in(transaction, REQUEST_WINDOWS, _as_windows(counts), _add_up),
-            )
+            fold_in(transaction, REQUEST_WINDOWS, _as_windows(counts), _add_up, hours)
 
-    return StreamJob("request_rates", API_REQUESTS.only("request_id", "ts", "handler", "status_code"), apply)
+    return StreamJob("request_rates", _LOG, apply)
 
 
 def watermarked_rates(log: DataFrame, lateness: str) -> DataFrame:

@@ -204,6 +204,8 @@ def test_all_dashboard_panels_change_in_one_commit(spark, store):
     assert {name.split(".")[0] for name in sizes} == {"prices", "inflation", "risk", "freshness", "service"}
     assert all(0 < size == dashboards.read_panel(store, name).count() for name, size in sizes.items())
     assert rows_of(dashboards.read_panel(store, "risk.current"), "risk_score", "risk_level") == [(40, "medium")]
+    loads = sorted_rows(dashboards.read_panel(store, "freshness.sources"), "last_load")
+    assert loads == [("2024-09-01 00:00",), ("2024-10-28 00:00",)]
 
 
 def test_demo_prices_are_reproducible_and_replace_only_prices(spark, store):
