@@ -36,7 +36,10 @@ def _unquote(cell: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove outer white space of every kind; ``trim`` alone removes only spaces."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    white_space = F.lit(_WHITE_SPACE)
+    # Trimming a set of characters is slow even when there is nothing to trim, which is the rule.
+    is_padded = white_space.contains(F.substring(text, 1, 1)) | white_space.contains(F.substring(text, -1, 1))
+    return F.when(is_padded, F.btrim(text, white_space)).otherwise(text)
 
 
 def first_non_empty(*texts: Column, default: str = "") -> Column:

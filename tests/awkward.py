@@ -24,8 +24,8 @@ PRICES = (None, 0, -1, 0.1, 1, 1, 1, 1.05, 1.1, 0.95, 1.2, 1.0001, 1.1665, 5, 20
 RATES = (None, 0, -100, -3, 2, 4, 4.0025, 4.0075, 8, 12.5, 12.4975, 1.001, 32, 25)
 
 
-def tables() -> dict[Table, list[dict]]:
-    dice = random.Random(7)
+def tables(seed: int = 7) -> dict[Table, list[dict]]:
+    dice = random.Random(seed)
     return {
         schemas.RAW_PRICES: _raw_prices(dice),
         schemas.RAW_INDICATORS: [
