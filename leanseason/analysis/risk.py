@@ -70,15 +70,12 @@ def _trends(prices: DataFrame, series: Sequence[str], price: str) -> DataFrame:
 def restatements(prices: DataFrame, indicators: DataFrame, published_at: datetime) -> DataFrame:
     """Each score as it came out of the rows loaded before ``published_at``, and as it does now."""
     early = F.col("ingested_at") < as_utc(published_at)
-    published, current = (
-        mart.select(*_COUNTRY_MONTH, F.col("risk_score").alias(name))
-        for name, mart in (
-            ("score_then", risk.risk_mart(prices.where(early), indicators.where(early))),
-            ("score_now", risk.risk_mart(prices, indicators)),
-        )
+    published = risk.risk_mart(prices.where(early), indicators.where(early))
+    both = published.selectExpr(*_COUNTRY_MONTH, "risk_score AS score_then").join(
+        risk.risk_mart(prices, indicators).selectExpr(*_COUNTRY_MONTH, "risk_score AS score_now"), _COUNTRY_MONTH
     )
     then, now = F.col("score_then"), F.col("score_now")
-    return published.join(current, _COUNTRY_MONTH).withColumns(
+    return both.withColumns(
         {"change": (now - then).cast(SCORE), "level_changed": risk_level(then) != risk_level(now)}
     )
 

@@ -6,7 +6,7 @@ MLlib's regression returns numbers even where no best fit exists; this one says
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -49,9 +49,9 @@ def fit_logistic(examples: DataFrame, features: Sequence[str]) -> list[float] |
     the steps never shrink where a line separates the classes.
     """
     accepted, step = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
-    lowest_loss = np.inf
+    evaluate, lowest_loss = _objective(examples, features), np.inf
     for _ in range(_MAX_STEPS):
-        loss, gradient, curvature = _loss_and_derivatives(examples, features, accepted + step)
+        loss, gradient, curvature = evaluate(accepted + step)
         if loss > lowest_loss * (1 + 1e-10):
             step = step / 2
             continue
@@ -64,27 +64,27 @@ def fit_logistic(examples: DataFrame, features: Sequence[str]) -> list[float] |
     return None
 
 
-def _loss_and_derivatives(
-    examples: DataFrame, features: Sequence[str], weights: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log-likelihood, its direction of descent and its second derivatives."""
-    inputs = [F.lit(1.0), *map(F.col, features)]
+def _objective(
+    examples: DataFrame, features: Sequence[str]
+) -> Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]:
+    """A function from weights to the negative log-likelihood, its direction of descent and its curvature."""
+    inputs, size = [F.lit(1.0), *map(F.col, features)], len(features) + 1
     logit, positives, negatives = F.col("logit"), F.col("positives"), F.col("negatives")
     chance, against = 1 / (1 + F.exp(-logit)), 1 / (1 + F.exp(logit))
     wrong_side = F.when(logit > 0, negatives).otherwise(positives)
-    terms = examples.withColumn("logit", sum(x * float(w) for x, w in zip(inputs, weights, strict=True))).select(
-        *features,
-        ((positives + negatives) * F.log1p(F.exp(-F.abs(logit))) + wrong_side * F.abs(logit)).alias("loss"),
-        (positives * against - negatives * chance).alias("residual"),
-        ((positives + negatives) * chance * against).alias("variance"),
-    )
-    row = terms.agg(
-        F.sum("loss"),
-        *(F.sum(F.col("residual") * x) for x in inputs),
-        *(F.sum(F.col("variance") * x * other) for x in inputs for other in inputs),
-    ).first()
-    sums, size = np.array([value or 0.0 for value in row]), len(inputs)
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
+    loss = (positives + negatives) * F.log1p(F.exp(-F.abs(logit))) + wrong_side * F.abs(logit)
+    residual = positives * against - negatives * chance
+    variance = (positives + negatives) * chance * against
+    terms = [loss, *(residual * x for x in inputs), *(variance * x * other for x in inputs for other in inputs)]
+    totals = [F.sum(term) for term in terms]
+
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        weighted = sum(x * float(weight) for x, weight in zip(inputs, weights, strict=True))
+        row = examples.withColumn("logit", weighted).agg(*totals).first()
+        sums = np.array([value or 0.0 for value in row])
+        return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
+
+    return evaluate
 
 
 def _is_degenerate(curvature: np.ndarray) -> bool:

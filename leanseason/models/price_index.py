@@ -23,6 +23,7 @@ _INDEX = "country_code string, month int, observations bigint, price_index doubl
 
 def balanced_index(prices: DataFrame) -> DataFrame:
     """The index per country and month: 100 in the first, null where no chain of series leads there."""
+    # A series has at most one price per month, so its list is no longer than the calendar.
     series = (
         log_prices(prices)
         .groupBy(*UNIT_SERIES)

@@ -177,6 +177,7 @@ def quarantine(store: Store, feed: Feed, pages: DataFrame) -> dict[str, int]:
     """Store the unusable pages and records without loading anything; return the stored counts per reason."""
     with store.transaction() as transaction:
         insert_new(transaction, feed.quarantine, rejected(feed.validate(pages)))
+    # One row per reason.
     counts = dict(store.read(feed.quarantine).groupBy("reason").count().collect())
     log.info("%s: quarantined %s", feed.name, counts)
     return counts

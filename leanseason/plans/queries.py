@@ -1,7 +1,7 @@
 """Named queries that run a job and return what it wrote.
 
 Each works in the folder ``output``, by default a new one under ``spark.checkpoint.dir``. A table that a
-job changes starts there as a copy of the data folder's, which itself is never written to. Running a
+job changes starts there as a copy of the data folder's, whose files are never changed. Running a
 query again with the same ``output`` continues from what is stored.
 """
 
@@ -40,7 +40,7 @@ from leanseason.schemas import (
     Table,
 )
 from leanseason.session import new_workspace
-from leanseason.sources.tables import read_landed, read_table, table_path
+from leanseason.sources.tables import publish_table, read_landed, read_table
 from leanseason.storage.store import Store, open_store
 from leanseason.storage.writes import import_rows, seed_table
 
@@ -133,7 +133,7 @@ def transform_warehouse(
     """Build a warehouse on the raw tables where they lie, and return its relations with their sizes."""
     house = _open_warehouse(spark, output)
     for table in (RAW_PRICES, RAW_INDICATORS):
-        house.catalog["raw"].publish_files(table, table_path(data_dir, table))
+        publish_table(house.catalog["raw"], data_dir, table)
     warehouse.transform(house, read_table(spark, data_dir, COUNTRIES), now)
     return house.inventory()
 

@@ -67,6 +67,7 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
     )
     totals = announced.groupBy(*fetch).agg(
         F.max("announced").alias("expected_pages"),
+        # Repeats collapse before the shuffle, leaving page numbers of the same range as the result's list.
         F.collect_set(F.when(F.col("announced").isNotNull(), F.col("page_no"))).alias("received"),
     )
     expected = F.col("expected_pages")

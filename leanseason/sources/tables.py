@@ -1,4 +1,8 @@
-"""The input tables: a folder that holds ``<table>.parquet`` for each, as a file or a directory."""
+"""The input tables: a folder that holds ``<table>.parquet`` for each, as a file or a directory.
+
+The folder may be a store as well. A table that jobs have committed there takes the place of its file, so
+that queries see what has been loaded since.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leanseason.operators.execution import spread
 from leanseason.schemas import Table
-
-
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+from leanseason.storage.catalog import Namespace
+from leanseason.storage.store import Store
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table with its declared columns; others in the files are ignored."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    stored = Store(spark, data_dir).snapshot()
+    if stored.folders(table):
+        return stored.read(table)
+    return spark.read.schema(table.ddl).parquet(_file(data_dir, table))
+
+
+def publish_table(namespace: Namespace, data_dir: str, table: Table) -> None:
+    """Publish what :func:`read_table` reads as a view, without copying it."""
+    stored = Store(namespace.spark, data_dir).snapshot()
+    if stored.folders(table):
+        namespace.publish_stored(table, stored)
+    else:
+        namespace.publish_files(table, _file(data_dir, table))
+
+
+def _file(data_dir: str, table: Table) -> str:
+    return f"{data_dir}/{table.name}.parquet"
 
 
 def read_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -11,10 +11,10 @@ class Folder:
     """A folder given by path or URI. Names passed to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
-        self._system = self._new_path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri = self._system.makeQualified(self._new_path(uri)).toString()
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        root = self._new_path(str(uri))
+        self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri = self._system.makeQualified(root).toString()
 
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")

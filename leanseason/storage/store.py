@@ -38,6 +38,8 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
+    """The folders that make up each table, and the jobs' marks, after a number of commits."""
+
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
@@ -88,6 +90,7 @@ class Store:
             self.commit(transaction)
 
     def commit(self, transaction: Transaction) -> None:
+        """Lay a transaction's changes over the latest commit, unless that has changed the same tables."""
         with self._committing:
             latest = self.latest()
             for name in transaction.new_folders:
@@ -111,6 +114,8 @@ def open_store(spark: SparkSession, root: str | None) -> Store:
 
 
 class Snapshot:
+    """The tables and marks of one commit."""
+
     def __init__(self, store: Store):
         self.store = store
         self.base = store.latest()
@@ -168,8 +173,11 @@ class Transaction(Snapshot):
     ) -> int:
         """Replace the table, or only the given periods. Only rows that meet ``counted`` are counted."""
         folders, count = self._write(table, rows, counted)
-        kept = [f for f in self.folders(table) if periods is not None and layout.period_of(f) not in periods]
-        self.new_folders[table.name] = kept + folders
+        if periods is not None:
+            if any(layout.period_of(name) not in periods for name in folders):
+                raise ValueError(f"Some rows lie outside the periods of {table.name} that are being replaced")
+            folders += [name for name in self.folders(table) if layout.period_of(name) not in periods]
+        self.new_folders[table.name] = folders
         return count
 
     def _write(self, table: Table, rows: DataFrame, counted: str = "true") -> tuple[list[str], int]:

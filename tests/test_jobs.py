@@ -9,8 +9,8 @@ import pytest
 
 from leanseason.defaults import LOADED_AT, LOGICAL_DATE, NOW
 from leanseason.marts.prices import RUNNING_PRICES_MONTHLY
-from leanseason.marts.risk import RISK_SCORE_MONTHLY
-from leanseason.plans import backfill, dashboards, demo, direct, ingest, refresh, revisions, snapshots, sync
+from leanseason.marts.risk import RISK_SCORE_MONTHLY, read_risk
+from leanseason.plans import backfill, dashboards, demo, direct, ingest, queries, refresh, revisions, snapshots, sync
 from leanseason.plans.ingest import INDICATORS, PRICES
 from leanseason.plans.warehouse import GateClosed, Warehouse, build_marts, run_month
 from leanseason.schemas import (
@@ -101,6 +101,15 @@ def test_a_monthly_run_that_stopped_is_finished_by_running_it_again(spark, tmp_p
     assert freshness == [(1, "pass"), (2, "pass")]
 
 
+def test_queries_see_what_was_loaded_into_their_own_data_folder(spark, tmp_path):
+    tables = {RAW_PRICES: [price("2024-02", 0.5)], PRICE_PAGES: [price_page(1, price_record(usdprice=0.55))]}
+    folder = str(build.data_folder(tmp_path / "raw", tables))
+    assert read_risk(spark, folder).isEmpty()
+    queries.ingest_prices_monthly(spark, folder, output=folder)
+    assert rows_of(read_risk(spark, folder), "period", "risk_score") == [(month("2024-03"), 30)]
+    assert ("core", "core_prices", 2) in rows_of(queries.transform_warehouse(spark, folder, output=str(tmp_path)))
+
+
 def test_a_backfill_continues_with_the_unfinished_day(spark, store):
     landed = [
         price_page(9, price_record(price=1), fetched_at=at("2024-12-01T23:59:59")),
