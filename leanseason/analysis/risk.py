@@ -13,6 +13,7 @@ from leanseason.functions.dates import as_utc, month_number
 from leanseason.functions.numbers import price_mean, relative_change, settled
 from leanseason.marts import risk
 from leanseason.marts.risk import PER_COUNTRY, PER_MARKET
+from leanseason.operators.execution import checkpointed
 from leanseason.operators.ranking import with_rank
 from leanseason.operators.series import in_time
 from leanseason.schemas import SCORE
@@ -29,7 +30,7 @@ _COUNTRY_MONTH = ["period", "country_code"]
 def ranked_markets(market_scores: DataFrame) -> DataFrame:
     """Scores per market, with their level and their rank in the country that month."""
     scores = market_scores.select("period", *PER_MARKET, "price_trend_score", "inflation_score", "risk_score")
-    levelled = scores.withColumn("risk_level", risk_level(F.col("risk_score")))
+    levelled = checkpointed(scores).withColumn("risk_level", risk_level(F.col("risk_score")))
     return with_rank(levelled, _COUNTRY_MONTH, "risk_score", "country_rank")
 
 
@@ -62,18 +63,23 @@ def variant_gaps(prices: DataFrame) -> DataFrame:
 
 def _trends(prices: DataFrame, series: Sequence[str], price: str) -> DataFrame:
     priced = prices.where(F.col(price).isNotNull())
-    monthly = priced.groupBy("period", *series).agg(price_mean(price).alias("mean"))
+    monthly = priced.groupBy("period", *series).agg(price_mean(F.col(price)).alias("mean"))
     based = risk.with_baseline(monthly, series, "mean")
     return based.withColumn("trend", risk.trend_score(F.col("mean"), F.col("baseline_3m")))
 
 
 def restatements(prices: DataFrame, indicators: DataFrame, published_at: datetime) -> DataFrame:
     """Each score as it came out of the rows loaded before ``published_at``, and as it does now."""
-    early = F.col("ingested_at") < as_utc(published_at)
-    published = risk.risk_mart(prices.where(early), indicators.where(early))
-    both = published.selectExpr(*_COUNTRY_MONTH, "risk_score AS score_then").join(
-        risk.risk_mart(prices, indicators).selectExpr(*_COUNTRY_MONTH, "risk_score AS score_now"), _COUNTRY_MONTH
-    )
+    early, price = F.col("ingested_at") < as_utc(published_at), F.col("price_usd")
+    means = price_mean(F.when(early, price)).alias("then"), price_mean(price).alias("now")
+    monthly = checkpointed(prices.groupBy(*_COUNTRY_MONTH).agg(*means))
+
+    def scores(version: str, known_indicators: DataFrame) -> DataFrame:
+        priced = monthly.select(*_COUNTRY_MONTH, F.col(version).alias("avg_price_usd")).dropna()
+        scored = risk.score_months(priced, known_indicators, PER_COUNTRY)
+        return scored.select(*_COUNTRY_MONTH, F.col("risk_score").alias(f"score_{version}"))
+
+    both = scores("then", indicators.where(early)).join(scores("now", indicators), _COUNTRY_MONTH)
     then, now = F.col("score_then"), F.col("score_now")
     return both.withColumns(
         {"change": (now - then).cast(SCORE), "level_changed": risk_level(then) != risk_level(now)}

@@ -70,6 +70,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_start(number: Column) -> Column:
+    """The first day of the month with that :func:`month_number`."""
+    return F.make_date(F.floor(number / 12), number % 12 + 1, F.lit(1))
+
+
 def parse_iso_date(text: Column) -> Column:
     """The date if the text is exactly a real ``yyyy-MM-dd`` from year 1 on, else null."""
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))

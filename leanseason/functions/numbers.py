@@ -20,14 +20,14 @@ def mean_from_totals(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast("double"), count)
 
 
-def price_mean(column: str) -> Column:
+def price_mean(price: Column) -> Column:
     """Aggregate: the mean of a four-place decimal as a double, null if it has no values.
 
     ``avg`` would round to eight places. Whole ten-thousandths add up exactly in a double, in any order,
     to a total of 9e11 and with sixteen digits beyond, at half the cost of adding decimals.
     """
-    units = F.rint(F.col(column).cast("double") * 10_000)
-    return F.try_divide(F.sum(units), F.count(column) * 10_000)
+    units = F.rint(price.cast("double") * 10_000)
+    return F.try_divide(F.sum(units), F.count(price) * 10_000)
 
 
 def float_mean(value: Column, frame: WindowSpec | None = None) -> Column:

@@ -57,7 +57,7 @@ def inflation_score(rate: Column) -> Column:
 def monthly_prices(prices: DataFrame, series: Sequence[str]) -> DataFrame:
     """``avg_price_usd`` per series and month. A month without any dollar price does not exist."""
     priced = prices.where(F.col("price_usd").isNotNull())
-    return priced.groupBy("period", *series).agg(price_mean("price_usd").alias("avg_price_usd"))
+    return priced.groupBy("period", *series).agg(price_mean(F.col("price_usd")).alias("avg_price_usd"))
 
 
 def with_baseline(monthly: DataFrame, series: Sequence[str], price: str = "avg_price_usd") -> DataFrame:

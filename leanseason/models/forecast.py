@@ -59,6 +59,22 @@ def forecasts(prices: DataFrame, first_month: date, horizon: int = HORIZON_MONTH
     )
 
 
+def backtest(prices: DataFrame, first_month: date, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Per country and forecast month, the mean absolute log error, and that of repeating the last price."""
+    series, stored = list(PRICE_SERIES), prices.where(F.col("price_usd") > 0)
+    last = stored.where(F.col("period") == shift_months(first_month.replace(day=1), -1))
+    compared = (
+        forecasts(prices, first_month, horizon)
+        .join(last.select(*series, F.col("price_usd").alias("last_usd")), series)
+        .join(stored.where(F.col("period") >= first_month.replace(day=1)), [*series, "period"])
+    )
+    return compared.groupBy("country_code", "period").agg(
+        F.count("*").alias("forecasts"),
+        F.avg(F.abs(F.log("forecast_usd") - F.log("price_usd"))).alias("error"),
+        F.avg(F.abs(F.log("last_usd") - F.log("price_usd"))).alias("naive_error"),
+    )
+
+
 def _market_steps(history: DataFrame, months_of_year: list[int]) -> DataFrame:
     """Per market, the total and count of its series' steps into each month of the year."""
     series = in_time(PRICE_SERIES, "month")

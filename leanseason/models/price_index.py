@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leanseason.functions.dates import month_start
 from leanseason.models.log_prices import UNIT_SERIES, log_prices
 from leanseason.operators.execution import portable
 
@@ -37,8 +38,7 @@ def balanced_index(prices: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in ("tie", "observations", "deviation")))
     )
     index = terms.groupBy("country_code").applyInPandas(_solve, _INDEX)
-    period = F.make_date(F.floor(F.col("month") / 12), F.col("month") % 12 + 1, F.lit(1))
-    return index.select("country_code", period.alias("period"), "observations", "price_index")
+    return index.select("country_code", month_start(F.col("month")).alias("period"), "observations", "price_index")
 
 
 @portable

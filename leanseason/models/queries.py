@@ -15,6 +15,8 @@ from leanseason.schemas import CRISIS_REPORTS
 from leanseason.session import new_workspace
 from leanseason.sources.tables import read_table
 
+_FIRST_FORECAST_MONTH = date(2024, 5, 1)
+
 
 def balanced_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly food price index per country that a changing sample of markets does not distort."""
@@ -26,6 +28,11 @@ def seasonal_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.seasonal_fits(read_prices(spark, data_dir))
 
 
+def price_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices that lie well above what their series' trend and season would explain."""
+    return seasons.shocks(read_prices(spark, data_dir))
+
+
 def market_season_groups(spark: SparkSession, data_dir: str, groups: int = seasons.GROUPS) -> DataFrame:
     """Markets grouped by the shape of their price year, to find zones that share a lean season."""
     return seasons.season_groups(seasons.season_profiles(read_prices(spark, data_dir)), groups)
@@ -34,11 +41,21 @@ def market_season_groups(spark: SparkSession, data_dir: str, groups: int = seaso
 def forecast_prices(
     spark: SparkSession,
     data_dir: str,
-    first_month: date = date(2024, 5, 1),
+    first_month: date = _FIRST_FORECAST_MONTH,
     horizon: int = forecast.HORIZON_MONTHS,
 ) -> DataFrame:
     """Every market's dollar prices for the coming months, learned only from the months before them."""
-    return forecast.forecasts(read_prices(spark, data_dir), first_month, horizon)
+    return forecast.forecasts(read_prices(spark, data_dir, end=first_month), first_month, horizon)
+
+
+def forecast_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = _FIRST_FORECAST_MONTH,
+    horizon: int = forecast.HORIZON_MONTHS,
+) -> DataFrame:
+    """How far the forecasts were off in each country and month, next to repeating the last price."""
+    return forecast.backtest(read_prices(spark, data_dir), first_month, horizon)
 
 
 def calibrate_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leanseason.functions.dates import month_start
 from leanseason.marts.risk import PER_MARKET
 from leanseason.models.log_prices import UNIT_SERIES, log_prices
 from leanseason.operators.execution import checkpointed, concurrently
@@ -22,6 +23,12 @@ MIN_MONTHS_OF_YEAR = 6
 # The trend counts months from January of this year.
 ORIGIN_YEAR = 2019
 
+_WEIGHTS = ("trend", "sin_weight", "cos_weight")
+
+# A price is a shock if it exceeds its fit by this many of the fit's typical errors, and by this percentage.
+SHOCK_ERRORS = 2
+SHOCK_PCT = 10
+
 GROUPS = 3
 _RESTARTS = 8
 
@@ -29,17 +36,11 @@ _RESTARTS = 8
 def seasonal_fits(prices: DataFrame) -> DataFrame:
     """Per series, the least-squares fit of the log price by a straight line plus a yearly sine wave.
 
-    One aggregation gathers each series' means and covariances; the fit is arithmetic on those.
+    One aggregation gathers each series' means, such as ``t``, and covariances, such as ``ty``. The fit is
+    arithmetic on those.
     """
-    month_of_year = F.col("month") % 12
-    angles = [2 * math.pi * month / 12 for month in range(1, 13)]
-    variables = {
-        "t": (F.col("month") - ORIGIN_YEAR * 12).cast("double"),
-        "s": F.lit([math.sin(angle) for angle in angles])[month_of_year],
-        "c": F.lit([math.cos(angle) for angle in angles])[month_of_year],
-        "y": F.col("log_price"),
-    }
-    month_bit = F.call_function("shiftleft", F.lit(1), month_of_year)
+    variables = _regressors() | {"y": F.col("log_price")}
+    month_bit = F.call_function("shiftleft", F.lit(1), F.col("month") % 12)
     moments = (
         log_prices(prices)
         .withColumns(variables)
@@ -54,9 +55,8 @@ def seasonal_fits(prices: DataFrame) -> DataFrame:
     )
     matrix = [[F.col(name) for name in row.split()] for row in ("tt ts tc", "ts ss sc", "tc sc cc")]
     targets, means = [F.col(name) for name in ("ty", "sy", "cy")], [F.col(name) for name in "tsc"]
-    names = ("trend", "sin_weight", "cos_weight")
-    weights = [F.col(name) for name in names]
-    return moments.withColumns(dict(zip(names, _solve(matrix, targets), strict=True))).select(
+    weights = [F.col(name) for name in _WEIGHTS]
+    return moments.withColumns(dict(zip(_WEIGHTS, _solve(matrix, targets), strict=True))).select(
         *UNIT_SERIES,
         "observations",
         (F.col("y") - _dot(weights, means)).alias("intercept"),
@@ -65,6 +65,29 @@ def seasonal_fits(prices: DataFrame) -> DataFrame:
     )
 
 
+def shocks(prices: DataFrame) -> DataFrame:
+    """The prices that are higher than their series' trend and season can explain."""
+    explained = _dot([F.col(name) for name in _WEIGHTS], list(_regressors().values())) + F.col("intercept")
+    excess = F.col("log_price") - F.col("explained")
+    compared = log_prices(prices).join(seasonal_fits(prices), list(UNIT_SERIES)).withColumn("explained", explained)
+    return compared.where((excess > F.col("rmse") * SHOCK_ERRORS) & (F.expm1(excess) * 100 > SHOCK_PCT)).select(
+        month_start(F.col("month")).alias("period"),
+        *UNIT_SERIES,
+        F.exp("explained").alias("expected_usd"),
+        (F.expm1(excess) * 100).alias("excess_pct"),
+    )
+
+
+def _regressors() -> dict[str, Column]:
+    """Time ``t`` in months, and the sine ``s`` and cosine ``c`` of the month of the year."""
+    month_of_year, angles = F.col("month") % 12, [math.tau * month / 12 for month in range(1, 13)]
+    return {
+        "t": (F.col("month") - ORIGIN_YEAR * 12).cast("double"),
+        "s": F.lit([math.sin(angle) for angle in angles])[month_of_year],
+        "c": F.lit([math.cos(angle) for angle in angles])[month_of_year],
+    }
+
+
 def _solve(matrix: list[list[Column]], targets: list[Column]) -> list[Column]:
     """Solve a symmetric system of three equations by Cramer's rule."""
     cofactors = [_cross(matrix[(row + 1) % 3], matrix[(row + 2) % 3]) for row in range(3)]

@@ -22,7 +22,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], score: str, name: str) -> D
     higher = Window.partitionBy(*group).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
     ranks = rows.groupBy(*group, score).count().select(*group, score, rank.cast("int").alias(name))
-    return rows.join(ranks, [*group, score]).select(*rows.columns, name)
+    return join_groups(rows, ranks, [*group, score]).select(*rows.columns, name)
 
 
 def middle_values(

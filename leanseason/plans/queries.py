@@ -222,7 +222,7 @@ def refresh_price_mart_incrementally(
     output: str | None = None,
 ) -> DataFrame:
     """Build the price mart as of ``built_at``, refresh it with all later loads, and say what changed."""
-    store, prices, cutoff = open_store(spark, output), read_prices(spark, data_dir), as_utc(built_at)
+    store, prices, cutoff = open_store(spark, output), read_table(spark, data_dir, RAW_PRICES), as_utc(built_at)
     refresh.refresh_price_mart(store, prices.where(F.col("ingested_at") < cutoff))
     refresh.refresh_price_mart(store, prices)
     outcome = (

@@ -7,10 +7,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.marts.prices import RUNNING_PRICES_MONTHLY, combine_marts, price_mart
-from leanseason.storage.layout import periods_in
-from leanseason.storage.store import Store, Transaction
-from leanseason.storage.writes import fold_in
+from leanseason.functions.dates import start_of_day
+from leanseason.marts.core import core_prices
+from leanseason.marts.prices import RUNNING_PRICES_MONTHLY, price_mart
+from leanseason.storage.store import Store
 
 # The mark that holds the load time up to which raw rows are in the mart.
 APPLIED_THROUGH = "price_mart_applied_through"
@@ -18,24 +18,22 @@ APPLIED_THROUGH = "price_mart_applied_through"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def add_to_mart(transaction: Transaction, prices: DataFrame) -> None:
-    """Fold core prices that the mart has not seen into it, rewriting only the months they belong to."""
-    months = periods_in(prices, RUNNING_PRICES_MONTHLY)
-    fold_in(transaction, RUNNING_PRICES_MONTHLY, price_mart(prices), combine_marts, months)
-
-
-def refresh_price_mart(store: Store, prices: DataFrame) -> bool:
-    """Apply the core prices loaded since the last refresh; return whether there were any.
+def refresh_price_mart(store: Store, raw_prices: DataFrame) -> int:
+    """Recompute the months that have rows loaded since the last refresh, and return how many that are.
 
     Progress is tracked by load time, so late rows for old months count too; each load must therefore be
-    stamped later than the one before. The mark is committed with the mart, so no row counts twice.
+    stamped later than the one before. Months are recomputed instead of added to, because a revised price
+    gets a new load time although the mart has counted its row already.
     """
     with store.transaction() as transaction:
+        new = core_prices(raw_prices)
         if applied := transaction.mark(APPLIED_THROUGH):
-            prices = prices.where(F.col("ingested_at") > datetime.fromisoformat(applied))
-        newest = prices.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
-        if newest is None:
-            return False
-        add_to_mart(transaction, prices)
-        transaction.set_mark(APPLIED_THROUGH, (_EPOCH + timedelta(microseconds=newest)).isoformat())
-        return True
+            new = new.where(F.col("ingested_at") > datetime.fromisoformat(applied))
+        # One row per month.
+        last_loads = dict(new.groupBy("period").agg(F.unix_micros(F.max("ingested_at"))).collect())
+        if last_loads:
+            changed = core_prices(raw_prices.where(F.col("time").isin(*map(start_of_day, last_loads))))
+            transaction.replace(RUNNING_PRICES_MONTHLY, price_mart(changed), set(map(str, last_loads)))
+            newest = _EPOCH + timedelta(microseconds=max(last_loads.values()))
+            transaction.set_mark(APPLIED_THROUGH, newest.isoformat())
+        return len(last_loads)

@@ -12,7 +12,7 @@ from leanseason.functions.dates import within
 from leanseason.marts.indicators import INFLATION, SERIES
 from leanseason.marts.prices import GRAIN
 from leanseason.marts.risk import INFLATION_WEIGHT, TREND_WEIGHT
-from leanseason.operators.series import latest_months
+from leanseason.operators.groups import join_groups
 
 
 def commodity_series(price_mart: DataFrame, country: str, commodities: Sequence[str]) -> DataFrame:
@@ -36,18 +36,11 @@ def market_figures(prices: DataFrame) -> DataFrame:
         F.count_distinct("commodity").alias("commodity_count"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    latest = (
-        latest_months(prices, ["country_code"])
-        .groupBy("country_code")
-        .agg(F.count("*").alias("active_markets"), F.count_distinct("market_name").alias("distinct_markets"))
-    )
-    return overall.join(latest, "country_code").select(
-        "country_code",
-        "latest_period",
-        "active_markets",
-        "distinct_markets",
-        "commodity_count",
-        "last_ingested_at",
+    latest = join_groups(prices, overall, ["country_code"]).where(F.col("period") == F.col("latest_period"))
+    return latest.groupBy("country_code", "latest_period").agg(
+        F.count("*").alias("active_markets"),
+        F.count_distinct("market_name").alias("distinct_markets"),
+        *(F.max(name).alias(name) for name in ("commodity_count", "last_ingested_at")),
     )
 
 

@@ -5,7 +5,7 @@ Both functions take the price mart's ``latest_months`` per country, with ``BASEL
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leanseason.functions.bands import price_movement
@@ -24,9 +24,10 @@ _COMMODITY = ["country_code", "commodity"]
 def commodity_status(recent: DataFrame) -> DataFrame:
     """A traffic light for every priced row of the latest month, in countries that have earlier months."""
     price = F.col("avg_price_local")
-    current = recent.where(F.col("is_latest") & F.col("has_earlier") & price.isNotNull())
-    baselines = recent.where(~F.col("is_latest")).groupBy(*_COMMODITY).agg(float_mean(price).alias("baseline"))
-    changes = current.join(baselines, _COMMODITY, "left").select(
+    # A commodity has five months here, of one mart row per unit and currency.
+    baseline = float_mean(F.when(~F.col("is_latest"), price), Window.partitionBy(*_COMMODITY))
+    based = recent.where("has_earlier").withColumn("baseline", baseline)
+    changes = based.where(F.col("is_latest") & price.isNotNull()).select(
         *GRAIN,
         price.alias("current_price"),
         "baseline",

@@ -13,7 +13,7 @@ from leanseason.storage.store import Snapshot
 
 
 class Namespace:
-    """One database of the session's catalog. It holds only views and external tables, never data."""
+    """One catalog database. It holds only views and external tables, so dropping it loses no data."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
@@ -43,27 +43,26 @@ class Namespace:
         Folders are registered as partitions first, so replacing the view switches readers over at once.
         """
         files = self.qualified(f"{table.name}_files")
+        root, folders = snapshot.store.path(table), snapshot.folders(table)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({table.ddl}) USING parquet "
-            f"PARTITIONED BY ({layout.folder_ddl(table)}) LOCATION {_literal(snapshot.store.path(table))}"
+            f"PARTITIONED BY ({layout.folder_ddl(table)}) LOCATION {_literal(root)}"
         )
-        partitions = [dict(part.split("=") for part in name.split("/")) for name in snapshot.folders(table)]
-        if partitions:
-            specs = (", ".join(f"`{k}` = '{v}'" for k, v in values.items()) for values in partitions)
-            clauses = " ".join(f"PARTITION ({spec})" for spec in specs)
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {clauses}")
-        stored = f"SELECT {', '.join(layout.projection(table))} FROM {files} WHERE {_selecting(partitions)}"
+        if folders:
+            partitions = (f"PARTITION ({', '.join(_terms(f))}) LOCATION {_literal(f'{root}/{f}')}" for f in folders)
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(partitions)}")
+        stored = f"SELECT {', '.join(layout.projection(table))} FROM {files} WHERE {_selecting(table, folders)}"
         self.publish_view(table.name, f"SELECT {', '.join(columns)} FROM ({stored})")
 
 
-def _selecting(partitions: list[dict[str, str]]) -> str:
-    """A condition that holds for exactly these partitions, with one term per period."""
-    writes_by_period: dict[str, list[str]] = {}
-    for values in partitions:
-        period = " AND ".join(f"`{k}` = '{v}'" for k, v in values.items() if k != layout.WRITE) or "true"
-        writes_by_period.setdefault(period, []).append(_literal(values[layout.WRITE]))
-    terms = (f"({p} AND `{layout.WRITE}` IN ({', '.join(w)}))" for p, w in writes_by_period.items())
-    return " OR ".join(terms) or "false"
+def _terms(folder: str) -> list[str]:
+    return ["`{}` = '{}'".format(*level.split("=")) for level in folder.split("/")]
+
+
+def _selecting(table: Table, folders: list[str]) -> str:
+    """A condition on the partition columns that holds for exactly these folders."""
+    levels = (f"'{column}=' || `{column}`" for column in (layout.WRITE, *layout.period_folders(table)))
+    return f"concat_ws('/', {', '.join(levels)}) IN ({', '.join(map(_literal, folders))})" if folders else "false"
 
 
 def _literal(text: str) -> str:

@@ -1,4 +1,7 @@
-"""Streaming jobs on prices: loading pages, maintaining the mart, and raising alerts."""
+"""Streaming jobs on prices: loading pages, maintaining the mart, and raising alerts.
+
+The last two add up what they are given, so their stream must carry each raw row once, and no revisions.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +14,13 @@ from leanseason.functions.bands import CRITICAL_RISK
 from leanseason.functions.dates import utc_date
 from leanseason.functions.numbers import mean_from_totals
 from leanseason.marts.core import core_prices
+from leanseason.marts.prices import RUNNING_PRICES_MONTHLY, combine_marts, price_mart
 from leanseason.marts.risk import PER_COUNTRY, score_months
 from leanseason.operators.execution import cached, spread
 from leanseason.operators.merge import unseen
 from leanseason.plans.ingest import PRICES, load_records
-from leanseason.plans.refresh import add_to_mart
 from leanseason.schemas import COUNTRY_CODE, PERIOD, PRICE_PAGES, RAW_PRICES, SCORE, Field, Table
+from leanseason.storage.layout import periods_in
 from leanseason.storage.store import Transaction
 from leanseason.storage.writes import fold_in
 from leanseason.streaming.runner import StreamJob
@@ -52,7 +56,9 @@ def price_mart_upkeep() -> StreamJob:
     """Fold newly loaded raw prices into the stored monthly mart, however old their months are."""
 
     def apply(transaction: Transaction, raw_prices: DataFrame) -> None:
-        add_to_mart(transaction, core_prices(raw_prices))
+        prices = core_prices(raw_prices)
+        months = periods_in(prices, RUNNING_PRICES_MONTHLY)
+        fold_in(transaction, RUNNING_PRICES_MONTHLY, price_mart(prices), combine_marts, months)
 
     return StreamJob("price_mart_upkeep", RAW_PRICES, apply)
 

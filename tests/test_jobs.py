@@ -189,17 +189,25 @@ def test_a_sync_keeps_the_most_quoted_unit_and_skips_empty_marts(spark, store, t
 
 def test_a_refresh_counts_late_rows_once_and_leaves_other_months_alone(spark, store):
     early = build.series("2024-01", [1, 1])
-    everything = build.prices(spark, [*early, price("2024-01", 3, market_name="Hill", ingested_at=LOADED_AT)])
-    refresh.refresh_price_mart(store, build.prices(spark, early))
+    everything = frame(spark, RAW_PRICES, [*early, price("2024-01", 3, market_name="Hill", ingested_at=LOADED_AT)])
+    refresh.refresh_price_mart(store, frame(spark, RAW_PRICES, early))
     before = set(store.snapshot().folders(RUNNING_PRICES_MONTHLY))
     with stopping_at_commit(writes(RUNNING_PRICES_MONTHLY)), pytest.raises(Stopped):
         refresh.refresh_price_mart(store, everything)
-    assert [refresh.refresh_price_mart(store, everything) for _ in range(2)] == [True, False]
+    assert [refresh.refresh_price_mart(store, everything) for _ in range(2)] == [1, 0]
     assert sorted_rows(store.read(RUNNING_PRICES_MONTHLY), "market_count", "avg_price_usd") == [(1, 1), (2, 2)]
     kept = before & set(store.snapshot().folders(RUNNING_PRICES_MONTHLY))
     assert [Path(name).name for name in kept] == ["month=2024-02-01"]
 
 
+def test_a_refresh_does_not_count_a_revised_price_twice(spark, store):
+    replace_table(store, RAW_PRICES, frame(spark, RAW_PRICES, [price("2024-03", 1)]))
+    refresh.refresh_price_mart(store, store.read(RAW_PRICES))
+    revisions.merge_price_revisions(store, frame(spark, PRICE_PAGES, [price_page(1, price_record(price=2))]))
+    refresh.refresh_price_mart(store, store.read(RAW_PRICES))
+    assert rows_of(store.read(RUNNING_PRICES_MONTHLY), "market_count", "avg_price_local") == [(1, 2)]
+
+
 def test_all_dashboard_panels_change_in_one_commit(spark, store):
     sizes = dashboards.refresh_dashboards(
         store,

@@ -70,6 +70,14 @@ def test_seasonal_fits_equal_least_squares_and_need_enough_months(spark):
     assert noisy[4:] == pytest.approx((30, *weights, math.sqrt(squares / 30)), abs=1e-10)
 
 
+def test_a_seasonal_peak_is_no_shock_but_a_lower_price_out_of_season_is(spark):
+    values = [math.exp(0.5 * math.sin(math.tau * (step + 1) / 12)) for step in range(48)]
+    values[20] *= 1.5
+    assert values[20] < max(values)
+    prices = build.prices(spark, series("2020-01", values) + series("2020-01", [2] * 48, market_name="Flat"))
+    assert rows_of(seasons.shocks(prices), "period", "excess_pct") == [(month("2021-09"), pytest.approx(46, abs=1))]
+
+
 def test_a_profile_is_the_mean_deviation_from_each_series_own_mean(spark):
     rows = [
         *series("2023-01", [1] * 12),
@@ -129,6 +137,14 @@ def test_forecasts_ignore_the_future_and_a_slipped_decimal_point(spark):
     assert forecast_from(past + series("2024-05", [99, 1])) == forecast_from(past)
 
 
+def test_a_backtest_compares_only_months_with_a_positive_price(spark):
+    prices = build.prices(spark, series("2024-01", [2, 2, 2, 20, 4, None, 0, 2]))
+    assert sorted_rows(forecast.backtest(prices, date(2024, 5, 1)).drop("country_code")) == [
+        (month("2024-05"), 1, pytest.approx(math.log(2)), pytest.approx(math.log(5))),
+        (month("2024-08"), 1, pytest.approx(0), pytest.approx(math.log(10))),
+    ]
+
+
 def test_calibration_equals_mllibs_unpenalised_regression(spark, data_root):
     folder = str(data_root / "sf0.01")
     reports = read_table(spark, folder, CRISIS_REPORTS).distinct().where("in_crisis IS NOT NULL")

@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
+from leanseason.plans.warehouse import Warehouse
 from leanseason.schemas import RAW_INDICATORS, RAW_PRICES, SERVED_PRICES
 from leanseason.session import shared_folder
 from leanseason.storage import exports
@@ -111,6 +112,14 @@ def test_a_published_view_shows_one_commit_until_it_is_published_again(spark, tm
     assert sorted_rows(namespace.read("raw_prices")) == sorted_rows(store.read(RAW_PRICES))
 
 
+def test_dropping_a_warehouses_database_keeps_its_data(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "dropped")
+    replace_table(warehouse.raw, RAW_PRICES, frame(spark, RAW_PRICES, [price("2024-01", 1)]))
+    warehouse.catalog["raw"].publish_stored(RAW_PRICES, warehouse.raw.snapshot())
+    spark.sql("DROP DATABASE dropped_raw CASCADE")
+    assert warehouse.raw.read(RAW_PRICES).count() == 1
+
+
 def test_an_export_reads_back_exactly(spark, tmp_path):
     names = [None, "", " padded ", 'a "quote"', "a, b", "two\nlines", "old\r\nbreak", "Épi", "back\\", "#tag"]
     rows = [{"name": name, "country_code": "007", "mean": 0.1 + 0.2} for name in names]
