@@ -44,6 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Carry out a parsed command line in a session."""
     if arguments.command == "follow":
         job = STREAM_JOBS[arguments.job](spark, arguments.data)
         runner.start(job, Store(spark, arguments.output), arguments.landing, arguments.every).awaitTermination()
@@ -57,6 +58,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose options are the queries' own parameters."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder that holds <table>.parquet for each input table")
     common.add_argument("--cores", type=int, help="run on this machine with that many threads")

@@ -29,10 +29,12 @@ def risk_level(score: Column) -> Column:
 
 
 def null_rate_band(percent: Column) -> Column:
+    """The alert colour of a share of missing values, in percent."""
     return band(percent, (5, 15, 30), ("green", "yellow", "orange", "red"))
 
 
 def latency_band(milliseconds: Column) -> Column:
+    """The alert colour of a latency."""
     return band(milliseconds, (200, 1000), ("green", "yellow", "red"))
 
 
@@ -48,4 +50,5 @@ def price_movement(change_pct: Column, strong_rise: str, moderate_rise: str) ->
 
 
 def direction(delta: Column) -> Column:
+    """``up``, ``down`` or ``flat``; null without a change."""
     return F.when(delta > 0, "up").when(delta < 0, "down").when(delta == 0, "flat")

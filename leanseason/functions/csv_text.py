@@ -43,4 +43,5 @@ def strip(text: Column) -> Column:
 
 
 def first_non_empty(*texts: Column, default: str = "") -> Column:
+    """The first text that is neither null nor empty. White space counts as content."""
     return F.coalesce(*(F.when(text != "", text) for text in texts), F.lit(default))

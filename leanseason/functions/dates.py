@@ -31,6 +31,7 @@ def next_run_sql(now: str) -> str:
 
 
 def instant_sql(instant: datetime) -> str:
+    """A timestamp literal that carries its own offset."""
     return f"TIMESTAMP '{as_utc(instant).isoformat()}'"
 
 
@@ -45,14 +46,17 @@ def or_now(instant: datetime | None) -> datetime:
 
 
 def start_of_day(day: date) -> datetime:
+    """00:00 UTC of a day."""
     return datetime.combine(day, time.min, UTC)
 
 
 def utc_date(column: str) -> Column:
+    """The UTC date of a timestamp column."""
     return F.expr(utc_date_sql(column))
 
 
 def utc_midnight(day: Column) -> Column:
+    """The instant at which a date begins in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
@@ -62,6 +66,7 @@ def slot_number(instant: Column | str, seconds: int) -> Column:
 
 
 def hour_start(instant: Column | str) -> Column:
+    """The start of an instant's UTC hour."""
     return F.timestamp_seconds(slot_number(instant, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 

@@ -17,6 +17,7 @@ def clamp(value: Column, low: float, high: Column | float) -> Column:
 
 
 def mean_from_totals(total: Column, count: Column) -> Column:
+    """A mean as a double; null for a count of zero."""
     return F.try_divide(total.cast("double"), count)
 
 

@@ -37,10 +37,12 @@ INDICATOR_COLUMNS = (
 
 
 def core_prices(raw_prices: DataFrame) -> DataFrame:
+    """Raw prices with the date ``period`` in place of ``time``."""
     return raw_prices.selectExpr(*PRICE_COLUMNS)
 
 
 def core_indicators(raw_indicators: DataFrame) -> DataFrame:
+    """Raw indicators with the date ``period`` in place of ``time``, and ``value`` as ``indicator_value``."""
     return raw_indicators.selectExpr(*INDICATOR_COLUMNS)
 
 

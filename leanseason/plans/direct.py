@@ -40,11 +40,13 @@ _HALF_DONE = "direct_run_awaiting_prices"
 
 
 def run_indicator_job(store: Store, pages: DataFrame, last_year: int) -> Counter[str]:
+    """Upsert the landed indicators up to ``last_year``, and a fallback score for each year with inflation."""
     with store.transaction() as transaction:
         return _load_indicators(transaction, pages, last_year)
 
 
 def run_price_job(store: Store, datasets: DataFrame, files: DataFrame) -> Counter[str]:
+    """Upsert the picked files' monthly prices, and the scores that they and the served inflation give."""
     with store.transaction() as transaction:
         return _load_prices(transaction, datasets, files)
 

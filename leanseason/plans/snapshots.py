@@ -41,4 +41,5 @@ def take_snapshot(store: Store, indicators: DataFrame, taken_at: datetime) -> in
 
 
 def read_history(store: Store) -> DataFrame:
+    """Every version with ``valid_from`` and ``valid_to``, which is null for the open one."""
     return store.read(INDICATOR_HISTORY).selectExpr(*HISTORY_COLUMNS)

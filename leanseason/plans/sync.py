@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SyncReport:
+    """How many mart rows reached a serving table, and how many lost to another row with the same key."""
+
     table: str
     synced: int
     lost_to_collisions: int
@@ -46,6 +48,7 @@ def serving_indicators(mart: DataFrame) -> DataFrame:
 
 
 def serving_risk(mart: DataFrame) -> DataFrame:
+    """The components without floating-point noise, ready to be stored with two places."""
     return mart.withColumns({name: settled(F.col(name)) for name in ("price_trend_score", "inflation_score")})
 
 

@@ -20,6 +20,7 @@ def null_values(rows: DataFrame, column: str) -> DataFrame:
 
 
 def out_of_bounds(rows: DataFrame, column: str, low: float, high: float) -> DataFrame:
+    """Rows whose value lies outside the inclusive bounds. A null does not."""
     return rows.where(~F.col(column).between(low, high))
 
 

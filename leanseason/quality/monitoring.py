@@ -25,6 +25,8 @@ NEWEST_NULL_RATES = 24
 
 @dataclass(frozen=True)
 class Source:
+    """A raw table as monitoring sees it: its periods, and its watched measure by raw and by core name."""
+
     name: str
     table: str
     grain: str

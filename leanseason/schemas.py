@@ -11,6 +11,8 @@ SCORE = "decimal(6,2)"
 
 @dataclass(frozen=True)
 class Field:
+    """A column with its Spark SQL type. Nulls and lengths are checked where outside rows enter a table."""
+
     name: str
     type: str
     nullable: bool = False
@@ -27,6 +29,8 @@ class Layout:
 
 @dataclass(frozen=True)
 class Table:
+    """A table's columns, the ``key`` that no two of its rows share, and how a store lays it out."""
+
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()

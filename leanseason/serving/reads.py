@@ -23,6 +23,7 @@ class InvalidRead(ValueError):
 
 
 def require_tracked(countries: DataFrame, country: str) -> None:
+    """Raise :class:`InvalidRead` unless ``countries`` has exactly this code."""
     if countries.where(F.col("country_code") == country).isEmpty():
         raise InvalidRead(f"{country!r} is not a tracked country")
 

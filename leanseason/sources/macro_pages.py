@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from leanseason.functions import json_text
 from leanseason.functions.dates import utc_midnight
-from leanseason.operators.execution import select_once
+from leanseason.operators.execution import checkpointed, select_once
+from leanseason.operators.merge import unseen
 from leanseason.schemas import COUNTRY_CODE, INDICATOR_CODE, INDICATOR_NAME, INDICATOR_VALUE, RAW_INDICATORS
 from leanseason.sources.pages import accepted, any_empty, any_too_long, explode_records, with_reason
 
@@ -62,19 +63,19 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
     """Per fetch, how many pages it announced and which of them never landed in readable form."""
     fetch = ["fetch_id", "indicator_code"]
     page_count = json_text.member(json_text.parse_document("payload"), "$[0].pages")
-    announced = select_once(pages, *fetch, "page_no", page_count=page_count).withColumn(
-        "announced", json_text.as_integer(F.col("page_count"), "int")
-    )
-    totals = announced.groupBy(*fetch).agg(
-        F.max("announced").alias("expected_pages"),
-        # Repeats collapse before the shuffle, leaving page numbers of the same range as the result's list.
-        F.collect_set(F.when(F.col("announced").isNotNull(), F.col("page_no"))).alias("received"),
+    announced = F.max(json_text.as_integer(F.col("page_count"), "int")).alias("announced")
+    counted = select_once(pages, *fetch, "page_no", page_count=page_count)
+    landed = checkpointed(counted.groupBy(*fetch, "page_no").agg(announced))
+    totals = landed.groupBy(*fetch).agg(
+        F.max("announced").alias("expected_pages"), F.count("announced").alias("received_pages")
     )
+    # A fetch may have any number of pages, so only the missing ones are gathered into a list.
     expected = F.col("expected_pages")
-    wanted = F.when(expected >= 1, F.sequence(F.lit(1), expected)).otherwise(F.array().cast("array<int>"))
-    return totals.select(
-        *fetch,
-        expected,
-        F.size("received").cast("bigint").alias("received_pages"),
-        F.array_except(wanted, "received").alias("missing_pages"),
-    ).withColumn("complete", expected.isNotNull() & (F.size("missing_pages") == 0))
+    wanted = totals.where(expected >= 1).withColumn("page_no", F.explode(F.sequence(F.lit(1), expected)))
+    missing = unseen(wanted, landed.where(F.col("announced").isNotNull()), [*fetch, "page_no"])
+    lists = missing.groupBy(*fetch).agg(F.sort_array(F.collect_list("page_no")).alias("missing"))
+    return totals.join(lists, fetch, "left").select(
+        *totals.columns,
+        F.coalesce("missing", F.array()).alias("missing_pages"),
+        (expected.isNotNull() & F.isnull("missing")).alias("complete"),
+    )

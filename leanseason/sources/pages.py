@@ -76,8 +76,10 @@ def any_too_long(*fields: Field) -> Column:
 
 
 def accepted(validated: DataFrame) -> DataFrame:
+    """The usable records among validated rows."""
     return validated.where(F.col("reason").isNull()).drop("reason", "raw_text")
 
 
 def rejected(validated: DataFrame) -> DataFrame:
+    """The others, in the columns of a quarantine table."""
     return validated.where(F.col("reason").isNotNull()).select(*ARRIVAL, "reason", "raw_text")

@@ -12,10 +12,12 @@ WRITE = "write"
 
 
 def period_folders(table: Table) -> list[str]:
+    """The folder level below a write, if the table has one."""
     return [table.layout.grain] if table.layout else []
 
 
 def period_of(folder: str) -> str:
+    """The period that a folder's name ends in, such as ``2024-11-01``."""
     return folder.rpartition("=")[2]
 
 

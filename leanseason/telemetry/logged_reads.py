@@ -47,6 +47,7 @@ def _parse_year(text: Column) -> Column:
 
 
 def verdict_counts(log: DataFrame, countries: DataFrame) -> DataFrame:
+    """Distinct requests per route and verdict."""
     validated = with_verdict(log, countries)
     return validated.groupBy("handler", "verdict").agg(F.count_distinct("request_id").alias("requests"))
 

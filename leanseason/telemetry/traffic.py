@@ -51,14 +51,17 @@ def sliding_counts(requests: DataFrame, /, **conditions: Column) -> DataFrame:
 
 
 def per_second(counts: DataFrame, *names: str) -> DataFrame:
+    """Add ``<name>_per_second`` for each count of a window."""
     return counts.withColumns({f"{name}_per_second": F.col(name) / WINDOW_SECONDS for name in names})
 
 
 def request_rates(log: DataFrame) -> DataFrame:
+    """One row per route and window that has a request."""
     return per_second(sliding_counts(distinct_requests(log, "ts"), requests=F.lit(True)), "requests")
 
 
 def error_rates(log: DataFrame) -> DataFrame:
+    """One row per route and window that has a server error, with ``alert`` from the threshold on."""
     errors = distinct_requests(log.where(is_server_error()), "ts")
     rates = per_second(sliding_counts(errors, errors=F.lit(True)), "errors")
     return rates.withColumn("alert", F.col("errors_per_second") >= ERROR_ALERT_PER_SECOND)
