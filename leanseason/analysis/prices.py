@@ -44,8 +44,7 @@ def deflated_prices(price_mart: DataFrame, indicators: DataFrame, base_year: int
 def implied_exchange_rates(raw_prices: DataFrame) -> DataFrame:
     """Local money per dollar for each currency and month: the exact median over all fully priced rows."""
     local, usd = F.col("price_local"), F.col("price_usd")
-    ratio = (local.cast("double") / usd.cast("double")).alias("ratio")
-    ratios = raw_prices.where((local > 0) & (usd > 0)).select("currency", "time", ratio)
+    ratios = raw_prices.where((local > 0) & (usd > 0)).withColumn("ratio", local.cast("double") / usd.cast("double"))
     # Ratios lie within e ** ±28: under a million coarse buckets, each of a million fine ones, each of
     # under a million doubles.
     buckets = [F.floor(F.log("ratio") * 2**bits) for bits in (14, 34)]

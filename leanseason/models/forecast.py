@@ -1,36 +1,46 @@
-"""Price forecasts: the last price, moved on by the steps that are usual for each month of the year.
+"""Price forecasts: the last price, moved on by general drift and its market's season, with shocks fading.
 
-One series has seen a given month only a handful of times. Steps are therefore pooled over a market's
-commodities and pulled towards those of its country, which in turn are pulled towards no change.
+A series has seen each month of the year only a handful of times, and a free effect per month would take
+past shocks for seasons. The season is therefore one smooth wave, pooled over a market's commodities and
+pulled towards its country's. The constants below were chosen by backtests on earlier years.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.functions.dates import shift_months
+from leanseason.functions.dates import month_start, shift_months
 from leanseason.marts.core import PRICE_SERIES
 from leanseason.marts.risk import PER_MARKET
 from leanseason.models.log_prices import damped, log_prices
-from leanseason.operators.execution import checkpointed
+from leanseason.operators.execution import checkpointed_with
 from leanseason.operators.groups import join_groups
 from leanseason.operators.series import in_time
 
 HORIZON_MONTHS = 6
 
-# How many observed steps weigh as much as the prior that they are pulled towards.
-_MARKET_PRIOR_STEPS = 20
-_COUNTRY_PRIOR_STEPS = 5
+# How many observed monthly steps weigh as much as the prior that they are pulled towards.
+_MARKET_PRIOR_STEPS = 100
+_COUNTRY_PRIOR_STEPS = 20
 
-_STEP_LIMIT = 0.3
+# A country's markets share its shocks, so only this much of its apparent season is believed.
+_COUNTRY_TRUST = 0.5
 
-# A last price this far, in logs, from the median of the last few is taken for a typing error.
-_RECENT_PRICES = 5
-_SLIP = 0.7
+# The share of a price's departure from its level of the past year that remains after a month.
+_PERSISTENCE = 0.9
+
+# In logs: the largest step and departure that count in full, and a jump that is a slipped decimal point.
+_STEP_LIMIT = 0.15
+_DEPARTURE_LIMIT = 0.5
+_SLIP = math.log(5)
+
+# The two components of a yearly wave of monthly steps, January first.
+_WAVES = {wave.__name__: [wave(math.tau * month / 12) for month in range(12)] for wave in (math.sin, math.cos)}
 
 
 def forecasts(prices: DataFrame, first_month: date, horizon: int = HORIZON_MONTHS) -> DataFrame:
@@ -38,24 +48,26 @@ def forecasts(prices: DataFrame, first_month: date, horizon: int = HORIZON_MONTH
 
     Nothing from ``first_month`` on is looked at.
     """
-    periods = [shift_months(first_month.replace(day=1), ahead) for ahead in range(horizon)]
-    months_of_year = sorted({period.month for period in periods})
-    history = log_prices(prices.where(F.col("period") < periods[0]))
-    markets = checkpointed(_market_steps(history, months_of_year))
-    countries = markets.groupBy("country_code").agg(
-        *(
-            (F.sum(f"total_{m}") / (F.sum(f"count_{m}") + _COUNTRY_PRIOR_STEPS)).alias(f"usual_{m}")
-            for m in months_of_year
-        )
+    month, last_month = F.col("month"), first_month.year * 12 + first_month.month - 2
+    history = log_prices(prices.where(F.col("period") < first_month.replace(day=1)))
+    mean_step = F.sum("total") / (F.sum("steps") + _COUNTRY_PRIOR_STEPS)
+    steps, drift = checkpointed_with(_market_steps(history), F.coalesce(mean_step, F.lit(0.0)))
+    season = sum(F.col(name) * F.lit(list(accumulate(wave)))[month % 12] for name, wave in _WAVES.items())
+    usual_path = season + (month - last_month) * drift
+
+    past_year = join_groups(history.where(month > last_month - 12), _market_seasons(steps), PER_MARKET)
+    level = F.col("log_price") - usual_path
+    # The median is of at most twelve prices.
+    series = past_year.groupBy(*PRICE_SERIES, *_WAVES).agg(
+        F.median(level).alias("typical"), F.max(F.when(month == last_month, level)).alias("last")
     )
-    moves = F.array(*accumulate(_expected_step(period.month) for period in periods)).alias("moves")
-    paths = join_groups(markets, countries, ["country_code"]).select(*PER_MARKET, moves)
-    starts = _starting_levels(history, last_month=first_month.year * 12 + first_month.month - 2)
-    ahead = starts.join(paths, list(PER_MARKET)).select("*", F.posexplode("moves").alias("ahead", "move"))
-    return ahead.select(
-        *PRICE_SERIES,
-        F.add_months(F.lit(periods[0]), F.col("ahead")).alias("period"),
-        F.exp(F.col("level") + F.col("move")).alias("forecast_usd"),
+    departure = F.coalesce(_unless_slipped(F.col("last") - F.col("typical")), F.lit(0.0))
+    faded = damped(departure, _DEPARTURE_LIMIT) * (1 - F.pow(_PERSISTENCE, month - last_month))
+    forecast = F.exp(F.col("typical") + departure - faded + usual_path)
+    return (
+        series.where(F.col("last").isNotNull())
+        .withColumn("month", F.explode(F.sequence(F.lit(last_month + 1), F.lit(last_month + horizon))))
+        .select(*PRICE_SERIES, month_start(month).alias("period"), forecast.alias("forecast_usd"))
     )
 
 
@@ -75,29 +87,29 @@ def backtest(prices: DataFrame, first_month: date, horizon: int = HORIZON_MONTHS
     )
 
 
-def _market_steps(history: DataFrame, months_of_year: list[int]) -> DataFrame:
-    """Per market, the total and count of its series' steps into each month of the year."""
-    series = in_time(PRICE_SERIES, "month")
-    follows = F.col("month") - F.lag("month").over(series) == 1
-    stepped = history.withColumn("step", F.when(follows, F.col("log_price") - F.lag("log_price").over(series)))
-    measures = []
-    for m in months_of_year:
-        step = F.when(F.col("month") % 12 + 1 == m, damped(F.col("step"), _STEP_LIMIT))
-        measures += [F.coalesce(F.sum(step), F.lit(0.0)).alias(f"total_{m}"), F.count(step).alias(f"count_{m}")]
-    return stepped.groupBy(*PER_MARKET).agg(*measures)
-
-
-def _expected_step(month_of_year: int) -> Column:
-    total, count, usual = (F.col(f"{name}_{month_of_year}") for name in ("total", "count", "usual"))
-    return (total + usual * _MARKET_PRIOR_STEPS) / (count + _MARKET_PRIOR_STEPS)
-
-
-def _starting_levels(history: DataFrame, last_month: int) -> DataFrame:
-    series, last = in_time(PRICE_SERIES, "month"), F.col("log_price")
-    recent = F.array(last, *(F.lag(last, back).over(series) for back in range(1, _RECENT_PRICES)))
-    past_year = history.where(F.col("month") > last_month - 12)
-    latest = past_year.withColumn("recent", recent).where(F.col("month") == last_month)
-    ordered = F.array_sort(F.array_compact("recent"))
-    median = F.get(ordered, F.floor(F.size(ordered) / 2).cast("int"))
-    level = F.when(F.abs(last - median) > _SLIP, median).otherwise(last)
-    return latest.select(*PRICE_SERIES, level.alias("level"))
+def _market_steps(history: DataFrame) -> DataFrame:
+    """Per market: its series' month-to-month ``steps``, their ``total``, and their products with each wave."""
+    series, month = in_time(PRICE_SERIES, "month"), F.col("month")
+    change = F.when(month - F.lag(month).over(series) == 1, F.col("log_price") - F.lag("log_price").over(series))
+    step = damped(_unless_slipped(F.col("change")), _STEP_LIMIT)
+    markets = history.withColumn("change", change).groupBy(*PER_MARKET)
+    products = (F.sum(step * F.lit(wave)[month % 12]).alias(name) for name, wave in _WAVES.items())
+    return markets.agg(F.count(step).alias("steps"), F.sum(step).alias("total"), *products).fillna(0.0)
+
+
+def _market_seasons(steps: DataFrame) -> DataFrame:
+    """Each market's weight of the two waves. A wave's mean square is one half, hence the factor 2."""
+    country_steps = F.sum("steps") + _COUNTRY_PRIOR_STEPS
+    countries = steps.groupBy("country_code").agg(
+        *((2 * F.sum(name) / country_steps * _COUNTRY_TRUST).alias(f"country_{name}") for name in _WAVES)
+    )
+
+    def weight(name: str) -> Column:
+        evidence = 2 * F.col(name) + F.col(f"country_{name}") * _MARKET_PRIOR_STEPS
+        return (evidence / (F.col("steps") + _MARKET_PRIOR_STEPS)).alias(name)
+
+    return join_groups(steps, countries, ["country_code"]).select(*PER_MARKET, *map(weight, _WAVES))
+
+
+def _unless_slipped(change: Column) -> Column:
+    return F.when(F.abs(change) < _SLIP, change)

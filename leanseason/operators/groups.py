@@ -28,7 +28,11 @@ def join_groups(
     broadcast_groups: int = BROADCAST_GROUPS,
     share_rows: int = SHARE_ROWS,
 ) -> DataFrame:
-    """An inner or left join to ``groups``, which has one narrow row per key and is computed at once."""
+    """An inner or left join to ``groups``, which has one narrow row per key and is computed at once.
+
+    A row's share follows from all its columns, so that a retried task repeats the choice. The rows should
+    therefore include whatever tells them apart.
+    """
     key = list(key)
     groups, size = checkpointed_with(groups, F.count("*"))
     if size <= broadcast_groups:

@@ -35,7 +35,7 @@ def middle_values(
     non-decreasing expressions of the value, from coarse to fine, and each step keeps only the one or two
     buckets that hold the middle, until no group has more than ``sortable`` values left.
     """
-    values = rows.where(F.col(value).isNotNull()).select(*group, value)
+    values = rows.where(F.col(value).isNotNull())
     candidates = values.selectExpr("*", "CAST(NULL AS BIGINT) AS n", "0L AS skipped")
     for bucket in buckets:
         middle, most_left = checkpointed_with(_middle_buckets(candidates, group, bucket), F.max("left"))

@@ -128,10 +128,14 @@ def core_prices_rolling_window(
 
 
 def transform_warehouse(
-    spark: SparkSession, data_dir: str, now: datetime | None = NOW, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime | None = NOW,
+    output: str | None = None,
+    warehouse_name: str | None = None,
 ) -> DataFrame:
     """Build a warehouse on the raw tables where they lie, and return its relations with their sizes."""
-    house = _open_warehouse(spark, output)
+    house = _open_warehouse(spark, output, warehouse_name)
     for table in (RAW_PRICES, RAW_INDICATORS):
         publish_table(house.catalog["raw"], data_dir, table)
     warehouse.transform(house, read_table(spark, data_dir, COUNTRIES), now)
@@ -145,9 +149,10 @@ def warehouse_run_monthly(
     loaded_at: datetime | None = LOADED_AT,
     now: datetime | None = NOW,
     output: str | None = None,
+    warehouse_name: str | None = None,
 ) -> DataFrame:
     """The whole monthly run, from landed pages to tested marts. Returns the risk scores."""
-    house = _open_warehouse(spark, output)
+    house = _open_warehouse(spark, output, warehouse_name)
     _seeded(house.raw, data_dir, RAW_PRICES, RAW_INDICATORS)
     countries = read_table(spark, data_dir, COUNTRIES)
     warehouse.run_month(house, _landed_pages(spark, data_dir), countries, logical_date, loaded_at, now)
@@ -255,8 +260,8 @@ def _seeded(store: Store, data_dir: str, *tables: Table) -> Store:
     return store
 
 
-def _open_warehouse(spark: SparkSession, output: str | None) -> warehouse.Warehouse:
-    return warehouse.Warehouse(spark, output or new_workspace(spark, "warehouse"))
+def _open_warehouse(spark: SparkSession, output: str | None, name: str | None = None) -> warehouse.Warehouse:
+    return warehouse.Warehouse(spark, output or new_workspace(spark, "warehouse"), name)
 
 
 def _landed_pages(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:

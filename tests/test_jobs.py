@@ -13,6 +13,7 @@ from leanseason.marts.risk import RISK_SCORE_MONTHLY, read_risk
 from leanseason.plans import backfill, dashboards, demo, direct, ingest, queries, refresh, revisions, snapshots, sync
 from leanseason.plans.ingest import INDICATORS, PRICES
 from leanseason.plans.warehouse import GateClosed, Warehouse, build_marts, run_month
+from leanseason.registry import named_queries
 from leanseason.schemas import (
     API_REQUESTS,
     CATALOG_DATASETS,
@@ -101,6 +102,16 @@ def test_a_monthly_run_that_stopped_is_finished_by_running_it_again(spark, tmp_p
     assert freshness == [(1, "pass"), (2, "pass")]
 
 
+def test_a_published_relation_holds_the_rows_of_the_query_of_its_name(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    relations = rows_of(queries.transform_warehouse(spark, folder, warehouse_name="published"))
+    compared = [(layer, name) for layer, name, _ in relations if name in named_queries()]
+    assert len(compared) == 6
+    for layer, name in compared:
+        published = spark.table(f"published_{layer}.{name}")
+        assert sorted_rows(published) == sorted_rows(named_queries()[name](spark, folder))
+
+
 def test_queries_see_what_was_loaded_into_their_own_data_folder(spark, tmp_path):
     tables = {RAW_PRICES: [price("2024-02", 0.5)], PRICE_PAGES: [price_page(1, price_record(usdprice=0.55))]}
     folder = str(build.data_folder(tmp_path / "raw", tables))

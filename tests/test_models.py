@@ -112,11 +112,12 @@ def test_there_are_fewer_groups_only_with_fewer_distinct_profiles(spark, distinc
     assert len(set(grouped(spark, points))) == distinct
 
 
-def test_forecasts_beat_repeating_the_last_price_on_held_out_months(spark, data_root):
+@pytest.mark.parametrize("year", [2022, 2024])
+def test_forecasts_beat_repeating_the_last_price_on_held_out_months(spark, data_root, year):
     folder = str(data_root / "sf0.1")
     stored = read_prices(spark, folder).where("price_usd > 0")
-    april = stored.where("period = '2024-04-01'").select(*PRICE_SERIES, F.col("price_usd").alias("april"))
-    forecasts = queries.forecast_prices(spark, folder)
+    april = stored.where(f"period = '{year}-04-01'").select(*PRICE_SERIES, F.col("price_usd").alias("april"))
+    forecasts = queries.forecast_prices(spark, folder, date(year, 5, 1))
     compared = forecasts.join(stored, [*PRICE_SERIES, "period"]).join(april, list(PRICE_SERIES))
     errors = (F.avg(F.abs(F.log(name) - F.log("price_usd"))) for name in ("forecast_usd", "april"))
     model, naive = compared.agg(*errors).first()
