@@ -8,7 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.schemas import SERVED_PRICES
+from leanseason.marts import direct
+from leanseason.marts.indicators import indicator_mart
+from leanseason.schemas import PRICE, SERVED_INDICATORS, SERVED_PRICES, SERVED_RISK
 from leanseason.storage.store import Store
 from leanseason.storage.writes import upsert
 
@@ -35,14 +37,24 @@ def demo_prices(base_prices: DataFrame, first_month: date, last_month: date, see
         *SERVED_PRICES.key,
         "unit",
         "currency",
-        price.alias("avg_price_local"),
-        (price / LOCAL_PER_USD).alias("avg_price_usd"),
+        price.cast(PRICE).alias("avg_price_local"),
+        (price / LOCAL_PER_USD).cast(PRICE).alias("avg_price_usd"),
         F.lit(MARKET_COUNT).alias("market_count"),
         F.lit(0).alias("null_price_count"),
     )
 
 
-def seed_demo_store(store: Store, prices: DataFrame) -> int:
-    """Upsert demonstration prices. Rows that exist already take only the two prices."""
+def seed_demo_store(store: Store, prices: DataFrame, indicators: DataFrame) -> dict[str, int]:
+    """Upsert demonstration prices, core indicators and their scores together; return the rows per table.
+
+    Rows that exist already take only the measures. An indicator's change is served in points here.
+    """
+    yearly = indicator_mart(indicators)
+    in_points = yearly.withColumn("yoy_change_pct", F.col("indicator_value") - F.col("prev_year_value"))
+    batches = {
+        SERVED_PRICES: (prices, ("avg_price_local", "avg_price_usd")),
+        SERVED_INDICATORS: (in_points, ("indicator_value", "yoy_change_pct")),
+        SERVED_RISK: (direct.risk_scores(direct.commodity_trends(prices), indicators), None),
+    }
     with store.transaction() as transaction:
-        return upsert(transaction, SERVED_PRICES, prices, update=("avg_price_local", "avg_price_usd"))
+        return {table.name: upsert(transaction, table, *batch) for table, batch in batches.items()}

@@ -1,15 +1,24 @@
-"""What the loaders' rules throw away: conflicting prices, ignored revisions and colliding keys."""
+"""What the loaders' rules throw away: rejected records, conflicting prices, ignored revisions and colliding keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leanseason.functions.dates import utc_date
 from leanseason.operators.keyed import last_per_key
 from leanseason.schemas import RAW_INDICATORS, RAW_PRICES, SERVED_PRICES
 from leanseason.sources.pages import ARRIVAL
 
 
+def daily_outcomes(validated: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per day of fetching, how many records were ``accepted`` and how many rejected for each reason."""
+    outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    per_page = validated.groupBy("page_id", outcome).count()
+    dated = per_page.join(pages.select("page_id", utc_date("fetched_at").alias("fetch_date")), "page_id")
+    return dated.groupBy("fetch_date", "outcome").agg(F.sum("count").alias("records"))
+
+
 def conflicting_prices(records: DataFrame) -> DataFrame:
     """Monthly keys that landed with different local prices, a missing price counting as one of them."""
     keys = records.groupBy(*RAW_PRICES.key).agg(

@@ -15,8 +15,8 @@ from leanseason.marts.risk import PER_COUNTRY, monthly_prices, with_baseline
 from leanseason.operators.constraints import violation_counts
 from leanseason.quality import checks, load_audits, monitoring, price_audits
 from leanseason.schemas import COUNTRIES, MACRO_PAGES, PRICE_PAGES, RAW_INDICATORS, RAW_PRICES, SERVED_PRICES
-from leanseason.sources.macro_pages import macro_records
-from leanseason.sources.price_pages import price_records
+from leanseason.sources.macro_pages import macro_records, validate_macro_records
+from leanseason.sources.price_pages import price_records, validate_price_records
 from leanseason.sources.tables import read_landed, read_table
 
 
@@ -80,6 +80,19 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_audits.implausible_prices(read_table(spark, data_dir, RAW_PRICES))
 
 
+def landing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and rejected records per source, day of fetching and reason, to notice a changed format."""
+    outcomes = []
+    for source, table, validate in (
+        ("prices", PRICE_PAGES, validate_price_records),
+        ("indicators", MACRO_PAGES, validate_macro_records),
+    ):
+        validated = validate(read_landed(spark, data_dir, table))
+        daily = load_audits.daily_outcomes(validated, read_table(spark, data_dir, table))
+        outcomes.append(daily.select(F.lit(source).alias("source"), "*"))
+    return reduce(DataFrame.union, outcomes)
+
+
 def price_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly keys that landed with different prices, of which the load keeps only the first."""
     return load_audits.conflicting_prices(price_records(read_landed(spark, data_dir, PRICE_PAGES)))

@@ -1,7 +1,12 @@
 """DuckDB SQL for what this package's queries return with their defaults; the tests compare the two."""
 
-from leanseason.marts.sql import INDICATORS, PRICES, PRICES_MONTHLY, RISK_SCORE_MONTHLY, rounded
-from leanseason.sources.sql import PARSE_MACRO_PAGES, PARSE_PRICE_PAGES
+from leanseason.marts.sql import INDICATORS, PRICES, PRICES_MONTHLY, RISK_SCORE_MONTHLY, rounded, utc
+from leanseason.sources.sql import (
+    MACRO_REJECTION_REASONS,
+    PARSE_MACRO_PAGES,
+    PARSE_PRICE_PAGES,
+    PRICE_REJECTION_REASONS,
+)
 
 _BOTH_SOURCES = f"""(
     SELECT 'prices' AS source, 'price_local' AS monitored_column, period, country_code,
@@ -100,6 +105,19 @@ PRICE_OUTLIERS = f"""
     WHERE reason IS NOT NULL
 """
 
+LANDING_OUTCOMES = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, {utc("fetched_at")}::DATE AS fetch_date, outcome, count(*) AS records
+    FROM (
+        SELECT page_id, 'accepted' AS outcome FROM ({usable}) UNION ALL SELECT page_id, reason FROM ({rejected})
+    ) JOIN {pages} USING (page_id) GROUP BY ALL
+    """
+    for source, pages, usable, rejected in (
+        ("prices", "price_pages", PARSE_PRICE_PAGES, PRICE_REJECTION_REASONS),
+        ("indicators", "macro_pages", PARSE_MACRO_PAGES, MACRO_REJECTION_REASONS),
+    )
+)
+
 PRICE_KEY_CONFLICTS = f"""
     SELECT time, country_code, market_name, commodity, count(*) AS record_count,
         first(price_local ORDER BY page_id, position) AS kept_price,

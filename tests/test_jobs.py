@@ -242,7 +242,10 @@ def test_demo_prices_are_reproducible_and_replace_only_prices(spark, store):
     prices = demo.demo_prices(base, month("2023-01"), month("2024-12"))
     assert sorted_rows(prices) == sorted_rows(demo.demo_prices(base.repartition(3), month("2023-01"), month("2024-12")))
     replace_table(store, SERVED_PRICES, frame(spark, SERVED_PRICES, [build.served_price("2023-01")]))
-    assert demo.seed_demo_store(store, prices) == 24
+    rates = build.indicators(spark, [indicator(2023, 6), indicator(2024, 4)])
+    counts = demo.seed_demo_store(store, prices, rates)
+    assert counts == {"served_prices": 24, "served_indicators": 2, "served_risk": 23}
+    assert sorted_rows(store.read(SERVED_INDICATORS), "yoy_change_pct") == [(None,), (-2,)]
     seeded = sorted_rows(store.read(SERVED_PRICES), "period", "unit", "avg_price_local")
     assert [unit for _, unit, _ in seeded] == ["Sack"] + ["KG"] * 23
     assert all(90 <= value <= 120 for _, _, value in seeded)

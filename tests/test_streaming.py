@@ -13,7 +13,7 @@ from leanseason.plans.ingest import PRICES
 from leanseason.schemas import API_REQUESTS, RAW_INDICATORS, RAW_PRICES
 from leanseason.streaming import indicators, prices, requests
 from leanseason.streaming.replay import replay
-from leanseason.streaming.runner import catch_up
+from leanseason.streaming.runner import StreamJob, catch_up
 from tests import build
 from tests.build import edit, frame, macro_page, macro_record, month, price, price_page, price_record, request
 from tests.compare import rows_of, sorted_rows
@@ -43,6 +43,16 @@ def test_a_batch_counts_once_wherever_the_job_stops(store, feed, after_commit):
     assert rows_of(store.read(RUNNING_PRICES_MONTHLY), "market_count", "avg_price_usd") == [(3, 3)]
 
 
+def test_batches_run_with_adaptive_execution_which_splits_large_periods(feed):
+    settings = []
+
+    def note_setting(transaction, batch):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    feed(StreamJob("probe", RAW_PRICES, note_setting), [price("2024-01", 1)])
+    assert settings == ["true"]
+
+
 def test_streamed_pages_insert_unseen_keys_and_quarantine_the_rest(store, feed):
     later = [price_page(2, price_record(price=2), price_record(price=3, cmName="Yam")), price_page(3, payload="")]
     feed(prices.price_ingest(), [price_page(1, price_record(price=1))], later)
