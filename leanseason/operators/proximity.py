@@ -2,7 +2,7 @@
 
 Space is cut into cubes whose diagonal is the linking distance, so all places in one cube belong together
 and only links *between* neighbouring cubes have to be found. Working in three dimensions needs no special
-case for the poles or the date line. One link per pair of cubes is enough. Two crowded cubes are therefore
+case for the poles or the date line. One link per pair of cubes is enough. Crowded cubes are therefore
 not compared place by place, but split into ever smaller boxes until their outlines decide.
 """
 
@@ -20,8 +20,8 @@ from leanseason.operators.execution import checkpointed, checkpointed_with
 
 EARTH_RADIUS_KM = 6371
 
-# Two boxes are compared place by place only if one of them holds no more places than this.
-SPARSE_BOX = 32
+# Two boxes are compared place by place once that takes no more comparisons than this; else they are split.
+MAX_COMPARISONS = 1024
 
 # Coordinates are whole numbers, scaled so that a cube's side is 2 ** _CUBE_BITS.
 _CUBE_BITS = 34
@@ -33,7 +33,9 @@ _AXES = ("x", "y", "z")
 _FORWARD_STEPS = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
 
 
-def proximity_clusters(places: DataFrame, id_column: str, km: float, sparse_box: int = SPARSE_BOX) -> DataFrame:
+def proximity_clusters(
+    places: DataFrame, id_column: str, km: float, max_comparisons: int = MAX_COMPARISONS
+) -> DataFrame:
     """Join places that chains of steps of at most ``km`` connect, by ``latitude`` and ``longitude``.
 
     Returns each place's id, its ``cluster_id`` (the smallest id in the cluster) and ``cluster_size``.
@@ -42,7 +44,7 @@ def proximity_clusters(places: DataFrame, id_column: str, km: float, sparse_box:
     members = located.withColumn("box", _box("at", _CUBE_BITS))
     cubes = members.groupBy("box").agg(F.min(id_column).alias("node"), F.count("*").alias("places"))
     points = checkpointed(members.select("box", "at").distinct().join(cubes, "box").select("node", "at"))
-    components = connected_components(_cube_links(points, sparse_box))
+    components = connected_components(_cube_links(points, max_comparisons))
     joined = cubes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     clusters = joined.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.sum("places").alias("cluster_size")
@@ -63,7 +65,7 @@ def _box(position: str, bits: int) -> Column:
     return F.struct(*(F.shiftright(f"{position}.{axis}", bits).alias(axis) for axis in _AXES))
 
 
-def _cube_links(points: DataFrame, sparse_box: int) -> DataFrame:
+def _cube_links(points: DataFrame, max_comparisons: int) -> DataFrame:
     """The pairs of cubes ``a`` and ``b`` that have two points within reach of each other."""
     links, undecided = [], None
     is_crowded = ~F.col("sparse") & ~F.col("certain")
@@ -71,12 +73,13 @@ def _cube_links(points: DataFrame, sparse_box: int) -> DataFrame:
         boxed = points.withColumn("box", _box("at", bits))
         outlines = _outlines(boxed)
         pairs = _neighbours(outlines) if undecided is None else _parts(undecided, outlines)
-        screened, crowded = checkpointed_with(_screened(pairs, sparse_box), F.count_if(is_crowded))
+        screened, crowded = checkpointed_with(_screened(pairs, max_comparisons), F.count_if(is_crowded))
         certain = screened.where("certain").select("a", "b")
-        links += [certain, _compare_points(screened.where("sparse AND NOT certain"), boxed)]
+        unlinked = screened.join(certain.distinct(), ["a", "b"], "left_anti")
+        links += [certain, _compare_points(unlinked.where("sparse"), boxed)]
         if not crowded:
             break
-        undecided = screened.where(is_crowded).join(certain, ["a", "b"], "left_anti")
+        undecided = unlinked.where("NOT sparse")
     return reduce(DataFrame.union, links).distinct()
 
 
@@ -102,7 +105,7 @@ def _parts(undecided: DataFrame, outlines: DataFrame) -> DataFrame:
     return undecided.join(parts.toDF("box_a", "one"), "box_a").join(parts.toDF("box_b", "other"), "box_b")
 
 
-def _screened(pairs: DataFrame, sparse_box: int) -> DataFrame:
+def _screened(pairs: DataFrame, max_comparisons: int) -> DataFrame:
     """Drop the pairs whose outlines are out of reach; of the rest, those with near samples are certain."""
     one, other = F.col("one"), F.col("other")
     gaps = [
@@ -115,7 +118,7 @@ def _screened(pairs: DataFrame, sparse_box: int) -> DataFrame:
         one["box"].alias("box_a"),
         other["box"].alias("box_b"),
         _within_reach([one["sample"][axis] - other["sample"][axis] for axis in _AXES]).alias("certain"),
-        (F.least(one["size"], other["size"]) <= sparse_box).alias("sparse"),
+        (one["size"] <= max_comparisons / other["size"]).alias("sparse"),
     )
 
 

@@ -27,7 +27,8 @@ HEADERS = {
 # The order in which lines were downloaded.
 LINE_ORDER = ("file_id", "line_no")
 
-_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
+# A finite number without thousands separators.
+_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\z"
 
 
 def csv_resources(datasets: DataFrame) -> DataFrame:

@@ -95,8 +95,8 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, final_step_edge
     assert {frozenset(n for n, c in labels if c == component) for _, component in labels} == groups_of(nodes, edges)
 
 
-@pytest.mark.parametrize("sparse_box", [1, 32])
-def test_proximity_clusters_equal_those_of_all_pairs(spark, sparse_box):
+@pytest.mark.parametrize("max_comparisons", [1, 1024])
+def test_proximity_clusters_equal_those_of_all_pairs(spark, max_comparisons):
     dice = random.Random(4)
 
     def cloud(latitude, longitude, degrees, size):
@@ -106,9 +106,11 @@ def test_proximity_clusters_equal_those_of_all_pairs(spark, sparse_box):
     # Crowds whose nearest members are about the linking distance apart, some a little more, some less.
     for step in range(8):
         places += cloud(0, 20 + step, 0.05, 45) + cloud(0.268 + step / 1000, 20 + step, 0.05, 45)
+    # A ring at about the linking distance around a tight crowd.
+    places += cloud(0, 40, 0.0001, 60) + [(0.2249 * math.sin(n), 40 + 0.2249 * math.cos(n)) for n in range(60)]
     rows = [{"id": n, "latitude": lat, "longitude": lon} for n, (lat, lon) in enumerate(places)]
     located = frame(spark, "id bigint, latitude double, longitude double", rows)
-    clusters = proximity_clusters(located, "id", 25, sparse_box)
+    clusters = proximity_clusters(located, "id", 25, max_comparisons)
     links = [(a, b) for a, b in combinations(range(len(places)), 2) if distance_km(places[a], places[b]) <= 25]
     expected = [(n, min(group), len(group)) for group in groups_of(range(len(places)), links) for n in group]
     assert sorted_rows(clusters) == sorted(expected)

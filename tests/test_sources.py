@@ -120,6 +120,14 @@ def test_each_file_is_read_by_its_own_header(spark):
     ]
 
 
+def test_a_csv_price_is_any_finite_number_that_fits_once_rounded(spark):
+    usable = {"+.5": "0.5", "-2.": "-2", "1E3": "1000", "0.00004" + "9" * 60: "0", "99999999.99994": "99999999.9999"}
+    unusable = ["99999999.99995", "1e999", "Infinity", "1_000", "1 000", "2f", "9" * 200_000 + "x"]
+    content = HEADER + "".join(f"2024-03,Yam,Port,KG,QAB,{text}\n" for text in [*usable, *unusable])
+    lines = price_files.price_lines(frame(spark, PRICE_FILES, [price_file(1, content)]))
+    assert sorted_rows(lines, "line_no", "price_local") == list(enumerate(map(Decimal, usable.values()), start=1))
+
+
 def test_csv_splitting_agrees_with_the_standard_library(spark, data_root):
     odd = ['a,5" pipe,b\nc', '"x"y,z\r"",""""\n', 'a,"never closed\nb,c', ",,\n \n", '"' + 'a""' * 50_000 + '",b']
     sample = read_table(spark, str(data_root / "sf0.001"), PRICE_FILES).where("content IS NOT NULL")
