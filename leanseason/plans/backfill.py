@@ -30,7 +30,8 @@ def backfill_prices(store: Store, pages: DataFrame, loaded_at: datetime | None =
     """Load the days that are not loaded yet, oldest first, and return the counts of all days.
 
     A day's rows and its counts are committed together. After a failure, calling this again therefore
-    continues with the unfinished day, and ends as an uninterrupted run would have.
+    continues with the unfinished day, and ends as an uninterrupted run would have. A day is loaded only
+    once, so pass only days whose fetches are complete.
     """
     for day in _pending_days(store, pages):
         fetched_at = F.col("fetched_at")

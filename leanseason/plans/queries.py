@@ -42,7 +42,7 @@ from leanseason.schemas import (
 from leanseason.session import new_workspace
 from leanseason.sources.tables import publish_table, read_landed, read_table
 from leanseason.storage.store import Store, open_store
-from leanseason.storage.writes import import_rows, seed_table
+from leanseason.storage.writes import seed_table
 
 
 def ingest_prices_monthly(
@@ -121,7 +121,7 @@ def core_prices_rolling_window(
 ) -> DataFrame:
     """Import the raw prices under their constraints, and read a run's window through the core view."""
     house = _open_warehouse(spark, output)
-    import_rows(house.raw, RAW_PRICES, read_table(spark, data_dir, RAW_PRICES))
+    seed_table(house.raw, RAW_PRICES, read_table(spark, data_dir, RAW_PRICES), trusted=False)
     house.catalog["raw"].publish_stored(RAW_PRICES, house.raw.snapshot())
     prices = warehouse.publish_core_view(house, "core_prices", RAW_PRICES, PRICE_COLUMNS)
     return prices.where(within("period", *rolling_window(logical_date)))

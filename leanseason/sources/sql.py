@@ -125,12 +125,15 @@ MACRO_PAGE_GAPS = f"""
         SELECT fetch_id, indicator_code, max(page_count) AS expected_pages,
             coalesce(list(DISTINCT page_no) FILTER (page_count IS NOT NULL), []) AS received
         FROM announced GROUP BY ALL
+    ), missing AS (
+        SELECT fetch_id, indicator_code, list(page_no ORDER BY page_no) AS numbers FROM (
+            SELECT fetch_id, indicator_code, unnest(range(1, expected_pages + 1))::INT AS page_no FROM fetches
+            EXCEPT SELECT fetch_id, indicator_code, unnest(received) FROM fetches
+        ) GROUP BY ALL
     )
     SELECT fetch_id, indicator_code, expected_pages, len(received) AS received_pages,
-        [n::INT FOR n IN range(1, coalesce(expected_pages, 0) + 1) IF NOT list_contains(received, n)]
-            AS missing_pages,
-        expected_pages IS NOT NULL AND len(missing_pages) = 0 AS complete
-    FROM fetches
+        coalesce(numbers, []) AS missing_pages, expected_pages IS NOT NULL AND numbers IS NULL AS complete
+    FROM fetches LEFT JOIN missing USING (fetch_id, indicator_code)
 """
 
 PICK_CSV_RESOURCE = """

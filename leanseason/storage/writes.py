@@ -28,10 +28,11 @@ def materialize(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     return store.read(table)
 
 
-def seed_table(store: Store, table: Table, rows: DataFrame) -> None:
-    """Start a table as a copy of rows with unique keys, unless the store has the table already."""
+def seed_table(store: Store, table: Table, rows: DataFrame, trusted: bool = True) -> None:
+    """Start a table as a copy of rows, unless the store has it already. Untrusted rows are checked first."""
     if not store.snapshot().folders(table):
-        replace_table(store, table, rows)
+        write = replace_table if trusted else import_rows
+        write(store, table, rows)
 
 
 def import_rows(store: Store, table: Table, rows: DataFrame) -> int:

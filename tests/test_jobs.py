@@ -121,6 +121,14 @@ def test_queries_see_what_was_loaded_into_their_own_data_folder(spark, tmp_path)
     assert ("core", "core_prices", 2) in rows_of(queries.transform_warehouse(spark, folder, output=str(tmp_path)))
 
 
+def test_the_rolling_window_refuses_repeated_keys_and_never_replaces_a_stored_table(spark, tmp_path):
+    repeated = str(build.data_folder(tmp_path / "data", {RAW_PRICES: [price("2024-02", 1)] * 2}))
+    with pytest.raises(ValueError, match="Repeated key"):
+        queries.core_prices_rolling_window(spark, repeated, output=str(tmp_path))
+    replace_table(Warehouse(spark, str(tmp_path)).raw, RAW_PRICES, frame(spark, RAW_PRICES, [price("2024-02", 7)]))
+    assert rows_of(queries.core_prices_rolling_window(spark, repeated, output=str(tmp_path)), "price_usd") == [(7,)]
+
+
 def test_a_backfill_continues_with_the_unfinished_day(spark, store):
     landed = [
         price_page(9, price_record(price=1), fetched_at=at("2024-12-01T23:59:59")),
