@@ -69,7 +69,8 @@ def shocks(prices: DataFrame) -> DataFrame:
     """The prices that are higher than their series' trend and season can explain."""
     explained = _dot([F.col(name) for name in _WEIGHTS], list(_regressors().values())) + F.col("intercept")
     excess = F.col("log_price") - F.col("explained")
-    compared = log_prices(prices).join(seasonal_fits(prices), list(UNIT_SERIES)).withColumn("explained", explained)
+    fits = checkpointed(seasonal_fits(prices))
+    compared = log_prices(prices).join(fits, list(UNIT_SERIES)).withColumn("explained", explained)
     return compared.where((excess > F.col("rmse") * SHOCK_ERRORS) & (F.expm1(excess) * 100 > SHOCK_PCT)).select(
         month_start(F.col("month")).alias("period"),
         *UNIT_SERIES,

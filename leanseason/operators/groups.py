@@ -25,6 +25,7 @@ def join_groups(
     groups: DataFrame,
     key: Sequence[str],
     how: str = "inner",
+    *,
     broadcast_groups: int = BROADCAST_GROUPS,
     share_rows: int = SHARE_ROWS,
 ) -> DataFrame:
@@ -41,7 +42,7 @@ def join_groups(
     sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / share_rows).alias("_shares"))
     large, large_count = checkpointed_with(sizes.where(F.col("_shares") > 1), F.count("*"))
     if large_count > BROADCAST_GROUPS:
-        return join_groups(rows, groups, key, how, broadcast_groups, share_rows * 10)
+        return join_groups(rows, groups, key, how, broadcast_groups=broadcast_groups, share_rows=share_rows * 10)
     shares = F.coalesce("_shares", F.lit(1))
     row_share = F.pmod(F.xxhash64(*rows.columns), shares)
     every_share = F.explode(F.sequence(F.lit(0), shares - 1))

@@ -57,7 +57,7 @@ def test_middle_values_are_exact_however_the_buckets_fall(spark, widths):
 def test_joining_groups_equals_a_plain_join_whether_broadcast_or_split(spark, how, broadcast_groups):
     rows = spark.range(300).selectExpr("if(id % 3 = 0, 0, id % 20) AS g", "id")
     groups = spark.range(-2, 15).selectExpr("id AS g", "id * 2 AS fact")
-    joined = join_groups(rows, groups, ["g"], how, broadcast_groups, share_rows=20)
+    joined = join_groups(rows, groups, ["g"], how, broadcast_groups=broadcast_groups, share_rows=20)
     assert sorted_rows(joined) == sorted_rows(rows.join(groups, "g", how))
 
 
