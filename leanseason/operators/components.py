@@ -2,62 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.operators.execution import checkpointed, checkpointed_with, portable
-
-# A graph counted to have no more edges than this, 16 bytes each, is finished in one step.
-FINAL_STEP_EDGES = 500_000
+from leanseason.operators.execution import checkpointed, checkpointed_with
 
 
-def connected_components(edges: DataFrame, final_step_edges: int = FINAL_STEP_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between two different ids ``a`` and ``b``: each ``node`` and a member of its ``component``.
 
-    In each pass every node takes the name of its neighbour with the lowest hash, and nodes of one name
-    merge. That removes a constant share of the nodes on average, so even a long chain needs only
-    logarithmically many passes.
+    In each pass every node takes the name of its lowest neighbour, and nodes of one name merge, until no
+    edge is left. The first pass compares ids, which settles every star around its smallest id at once. Later
+    ones compare hashes. That removes a constant share of the nodes on average, so even a long chain needs
+    only logarithmically many passes.
     """
     renamings = []
     edges, size = checkpointed_with(edges.select("a", "b"), F.count("*"))
-    while size > final_step_edges:
-        names = checkpointed(_lowest_neighbours(edges, seed=len(renamings)))
+    while size:
+        names = checkpointed(_lowest_neighbours(edges, passes_done=len(renamings)))
         edges, size = checkpointed_with(_renamed(edges, names), F.count("*"))
         renamings.append(names)
-    components = edges.coalesce(1).mapInArrow(_small_graph_components, "node bigint, component bigint")
+    components = (renamings.pop() if renamings else edges).toDF("node", "component")
     for names in reversed(renamings):
         merged = names.join(components.withColumnRenamed("node", "name"), "name", "left")
         components = merged.select("node", F.coalesce("component", "name").alias("component"))
     return components
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer").id.alias("name"))
+def _lowest_neighbours(edges: DataFrame, passes_done: int) -> DataFrame:
+    def height(node: str) -> Column:
+        return F.xxhash64(F.lit(passes_done), node) if passes_done else F.col(node)
+
+    lower_end = F.when(height("a") < height("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", height("offer")).alias("name"))
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     named = edges.join(names.toDF("a", "name_a"), "a").join(names.toDF("b", "name_b"), "b")
     apart = named.where(F.col("name_a") != F.col("name_b"))
     return apart.select(F.least("name_a", "name_b"), F.greatest("name_a", "name_b")).toDF("a", "b").distinct()
-
-
-@portable
-def _small_graph_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not parts:
-        return
-    nodes, ends = np.unique(np.concatenate(parts).ravel(), return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -31,20 +31,35 @@ def join_groups(
 ) -> DataFrame:
     """An inner or left join to ``groups``, which has one narrow row per key and is computed at once.
 
-    A row's share follows from all its columns, so that a retried task repeats the choice. The rows should
-    therefore include whatever tells them apart.
+    The groups are counted and broadcast, or joined by :func:`join_salted` if they are too many.
     """
-    key = list(key)
     groups, size = checkpointed_with(groups, F.count("*"))
     if size <= broadcast_groups:
-        return rows.join(F.broadcast(groups), key, how)
+        return rows.join(F.broadcast(groups), list(key), how)
+    return join_salted(rows, groups, key, how, share_rows=share_rows)
+
+
+def join_salted(
+    rows: DataFrame,
+    groups: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    share_rows: int = SHARE_ROWS,
+    told_apart_by: Sequence[str] = (),
+) -> DataFrame:
+    """An inner or left shuffle join that cuts every large key of ``rows`` into shares. It reads them twice.
 
+    A row's share follows from the columns ``told_apart_by``, or else from all its columns, so that a retried
+    task repeats the choice.
+    """
+    key = list(key)
     sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / share_rows).alias("_shares"))
     large, large_count = checkpointed_with(sizes.where(F.col("_shares") > 1), F.count("*"))
     if large_count > BROADCAST_GROUPS:
-        return join_groups(rows, groups, key, how, broadcast_groups=broadcast_groups, share_rows=share_rows * 10)
+        return join_salted(rows, groups, key, how, share_rows=share_rows * 10, told_apart_by=told_apart_by)
     shares = F.coalesce("_shares", F.lit(1))
-    row_share = F.pmod(F.xxhash64(*rows.columns), shares)
+    row_share = F.pmod(F.xxhash64(*(told_apart_by or rows.columns)), shares)
     every_share = F.explode(F.sequence(F.lit(0), shares - 1))
     left = rows.join(F.broadcast(large), key, "left").select(*rows.columns, row_share.alias("_share"))
     right = groups.join(F.broadcast(large), key, "left").select(*groups.columns, every_share.alias("_share"))

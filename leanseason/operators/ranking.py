@@ -1,13 +1,13 @@
-"""Ranks and exact medians of groups that are too large to sort in one task."""
+"""Ranks, running totals and exact medians of groups that are too large to sort in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leanseason.operators.execution import checkpointed_with
+from leanseason.operators.execution import checkpointed, checkpointed_with
 from leanseason.operators.groups import join_groups
 
 SORTABLE_VALUES = 100_000
@@ -25,6 +25,22 @@ def with_rank(rows: DataFrame, group: Sequence[str], score: str, name: str) -> D
     return join_groups(rows, ranks, [*group, score]).select(*rows.columns, name)
 
 
+def with_total_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the total of ``value`` over all earlier rows, in an ``order`` without ties. It reads the rows twice.
+
+    The order is cut into one range per shuffle partition, and only the ranges' totals meet in one task.
+    """
+
+    def total_before(column: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    ranged = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    starts = totals.select("_range", total_before("_total", Window.orderBy("_range")).alias("_start"))
+    within = total_before(value, Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(F.broadcast(starts), "_range").select(*rows.columns, (F.col("_start") + within).alias(name))
+
+
 def middle_values(
     rows: DataFrame, group: Sequence[str], value: str, buckets: Sequence[Column], sortable: int = SORTABLE_VALUES
 ) -> DataFrame:

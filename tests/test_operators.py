@@ -17,7 +17,7 @@ from leanseason.operators.groups import join_groups
 from leanseason.operators.history import versions_from_log
 from leanseason.operators.keyed import first_per_key, last_per_key
 from leanseason.operators.proximity import EARTH_RADIUS_KM, proximity_clusters
-from leanseason.operators.ranking import middle_values, with_rank
+from leanseason.operators.ranking import middle_values, with_rank, with_total_before
 from tests.build import at, frame
 from tests.compare import rows_of, sorted_rows
 
@@ -80,8 +80,18 @@ def test_versions_run_on_across_stretches_of_time(spark):
     assert sorted_rows(versions_from_log(rows, ["k"], "v")) == expected
 
 
-@pytest.mark.parametrize("final_step_edges", [10, 10_000])
-def test_components_of_a_chain_a_star_and_scattered_edges(spark, final_step_edges):
+def test_totals_run_on_across_ranges(spark):
+    rows = spark.range(500).selectExpr("id * 7 % 500 AS n", "id * 7 % 500 AS amount")
+    totals = with_total_before(rows, ["n"], "amount", "before")
+    assert sorted_rows(totals, "n", "before") == [(n, sum(range(n))) for n in range(500)]
+    assert with_total_before(rows.where("n < 0"), ["n"], "amount", "before").count() == 0
+
+
+def test_no_edges_give_no_components(spark):
+    assert rows_of(connected_components(frame(spark, "a bigint, b bigint", [])), "node", "component") == []
+
+
+def test_components_of_a_chain_a_star_and_scattered_edges(spark):
     dice = random.Random(3)
     edges = [
         *pairwise(dice.sample(range(120), 120)),
@@ -89,7 +99,7 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, final_step_edge
         *(dice.sample(range(300, 400), 2) for _ in range(50)),
     ]
     rows = frame(spark, "a bigint, b bigint", [{"a": a, "b": b} for a, b in edges])
-    labels = rows_of(connected_components(rows, final_step_edges))
+    labels = rows_of(connected_components(rows))
     nodes = {node for edge in edges for node in edge}
     assert sorted(node for node, _ in labels) == sorted(nodes)
     assert {frozenset(n for n, c in labels if c == component) for _, component in labels} == groups_of(nodes, edges)
