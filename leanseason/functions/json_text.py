@@ -1,54 +1,100 @@
-"""Strict JSON access on top of Spark's variant type, which keeps numbers exactly as written."""
+"""Strict JSON access for documents of any size that keeps numbers exactly as written.
+
+Spark's streaming JSON reader has no limit on a document's size and lets the last of repeated keys win, but it turns
+numbers into doubles and cannot tell ``"5"`` from ``5`` or ``"[]"`` from ``[]``. So one linear pass first *tags* every
+scalar: the number ``5`` becomes ``"5|"`` and the text ``"5"`` becomes ``"|5"``. A *value* below is a string column that
+holds such a scalar, an object or array of them as JSON, or null for one that is absent or written as ``null``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of leanseason document"
+# All repetition is possessive, so matching takes linear time and constant stack.
+_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_NEXT_SCALAR = rf'\G((?:[^"\d-]++|"{_BODY}"\s*+:)*+)(?:({_NUMBER})(?!\s*+:)|"({_BODY})")'
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+# The reader's limits that no option lifts.
+_LONGEST_KEY = 50_000
+_DEEPEST_NESTING = 999
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant, or null unless the whole of it is one JSON value.
+def parse_document(text: Column | str) -> Column:
+    """The text as a value, or null unless the whole of it is JSON. One beyond the reader's limits fails the job.
 
-    Spark stops reading after the first value and would accept ``{} <html>``. Framing the text in an
-    array that ends with a known mark makes it read to the end.
+    Spark stops reading after the first value and would accept ``{} <html>``. The text is therefore framed in an array
+    whose second element must be an untagged string, which the text itself cannot supply.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    text = F.col(text) if isinstance(text, str) else text
+    tagged = F.regexp_replace(text, _NEXT_SCALAR, '$1"$2|$3"')
+    framed = F.from_json(F.concat(F.lit("["), tagged, F.lit(',"end"]')), "array<string>", _STRICT)
+    limits = f"a key of over {_LONGEST_KEY} characters or over {_DEEPEST_NESTING} levels"
+    refusal = F.raise_error(F.concat(F.lit(f"A JSON document has {limits}: "), F.left(text, F.lit(200))))
 
     def unframe(frame: Column) -> Column:
-        return F.when(F.try_variant_get(frame, "$[1]", "string") == _END_MARK, member(frame, "$[0]"))
+        return F.when(F.get(frame, 1) == "end", frame[0]).when(_exceeds_limits(text), refusal)
 
     # Binding the frame to a lambda argument parses it once for both look-ups.
     return F.transform(F.array(framed), unframe)[0]
 
 
-def member(value: Column, path: str) -> Column:
-    """The variant at a path; null if it is absent, a variant null if it is written as ``null``."""
-    return F.try_variant_get(value, path, "variant")
+def _exceeds_limits(text: Column) -> Column:
+    """Whether the brackets of a text balance, as JSON's do, while it has too long a key or too deep a nesting."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
+        return F.array(depth, F.greatest(state[1], depth))
+
+    def verdict(state: Column) -> Column:
+        has_long_key = text.rlike(rf'[{{,]\s*+"(?:[^"\\]|\\.){{{_LONGEST_KEY + 1},}}+"\s*+:')
+        return (state[0] == 0) & ((state[1] > _DEEPEST_NESTING) | has_long_key)
+
+    brackets = F.split(F.regexp_replace(text, rf'"{_BODY}"?+|[^"\[\]{{}}]++', ""), "")
+    return text.rlike(r"\A\s*+[\[{]") & F.aggregate(brackets, F.array(F.lit(0), F.lit(0)), step, verdict)
 
 
-def elements(value: Column, path: str) -> Column:
-    """The elements of the array at a path; null if there is no array."""
-    return F.try_variant_get(value, path, "array<variant>")
+def members(value: Column, *names: str) -> Column:
+    """A struct with the values of an object's named members; null if the value is no object."""
+    return F.when(is_object(value), F.from_json(value, ", ".join(f"`{name}` string" for name in names), _STRICT))
+
+
+def elements(value: Column, member: str | None = None) -> Column:
+    """The values in an array, which is the value itself or that ``member`` of it; null if there is no such array."""
+    if member is None:
+        return F.when(value.startswith("["), F.from_json(value, "array<string>", _STRICT))
+    return F.when(is_object(value), F.from_json(value, f"`{member}` array<string>", _STRICT)[member])
 
 
 def is_object(value: Column) -> Column:
-    """Only objects convert to a struct, whichever fields they have."""
-    return F.try_variant_get(value, "$", "struct<any:int>").isNotNull()
+    return value.isNotNull() & value.startswith("{")
 
 
-def is_given(value: Column) -> Column:
-    """True unless the value is absent or ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def as_text(value: Column) -> Column:
+    """A string's text or a number's digits; null for lists, objects and truth values."""
+    return F.when(value.startswith("|"), F.substr(value, F.lit(2))).otherwise(_digits(value))
 
 
 def as_number(value: Column, decimal_type: str) -> Column:
     """A JSON number rounded half away from zero; null for text, other values and overflow."""
-    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    return F.when(is_number, F.try_variant_get(value, "$", decimal_type))
+    # The rough size comes first, because an extreme exponent would take a decimal very long to expand.
+    size = F.abs(_digits(value).try_cast("double"))
+    return F.when(size < 1e-40, "0").when(size < 1e38, _digits(value)).try_cast(decimal_type)
 
 
 def as_integer(value: Column, integer_type: str) -> Column:
     """A JSON number written without fraction or exponent; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", integer_type))
+    return _digits(value).try_cast(integer_type)
+
+
+def as_json(value: Column) -> Column:
+    """The value without its tags, for people to read."""
+    untagged = F.regexp_replace(value, rf'"({_NUMBER})\|"|(")\|?+({_BODY}")', "$1$2$3")
+    return F.coalesce(as_text(value), untagged, F.lit("null"))
+
+
+def _digits(value: Column) -> Column:
+    return F.when(value.endswith("|") & ~value.startswith("|"), F.substring_index(value, "|", 1))

@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this carries the statistics that time filters skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Without this, a page in which some object repeats a key is quarantined as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and streams repeat the same plans. Keep their compiled code, also across a stream's sessions.

@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from leanseason.functions import json_text
 from leanseason.functions.dates import utc_midnight
 from leanseason.operators.execution import checkpointed, select_once
-from leanseason.operators.merge import unseen
 from leanseason.schemas import COUNTRY_CODE, INDICATOR_CODE, INDICATOR_NAME, INDICATOR_VALUE, RAW_INDICATORS
 from leanseason.sources.pages import accepted, any_empty, any_too_long, explode_records, with_reason
 
-# The fields of a record that are used, as the service writes them.
-RECORD_SCHEMA = (
-    "struct<indicator:struct<id:string, value:string>, countryiso3code:string, date:string, value:variant>"
-)
+# The fields of a record that are used, as the service names them.
+RECORD_FIELDS = ("indicator", "countryiso3code", "date", "value")
 RECORD_COLUMNS = [name for name in RAW_INDICATORS.columns if name != "ingested_at"]
 
 # As many whole digits as a stored value has, with room for every decimal that a response carries.
 _UNROUNDED_VALUE = "decimal(35,24)"
 
+MOST_MISSING_PAGES = 10_000_000
+
 
 def validate_macro_records(pages: DataFrame) -> DataFrame:
     """Every record in the raw indicator table's columns, with the reason if it cannot be used.
@@ -29,29 +28,41 @@ def validate_macro_records(pages: DataFrame) -> DataFrame:
     to four places, and ``requested_name``, the name under which the page was asked for.
     """
     record = F.col("record")
-    year = record.date.try_cast("int")
+    written_year = json_text.as_text(record.date)
+    year = written_year.try_cast("int")
     requested = pages.withColumnRenamed("indicator_name", "requested_name")
+    records = explode_records(requested, ["requested_name"], RECORD_FIELDS, _parts(), _records, _has_record_slot)
     typed = select_once(
-        explode_records(requested, ["requested_name"], "$[1]", RECORD_SCHEMA, _has_record_slot),
+        records.withColumn("indicator", json_text.members(record.indicator, "id", "value")),
         "*",
+        written_year=written_year,
         time=F.when(year.between(1, 9999), utc_midnight(F.make_date(year, F.lit(1), F.lit(1)))),
-        country_code=record.countryiso3code,
-        indicator_code=F.coalesce(record.indicator.id, F.lit("")),
-        indicator_name=F.coalesce(record.indicator.value, F.lit("")),
+        country_code=json_text.as_text(record.countryiso3code),
+        indicator_code=F.coalesce(json_text.as_text(F.col("indicator.id")), F.lit("")),
+        indicator_name=F.coalesce(json_text.as_text(F.col("indicator.value")), F.lit("")),
         value=json_text.as_number(record.value, INDICATOR_VALUE),
-    ).withColumn("written_value", F.try_variant_get(record.value, "$", _UNROUNDED_VALUE))
+    ).withColumn("written_value", json_text.as_number(record.value, _UNROUNDED_VALUE))
     faults = {
-        "missing_field": any_empty("record.date", "country_code"),
+        "missing_field": any_empty("written_year", "country_code"),
         "bad_year": F.col("time").isNull(),
         "too_long": any_too_long(COUNTRY_CODE, INDICATOR_CODE, INDICATOR_NAME),
-        "bad_number": json_text.is_given(record.value) & F.col("value").isNull(),
+        "bad_number": record.value.isNotNull() & F.col("value").isNull(),
     }
     return with_reason(typed, [*RECORD_COLUMNS, "written_value", "requested_name"], faults)
 
 
-def _has_record_slot(document: Column) -> Column:
+def _parts() -> Column:
+    """A page's top-level elements: its metadata, and then its list of records."""
+    return F.transform(F.array(json_text.parse_document("payload")), lambda page: json_text.elements(page))[0]
+
+
+def _records(parts: Column) -> Column:
+    return json_text.elements(F.get(parts, 1))
+
+
+def _has_record_slot(parts: Column) -> Column:
     """A page without results has a null second element; an error message has no second element."""
-    return json_text.member(document, "$[1]").isNotNull()
+    return parts.isNotNull() & (F.size(parts) >= 2)
 
 
 def macro_records(pages: DataFrame) -> DataFrame:
@@ -60,22 +71,32 @@ def macro_records(pages: DataFrame) -> DataFrame:
 
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:
-    """Per fetch, how many pages it announced and which of them never landed in readable form."""
+    """Per fetch, how many pages it announced and which of them never landed in readable form.
+
+    The list is never cut short. A fetch that lacks more than ``MOST_MISSING_PAGES`` fails the job, by name.
+    """
     fetch = ["fetch_id", "indicator_code"]
-    page_count = json_text.member(json_text.parse_document("payload"), "$[0].pages")
+    page_count = json_text.members(F.col("metadata"), "pages").pages
     announced = F.max(json_text.as_integer(F.col("page_count"), "int")).alias("announced")
-    counted = select_once(pages, *fetch, "page_no", page_count=page_count)
+    described = select_once(pages, *fetch, "page_no", metadata=F.get(_parts(), 0))
+    counted = select_once(described, *fetch, "page_no", page_count=page_count)
     landed = checkpointed(counted.groupBy(*fetch, "page_no").agg(announced))
     totals = landed.groupBy(*fetch).agg(
         F.max("announced").alias("expected_pages"), F.count("announced").alias("received_pages")
     )
-    # A fetch may have any number of pages, so only the missing ones are gathered into a list.
+    # Only the edges of gaps are gathered: where a page is missing but not the one before, or the other way round.
+    readable = landed.where("announced IS NOT NULL AND page_no >= 1")
+    sides = readable.selectExpr(*fetch, "explode(array(page_no, page_no + 1L)) AS edge")
+    edges = sides.union(totals.selectExpr(*fetch, "1L")).groupBy(*fetch, "edge").count().where("count = 1")
+    gaps = edges.groupBy(*fetch).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     expected = F.col("expected_pages")
-    wanted = totals.where(expected >= 1).withColumn("page_no", F.explode(F.sequence(F.lit(1), expected)))
-    missing = unseen(wanted, landed.where(F.col("announced").isNotNull()), [*fetch, "page_no"])
-    lists = missing.groupBy(*fetch).agg(F.sort_array(F.collect_list("page_no")).alias("missing"))
-    return totals.join(lists, fetch, "left").select(
-        *totals.columns,
-        F.coalesce("missing", F.array()).alias("missing_pages"),
-        (expected.isNotNull() & F.isnull("missing")).alias("complete"),
-    )
+
+    def pages_from(edge: Column, number: Column) -> Column:
+        gap = F.sequence(edge, F.least(F.get("edges", number + 1) - 1, expected))
+        return F.when((number % 2 == 0) & (edge <= expected), gap).otherwise(F.array()).cast("array<int>")
+
+    refusal = F.format_string("Fetch %d of %s announces %d pages, too many to list as missing", *fetch, expected)
+    too_many = expected - F.col("received_pages") > MOST_MISSING_PAGES
+    missing = F.when(too_many, F.raise_error(refusal)).otherwise(F.flatten(F.transform("edges", pages_from)))
+    listed = totals.join(gaps, fetch).select(*totals.columns, missing.alias("missing_pages"))
+    return listed.withColumn("complete", expected.isNotNull() & (F.size("missing_pages") == 0))

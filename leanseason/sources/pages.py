@@ -24,23 +24,26 @@ UNREADABLE_POSITION = -1
 
 
 def explode_records(
-    pages: DataFrame, context: Sequence[str], path: str, schema: str, is_readable: Callable[[Column], Column]
+    pages: DataFrame,
+    context: Sequence[str],
+    fields: Sequence[str],
+    document: Column,
+    records: Callable[[Column], Column],
+    is_readable: Callable[[Column], Column],
 ) -> DataFrame:
-    """One row per element of the list at ``path``, as the variant ``element`` and the struct ``record``.
+    """One row per value among the ``records`` of a page's ``document``: the ``element``, and its fields as ``record``.
 
-    A page without such a list gives nothing if ``is_readable`` holds for its document, and otherwise
-    one row at position -1 with the payload in ``unreadable_text``.
+    Each record is parsed by itself. A page without a list gives nothing if ``is_readable`` holds for its document,
+    and otherwise one row at position -1 with the payload in ``unreadable_text``.
     """
-    document = F.col("document")
-    parsed = select_once(pages, "page_id", *context, "payload", document=json_text.parse_document("payload"))
-    listed = select_once(parsed, *parsed.columns, records=json_text.elements(document, path))
-    unreadable = F.when(F.col("records").isNull(), ~is_readable(document)).otherwise(False)
+    parsed = select_once(pages, "page_id", *context, "payload", document=document)
+    unreadable = ~is_readable(F.col("document"))
     # The payload is let go before the explosion, or a long page would be copied once per record.
     slim = select_once(
-        listed,
+        parsed,
         "page_id",
         *context,
-        "records",
+        records=records(F.col("document")),
         unreadable=unreadable,
         unreadable_text=F.when(unreadable, F.col("payload")),
     )
@@ -53,7 +56,7 @@ def explode_records(
             *context,
             "unreadable_text",
             "element",
-            F.try_variant_get("element", "$", schema).alias("record"),
+            json_text.members(F.col("element"), *fields).alias("record"),
         )
     )
 
@@ -63,7 +66,8 @@ def with_reason(typed: DataFrame, columns: Sequence[str], faults: dict[str, Colu
     reason = F.when(F.col("position") == UNREADABLE_POSITION, "unreadable_page")
     for name, applies in faults.items():
         reason = reason.when(applies, name)
-    raw_text = F.when(F.col("reason").isNotNull(), F.coalesce("unreadable_text", F.to_json("element")))
+    raw_text = F.when(F.col("position") == UNREADABLE_POSITION, F.col("unreadable_text"))
+    raw_text = raw_text.when(F.col("reason").isNotNull(), json_text.as_json(F.col("element")))
     return typed.withColumn("reason", reason).select(*ARRIVAL, *columns, "reason", raw_text.alias("raw_text"))
 
 

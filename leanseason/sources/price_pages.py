@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.functions import json_text
@@ -12,11 +12,8 @@ from leanseason.operators.keyed import first_per_key
 from leanseason.schemas import COMMODITY, CURRENCY, MARKET_NAME, PRICE, RAW_PRICES, UNIT
 from leanseason.sources.pages import accepted, any_empty, any_too_long, explode_records, with_reason
 
-# A record as the service writes it. Numbers stay variants so that text posing as one can be told apart.
-RECORD_SCHEMA = (
-    "struct<date:string, mktName:string, cmName:string, umName:string, currName:string,"
-    " price:variant, usdprice:variant>"
-)
+# The fields of a record, as the service names them.
+RECORD_FIELDS = ("date", "mktName", "cmName", "umName", "currName", "price", "usdprice")
 RECORD_COLUMNS = [name for name in RAW_PRICES.columns if name != "ingested_at"]
 
 
@@ -26,28 +23,34 @@ def validate_price_records(pages: DataFrame) -> DataFrame:
     A missing price is no fault: it tells that collection broke down in that market. The month is the one
     written in the date, whatever clock time or offset follows, and the country is the one asked for.
     """
-    record = F.col("record")
+    record, document = F.col("record"), json_text.parse_document("payload")
+    written_date = json_text.as_text(record.date)
     typed = select_once(
-        explode_records(pages, ["country_code"], "$.records", RECORD_SCHEMA, json_text.is_object),
+        explode_records(pages, ["country_code"], RECORD_FIELDS, document, _records, json_text.is_object),
         "*",
-        time=utc_midnight(F.trunc(parse_iso_date(F.substring(record.date, 1, 10)), "month")),
-        market_name=record.mktName,
-        commodity=record.cmName,
-        unit=record.umName,
-        currency=record.currName,
+        written_date=written_date,
+        time=utc_midnight(F.trunc(parse_iso_date(F.substring(written_date, 1, 10)), "month")),
+        market_name=json_text.as_text(record.mktName),
+        commodity=json_text.as_text(record.cmName),
+        unit=json_text.as_text(record.umName),
+        currency=json_text.as_text(record.currName),
         price_local=json_text.as_number(record.price, PRICE),
         price_usd=json_text.as_number(record.usdprice, PRICE),
     )
     faults = {
-        "missing_field": any_empty("record.date", "market_name", "commodity", "unit", "currency"),
+        "missing_field": any_empty("written_date", "market_name", "commodity", "unit", "currency"),
         "bad_date": F.col("time").isNull(),
         "too_long": any_too_long(MARKET_NAME, COMMODITY, UNIT, CURRENCY),
-        "bad_number": (json_text.is_given(record.price) & F.col("price_local").isNull())
-        | (json_text.is_given(record.usdprice) & F.col("price_usd").isNull()),
+        "bad_number": (record.price.isNotNull() & F.col("price_local").isNull())
+        | (record.usdprice.isNotNull() & F.col("price_usd").isNull()),
     }
     return with_reason(typed, RECORD_COLUMNS, faults)
 
 
+def _records(document: Column) -> Column:
+    return json_text.elements(document, "records")
+
+
 def price_records(pages: DataFrame) -> DataFrame:
     """The usable records, repeats included, with ``page_id`` and ``position``."""
     return accepted(validate_price_records(pages))
@@ -62,8 +65,8 @@ def fetch_completeness(pages: DataFrame, countries: DataFrame) -> DataFrame:
         *fetch,
         "page_no",
         "page_id",
-        announced=json_text.as_integer(json_text.member(document, "$.total_count"), "bigint"),
-        held=F.array_size(json_text.elements(document, "$.records")),
+        announced=json_text.as_integer(json_text.members(document, "total_count").total_count, "bigint"),
+        held=F.array_size(_records(document)),
     ).withColumn("unreadable", F.col("announced").isNull() | F.col("held").isNull())
     readable = ~F.col("unreadable")
     totals = (
