@@ -17,6 +17,12 @@ def column_faults(table: Table) -> dict[str, Column]:
     return {name: F.expr(condition) for name, condition in (nulls | lengths).items()}
 
 
+def range_faults(table: Table) -> dict[str, Column]:
+    """The same for wider decimals that do not fit their column."""
+    decimals = (field for field in table.fields if field.type.startswith("decimal"))
+    return {f"{f.name}_range": F.isnotnull(f.name) & F.col(f.name).try_cast(f.type).isNull() for f in decimals}
+
+
 def layout_faults(table: Table) -> dict[str, Column]:
     """The same for the rule that a layout column holds the start of its hour, month or year."""
     if table.layout is None:

@@ -21,10 +21,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """One folder per hour, month or year. ``column`` must hold the UTC start of that ``grain``."""
+    """One folder per hour, month or year. ``column`` must hold the UTC start of that ``grain``.
+
+    Each file is sorted by ``order``, so that a filter on those columns skips most of it.
+    """
 
     column: str
     grain: str
+    order: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -81,14 +85,25 @@ RAW_PRICES = Table(
         INGESTED_AT,
     ),
     key=("time", "country_code", "market_name", "commodity"),
-    layout=Layout("time", "month"),
+    layout=Layout("time", "month", order=("country_code", "commodity")),
 )
 
 RAW_INDICATORS = Table(
     "raw_indicators",
     (TIME, COUNTRY_CODE, INDICATOR_CODE, INDICATOR_NAME, VALUE, INGESTED_AT),
     key=("time", "country_code", "indicator_code"),
-    layout=Layout("time", "year"),
+    layout=Layout("time", "year", order=("country_code", "indicator_code")),
+)
+
+# Typed batches that are meant for the raw prices but not yet checked against their limits.
+STAGED_PRICES = Table(
+    "staged_prices",
+    (
+        Field("row_id", "bigint"),
+        Field("batch_id", "bigint"),
+        *(Field(f.name, "decimal(18,4)" if f.type == PRICE else f.type, nullable=True) for f in RAW_PRICES.fields),
+    ),
+    key=("row_id",),
 )
 
 # What the fetchers land, unparsed.

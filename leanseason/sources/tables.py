@@ -16,10 +16,16 @@ from leanseason.storage.store import Store
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table with its declared columns; others in the files are ignored."""
+    return read_tables(spark, data_dir, table)[0]
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read several tables as of one commit, whatever is loaded meanwhile."""
     stored = Store(spark, data_dir).snapshot()
-    if stored.folders(table):
-        return stored.read(table)
-    return spark.read.schema(table.ddl).parquet(_file(data_dir, table))
+    return [
+        stored.read(table) if stored.folders(table) else spark.read.schema(table.ddl).parquet(_file(data_dir, table))
+        for table in tables
+    ]
 
 
 def publish_table(namespace: Namespace, data_dir: str, table: Table) -> None:

@@ -49,6 +49,11 @@ def arrange(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(table.layout.grain, _folder_value(table)).hint("rebalance", table.layout.grain)
 
 
+def in_file_order(rows: DataFrame, table: Table, folder_columns: list[str]) -> DataFrame:
+    """Sort each task's rows. The folder columns lead, or the writer would sort again by those alone."""
+    return rows.sortWithinPartitions(*folder_columns, *table.layout.order) if table.layout else rows
+
+
 def periods_in(rows: DataFrame, table: Table) -> set[str] | None:
     """The period folders that rows belong to, or None for a table without layout. Runs a job."""
     if table.layout is None:

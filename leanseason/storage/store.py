@@ -20,7 +20,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leanseason.operators.constraints import layout_faults, refusing
@@ -67,9 +67,11 @@ class Store:
     def _read_commit(self, number: int) -> Commit:
         return Commit(**json.loads(self.folder.read_text(_commit_file(number))))
 
-    def snapshot(self) -> Snapshot:
-        """All tables as they stand now, unaffected by later commits."""
-        return Snapshot(self)
+    def snapshot(self, commits: int | None = None) -> Snapshot:
+        """All tables as they stand now, or stood after that many commits, unaffected by later ones."""
+        if commits is None:
+            return Snapshot(self, self.latest())
+        return Snapshot(self, self._read_commit(commits) if commits else Commit())
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -116,9 +118,9 @@ def open_store(spark: SparkSession, root: str | None) -> Store:
 class Snapshot:
     """The tables and marks of one commit."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, base: Commit):
         self.store = store
-        self.base = store.latest()
+        self.base = base
 
     def folders(self, table: Table) -> list[str]:
         return self.base.folders.get(table.name, [])
@@ -149,7 +151,8 @@ class Transaction(Snapshot):
     """A snapshot that also sees its own writes. Each write returns the number of rows it wrote."""
 
     def __init__(self, store: Store):
-        super().__init__(store)
+        super().__init__(store, store.latest())
+        self.appended: set[Table] = set()
         self.new_folders: dict[str, list[str]] = {}
         self.new_marks: dict[str, str] = {}
 
@@ -162,9 +165,11 @@ class Transaction(Snapshot):
     def set_mark(self, name: str, value: str) -> None:
         self.new_marks[name] = value
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        folders, count = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, load: Column | None = None) -> int:
+        """Add rows. Those of each ``load``, a number, get folders of their own, as if appended one by one."""
+        folders, count = self._write(table, rows, load=load)
         if count:
+            self.appended.add(table)
             self.new_folders[table.name] = self.folders(table) + folders
         return count
 
@@ -180,7 +185,9 @@ class Transaction(Snapshot):
         self.new_folders[table.name] = folders
         return count
 
-    def _write(self, table: Table, rows: DataFrame, counted: str = "true") -> tuple[list[str], int]:
+    def _write(
+        self, table: Table, rows: DataFrame, counted: str = "true", load: Column | None = None
+    ) -> tuple[list[str], int]:
         name = f"{layout.WRITE}={uuid.uuid4().hex}"
         columns = (f"CAST(`{column.name}` AS {column.type}) AS `{column.name}`" for column in table.fields)
         typed = rows.selectExpr(*columns, f"{counted} AS _counted")
@@ -188,8 +195,12 @@ class Transaction(Snapshot):
         # Observed in the writing stage itself, where a retried task is counted only once.
         written = Observation()
         observed = arranged.observe(written, F.count_if("_counted").alias("rows")).drop("_counted")
-        observed.write.partitionBy(*layout.period_folders(table)).parquet(f"{self.store.path(table)}/{name}")
-        if table.layout is None:
-            return [name], written.get["rows"]
-        periods = self.store.folder.list(f"{table.name}/{name}")
-        return [f"{name}/{period}" for period in periods], written.get["rows"]
+        levels, path, mode = layout.period_folders(table), f"{self.store.path(table)}/{name}", "errorifexists"
+        if load is not None:
+            observed = observed.withColumn(layout.WRITE, F.concat(F.lit(name.partition("=")[2] + "-"), load))
+            levels, path, mode = [layout.WRITE, *levels], self.store.path(table), "append"
+        layout.in_file_order(observed, table, levels).write.partitionBy(*levels).parquet(path, mode)
+        writes = [name] if load is None else [w for w in self.store.folder.list(table.name) if w.startswith(name)]
+        if table.layout is not None:
+            writes = [f"{w}/{period}" for w in writes for period in self.store.folder.list(f"{table.name}/{w}")]
+        return writes, written.get["rows"]

@@ -88,10 +88,16 @@ def fold_in(
     transaction.replace(table, combine(both), periods)
 
 
-def compact(store: Store, table: Table, max_folders: int = 8) -> None:
-    """Rewrite each period, or a table without layout, that appends have spread over many small folders."""
+def compact(
+    store: Store, table: Table, max_folders: int = 8, current: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Rewrite each period, or a table without layout, that appends have spread over many small folders.
+
+    If later rows of the table supersede earlier ones, ``current`` picks those that are worth keeping.
+    """
     with store.transaction() as transaction:
         spread = Counter(period_of(name) if table.layout else None for name in transaction.folders(table))
         if scattered := {period for period, folders in spread.items() if folders > max_folders}:
             periods = scattered if table.layout else None
-            transaction.replace(table, transaction.read(table, periods), periods)
+            rows = transaction.read(table, periods)
+            transaction.replace(table, current(rows) if current else rows, periods)

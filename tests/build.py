@@ -33,6 +33,7 @@ INPUT_TABLES = (
     schemas.CRISIS_REPORTS,
     schemas.MARKETS,
     schemas.COUNTRIES,
+    schemas.STAGED_PRICES,
 )
 
 
