@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from leanseason.functions.dates import time_within
 from leanseason.operators.execution import cached, spread
+from leanseason.operators.groups import join_groups
 from leanseason.operators.history import versions_from_log
 from leanseason.operators.keyed import last_per_key
-from leanseason.operators.merge import unseen
 from leanseason.schemas import (
     COUNTRY_CODE,
     INDICATOR_CODE,
@@ -44,6 +44,8 @@ PUBLISHED_INDICATORS = Table(
 
 # Edits that changed nothing are kept too: a late edit before them can turn them into changes.
 RECEIVED_EDITS = Table("received_edits", INDICATOR_EDITS.fields, INDICATOR_EDITS.key, RAW_INDICATORS.layout)
+
+# A batch appends all versions of the keys that it touches. A key's history is that of its latest batch.
 EDIT_HISTORY = Table(
     "indicator_edit_history",
     (
@@ -52,8 +54,9 @@ EDIT_HISTORY = Table(
         VALUE,
         Field("valid_from", "timestamp", nullable=True),
         Field("valid_to", "timestamp", nullable=True),
+        Field("batch", "bigint"),
     ),
-    key=(*_KEY, "version"),
+    key=(*_KEY, "batch", "version"),
     layout=RAW_INDICATORS.layout,
 )
 
@@ -82,10 +85,15 @@ def edit_history(raw_indicators: DataFrame) -> StreamJob:
             raw_indicators.where(span).join(touched, _KEY, "left_semi"),
             transaction.read(RECEIVED_EDITS, years).join(touched, _KEY, "left_semi"),
         )
-        untouched = unseen(transaction.read(EDIT_HISTORY, years), touched, _KEY)
-        transaction.replace(EDIT_HISTORY, untouched.unionByName(versions), years)
+        transaction.append(EDIT_HISTORY, versions.withColumn("batch", F.lit(int(transaction.mark("edit_history")))))
+
+    return StreamJob("edit_history", INDICATOR_EDITS, apply, {EDIT_HISTORY: current_versions})
+
 
-    return StreamJob("edit_history", INDICATOR_EDITS, apply)
+def current_versions(history: DataFrame) -> DataFrame:
+    """The rows of ``EDIT_HISTORY`` that no later batch has superseded."""
+    latest = history.groupBy(*_KEY).agg(F.max("batch").alias("latest"))
+    return join_groups(history, latest, _KEY).where("batch = latest").select(*history.columns)
 
 
 def _versions(stored: DataFrame, edits: DataFrame) -> DataFrame:

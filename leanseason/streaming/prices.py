@@ -56,9 +56,8 @@ def price_mart_upkeep() -> StreamJob:
     """Fold newly loaded raw prices into the stored monthly mart, however old their months are."""
 
     def apply(transaction: Transaction, raw_prices: DataFrame) -> None:
-        prices = core_prices(raw_prices)
-        months = periods_in(prices, RUNNING_PRICES_MONTHLY)
-        fold_in(transaction, RUNNING_PRICES_MONTHLY, price_mart(prices), combine_marts, months)
+        with cached(price_mart(core_prices(raw_prices))) as mart:
+            fold_in(transaction, RUNNING_PRICES_MONTHLY, mart, combine_marts, periods_in(mart, RUNNING_PRICES_MONTHLY))
 
     return StreamJob("price_mart_upkeep", RAW_PRICES, apply)
 

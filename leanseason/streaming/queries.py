@@ -1,7 +1,8 @@
 """Named queries that replay a table through a streaming job and return what the job stored.
 
 The job is stopped after each batch and resumed from its checkpoint for the next. Each query works in a
-folder ``output`` of its own, by default a new one under ``spark.checkpoint.dir``.
+folder ``output`` of its own, by default a new one under ``spark.checkpoint.dir``. Run again on the same
+``output``, it continues where it stopped.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leanseason.defaults import LOADED_AT
 from leanseason.marts.core import read_indicators
 from leanseason.marts.prices import MART_COLUMNS, RUNNING_PRICES_MONTHLY
+from leanseason.operators.merge import unseen
 from leanseason.schemas import API_REQUESTS, INDICATOR_EDITS, MACRO_PAGES, PRICE_PAGES, RAW_INDICATORS, RAW_PRICES
 from leanseason.sources.tables import read_table
 from leanseason.storage.store import open_store
@@ -25,9 +27,11 @@ def stream_price_ingest(
     """Stream the landed price pages into the raw price table, and return the rows that they added."""
     store, pages = open_store(spark, output), read_table(spark, data_dir, PRICE_PAGES)
     seed_table(store, RAW_PRICES, read_table(spark, data_dir, RAW_PRICES))
-    before = store.snapshot()
-    replay(prices.price_ingest(LOADED_AT), store, pages, "page_id", batches)
-    return store.snapshot().read_appended(RAW_PRICES, since=before).drop("ingested_at")
+    before = replay(prices.price_ingest(LOADED_AT), store, pages, "page_id", batches)
+    after = store.snapshot()
+    # A compaction moves older rows into new folders too.
+    written, moved = after.read_appended(RAW_PRICES, since=before), before.read_appended(RAW_PRICES, since=after)
+    return unseen(written, moved, RAW_PRICES.key).drop("ingested_at")
 
 
 def stream_macro_upsert(
@@ -63,7 +67,7 @@ def stream_indicator_history(
     """Version indicator values edit by edit from a stream of corrections that may be out of order."""
     store, edits = open_store(spark, output), read_table(spark, data_dir, INDICATOR_EDITS)
     replay(indicators.edit_history(read_table(spark, data_dir, RAW_INDICATORS)), store, edits, "edit_id", batches)
-    return store.read(indicators.EDIT_HISTORY)
+    return indicators.current_versions(store.read(indicators.EDIT_HISTORY)).drop("batch")
 
 
 def stream_request_rates(

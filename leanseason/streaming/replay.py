@@ -2,37 +2,40 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import json
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.storage.store import Store
+from leanseason.storage.store import Snapshot, Store
 from leanseason.streaming.runner import StreamJob, catch_up
 
 BATCHES = 3
 
 
-def replay(job: StreamJob, store: Store, rows: DataFrame, arrival: str, batches: int = BATCHES) -> None:
-    """Land the rows in about equal batches, ordered by the column ``arrival``, catching up after each.
+def replay(job: StreamJob, store: Store, rows: DataFrame, arrival: str, batches: int = BATCHES) -> Snapshot:
+    """Feed the rows in about equal batches, ordered by the column ``arrival``. Returns the store as it was before.
 
-    They land in the store's folder ``landing/<job>``, which the job can go on reading afterwards.
+    All batches are landed in one pass and noted in the store, and the job is then shown one more at a time. Called
+    again, it lands nothing and continues from the job's checkpoint, so a stop loses and doubles no row.
     """
-    landing = f"landing/{job.name}"
-    if store.folder.exists(landing):
-        raise FileExistsError(f"{job.name} has been fed in this store before; a replay would double its rows")
-    path = f"{store.folder.uri}/{landing}"
-    for is_in_batch in _batch_conditions(rows, arrival, batches):
-        rows.where(is_in_batch).select(*job.source.columns).write.mode("append").parquet(path)
-        catch_up(job, store, path)
-
-
-def _batch_conditions(rows: DataFrame, arrival: str, batches: int) -> list[Column]:
-    kind, position = rows.schema[arrival].dataType, F.col(arrival)
+    landed = f"{job.name}_landed"
+    with store.transaction() as transaction:
+        if transaction.mark(landed) is None:
+            folder = f"landing/{job.name}/{uuid.uuid4().hex}"
+            numbered = rows.select(*job.source.columns, _batch_number(rows, arrival, batches).alias("batch"))
+            numbered.write.partitionBy("batch").parquet(f"{store.folder.uri}/{folder}")
+            transaction.set_mark(landed, json.dumps([folder, transaction.base.number]))
+    folder, commit_before = json.loads(store.snapshot().mark(landed))
+    names = sorted(store.folder.list(folder), key=lambda name: int(name.removeprefix("batch=")))
+    for shown in range(1, len(names) + 1):
+        catch_up(job, store, f"{store.folder.uri}/{folder}/{{{','.join(names[:shown])}}}")
+    return store.snapshot(commit_before)
+
+
+def _batch_number(rows: DataFrame, arrival: str, batches: int) -> Column:
+    position = F.col(arrival).cast("bigint")
     shares = [batch / batches for batch in range(1, batches)]
-    quantiles = rows.select(position.cast("bigint").alias(arrival)).approxQuantile(arrival, shares, 0.01)
-    cuts = [None, *(F.lit(int(cut)).cast(kind) for cut in sorted(set(quantiles))), None]
-    return [
-        (F.lit(True) if low is None else position >= low) & (F.lit(True) if high is None else position < high)
-        for low, high in pairwise(cuts)
-    ]
+    cuts = rows.select(position.alias(arrival)).approxQuantile(arrival, shares, 0.01)
+    return sum((F.when(position >= int(cut), 1).otherwise(0) for cut in set(cuts)), F.lit(0))

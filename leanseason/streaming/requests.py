@@ -54,22 +54,6 @@ def request_rates() -> StreamJob:
     return StreamJob("request_rates", _LOG, apply)
 
 
-def watermarked_rates(log: DataFrame, lateness: str) -> DataFrame:
-    """The same rates as a streaming aggregation, for any sink and without stored tables.
-
-    Its state stays small because requests that arrive more than ``lateness`` late may be ignored.
-    """
-    window = F.window("ts", f"{traffic.WINDOW_SECONDS} seconds", f"{traffic.STEP_SECONDS} seconds")
-    counts = (
-        log.withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .groupBy(traffic.route(), window)
-        .agg(F.count("*").alias("requests"), F.count_if(traffic.is_server_error()).alias("errors"))
-        .select("handler", F.col("window.end").alias("window_end"), "requests", "errors")
-    )
-    return traffic.per_second(counts, "requests", "errors")
-
-
 def _add_up(windows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("requests", "errors"))
     return _as_windows(windows.groupBy(*REQUEST_WINDOWS.key).agg(*sums))

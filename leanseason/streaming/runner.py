@@ -7,23 +7,31 @@ for the periods that a batch touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from leanseason.schemas import Table
 from leanseason.storage.store import Store, Transaction
+from leanseason.storage.writes import compact
+
+# A period that a stream has appended to more often than this is merged, which bounds the live folders.
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``apply`` writes what one batch of ``source`` rows changes."""
+    """``apply`` writes what one batch of ``source`` rows changes.
+
+    For a table whose appended rows supersede earlier ones, ``current`` picks those that a compaction keeps.
+    """
 
     name: str
     source: Table
     apply: Callable[[Transaction, DataFrame], None]
+    current: Mapping[Table, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
 
 def start(
@@ -40,6 +48,8 @@ def start(
             if number > int(transaction.mark(job.name) or -1):
                 transaction.set_mark(job.name, str(number))
                 job.apply(transaction, batch)
+        for table in transaction.appended:
+            compact(store, table, MAX_FOLDERS, job.current.get(table))
 
     reader = store.spark.readStream.schema(job.source.ddl)
     if max_files is not None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import count
 
@@ -10,13 +12,15 @@ from pyspark.errors import StreamingQueryException
 
 from leanseason.marts.prices import RUNNING_PRICES_MONTHLY
 from leanseason.plans.ingest import PRICES
-from leanseason.schemas import API_REQUESTS, RAW_INDICATORS, RAW_PRICES
-from leanseason.streaming import indicators, prices, requests
+from leanseason.registry import named_queries
+from leanseason.schemas import API_REQUESTS, INDICATOR_EDITS, MACRO_PAGES, PRICE_PAGES, RAW_INDICATORS, RAW_PRICES
+from leanseason.storage.store import Store
+from leanseason.streaming import indicators, prices, requests, runner, sql
 from leanseason.streaming.replay import replay
 from leanseason.streaming.runner import StreamJob, catch_up
 from tests import build
 from tests.build import edit, frame, macro_page, macro_record, month, price, price_page, price_record, request
-from tests.compare import rows_of, sorted_rows
+from tests.compare import assert_matches_sql, rows_of, sorted_rows
 from tests.failures import stopping_at_commit, writes
 
 
@@ -82,8 +86,12 @@ def test_a_late_edit_turns_an_edit_without_effect_into_a_version(spark, store, f
     other = edit(4, "2025-01-01", 1, country_code="XBE")
     feed(job, [edit(1, "2025-03-01", 5), other], [edit(2, "2025-04-01", 9, deleted=True)])
     assert sorted_rows(store.read(indicators.EDIT_HISTORY), "value", "version") == [(1, 1), (5, 1)]
+    before = store.snapshot()
     feed(job, [edit(3, "2025-02-01", 7)])
-    assert sorted_rows(store.read(indicators.EDIT_HISTORY).drop("time", "indicator_code")) == [
+    written = store.snapshot().read_appended(indicators.EDIT_HISTORY, since=before)
+    assert rows_of(written, "country_code") == [("XAB",)] * 3
+    history = indicators.current_versions(store.read(indicators.EDIT_HISTORY))
+    assert sorted_rows(history.drop("time", "indicator_code", "batch")) == [
         ("XAB", 1, 5, None, datetime(2025, 2, 1)),
         ("XAB", 2, 7, datetime(2025, 2, 1), datetime(2025, 3, 1)),
         ("XAB", 3, 5, datetime(2025, 3, 1), None),
@@ -98,18 +106,44 @@ def test_late_requests_count_and_copies_in_later_batches_do_not(store, feed):
     assert windows == [(1, 0)] * 20 + [(2, 1)] * 20
 
 
-def test_watermarked_rates_emit_windows_once_they_are_closed(spark, tmp_path):
-    rows = [request(1, "13:00:00"), request(1, "13:00:00"), request(2, "13:00:05", status_code=500)]
-    build.write_rows(tmp_path / "log" / "0.parquet", API_REQUESTS, [*rows, request(3, "14:00:00")])
-    log = spark.readStream.schema(API_REQUESTS.ddl).parquet(str(tmp_path / "log"))
-    writer = requests.watermarked_rates(log, "10 minutes").writeStream.trigger(availableNow=True)
-    writer.option("checkpointLocation", str(tmp_path / "progress")).start(str(tmp_path / "rates")).awaitTermination()
-    assert rows_of(spark.read.parquet(str(tmp_path / "rates")), "requests", "errors") == [(2, 1)] * 20
-
-
 def test_history_is_replayed_in_several_batches_and_only_once(spark, store):
     job, rows = prices.price_mart_upkeep(), frame(spark, RAW_PRICES, build.series("2024-01", range(9)))
-    replay(job, store, rows, "ingested_at")
-    assert (store.latest().number, store.read(RUNNING_PRICES_MONTHLY).count()) == (3, 9)
-    with pytest.raises(FileExistsError):
+    for _ in range(2):
         replay(job, store, rows, "ingested_at")
+        assert (store.snapshot().mark(job.name), store.latest().number) == ("2", 4)
+        assert rows_of(store.read(RUNNING_PRICES_MONTHLY), "market_count") == [(1,)] * 9
+
+
+def test_every_stream_query_resumes_after_stops_around_a_middle_commit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS", 2)
+    tables = {
+        RAW_PRICES: build.series("2024-01", [1, 2, 4, 8, 16, 32]),
+        RAW_INDICATORS: [build.indicator(2023, 5), build.indicator(2024, 10)],
+        PRICE_PAGES: [price_page(n, price_record(mktName=f"Market {n}")) for n in range(6)],
+        MACRO_PAGES: [macro_page(n, macro_record(value=n)) for n in range(6)],
+        INDICATOR_EDITS: [edit(n, f"2025-0{6 - n}-01", n) for n in range(6)],
+        API_REQUESTS: [request(n, f"13:0{n}:00") for n in range(6)],
+    }
+    folder = build.data_folder(tmp_path / "data", tables)
+    names = [name for name in named_queries() if name.startswith("stream_")]
+
+    def run(name):
+        return named_queries()[name](spark, str(folder), output=str(tmp_path / name))
+
+    def stop(name):
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            run(name)
+
+    def finish(name):
+        assert_matches_sql(run(name), getattr(sql, name.upper()), folder)
+        finished = Store(spark, str(tmp_path / name)).latest()
+        assert_matches_sql(run(name), getattr(sql, name.upper()), folder)
+        assert Store(spark, str(tmp_path / name)).latest() == finished
+        for folders in finished.folders.values():
+            assert max(Counter(name.partition("/")[2] for name in folders).values()) <= 2
+
+    with ThreadPoolExecutor(len(names)) as pool:
+        for after_commit in (False, True):
+            with stopping_at_commit(lambda transaction: "1" in transaction.new_marks.values(), after_commit):
+                list(pool.map(stop, names))
+        assert len(list(pool.map(finish, names))) == 6
