@@ -24,11 +24,9 @@ def mean_from_totals(total: Column, count: Column) -> Column:
 def price_mean(price: Column) -> Column:
     """Aggregate: the mean of a four-place decimal as a double, null if it has no values.
 
-    ``avg`` would round to eight places. Whole ten-thousandths add up exactly in a double, in any order,
-    to a total of 9e11 and with sixteen digits beyond, at half the cost of adding decimals.
+    The total is an exact decimal, so the mean does not depend on the order of the rows. ``avg`` would round it.
     """
-    units = F.rint(price.cast("double") * 10_000)
-    return F.try_divide(F.sum(units), F.count(price) * 10_000)
+    return mean_from_totals(F.sum(price), F.count(price))
 
 
 def float_mean(value: Column, frame: WindowSpec | None = None) -> Column:

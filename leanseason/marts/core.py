@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leanseason.functions.dates import time_within, utc_date_sql
+from leanseason.functions.dates import start_of_day, time_within, utc_date_sql
 from leanseason.schemas import RAW_INDICATORS, RAW_PRICES
 from leanseason.sources.tables import read_table
 
@@ -41,6 +43,11 @@ def core_prices(raw_prices: DataFrame) -> DataFrame:
     return raw_prices.selectExpr(*PRICE_COLUMNS)
 
 
+def prices_in(raw_prices: DataFrame, months: Iterable[date]) -> DataFrame:
+    """The core prices of some months, by a filter that reaches the scan."""
+    return core_prices(raw_prices.where(F.col("time").isin(*map(start_of_day, months))))
+
+
 def core_indicators(raw_indicators: DataFrame) -> DataFrame:
     """Raw indicators with the date ``period`` in place of ``time``, and ``value`` as ``indicator_value``."""
     return raw_indicators.selectExpr(*INDICATOR_COLUMNS)

@@ -57,13 +57,20 @@ def inflation_only_scores(latest: DataFrame) -> DataFrame:
     )
 
 
-def commodity_prices(lines: DataFrame) -> DataFrame:
-    """Rows for the serving price table. ``market_count`` counts lines, and the first line names the unit."""
-    mean = exact_mean(F.sum("price_local"), F.count("*"))
-    grouped = lines.groupBy(*SERVED_PRICES.key).agg(
+def commodity_prices(lines: DataFrame, file_ids: DataFrame | None = None) -> DataFrame:
+    """Rows for the serving price table. ``market_count`` counts lines, and the first line names the unit.
+
+    Each file is summed where it lies, and only those sums are matched with ``file_ids``, if given.
+    """
+    sums = lines.groupBy("file_id", *SERVED_PRICES.key, "unit", "currency").agg(
+        F.sum("price_local").alias("total"), F.count("*").alias("lines"), F.min("line_no").alias("line_no")
+    )
+    if file_ids is not None:
+        sums = sums.join(file_ids, "file_id")
+    grouped = sums.groupBy(*SERVED_PRICES.key).agg(
         F.min_by(F.struct("unit", "currency"), F.struct(*LINE_ORDER)).alias("first"),
-        F.bround(mean, 4).cast(PRICE).alias("avg_price_local"),
-        F.count("*").cast("int").alias("market_count"),
+        F.bround(exact_mean(F.sum("total"), F.sum("lines")), 4).cast(PRICE).alias("avg_price_local"),
+        F.sum("lines").cast("int").alias("market_count"),
     )
     return grouped.select(
         *SERVED_PRICES.key,

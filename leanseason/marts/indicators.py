@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.functions.numbers import percent_change_half_up
+from leanseason.operators.groups import join_groups
 from leanseason.operators.series import previous
 from leanseason.schemas import (
     COUNTRY_CODE,
@@ -63,9 +64,12 @@ def inflation_rates(indicators: DataFrame) -> DataFrame:
     )
 
 
-def with_inflation_rate(monthly: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Add to each row the inflation of its country in the year of its period, null if unknown."""
+def with_inflation_rate(monthly: DataFrame, indicators: DataFrame, per_country: bool = True) -> DataFrame:
+    """Add to each row the inflation of its country in the year of its period, null if unknown.
+
+    Rows ``per_country`` are twelve to a key. Any finer ones are joined so that a large country is not shuffled whole.
+    """
+    join = DataFrame.join if per_country else join_groups
     dated = monthly.withColumn("year", F.year("period"))
-    return dated.join(inflation_rates(indicators), ["country_code", "year"], "left").select(
-        *monthly.columns, "inflation_rate"
-    )
+    rated = join(dated, inflation_rates(indicators), ["country_code", "year"], "left")
+    return rated.select(*monthly.columns, "inflation_rate")

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.functions.numbers import mean_from_totals
+from leanseason.marts.core import core_prices, prices_in
 from leanseason.operators.series import latest_months
 from leanseason.schemas import COMMODITY, COUNTRY_CODE, CURRENCY, PERIOD, UNIT, Field, Layout, Table
 
@@ -62,9 +64,10 @@ def price_mart(prices: DataFrame, *carried: str) -> DataFrame:
     return _with_means(totals)
 
 
-def recent_price_mart(prices: DataFrame, earlier_months: int) -> DataFrame:
-    """``latest_months`` of the mart per country, without aggregating the months that are left out."""
-    return price_mart(latest_months(prices, ["country_code"], earlier_months), "is_latest", "has_earlier")
+def recent_price_mart(raw_prices: DataFrame, earlier_months: int) -> DataFrame:
+    """``latest_months`` of the mart per country, without reading the prices of months that no country needs."""
+    recent = latest_months(core_prices(raw_prices), ["country_code"], earlier_months, partial(prices_in, raw_prices))
+    return price_mart(recent, "is_latest", "has_earlier")
 
 
 def combine_marts(parts: DataFrame) -> DataFrame:

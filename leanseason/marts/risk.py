@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leanseason.functions.numbers import clamp, price_mean, relative_change, settled
+from leanseason.functions.numbers import clamp, mean_from_totals, price_mean, relative_change, settled
 from leanseason.marts.core import read_indicators, read_prices
 from leanseason.marts.indicators import with_inflation_rate
 from leanseason.operators.series import trailing_mean
@@ -68,7 +68,8 @@ def with_baseline(monthly: DataFrame, series: Sequence[str], price: str = "avg_p
 
 def score_months(monthly: DataFrame, indicators: DataFrame, series: Sequence[str]) -> DataFrame:
     """Score the output of :func:`monthly_prices`. Only ``risk_score`` is rounded, half up to two places."""
-    components = with_inflation_rate(with_baseline(monthly, series), indicators).select(
+    rated = with_inflation_rate(with_baseline(monthly, series), indicators, tuple(series) == PER_COUNTRY)
+    components = rated.select(
         "period",
         *series,
         "avg_price_usd",
@@ -87,6 +88,13 @@ def risk_mart(prices: DataFrame, indicators: DataFrame, series: Sequence[str] =
     return score_months(monthly_prices(prices, series), indicators, series)
 
 
+def risk_from_price_mart(price_mart: DataFrame, indicators: DataFrame) -> DataFrame:
+    """:func:`risk_mart` per country from the exact totals of the price mart, which spares a scan of the prices."""
+    mean = mean_from_totals(F.sum("usd_total"), F.sum("usd_count")).alias("avg_price_usd")
+    monthly = price_mart.where(F.col("usd_count") > 0).groupBy("period", *PER_COUNTRY).agg(mean)
+    return score_months(monthly, indicators, PER_COUNTRY)
+
+
 def read_risk(spark: SparkSession, data_dir: str, series: Sequence[str] = PER_COUNTRY) -> DataFrame:
     """The risk mart of a data folder."""
     return risk_mart(read_prices(spark, data_dir), read_indicators(spark, data_dir), series)

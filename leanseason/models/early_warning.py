@@ -20,6 +20,7 @@ from leanseason.marts.indicators import inflation_rates
 from leanseason.marts.risk import PER_MARKET, inflation_score
 from leanseason.models.log_prices import UNIT_SERIES, damped, log_prices
 from leanseason.operators.execution import checkpointed, concurrently
+from leanseason.operators.groups import join_groups
 from leanseason.operators.series import in_time
 
 # A price is compared with the mean of this many earlier prices of its series.
@@ -63,13 +64,9 @@ def with_signals(reports: DataFrame, prices: DataFrame, indicators: DataFrame) -
         inflation_score(F.col("inflation_rate")).cast("double").alias("inflation"),
     )
     calendar = {"month": month_number("period"), "year": F.year("period"), "month_of_year": F.month("period")}
-    return (
-        reports.distinct()
-        .withColumns(calendar)
-        .join(markets, [*PER_MARKET, "month"], "left")
-        .join(countries, ["country_code", "month"], "left")
-        .join(inflation, ["country_code", "year"], "left")
-    )
+    signalled = reports.distinct().withColumns(calendar).join(markets, [*PER_MARKET, "month"], "left")
+    signalled = join_groups(signalled, countries, ["country_code", "month"], "left")
+    return join_groups(signalled, inflation, ["country_code", "year"], "left")
 
 
 def train(signalled: DataFrame, before: date, model_dir: str) -> None:
@@ -109,6 +106,6 @@ def _with_features(signalled: DataFrame, model_dir: str, own_surplus: Column | N
     rows = signalled
     for name, (key, prior_reports) in _TRACK_RECORDS.items():
         record = signalled.sparkSession.read.parquet(f"{model_dir}/{name}")
-        rated = rows.join(record, key, "left").withColumn(name, surplus / (reports + prior_reports))
+        rated = join_groups(rows, record, key, "left").withColumn(name, surplus / (reports + prior_reports))
         rows = rated.drop("surplus", "reports")
     return rows.fillna(0.0, subset=FEATURES).withColumn("features", array_to_vector(F.array(*FEATURES)))

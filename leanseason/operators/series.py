@@ -6,14 +6,19 @@ however many facts were aggregated into them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from leanseason.functions.dates import shift_months
 from leanseason.functions.numbers import float_mean
+from leanseason.operators.execution import checkpointed_with
 from leanseason.operators.groups import join_groups
 
+MonthReader = Callable[[Sequence[date]], DataFrame]
+
 
 def in_time(series: Sequence[str], order: str = "period") -> WindowSpec:
     """A series' rows in order. Its broadest key goes last, as a sort is fastest if the first tells most."""
@@ -40,11 +45,18 @@ def recency(series: Sequence[str]) -> Column:
     return F.row_number().over(Window.partitionBy(*series).orderBy(F.desc("period")))
 
 
-def latest_months(rows: DataFrame, group: Sequence[str], earlier_months: int = 0) -> DataFrame:
+def only_months(rows: DataFrame, months: Sequence[date], rows_in: MonthReader | None = None) -> DataFrame:
+    return rows_in(months) if rows_in else rows.where(F.col("period").isin(*months))
+
+
+def latest_months(
+    rows: DataFrame, group: Sequence[str], earlier_months: int = 0, rows_in: MonthReader | None = None
+) -> DataFrame:
     """The rows of each group's own latest period and of the ``earlier_months`` calendar months before.
 
     Adds ``is_latest``, and ``has_earlier`` for whether the group has rows in those earlier months.
-    Groups may be of any size: only their distinct periods are brought together.
+    Groups may be of any size: only their distinct periods are brought together. Then just the wanted
+    months are read again, through ``rows_in`` if a filter on ``period`` would not reach the scan.
     """
     periods = rows.groupBy(*group).agg(F.sort_array(F.collect_set("period"), asc=False).alias("periods"))
     since = F.add_months(F.get("periods", 0), -earlier_months)
@@ -54,8 +66,10 @@ def latest_months(rows: DataFrame, group: Sequence[str], earlier_months: int = 0
         since.alias("since"),
         F.coalesce(F.get("periods", 1) >= since, F.lit(False)).alias("has_earlier"),
     )
+    spans, latest = checkpointed_with(spans, F.collect_set("latest"))
+    months = sorted({shift_months(month, -back) for month in latest for back in range(earlier_months + 1)})
     return (
-        join_groups(rows, spans, group)
+        join_groups(only_months(rows, months, rows_in), spans, group)
         .where(F.col("period") >= F.col("since"))
         .select(*rows.columns, (F.col("period") == F.col("latest")).alias("is_latest"), "has_earlier")
     )

@@ -16,7 +16,7 @@ from leanseason.marts import direct
 from leanseason.operators.execution import checkpointed, concurrently
 from leanseason.schemas import SERVED_INDICATORS, SERVED_PRICES, SERVED_RISK, Field, Table
 from leanseason.sources.macro_pages import macro_records
-from leanseason.sources.price_files import csv_resources, picked_files, price_lines
+from leanseason.sources.price_files import csv_resources, picked_file_ids, price_lines
 from leanseason.storage.store import Store, Transaction
 from leanseason.storage.writes import upsert
 
@@ -81,7 +81,7 @@ def _load_indicators(transaction: Transaction, pages: DataFrame, last_year: int)
 
 
 def _load_prices(transaction: Transaction, datasets: DataFrame, files: DataFrame) -> Counter[str]:
-    monthly = checkpointed(direct.commodity_prices(price_lines(picked_files(files, datasets))))
+    monthly = checkpointed(direct.commodity_prices(price_lines(files), picked_file_ids(files, datasets)))
     risk = direct.risk_scores(direct.commodity_trends(monthly), transaction.read(SERVED_INDICATORS))
     kept_lines = monthly.groupBy("country_code").agg(F.sum("market_count").alias("lines"))
     prices, scores, without_csv, _ = concurrently(

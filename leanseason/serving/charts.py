@@ -12,7 +12,9 @@ from leanseason.functions.dates import within
 from leanseason.marts.indicators import INFLATION, SERIES
 from leanseason.marts.prices import GRAIN
 from leanseason.marts.risk import INFLATION_WEIGHT, TREND_WEIGHT
+from leanseason.operators.execution import checkpointed_with
 from leanseason.operators.groups import join_groups
+from leanseason.operators.series import MonthReader, only_months
 
 
 def commodity_series(price_mart: DataFrame, country: str, commodities: Sequence[str]) -> DataFrame:
@@ -29,14 +31,16 @@ def price_level_series(price_mart: DataFrame) -> DataFrame:
     )
 
 
-def market_figures(prices: DataFrame) -> DataFrame:
+def market_figures(prices: DataFrame, prices_in: MonthReader | None = None) -> DataFrame:
     """Coverage per country, from core prices. ``active_markets`` counts a market once per commodity."""
     overall = prices.groupBy("country_code").agg(
         F.max("period").alias("latest_period"),
         F.count_distinct("commodity").alias("commodity_count"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    latest = join_groups(prices, overall, ["country_code"]).where(F.col("period") == F.col("latest_period"))
+    overall, months = checkpointed_with(overall, F.collect_set("latest_period"))
+    recent = only_months(prices, sorted(months), prices_in)
+    latest = join_groups(recent, overall, ["country_code"]).where(F.col("period") == F.col("latest_period"))
     return latest.groupBy("country_code", "latest_period").agg(
         F.count("*").alias("active_markets"),
         F.count_distinct("market_name").alias("distinct_markets"),

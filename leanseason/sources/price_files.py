@@ -44,9 +44,10 @@ def csv_resources(datasets: DataFrame) -> DataFrame:
     )
 
 
-def picked_files(files: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The files that some dataset names as its CSV resource, each once. Archive copies drop out."""
-    return files.join(csv_resources(datasets).select("url").distinct(), "url", "left_semi")
+def picked_file_ids(files: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The ``file_id`` of each file that some dataset names as its CSV resource. No content is read or moved."""
+    picked_urls = csv_resources(datasets).select("url").distinct()
+    return files.select("file_id", "url").join(picked_urls, "url", "left_semi").select("file_id")
 
 
 def price_lines(files: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
+from leanseason.marts.core import read_indicators, read_prices
+from leanseason.marts.risk import PER_MARKET, read_risk
+from leanseason.plans.warehouse import build_marts
 from leanseason.registry import named_queries
+from leanseason.storage.store import Transaction
 
 
 @pytest.fixture
@@ -26,7 +31,7 @@ def test_the_risk_score_reads_three_price_columns_and_only_inflation(plan_of):
     plan = plan_of("risk_history")
     assert "ReadSchema: struct<time:timestamp,country_code:string,price_usd:decimal(12,4)>" in plan
     assert "EqualTo(indicator_code,FP.CPI.TOTL.ZG)" in plan
-    assert "partial_sum(rint((cast(price_usd" in plan
+    assert "partial_sum(price_usd" in plan
 
 
 def test_a_read_pushes_its_country_and_dates_into_the_scan(plan_of):
@@ -43,8 +48,8 @@ def test_the_core_view_prunes_month_folders(plan_of):
 @pytest.mark.parametrize(
     ("name", "costly", "uses"),
     [
-        ("parse_price_pages", "parseJson", 1),
-        ("parse_macro_pages", "parseJson", 1),
+        ("parse_price_pages", "\\G", 1),
+        ("parse_macro_pages", "\\G", 1),
         ("parse_price_csv", "regexp_extract_all", 3),
     ],
 )
@@ -59,3 +64,29 @@ def test_landed_text_is_parsed_once_and_inside_the_jvm(plan_of, name, costly, us
 )
 def test_calendars_ranges_and_totals_are_not_joined_row_by_row(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["price_status", "market_activity"])
+def test_the_latest_months_are_pushed_into_the_second_scan(plan_of, name):
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(time", plan_of(name))
+
+
+def test_choosing_files_by_url_moves_no_content(plan_of):
+    shuffles = [step for step in plan_of("prices_monthly_direct").split("\n\n") if "hashpartitioning" in step]
+    assert any("url" in step for step in shuffles) and not any("content" in step for step in shuffles)
+
+
+def test_market_scores_meet_inflation_without_a_shuffle_by_country_and_year(spark, data_root, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    read_risk(session, str(data_root / "sf0.001"), PER_MARKET).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_three_marts_scan_the_raw_prices_once(spark, data_root, store):
+    folder = str(data_root / "sf0.001")
+    with mock.patch.object(Transaction, "replace", autospec=True, side_effect=Transaction.replace) as writes:
+        build_marts(store, read_prices(spark, folder), read_indicators(spark, folder))
+    scanned = [file for write in writes.call_args_list for file in write.args[2].inputFiles()]
+    assert writes.call_count == 3 and sum("raw_prices" in file for file in scanned) == 1

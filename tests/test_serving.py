@@ -67,7 +67,7 @@ def test_movers_look_four_calendar_months_back_and_explain_their_absence(spark):
         price("2024-06", 1, country_code="XBE"),
         *series("2024-05", [0, 1], country_code="XCL"),
     ]
-    recent = recent_price_mart(build.prices(spark, rows), movers.BASELINE_MONTHS)
+    recent = recent_price_mart(build.frame(spark, RAW_PRICES, rows), movers.BASELINE_MONTHS)
     assert sorted_rows(movers.top_movers(recent, build.countries(spark, "XAB", "XBE", "XCL", "XDO"))) == [
         ("XAB", "Barley", -25, "fall"),
         ("XBE", None, None, "no_baseline"),
