@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from leanseason.functions.dates import as_utc, shift_months, within
 from leanseason.marts.indicators import INFLATION, indicator_mart
-from leanseason.marts.prices import GRAIN, MART_COLUMNS, PUBLIC_COLUMNS, price_mart
-from leanseason.marts.risk import risk_mart
+from leanseason.marts.prices import GRAIN, PUBLIC_COLUMNS, price_mart
+from leanseason.marts.risk import risk_from_price_mart
 from leanseason.operators.execution import checkpointed, concurrently
 from leanseason.operators.series import latest_months
 from leanseason.quality import monitoring
@@ -24,6 +24,13 @@ from leanseason.telemetry import traffic
 CHART_MONTHS = 24
 HISTORY_MONTHS = 36
 
+# A panel's lines are ordered by those of these columns that it has. Tables show the newest first, and charts last.
+DISPLAY_ORDER = (
+    *("position", "source_table", "source", "handler", "country_code", "recency", "year", "period", "window_end"),
+    *("commodity", "unit", "currency"),
+)
+DESCENDING = ("year",)
+
 
 def refresh_dashboards(
     store: Store, prices: DataFrame, indicators: DataFrame, countries: DataFrame, log: DataFrame, now: datetime
@@ -33,12 +40,9 @@ def refresh_dashboards(
     The inputs' files are listed once, so all panels show one state even while loads go on.
     """
     view = partial(monitoring.evaluate, prices=prices, indicators=indicators)
-    shared = (
-        price_mart(prices).select(*MART_COLUMNS),
-        risk_mart(prices, indicators),
-        view(monitoring.null_rates_view()),
-    )
-    monthly, risk, null_rates = concurrently(store.spark, *(partial(checkpointed, rows) for rows in shared))
+    shared = price_mart(prices), view(monitoring.null_rates_view())
+    monthly, null_rates = concurrently(store.spark, *(partial(checkpointed, rows) for rows in shared))
+    risk = checkpointed(risk_from_price_mart(monthly, indicators))
     dashboards = {
         "prices": _price_panels(prices, monthly, now),
         "inflation": _inflation_panels(indicators),
@@ -56,9 +60,11 @@ def refresh_dashboards(
 
 
 def read_panel(store: Store, name: str) -> DataFrame:
-    """The table of the panel ``<dashboard>.<panel>`` as last refreshed."""
+    """The table of the panel ``<dashboard>.<panel>`` as last refreshed, in display order."""
     table = Table(name, ())
-    return store.spark.read.parquet(*(f"{store.path(table)}/{f}" for f in store.snapshot().folders(table)))
+    panel = store.spark.read.parquet(*(f"{store.path(table)}/{f}" for f in store.snapshot().folders(table)))
+    order = [column for column in DISPLAY_ORDER if column in panel.columns]
+    return panel.orderBy(*order, ascending=[column not in DESCENDING for column in order]) if order else panel
 
 
 def _table(name: str, rows: DataFrame) -> Table:

@@ -1,21 +1,26 @@
-"""Named queries for readers: filtered reads, situation tables, charts and exports."""
+"""Named queries for readers: filtered reads, situation tables, charts and exports.
+
+Given the root of a built ``warehouse``, they answer from its stored marts and need no raw table. Without one they
+compute the part of the marts that they need from the data folder.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leanseason.defaults import COUNTRY, NOW, TODAY
 from leanseason.functions.dates import or_now, shift_months
-from leanseason.marts.core import read_indicators, read_prices
-from leanseason.marts.indicators import INFLATION, indicator_mart
-from leanseason.marts.prices import PUBLIC_COLUMNS, price_mart, recent_price_mart
-from leanseason.marts.risk import read_risk
+from leanseason.marts.core import core_prices, prices_in, read_indicators, read_prices
+from leanseason.marts.indicators import INFLATION
+from leanseason.marts.prices import PUBLIC_COLUMNS
 from leanseason.operators.execution import checkpointed
-from leanseason.schemas import COUNTRIES, MARKETS
+from leanseason.schemas import COUNTRIES, MARKETS, RAW_PRICES
 from leanseason.serving import charts, movers, reads, report, situation
+from leanseason.serving.marts import open_marts
 from leanseason.session import new_workspace
 from leanseason.sources.tables import read_table
 from leanseason.storage import exports
@@ -29,9 +34,10 @@ def read_food_prices(
     country: str = COUNTRY,
     start: date | None = date(2022, 3, 15),
     end: date | None = date(2024, 6, 1),
+    warehouse: str | None = None,
 ) -> DataFrame:
     """One country's monthly commodity prices in an optional date range, newest first."""
-    mart = price_mart(read_prices(spark, data_dir, start, end))
+    mart = open_marts(spark, data_dir, warehouse).prices(start, end)
     return reads.food_prices(mart, read_table(spark, data_dir, COUNTRIES), country)
 
 
@@ -41,9 +47,10 @@ def read_macro_indicators(
     country: str = COUNTRY,
     start_year: int | None = 2010,
     end_year: int | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """One country's annual indicators with their change in an optional range of years, newest first."""
-    mart = indicator_mart(read_indicators(spark, data_dir))
+    mart = open_marts(spark, data_dir, warehouse).indicators()
     return reads.macro_indicators(mart, read_table(spark, data_dir, COUNTRIES), country, start_year, end_year)
 
 
@@ -53,10 +60,12 @@ def read_risk_scores(
     country: str = COUNTRY,
     start: date | None = _TWO_YEARS_AGO,
     end: date | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """One country's risk scores with components and level in an optional date range, newest first."""
+    marts = open_marts(spark, data_dir, warehouse)
     countries = read_table(spark, data_dir, COUNTRIES)
-    return reads.risk_scores(read_risk(spark, data_dir), countries, country, start, end)
+    return reads.risk_scores(marts.risk(), countries, country, start, end)
 
 
 def list_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,57 +75,73 @@ def list_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_risk(
-    spark: SparkSession, data_dir: str, start: date | None = date(2023, 1, 1), end: date | None = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = date(2023, 1, 1),
+    end: date | None = TODAY,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Every tracked country with its list of risk scores over one period."""
+    marts = open_marts(spark, data_dir, warehouse)
     countries = read_table(spark, data_dir, COUNTRIES)
-    return reads.compared_scores(read_risk(spark, data_dir), countries, start, end)
+    return reads.compared_scores(marts.risk(), countries, start, end)
 
 
-def situation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def situation_cards(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every tracked country's latest score, level, movement, main cause and recommended action."""
-    return situation.cards(read_risk(spark, data_dir), read_table(spark, data_dir, COUNTRIES))
+    marts = open_marts(spark, data_dir, warehouse)
+    return situation.cards(marts.risk(), read_table(spark, data_dir, COUNTRIES))
 
 
-def risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_alerts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The tracked countries whose latest risk level is high or critical."""
-    return situation.alerts(read_risk(spark, data_dir), read_table(spark, data_dir, COUNTRIES))
+    marts = open_marts(spark, data_dir, warehouse)
+    return situation.alerts(marts.risk(), read_table(spark, data_dir, COUNTRIES))
 
 
-def risk_history(spark: SparkSession, data_dir: str, months: int = 36) -> DataFrame:
+def risk_history(spark: SparkSession, data_dir: str, months: int = 36, warehouse: str | None = None) -> DataFrame:
     """Each country's latest risk scores with their month-to-month change."""
-    return situation.score_history(read_risk(spark, data_dir), months)
+    marts = open_marts(spark, data_dir, warehouse)
+    return situation.score_history(marts.risk(), months)
 
 
 def risk_pivot_latest(
-    spark: SparkSession, data_dir: str, countries: Sequence[str] = (COUNTRY, "XBE", "XJM")
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = (COUNTRY, "XBE", "XJM"), warehouse: str | None = None
 ) -> DataFrame:
     """Chosen countries' scores side by side, for the latest month scored anywhere."""
-    return situation.side_by_side(read_risk(spark, data_dir), countries)
+    marts = open_marts(spark, data_dir, warehouse)
+    return situation.side_by_side(marts.risk(), countries)
 
 
 def risk_decomposition(
-    spark: SparkSession, data_dir: str, start: date | None = _TWO_YEARS_AGO, end: date | None = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = _TWO_YEARS_AGO,
+    end: date | None = TODAY,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """How many points of each score come from prices and how many from inflation."""
-    return charts.score_decomposition(read_risk(spark, data_dir), start, end)
+    marts = open_marts(spark, data_dir, warehouse)
+    return charts.score_decomposition(marts.risk(), start, end)
 
 
-def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_features(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The markers of the situation map: country centres sized by risk, and markets."""
+    marts = open_marts(spark, data_dir, warehouse)
     countries, markets = read_table(spark, data_dir, COUNTRIES), read_table(spark, data_dir, MARKETS)
-    return situation.map_markers(read_risk(spark, data_dir), countries, markets)
+    return situation.map_markers(marts.risk(), countries, markets)
 
 
-def price_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_status(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each commodity's current price against the preceding months, as a traffic light."""
-    return movers.commodity_status(recent_price_mart(read_prices(spark, data_dir), movers.BASELINE_MONTHS))
+    marts = open_marts(spark, data_dir, warehouse)
+    return movers.commodity_status(marts.recent_prices(movers.BASELINE_MONTHS))
 
 
-def top_price_mover(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def top_price_mover(spark: SparkSession, data_dir: str, today: date = TODAY, warehouse: str | None = None) -> DataFrame:
     """The commodity whose price moved most in each tracked country, or why none can be named."""
-    prices = read_prices(spark, data_dir, start=today - timedelta(days=movers.HEADLINE_DAYS))
-    recent = recent_price_mart(prices, movers.BASELINE_MONTHS)
+    marts = open_marts(spark, data_dir, warehouse)
+    recent = marts.recent_prices(movers.BASELINE_MONTHS, start=today - timedelta(days=movers.HEADLINE_DAYS))
     return movers.top_movers(recent, read_table(spark, data_dir, COUNTRIES))
 
 
@@ -127,31 +152,41 @@ def price_series(
     commodities: Sequence[str] = ("Barley", "Lentils", "Yam", "Sugar, brown"),
     start: date | None = TODAY - timedelta(days=730),
     end: date | None = TODAY,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The local price history of chosen commodities in one country."""
-    return charts.commodity_series(price_mart(read_prices(spark, data_dir, start, end)), country, commodities)
+    marts = open_marts(spark, data_dir, warehouse)
+    return charts.commodity_series(marts.prices(start, end), country, commodities)
 
 
 def average_price_series(
-    spark: SparkSession, data_dir: str, start: date | None = _TWO_YEARS_AGO, end: date | None = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = _TWO_YEARS_AGO,
+    end: date | None = TODAY,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The overall dollar price level per country and month, as a mean of commodity means."""
-    return charts.price_level_series(price_mart(read_prices(spark, data_dir, start, end)))
+    marts = open_marts(spark, data_dir, warehouse)
+    return charts.price_level_series(marts.prices(start, end))
 
 
 def market_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's latest month, active markets, commodities followed and last load."""
-    return charts.market_figures(read_prices(spark, data_dir))
+    raw_prices = read_table(spark, data_dir, RAW_PRICES)
+    return charts.market_figures(core_prices(raw_prices), partial(prices_in, raw_prices))
 
 
-def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_indicators(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The latest known value and the latest known yearly change of every indicator in every country."""
-    return charts.latest_known(indicator_mart(read_indicators(spark, data_dir)))
+    marts = open_marts(spark, data_dir, warehouse)
+    return charts.latest_known(marts.indicators())
 
 
-def inflation_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country's inflation per year, with the previous value and the change."""
-    return charts.inflation_series(indicator_mart(read_indicators(spark, data_dir)))
+def inflation_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every country's inflation per year, newest first, with the previous value and the change."""
+    marts = open_marts(spark, data_dir, warehouse)
+    return charts.inflation_series(marts.indicators()).orderBy("country_code", "year", ascending=[True, False])
 
 
 def export_risk_comparison(
@@ -160,9 +195,11 @@ def export_risk_comparison(
     start: date | None = date(2023, 1, 1),
     end: date | None = date(2024, 6, 30),
     output: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Export each tracked country's latest score within a period as CSV, and read the export back."""
-    rows = situation.comparison(read_risk(spark, data_dir), read_table(spark, data_dir, COUNTRIES), start, end)
+    marts = open_marts(spark, data_dir, warehouse)
+    rows = situation.comparison(marts.risk(), read_table(spark, data_dir, COUNTRIES), start, end)
     return _exported(rows.orderBy("country_code"), output)
 
 
@@ -173,28 +210,38 @@ def export_inflation_comparison(
     start_year: int | None = 2010,
     end_year: int | None = TODAY.year,
     output: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Export chosen countries' inflation side by side per year as CSV, and read the export back."""
-    mart = indicator_mart(read_indicators(spark, data_dir))
+    mart = open_marts(spark, data_dir, warehouse).indicators()
     rows = charts.indicator_side_by_side(mart, INFLATION, countries, start_year, end_year, "inflation")
     return _exported(rows, output).orderBy("year", ascending=False)
 
 
-def export_latest_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_latest_prices(
+    spark: SparkSession, data_dir: str, output: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Export the prices of each country's own latest month as CSV per country, and read them back."""
-    rows = recent_price_mart(read_prices(spark, data_dir), earlier_months=0).select(*PUBLIC_COLUMNS)
+    marts = open_marts(spark, data_dir, warehouse)
+    rows = marts.recent_prices(earlier_months=0).select(*PUBLIC_COLUMNS)
     path = output or new_workspace(spark, "export")
     exports.write_csv_per_country(rows, path, order=["commodity", "unit", "currency"])
     return exports.read_csv(spark, path, rows.schema)
 
 
 def situation_report_text(
-    spark: SparkSession, data_dir: str, now: datetime | None = NOW, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime | None = NOW,
+    output: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Write the situation report as one text file, and return its lines in order."""
-    now = or_now(now)
-    cards, headlines = situation_cards(spark, data_dir), top_price_mover(spark, data_dir, now.date())
-    lines = checkpointed(report.report_lines(cards, headlines, read_table(spark, data_dir, COUNTRIES), now))
+    marts = open_marts(spark, data_dir, warehouse)
+    now, countries = or_now(now), read_table(spark, data_dir, COUNTRIES)
+    recent = marts.recent_prices(movers.BASELINE_MONTHS, start=now.date() - timedelta(days=movers.HEADLINE_DAYS))
+    cards, headlines = situation.cards(marts.risk(), countries), movers.top_movers(recent, countries)
+    lines = checkpointed(report.report_lines(cards, headlines, countries, now))
     # At most ten lines per tracked country.
     ordered = lines.coalesce(1).sortWithinPartitions(*report.ORDER)
     ordered.select("text").write.text(output or new_workspace(spark, "report"))

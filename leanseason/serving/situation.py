@@ -16,10 +16,10 @@ from leanseason.operators.series import previous, recency
 from leanseason.schemas import SCORE
 
 ADVICE = {
-    "low": "Markets work normally. Keep to routine monitoring.",
-    "medium": "Prices are under some strain. Review them weekly and check buffer stocks.",
-    "high": "Prices are rising markedly. Raise the alert and assess the need for food assistance.",
-    "critical": "A food crisis is under way. Start the emergency plan and call on relief partners.",
+    "low": "Nothing stands out. Look again after the next monthly load.",
+    "medium": "Find out which commodities and markets lift the score, and whether the season explains it.",
+    "high": "Have field teams confirm the dearest markets, and estimate who can no longer afford staples.",
+    "critical": "Brief decision makers today with the worst-hit zones, and rescore as each late price arrives.",
 }
 
 # One component drives the score if it leads the other by this many points; below CALM_SCORE neither matters.
