@@ -10,3 +10,8 @@ LOADED_AT = datetime(2024, 12, 4, tzinfo=UTC)
 NOW = datetime(2024, 12, 8, tzinfo=UTC)
 TODAY = NOW.date()
 COUNTRY = "XAB"
+
+
+def for_run(instant: datetime | None, logical_date: date) -> datetime | None:
+    """Move a default instant along with the logical date, so that a later run has a later clock. Others stay."""
+    return instant + (logical_date - LOGICAL_DATE) if instant is LOADED_AT or instant is NOW else instant

@@ -21,16 +21,27 @@ def opened_versions(
 
     A key opens one if it is unseen or its value differs from its latest version's; null equals only null.
     A vanished key stays open. Opening a version is what closes the one before, so a stored history is
-    only ever appended to. A snapshot no later than a key's latest version leaves that key alone.
+    only ever appended to. An earlier snapshot may be repeated, but one that brings a new value no later
+    than the key's latest version fails the job, as that change could not be recorded.
     """
     instant = F.lit(as_utc(taken_at))
+    by_then = F.when(F.col("valid_from") <= instant, F.col("valid_from"))
     latest = versions.groupBy(*key).agg(
-        F.max("valid_from").alias("open_since"), F.max_by(value, "valid_from").alias("open_value")
+        F.max("valid_from").alias("open_since"),
+        F.max_by(value, "valid_from").alias("open_value"),
+        F.max(by_then).isNotNull().alias("known_then"),
+        F.max_by(value, by_then).alias("value_then"),
+    )
+    complaint = F.format_string("%s has changed; take the snapshot at a later instant", F.to_json(F.struct(*key)))
+    opens = (
+        F.when(F.col("open_since").isNull(), True)
+        .when(F.col(value).eqNullSafe(F.col("open_value")), False)
+        .when(F.col("open_since") < instant, True)
+        .when(F.col("known_then") & F.col(value).eqNullSafe(F.col("value_then")), False)
+        .otherwise(F.raise_error(complaint))
     )
-    is_unseen = F.col("open_since").isNull()
-    has_changed = (F.col("open_since") < instant) & ~F.col(value).eqNullSafe(F.col("open_value"))
     compared = current.select(*key, value).join(latest.hint("merge"), list(key), "left")
-    return compared.where(is_unseen | has_changed).select(*key, value, instant.alias("valid_from"))
+    return compared.where(opens).select(*key, value, instant.alias("valid_from"))
 
 
 def versions_from_log(entries: DataFrame, key: Sequence[str], value: str) -> DataFrame:

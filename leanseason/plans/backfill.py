@@ -14,36 +14,32 @@ from leanseason.plans.reports import report_rows
 from leanseason.schemas import Field, Table
 from leanseason.storage.store import Store
 
+# One row for each time a day was loaded, with the number of pages that it had by then.
 BACKFILL_BATCHES = Table(
     "price_backfill_batches",
-    (
-        Field("batch_date", "date"),
-        Field("submitted", "bigint"),
-        Field("inserted", "bigint"),
-        Field("skipped", "bigint"),
-    ),
-    key=("batch_date",),
+    (Field("batch_date", "date"), Field("pages", "bigint"), Field("submitted", "bigint"), Field("inserted", "bigint")),
+    key=("batch_date", "pages"),
 )
 
 
 def backfill_prices(store: Store, pages: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Load the days that are not loaded yet, oldest first, and return the counts of all days.
+    """Load the days that are new or have gained pages, oldest first, and return the counts of all days.
 
     A day's rows and its counts are committed together. After a failure, calling this again therefore
-    continues with the unfinished day, and ends as an uninterrupted run would have. A day is loaded only
-    once, so pass only days whose fetches are complete.
+    continues with the unfinished day, and ends as an uninterrupted run would have.
     """
-    for day in _pending_days(store, pages):
+    for day, page_count in _pending_days(store, pages):
         fetched_at = F.col("fetched_at")
         on_day = (fetched_at >= start_of_day(day)) & (fetched_at < start_of_day(day + timedelta(days=1)))
         with store.transaction() as transaction, cached(PRICES.validate(pages.where(on_day))) as validated:
             load = load_records(transaction, PRICES, validated, loaded_at)
-            counts = [(day, load.submitted, load.inserted, load.skipped)]
+            counts = [(day, page_count, load.submitted, load.inserted)]
             transaction.append(BACKFILL_BATCHES, report_rows(store.spark, counts, BACKFILL_BATCHES.ddl))
-    return store.read(BACKFILL_BATCHES)
+    submitted, inserted = F.max("submitted"), F.sum("inserted")
+    totals = submitted.alias("submitted"), inserted.alias("inserted"), (submitted - inserted).alias("skipped")
+    return store.read(BACKFILL_BATCHES).groupBy("batch_date").agg(*totals)
 
 
-def _pending_days(store: Store, pages: DataFrame) -> list[date]:
-    days = pages.select(utc_date("fetched_at").alias("batch_date")).distinct()
-    pending = days.join(store.read(BACKFILL_BATCHES), "batch_date", "left_anti")
-    return sorted(row.batch_date for row in pending.collect())
+def _pending_days(store: Store, pages: DataFrame) -> list[tuple[date, int]]:
+    days = pages.groupBy(utc_date("fetched_at").alias("batch_date")).agg(F.count("*").alias("pages"))
+    return sorted(days.join(store.read(BACKFILL_BATCHES), list(BACKFILL_BATCHES.key), "left_anti").collect())

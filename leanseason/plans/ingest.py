@@ -35,7 +35,8 @@ log = logging.getLogger(__name__)
 
 RETRIES = 2
 
-# The mark that names the last logical date whose loads passed both gates.
+# The marks that name the last logical date whose loads began, and the last one whose loads passed both gates.
+BEGUN = "gated_load_begun"
 RELEASED = "released_for_transformation"
 
 _QUARANTINE_FIELDS = (
@@ -146,8 +147,10 @@ def load_month(
 ) -> LoadReport:
     """Load a feed's rolling window in one commit, with its rejects and a count of what was fetched."""
     window = rolling_window(logical_date)
-    with store.transaction() as transaction, cached(feed.validate(pages)) as validated:
-        fetched = accepted(validated).where(time_within(*window)).groupBy(*feed.fetched.key).count()
+    wanted = feed.validate(pages).where(F.col("reason").isNotNull() | time_within(*window))
+    needed = [name for name in wanted.columns if name in feed.target.columns + feed.quarantine.columns]
+    with store.transaction() as transaction, cached(wanted.select(*needed)) as validated:
+        fetched = accepted(validated).groupBy(*feed.fetched.key).count()
         report, _ = concurrently(
             store.spark,
             lambda: load_records(transaction, feed, validated, loaded_at, window),
@@ -166,6 +169,8 @@ def ingest_month(
         load = with_retries(lambda: load_month(store, feed, pages[feed], logical_date, loaded_at), RETRIES)
         return Gate(feed, load, with_retries(lambda: store.read(feed.target).where(since).count(), RETRIES))
 
+    with store.transaction() as transaction:
+        transaction.set_mark(BEGUN, logical_date.isoformat())
     gates = concurrently(store.spark, *(partial(load_and_gate, feed) for feed in pages))
     if all(gate.passed for gate in gates):
         with store.transaction() as transaction:
@@ -173,6 +178,12 @@ def ingest_month(
     return gates
 
 
+def unreleased_run(store: Store) -> str | None:
+    """The logical date of the latest gated load if it has failed, stopped or not finished yet."""
+    marks = store.snapshot()
+    return marks.mark(BEGUN) if marks.mark(BEGUN) != marks.mark(RELEASED) else None
+
+
 def quarantine(store: Store, feed: Feed, pages: DataFrame) -> dict[str, int]:
     """Store the unusable pages and records without loading anything; return the stored counts per reason."""
     with store.transaction() as transaction:

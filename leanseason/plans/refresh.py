@@ -2,38 +2,53 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+import json
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.functions.dates import start_of_day
-from leanseason.marts.core import core_prices
+from leanseason.functions.dates import utc_date
+from leanseason.marts.core import prices_in
 from leanseason.marts.prices import RUNNING_PRICES_MONTHLY, price_mart
-from leanseason.storage.store import Store
+from leanseason.schemas import RAW_PRICES
+from leanseason.storage.layout import period_of
+from leanseason.storage.store import Snapshot, Store
 
-# The mark that holds the load time up to which raw rows are in the mart.
-APPLIED_THROUGH = "price_mart_applied_through"
+# The marks that hold a checksum of each month's raw rows that are in the mart, and the folders they were read from.
+APPLIED_MONTHS = "price_mart_applied_months"
+APPLIED_FOLDERS = "price_mart_applied_folders"
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+def refresh_price_mart(store: Store, raw: Snapshot | DataFrame) -> int:
+    """Recompute the months whose raw rows differ from those of the last refresh, and return how many that are.
 
-def refresh_price_mart(store: Store, raw_prices: DataFrame) -> int:
-    """Recompute the months that have rows loaded since the last refresh, and return how many that are.
-
-    Progress is tracked by load time, so late rows for old months count too; each load must therefore be
-    stamped later than the one before. Months are recomputed instead of added to, because a revised price
-    gets a new load time although the mart has counted its row already.
+    Load stamps are not relied on, so late, revised and removed rows all count. Given a store's snapshot, only the
+    months with folders committed since are read. A plain table has no such record and is checked in full.
     """
     with store.transaction() as transaction:
-        new = core_prices(raw_prices)
-        if applied := transaction.mark(APPLIED_THROUGH):
-            new = new.where(F.col("ingested_at") > datetime.fromisoformat(applied))
-        # One row per month.
-        last_loads = dict(new.groupBy("period").agg(F.unix_micros(F.max("ingested_at"))).collect())
-        if last_loads:
-            changed = core_prices(raw_prices.where(F.col("time").isin(*map(start_of_day, last_loads))))
-            transaction.replace(RUNNING_PRICES_MONTHLY, price_mart(changed), set(map(str, last_loads)))
-            newest = _EPOCH + timedelta(microseconds=max(last_loads.values()))
-            transaction.set_mark(APPLIED_THROUGH, newest.isoformat())
-        return len(last_loads)
+        applied = json.loads(transaction.mark(APPLIED_MONTHS) or "{}")
+        rows, folders, doubted = raw, [], set(applied)
+        if isinstance(raw, Snapshot):
+            folders, known = raw.folders(RAW_PRICES), json.loads(transaction.mark(APPLIED_FOLDERS) or "[]")
+            doubted = set(map(period_of, set(folders) ^ set(known))) | (doubted - set(map(period_of, known)))
+            rows = raw.read(RAW_PRICES, doubted)
+        current = {month: checksum for month, checksum in applied.items() if month not in doubted} | _checksums(rows)
+        changed = {month for month in applied | current if applied.get(month) != current.get(month)}
+        if changed:
+            mart = price_mart(prices_in(rows, map(date.fromisoformat, changed)))
+            transaction.replace(RUNNING_PRICES_MONTHLY, mart, changed)
+        for mark, progress in ((APPLIED_MONTHS, current), (APPLIED_FOLDERS, folders)):
+            if (text := json.dumps(progress, sort_keys=True)) != transaction.mark(mark):
+                transaction.set_mark(mark, text)
+        return len(changed)
+
+
+def _checksums(raw_prices: DataFrame) -> dict[str, str]:
+    months = raw_prices.groupBy(utc_date("time").cast("string"))
+    return dict(months.agg(F.concat_ws(":", F.count("*"), F.bit_xor(_row_hash()))).collect())
+
+
+def _row_hash() -> Column:
+    """Hashing skips nulls, so it is told which of the two prices is missing."""
+    return F.xxhash64(*RAW_PRICES.columns, F.isnull("price_local"))

@@ -32,10 +32,15 @@ HISTORY_COLUMNS = (
 )
 
 
-def take_snapshot(store: Store, indicators: DataFrame, taken_at: datetime) -> int:
-    """Merge the core indicators into the stored history, writing only the versions that this opens."""
+def take_snapshot(store: Store, indicators: DataFrame, taken_at: datetime, few_keys: bool = False) -> int:
+    """Merge the core indicators into the stored history, writing only the versions that this opens.
+
+    If the indicators are only the ``few_keys`` that can have changed, no other key's history is aggregated.
+    """
     with store.transaction() as transaction:
         versions = transaction.read(INDICATOR_HISTORY)
+        if few_keys:
+            versions = versions.join(indicators, list(_KEY), "left_semi")
         opened = opened_versions(versions, indicators, _KEY, "indicator_value", taken_at)
         return transaction.append(INDICATOR_HISTORY, opened)
 

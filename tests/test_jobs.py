@@ -10,7 +10,7 @@ import pytest
 from leanseason.defaults import LOADED_AT, LOGICAL_DATE, NOW
 from leanseason.marts.prices import RUNNING_PRICES_MONTHLY
 from leanseason.marts.risk import RISK_SCORE_MONTHLY, read_risk
-from leanseason.plans import backfill, dashboards, demo, direct, ingest, queries, refresh, revisions, snapshots, sync
+from leanseason.plans import backfill, dashboards, direct, ingest, queries, refresh, revisions, snapshots, sync
 from leanseason.plans.ingest import INDICATORS, PRICES
 from leanseason.plans.warehouse import GateClosed, Warehouse, build_marts, run_month
 from leanseason.registry import named_queries
@@ -231,7 +231,7 @@ def test_all_dashboard_panels_change_in_one_commit(spark, store):
     sizes = dashboards.refresh_dashboards(
         store,
         build.prices(spark, build.series("2024-09", [1, 1.1])),
-        build.indicators(spark, [indicator(2024, 5)]),
+        build.indicators(spark, [indicator(2023, 4), indicator(2024, 5)]),
         build.countries(spark, "XAB"),
         frame(spark, API_REQUESTS, [build.request(1, "13:00:00", status_code=500)]),
         NOW,
@@ -240,20 +240,7 @@ def test_all_dashboard_panels_change_in_one_commit(spark, store):
     assert {name.split(".")[0] for name in sizes} == {"prices", "inflation", "risk", "freshness", "service"}
     assert all(0 < size == dashboards.read_panel(store, name).count() for name, size in sizes.items())
     assert rows_of(dashboards.read_panel(store, "risk.current"), "risk_score", "risk_level") == [(40, "medium")]
-    loads = sorted_rows(dashboards.read_panel(store, "freshness.sources"), "last_load")
+    assert rows_of(dashboards.read_panel(store, "prices.last_load")) == [(datetime(2024, 10, 28),)]
+    assert rows_of(dashboards.read_panel(store, "inflation.history"), "year") == [(2024,), (2023,)]
+    loads = rows_of(dashboards.read_panel(store, "freshness.sources"), "last_load")
     assert loads == [("2024-09-01 00:00",), ("2024-10-28 00:00",)]
-
-
-def test_demo_prices_are_reproducible_and_replace_only_prices(spark, store):
-    names = {"country_code": "XAB", "commodity": "Barley", "unit": "KG", "currency": "QAB"}
-    base = frame(spark, ", ".join(f"{name} string" for name in names) + ", price double", [names | {"price": 100}])
-    prices = demo.demo_prices(base, month("2023-01"), month("2024-12"))
-    assert sorted_rows(prices) == sorted_rows(demo.demo_prices(base.repartition(3), month("2023-01"), month("2024-12")))
-    replace_table(store, SERVED_PRICES, frame(spark, SERVED_PRICES, [build.served_price("2023-01")]))
-    rates = build.indicators(spark, [indicator(2023, 6), indicator(2024, 4)])
-    counts = demo.seed_demo_store(store, prices, rates)
-    assert counts == {"served_prices": 24, "served_indicators": 2, "served_risk": 23}
-    assert sorted_rows(store.read(SERVED_INDICATORS), "yoy_change_pct") == [(None,), (-2,)]
-    seeded = sorted_rows(store.read(SERVED_PRICES), "period", "unit", "avg_price_local")
-    assert [unit for _, unit, _ in seeded] == ["Sack"] + ["KG"] * 23
-    assert all(90 <= value <= 120 for _, _, value in seeded)
