@@ -7,21 +7,38 @@ query again with the same ``output`` continues from what is stored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leanseason.analysis.corrections import corrected_indicators
-from leanseason.defaults import LOADED_AT, LOGICAL_DATE, NOW, TODAY
+from leanseason.defaults import LOADED_AT, LOGICAL_DATE, NOW, TODAY, for_run
 from leanseason.functions.dates import as_utc, or_now, rolling_window, shift_months, start_of_day, utc_date, within
-from leanseason.marts.core import PRICE_COLUMNS, read_indicators, read_prices
+from leanseason.marts.core import PRICE_COLUMNS, core_indicators, core_prices, read_indicators, read_prices
 from leanseason.marts.prices import PUBLIC_COLUMNS, RUNNING_PRICES_MONTHLY
 from leanseason.marts.risk import RISK_SCORE_MONTHLY
 from leanseason.operators.execution import concurrently
-from leanseason.plans import backfill, dashboards, direct, ingest, refresh, revisions, snapshots, sync, warehouse
+from leanseason.plans import (
+    backfill,
+    compaction,
+    dashboards,
+    direct,
+    ingest,
+    refresh,
+    report_tables,
+    revisions,
+    saved_files,
+    snapshots,
+    spellings,
+    staged,
+    sync,
+    warehouse,
+)
 from leanseason.plans.ingest import FEEDS, INDICATORS, PRICES, Feed
 from leanseason.plans.reports import report_rows
 from leanseason.schemas import (
@@ -30,6 +47,7 @@ from leanseason.schemas import (
     COUNTRIES,
     INDICATOR_EDITS,
     MACRO_PAGES,
+    MARKETS,
     PRICE_FILES,
     PRICE_PAGES,
     RAW_INDICATORS,
@@ -37,12 +55,15 @@ from leanseason.schemas import (
     SERVED_INDICATORS,
     SERVED_PRICES,
     SERVED_RISK,
+    STAGED_PRICES,
     Table,
 )
+from leanseason.serving.marts import StoredMarts, coverage
 from leanseason.session import new_workspace
-from leanseason.sources.tables import publish_table, read_landed, read_table
+from leanseason.sources.landing import save_files
+from leanseason.sources.tables import read_landed, read_table, read_tables
 from leanseason.storage.store import Store, open_store
-from leanseason.storage.writes import seed_table
+from leanseason.storage.writes import insert_new, seed_table
 
 
 def ingest_prices_monthly(
@@ -76,7 +97,7 @@ def ingest_monthly_with_gate(
 ) -> DataFrame:
     """Run both monthly loads and their gates, then both again to show that a replay inserts nothing."""
     store = _seeded(open_store(spark, output), data_dir, RAW_PRICES, RAW_INDICATORS)
-    pages = _landed_pages(spark, data_dir)
+    pages, loaded_at = _landed_pages(spark, data_dir), for_run(loaded_at, logical_date)
     gates = ingest.ingest_month(store, pages, logical_date, loaded_at)
     replays = concurrently(
         spark, *(partial(ingest.load_month, store, feed, pages[feed], logical_date, loaded_at) for feed in pages)
@@ -136,9 +157,7 @@ def transform_warehouse(
 ) -> DataFrame:
     """Build a warehouse on the raw tables where they lie, and return its relations with their sizes."""
     house = _open_warehouse(spark, output, warehouse_name)
-    for table in (RAW_PRICES, RAW_INDICATORS):
-        publish_table(house.catalog["raw"], data_dir, table)
-    warehouse.transform(house, read_table(spark, data_dir, COUNTRIES), now)
+    warehouse.transform(house, read_table(spark, data_dir, COUNTRIES), now, data_dir)
     return house.inventory()
 
 
@@ -155,6 +174,7 @@ def warehouse_run_monthly(
     house = _open_warehouse(spark, output, warehouse_name)
     _seeded(house.raw, data_dir, RAW_PRICES, RAW_INDICATORS)
     countries = read_table(spark, data_dir, COUNTRIES)
+    loaded_at, now = for_run(loaded_at, logical_date), for_run(now, logical_date)
     warehouse.run_month(house, _landed_pages(spark, data_dir), countries, logical_date, loaded_at, now)
     return house.marts.read(RISK_SCORE_MONTHLY).select(*SERVED_RISK.columns)
 
@@ -175,10 +195,14 @@ def indicator_history_snapshot(
     """Snapshot the corrected indicators at the start of each of ``days``, and return the history."""
     store = open_store(spark, output)
     stored, edits = read_table(spark, data_dir, RAW_INDICATORS), read_table(spark, data_dir, INDICATOR_EDITS)
-    for instant in map(start_of_day, sorted(days)):
-        corrected = corrected_indicators(stored, edits, instant)
+    for earlier, instant in pairwise([None, *map(start_of_day, sorted(days))]):
+        if earlier is None:
+            corrected = corrected_indicators(stored, edits, instant)
+        else:
+            # Only a key that was edited since the snapshot before can have changed.
+            corrected = corrected_indicators(stored.limit(0), edits.where(F.col("edited_at") > earlier), instant)
         renamed = corrected.withColumns({"period": utc_date("time"), "indicator_value": F.col("value")})
-        snapshots.take_snapshot(store, renamed, instant)
+        snapshots.take_snapshot(store, renamed, instant, few_keys=earlier is not None)
     return snapshots.read_history(store)
 
 
@@ -228,8 +252,10 @@ def refresh_price_mart_incrementally(
 ) -> DataFrame:
     """Build the price mart as of ``built_at``, refresh it with all later loads, and say what changed."""
     store, prices, cutoff = open_store(spark, output), read_table(spark, data_dir, RAW_PRICES), as_utc(built_at)
-    refresh.refresh_price_mart(store, prices.where(F.col("ingested_at") < cutoff))
-    refresh.refresh_price_mart(store, prices)
+    if store.snapshot().mark(refresh.APPLIED_MONTHS) is None:
+        refresh.refresh_price_mart(store, prices.where(F.col("ingested_at") < cutoff))
+    loaded = Store(spark, data_dir).snapshot()
+    refresh.refresh_price_mart(store, loaded if loaded.folders(RAW_PRICES) else prices)
     outcome = (
         F.when(F.col("first_ingested_at") >= cutoff, "inserted")
         .when(F.col("last_ingested_at") >= cutoff, "updated")
@@ -242,18 +268,91 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, now: datetime | None = NOW, output: str | None = None
 ) -> DataFrame:
     """Replace the tables behind all dashboards in one commit, and return the size of each panel."""
-    sizes = dashboards.refresh_dashboards(
-        open_store(spark, output),
-        read_prices(spark, data_dir),
-        read_indicators(spark, data_dir),
-        read_table(spark, data_dir, COUNTRIES),
-        read_table(spark, data_dir, API_REQUESTS),
-        or_now(now),
-    )
+    prices, indicators, *others = read_tables(spark, data_dir, RAW_PRICES, RAW_INDICATORS, COUNTRIES, API_REQUESTS)
+    store = open_store(spark, output)
+    sizes = dashboards.refresh_dashboards(store, core_prices(prices), core_indicators(indicators), *others, or_now(now))
     rows = [(*name.split("."), size) for name, size in sizes.items()]
     return report_rows(spark, rows, "dashboard string, panel string, row_count bigint")
 
 
+def ordered_report_tables(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = shift_months(TODAY, -dashboards.CHART_MONTHS),
+    end: date | None = TODAY,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the inflation, price and source reports, and read their lines back in display order."""
+    store = open_store(spark, output)
+    report_tables.store_reports(store, *read_tables(spark, data_dir, RAW_PRICES, RAW_INDICATORS), start, end)
+    return report_tables.read_report(store)
+
+
+def load_staged_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the staged price batches, refusing each that has a faulty row, and return every batch's counts."""
+    store = _seeded(open_store(spark, output), data_dir, RAW_PRICES)
+    return staged.load_batches(store, read_table(spark, data_dir, STAGED_PRICES))
+
+
+def harmonise_price_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a copy of the raw prices in which each market and commodity has one spelling, and return it."""
+    store = open_store(spark, output)
+    spellings.harmonise(store, *read_tables(spark, data_dir, RAW_PRICES, MARKETS))
+    return store.read(spellings.HARMONISED_PRICES)
+
+
+def compact_raw_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the files of each period of both stored raw tables. One not stored yet is copied in load by load."""
+    store = open_store(spark, output)
+
+    def compacted(feed: Feed, measure: str) -> DataFrame:
+        with store.transaction() as transaction:
+            if not transaction.folders(feed.target):
+                transaction.append(feed.target, read_table(spark, data_dir, feed.target), compaction.load_of())
+        return compaction.compact_raw_table(store, feed.target, measure).select(F.lit(feed.name).alias("source"), "*")
+
+    steps = partial(compacted, PRICES, "price_local"), partial(compacted, INDICATORS, "value")
+    return reduce(DataFrame.union, concurrently(spark, *steps))
+
+
+def load_saved_files(
+    spark: SparkSession,
+    data_dir: str,
+    saved: str | None = None,
+    logical_date: date = LOGICAL_DATE,
+    loaded_at: datetime | None = LOADED_AT,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the monthly loads from the files in ``saved``/<table>, by default the landed tables saved as files."""
+    store = _seeded(open_store(spark, output), data_dir, RAW_PRICES, RAW_INDICATORS, SERVED_PRICES)
+    root = saved or f"{store.folder.uri}/saved-{uuid.uuid4().hex}"
+    folders = {table: f"{root}/{table.name}" for table in (PRICE_PAGES, MACRO_PAGES, PRICE_FILES)}
+    if saved is None:
+        concurrently(spark, *(partial(save_files, read_landed(spark, data_dir, t), folders[t], t) for t in folders))
+    datasets = read_table(spark, data_dir, CATALOG_DATASETS)
+    return saved_files.load_folders(store, folders, datasets, logical_date, for_run(loaded_at, logical_date))
+
+
+def serve_stored_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    built_at: datetime = datetime(2024, 11, 1, tzinfo=UTC),
+    output: str | None = None,
+) -> DataFrame:
+    """Build a warehouse as of ``built_at``, add the later loads, reopen it and compare its marts with its views."""
+    root, cutoff = output or new_workspace(spark, "warehouse"), as_utc(built_at)
+    house, is_early = warehouse.Warehouse(spark, root), F.col("ingested_at") < cutoff
+    countries, prices, indicators = read_tables(spark, data_dir, COUNTRIES, RAW_PRICES, RAW_INDICATORS)
+    raw = {RAW_PRICES: prices, RAW_INDICATORS: indicators}
+    if not house.monitoring.snapshot().folders(warehouse.TEST_RESULTS):
+        concurrently(spark, *(partial(seed_table, house.raw, table, raw[table].where(is_early)) for table in raw))
+        warehouse.transform(house, countries, cutoff)
+    with house.raw.transaction() as transaction:
+        concurrently(spark, *(partial(insert_new, transaction, table, raw[table].where(~is_early)) for table in raw))
+    views = warehouse.Warehouse(spark, root).catalog["core"]
+    return coverage(StoredMarts(spark, root), views.read("core_prices"), views.read("core_indicators"), countries)
+
+
 def _seeded(store: Store, data_dir: str, *tables: Table) -> Store:
     spark = store.spark
     concurrently(spark, *(partial(seed_table, store, t, read_table(spark, data_dir, t)) for t in tables))
@@ -274,7 +373,8 @@ def _downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def _load_month(store: Store, data_dir: str, feed: Feed, logical_date: date, loaded_at: datetime) -> DataFrame:
     _seeded(store, data_dir, feed.target)
-    ingest.load_month(store, feed, read_landed(store.spark, data_dir, feed.pages), logical_date, loaded_at)
+    pages = read_landed(store.spark, data_dir, feed.pages)
+    ingest.load_month(store, feed, pages, logical_date, for_run(loaded_at, logical_date))
     return store.read(feed.target)
 
 

@@ -19,7 +19,13 @@ from leanseason.marts.sql import (
     utc,
 )
 from leanseason.quality.sql import NULL_RATES, RECENT_SCORE_COVERAGE, ROW_COUNTS, SOURCE_FRESHNESS
-from leanseason.sources.sql import PARSE_MACRO_PAGES, PARSE_PRICE_PAGES, USABLE_PRICE_RECORDS
+from leanseason.sources.sql import (
+    PARSE_MACRO_PAGES,
+    PARSE_PRICE_CSV,
+    PARSE_PRICE_PAGES,
+    PICK_CSV_RESOURCE,
+    USABLE_PRICE_RECORDS,
+)
 
 PRICE_KEY = "time, country_code, market_name, commodity"
 INDICATOR_KEY = "time, country_code, indicator_code"
@@ -211,3 +217,117 @@ REFRESH_PRICE_MART_INCREMENTALLY = f"""
         FROM {PRICES} GROUP BY ALL
     ) USING ({_SERVING_KEY}, unit, currency)
 """
+
+LOAD_STAGED_PRICES = f"""
+    WITH staged AS (SELECT * REPLACE ({utc("time")} AS time) FROM staged_prices), batches AS (
+        SELECT batch_id, count(*) AS submitted, count(*) FILTER ((
+            time = date_trunc('month', time) AND length(country_code) <= 3 AND length(market_name) <= 100
+            AND length(commodity) <= 100 AND length(unit) <= 50 AND length(currency) <= 3 AND ingested_at IS NOT NULL
+            AND abs(coalesce(price_local, 0)) < 100000000 AND abs(coalesce(price_usd, 0)) < 100000000
+        ) IS NOT true) AS faulty
+        FROM staged GROUP BY batch_id
+    ), added AS (
+        SELECT batch_id FROM staged JOIN batches USING (batch_id) ANTI JOIN ({STORED_PRICES}) USING ({PRICE_KEY})
+        WHERE faulty = 0 QUALIFY row_number() OVER (PARTITION BY {PRICE_KEY} ORDER BY batch_id, row_id) = 1
+    )
+    SELECT batch_id, if(faulty > 0, 'refused', 'committed') AS status, submitted, faulty, coalesce(n, 0) AS inserted,
+        if(faulty > 0, 0, submitted - inserted) AS skipped
+    FROM batches LEFT JOIN (SELECT batch_id, count(*) AS n FROM added GROUP BY batch_id) USING (batch_id)
+"""
+
+HARMONISE_PRICE_NAMES = f"""
+    WITH places AS (
+        SELECT p.*, m.market_id, coalesce(m.market_name, p.market_name) AS place
+        FROM (SELECT DISTINCT country_code, market_name FROM raw_prices) p
+        LEFT JOIN markets m ON m.country_code = p.country_code
+            AND nfc_normalize(lower(trim(m.market_name, ' '))) = nfc_normalize(lower(trim(p.market_name, ' ')))
+        QUALIFY row_number() OVER (
+            PARTITION BY p.country_code, p.market_name ORDER BY m.market_name <> p.market_name, m.market_id
+        ) = 1
+    ), goods AS (
+        SELECT commodity, first_value(commodity) OVER (
+            PARTITION BY nfc_normalize(lower(trim(commodity, ' '))) ORDER BY count(*) DESC, commodity
+        ) AS good
+        FROM raw_prices GROUP BY commodity
+    ), kept AS (
+        SELECT *, place <> market_name OR good <> commodity AS renamed
+        FROM ({STORED_PRICES}) JOIN places USING (country_code, market_name) JOIN goods USING (commodity)
+        QUALIFY row_number() OVER (
+            PARTITION BY time, country_code, place, good ORDER BY ingested_at, market_name, commodity
+        ) = 1
+    )
+    SELECT time, country_code, place AS market_name, good AS commodity, market_id, unit, currency,
+        price_local, price_usd, ingested_at, renamed
+    FROM kept
+"""
+
+ORDERED_REPORT_TABLES = f"""
+    SELECT 'prices' AS report, country_code,
+        row_number() OVER (PARTITION BY country_code ORDER BY period, commodity, unit, currency)::INT AS position,
+        period, commodity AS label, unit, currency, avg_price_local AS value
+    FROM ({PRICES_MONTHLY}) WHERE period BETWEEN DATE '2022-12-08' AND DATE '2024-12-08'
+    UNION ALL
+    SELECT 'inflation', country_code, row_number() OVER (PARTITION BY country_code ORDER BY period DESC)::INT,
+        period, indicator_code, NULL, NULL, value::DOUBLE
+    FROM {INDICATORS} WHERE indicator_code = 'FP.CPI.TOTL.ZG'
+    UNION ALL
+    SELECT 'sources', 'all', 1, max(ingested_at)::DATE, 'raw_indicators', NULL, NULL, count(*) FROM {INDICATORS}
+    UNION ALL
+    SELECT 'sources', 'all', 2, max(ingested_at)::DATE, 'raw_prices', NULL, NULL, count(*) FROM {PRICES}
+"""
+
+
+def _page_register(pages: str, records: str, stored: str, key: str) -> str:
+    return f"""
+        SELECT '{pages}' AS source, page_id AS source_id, strlen(payload) AS size_bytes,
+            coalesce(usable, 0) AS kept, coalesce(added, 0) AS loaded
+        FROM {pages}
+        LEFT JOIN (SELECT page_id, count(*) AS usable FROM ({records}) GROUP BY page_id) USING (page_id)
+        LEFT JOIN (
+            SELECT page_id, count(*) AS added FROM (
+                SELECT min(page_id) AS page_id FROM ({records}) ANTI JOIN ({stored}) USING ({key})
+                WHERE {_IN_WINDOW} GROUP BY {key}
+            ) GROUP BY page_id
+        ) USING (page_id)
+        WHERE payload IS NOT NULL
+    """
+
+
+LOAD_SAVED_FILES = f"""
+    {_page_register("price_pages", PARSE_PRICE_PAGES, STORED_PRICES, PRICE_KEY)}
+    UNION ALL {_page_register("macro_pages", PARSE_MACRO_PAGES, STORED_INDICATORS, INDICATOR_KEY)}
+    UNION ALL
+    SELECT 'price_files', file_id, strlen(content), coalesce(usable, 0),
+        if(url IN (SELECT url FROM ({PICK_CSV_RESOURCE})), coalesce(usable, 0), 0)
+    FROM price_files
+    LEFT JOIN (SELECT file_id, count(*) AS usable FROM ({PARSE_PRICE_CSV}) GROUP BY file_id) USING (file_id)
+    WHERE content IS NOT NULL
+"""
+
+_BUILT_PRICES = f"(SELECT * FROM {PRICES} WHERE ingested_at < TIMESTAMP '2024-11-01')"
+_BUILT_INDICATORS = f"(SELECT * FROM {INDICATORS} WHERE ingested_at < TIMESTAMP '2024-11-01')"
+
+SERVE_STORED_WAREHOUSE = f"""
+    SELECT country_code, coalesce(p.n, 0) AS price_rows, coalesce(i.n, 0) AS indicator_rows,
+        coalesce(r.n, 0) AS risk_rows, p.latest AS price_period, r.period AS risk_period, risk_score, risk_level,
+        i.rate AS inflation_rate, coalesce(cp.n, 0) AS core_price_rows, coalesce(ci.n, 0) AS core_indicator_rows,
+        cp.latest AS core_price_period
+    FROM countries
+    LEFT JOIN (
+        SELECT country_code, count(DISTINCT (period, commodity, unit, currency)) AS n, max(period) AS latest
+        FROM {_BUILT_PRICES} GROUP BY ALL
+    ) p USING (country_code)
+    LEFT JOIN (
+        SELECT country_code, count(*) AS n,
+            arg_max(value, period) FILTER (indicator_code = 'FP.CPI.TOTL.ZG' AND value IS NOT NULL) AS rate
+        FROM {_BUILT_INDICATORS} GROUP BY ALL
+    ) i USING (country_code)
+    LEFT JOIN (
+        SELECT *, count(*) OVER (PARTITION BY country_code) AS n FROM ({risk_scores(_BUILT_PRICES, _BUILT_INDICATORS)})
+        QUALIFY period = max(period) OVER (PARTITION BY country_code)
+    ) r USING (country_code)
+    LEFT JOIN (
+        SELECT country_code, count(*) AS n, max(period) AS latest FROM {PRICES} GROUP BY ALL
+    ) cp USING (country_code)
+    LEFT JOIN (SELECT country_code, count(*) AS n FROM {INDICATORS} GROUP BY ALL) ci USING (country_code)
+"""

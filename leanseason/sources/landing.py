@@ -1,21 +1,32 @@
-"""Reading responses and downloads that a fetcher has saved as plain files.
+"""Responses and downloads that are saved as plain files.
 
 A file is named by its arrival number, and folders named ``column=value`` say what was asked for::
 
     country_code=XAB/fetch_id=7/page_no=1/1001.json                             a price page
     indicator_code=SP.POP/indicator_name=People/fetch_id=8/page_no=1/1002.json  an indicator page
     country_code=XAB/url=https%3A%2F%2Fexample.org%2Fprices.csv/1003.csv        a price file
+
+Or the files lie side by side, and a Parquet table ``_index`` next to them holds the other columns of each. That
+suits long urls and very many files, since nothing has to be listed. Tasks open those files through ``pyarrow.fs``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leanseason.operators.execution import portable, spread
 from leanseason.schemas import MACRO_PAGES, PRICE_FILES, PRICE_PAGES, Table
+from leanseason.storage.files import Folder
+
+_INDEX = "_index/files"
 
 # The columns that come from a file's name, modification time and text.
-_FROM_THE_FILE = {
+FROM_THE_FILE = {
     PRICE_PAGES: ("page_id", "fetched_at", "payload"),
     MACRO_PAGES: ("page_id", "fetched_at", "payload"),
     PRICE_FILES: ("file_id", "downloaded_at", "content"),
@@ -24,9 +35,59 @@ _FROM_THE_FILE = {
 
 def read_saved_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The files under ``path`` as rows of the price page, indicator page or price file table."""
-    number, saved_at, text = _FROM_THE_FILE[table]
+    number, saved_at, text = FROM_THE_FILE[table]
+    if (folder := Folder(spark, path)).exists(_INDEX):
+        return _read_indexed(spark, folder.uri, table)
     read = ", ".join(f"{f.name} {f.type}" for f in table.fields if f.name not in (number, saved_at))
     files = spark.read.schema(read).option("wholetext", True).format("text").load(path)
     stem = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
     described = files.withColumns({number: stem, saved_at: F.col("_metadata.file_modification_time")})
     return described.select(*table.columns)
+
+
+def save_files(rows: DataFrame, path: str, table: Table) -> None:
+    """Save each non-null text unchanged as a UTF-8 file of a new folder. The index appears once all are written."""
+    (number, _, text), uri, suffix = FROM_THE_FILE[table], Folder(rows.sparkSession, path).uri, _suffix(table)
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = _file_system(uri)
+        system.create_dir(folder)
+        for batch in batches:
+            for name, content in zip(batch[number].to_pylist(), batch[text]):
+                with system.open_output_stream(f"{folder}/{name}{suffix}") as stream:
+                    stream.write(content.as_buffer())
+            yield batch.drop_columns(text)
+
+    texts = rows.select(*table.columns).where(F.col(text).isNotNull())
+    texts.mapInArrow(save, _index_of(table).ddl).write.parquet(f"{uri}/{_INDEX}")
+
+
+def _read_indexed(spark: SparkSession, uri: str, table: Table) -> DataFrame:
+    (number, _, text), suffix = FROM_THE_FILE[table], _suffix(table)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = _file_system(uri)
+        for entries in (batch.slice(first, 64) for batch in batches for first in range(0, len(batch), 64)):
+            contents = []
+            for name in entries[number].to_pylist():
+                with system.open_input_file(f"{folder}/{name}{suffix}") as stream:
+                    contents.append(stream.read())
+            yield entries.append_column(text, pa.array(contents, pa.binary()))
+
+    index = spread(spark.read.schema(_index_of(table).ddl).parquet(f"{uri}/{_INDEX}"))
+    files = index.mapInArrow(read, f"{_index_of(table).ddl}, {text} binary")
+    return files.withColumn(text, F.col(text).cast("string")).select(*table.columns)
+
+
+def _index_of(table: Table) -> Table:
+    return table.only(*(name for name in table.columns if name != FROM_THE_FILE[table][2]))
+
+
+def _suffix(table: Table) -> str:
+    return ".csv" if table == PRICE_FILES else ".json"
+
+
+@portable
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, path = uri.partition(":")
+    return (fs.LocalFileSystem(), path) if scheme == "file" else fs.FileSystem.from_uri(uri)
