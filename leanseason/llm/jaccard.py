@@ -123,7 +123,10 @@ def _connected_sets(sets: DataFrame, percent: int) -> DataFrame:
     groups that still fall apart are then traversed in full, skipping all nodes that are connected already.
     """
     groups = _groups(sets)
-    tile_counts = groups.groupBy("group").agg(F.ceil(F.sum("load") / TILE_TOKENS).alias("tiles"))
+    # Sets that are dealt twice fill four times as many tiles by half, so a few such tiles may share a task.
+    full_tiles = F.sum("load") / TILE_TOKENS
+    tiles = F.when(full_tiles > 1, F.ceil(4 * full_tiles)).otherwise(1)
+    tile_counts = groups.groupBy("group").agg(tiles.alias("tiles"))
     groups, most_tiles = checkpointed_with(join_salted(groups, tile_counts, ["group"]), F.max("tiles"))
     draws = F.array(*(F.pmod(F.xxhash64(F.lit(draw), "group", "node"), "tiles") for draw in range(2)))
     dealt = _with_tokens(groups, sets).select("*", F.explode(F.array_distinct(draws)).alias("tile"))
