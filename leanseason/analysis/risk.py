@@ -71,11 +71,12 @@ def _trends(prices: DataFrame, series: Sequence[str], price: str) -> DataFrame:
 def restatements(prices: DataFrame, indicators: DataFrame, published_at: datetime) -> DataFrame:
     """Each score as it came out of the rows loaded before ``published_at``, and as it does now."""
     early, price = F.col("ingested_at") < as_utc(published_at), F.col("price_usd")
-    means = price_mean(F.when(early, price)).alias("then"), price_mean(price).alias("now")
-    monthly = checkpointed(prices.groupBy(*_COUNTRY_MONTH).agg(*means))
+    known = {"then": F.when(early, price), "now": price}
+    measures = (F.struct(*risk.month_measures(F.sum(usd), F.count(usd))).alias(name) for name, usd in known.items())
+    monthly = checkpointed(prices.groupBy(*_COUNTRY_MONTH).agg(*measures))
 
     def scores(version: str, known_indicators: DataFrame) -> DataFrame:
-        priced = monthly.select(*_COUNTRY_MONTH, F.col(version).alias("avg_price_usd")).dropna()
+        priced = monthly.select(*_COUNTRY_MONTH, f"{version}.*").where("usd_count > 0")
         scored = risk.score_months(priced, known_indicators, PER_COUNTRY)
         return scored.select(*_COUNTRY_MONTH, F.col("risk_score").alias(f"score_{version}"))
 

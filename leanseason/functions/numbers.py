@@ -59,6 +59,35 @@ def settled(value: Column) -> Column:
     return value.cast("decimal(38,11)")
 
 
+def sign_of_sum(fractions: Column) -> Column:
+    """The exact sign of the sum of an array of fractions, each a whole ``top`` over a positive whole ``bottom``.
+
+    Whole parts and remainders are added apart, so only the product of the bottoms has to fit in 37 digits. The sign
+    is null if it does not.
+    """
+
+    def wide(value: Column | int) -> Column:
+        return F.lit(value).cast("decimal(38,0)")
+
+    def mixed_number(whole: Column, top: Column, bottom: Column) -> Column:
+        return F.struct(whole.alias("whole"), top.alias("top"), bottom.alias("bottom"))
+
+    def add(total: Column, term: Column) -> Column:
+        top, bottom = wide(term.top), wide(term.bottom)
+        return mixed_number(
+            total.whole + F.call_function("div", top, bottom),
+            F.try_add(F.try_multiply(total.top, bottom), F.try_multiply(top % bottom, total.bottom)),
+            F.try_multiply(total.bottom, bottom),
+        )
+
+    def sign(total: Column) -> Column:
+        # The remainders add up to less than their number, so a larger whole part decides by itself.
+        close = F.try_add(F.try_multiply(total.whole, total.bottom), total.top)
+        return F.signum(F.when(F.abs(total.whole) < F.size(fractions), close).otherwise(total.whole))
+
+    return F.aggregate(fractions, mixed_number(wide(0), wide(0), wide(1)), add, sign)
+
+
 def percent_change_half_up(value: Column, previous: Column, places: int) -> Column:
     """The exact percentage change between two ``decimal(15,4)`` values, rounded half away from zero."""
     return F.round(F.try_divide((value - previous) * 100, previous), places)

@@ -12,10 +12,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leanseason.functions.numbers import clamp, mean_from_totals, price_mean, relative_change, settled
+from leanseason.functions.numbers import clamp, mean_from_totals, relative_change, settled, sign_of_sum
 from leanseason.marts.core import read_indicators, read_prices
 from leanseason.marts.indicators import with_inflation_rate
-from leanseason.operators.series import trailing_mean
+from leanseason.operators.series import preceding, trailing_mean
 from leanseason.schemas import COUNTRY_CODE, INDICATOR_VALUE, PERIOD, SCORE, Field, Table
 
 # The score's parameters. Both components reach 100 at 20%: above the baseline price, or of inflation.
@@ -25,6 +25,10 @@ TREND_GAIN = 500
 INFLATION_GAIN = 5
 BASELINE_MONTHS = 3
 
+# Half of the score's last place, and the factor that makes prices and rates whole numbers.
+_HALF_STEP = Decimal("0.005")
+_UNITS = 10_000
+
 PER_COUNTRY = ("country_code",)
 PER_MARKET = ("country_code", "market_name")
 
@@ -54,10 +58,15 @@ def inflation_score(rate: Column) -> Column:
     return clamp(rate * INFLATION_GAIN, 0, 100)
 
 
+def month_measures(total: Column, count: Column) -> tuple[Column, Column, Column]:
+    """What the score needs of a month's dollar prices: ``usd_total``, ``usd_count`` and ``avg_price_usd``."""
+    return total.alias("usd_total"), count.alias("usd_count"), mean_from_totals(total, count).alias("avg_price_usd")
+
+
 def monthly_prices(prices: DataFrame, series: Sequence[str]) -> DataFrame:
-    """``avg_price_usd`` per series and month. A month without any dollar price does not exist."""
+    """The :func:`month_measures` per series and month. A month without any dollar price does not exist."""
     priced = prices.where(F.col("price_usd").isNotNull())
-    return priced.groupBy("period", *series).agg(price_mean(F.col("price_usd")).alias("avg_price_usd"))
+    return priced.groupBy("period", *series).agg(*month_measures(F.sum("price_usd"), F.count("price_usd")))
 
 
 def with_baseline(monthly: DataFrame, series: Sequence[str], price: str = "avg_price_usd") -> DataFrame:
@@ -68,19 +77,36 @@ def with_baseline(monthly: DataFrame, series: Sequence[str], price: str = "avg_p
 
 def score_months(monthly: DataFrame, indicators: DataFrame, series: Sequence[str]) -> DataFrame:
     """Score the output of :func:`monthly_prices`. Only ``risk_score`` is rounded, half up to two places."""
-    rated = with_inflation_rate(with_baseline(monthly, series), indicators, tuple(series) == PER_COUNTRY)
-    components = rated.select(
-        "period",
-        *series,
-        "avg_price_usd",
-        "baseline_3m",
+    earlier = F.collect_list(F.struct("usd_total", "usd_count")).over(preceding(series, BASELINE_MONTHS))
+    based = with_baseline(monthly.withColumn("earlier", earlier), series)
+    components = with_inflation_rate(based, indicators, tuple(series) == PER_COUNTRY).select(
+        "*",
         trend_score(F.col("avg_price_usd"), F.col("baseline_3m")).alias("price_trend_score"),
-        "inflation_rate",
         inflation_score(F.col("inflation_rate")).cast("double").alias("inflation_score"),
     )
-    trend, inflation = F.col("price_trend_score"), F.col("inflation_score")
+    trend, inflation, estimate = F.col("price_trend_score"), F.col("inflation_score"), F.col("estimate")
     weighted = trend * float(TREND_WEIGHT) + inflation * float(INFLATION_WEIGHT)
-    return components.withColumn("risk_score", settled(weighted).cast(SCORE))
+    # Doubles cannot tell a tie from a score just below it. The exact totals can.
+    below_tie = (estimate.cast(SCORE) - _HALF_STEP == estimate) & _falls_short_of(estimate.cast("decimal(6,3)"))
+    score = F.when(below_tie, estimate - _HALF_STEP).otherwise(estimate).cast(SCORE)
+    shown = "avg_price_usd", "baseline_3m", "price_trend_score", "inflation_rate", "inflation_score"
+    estimated = components.withColumn("estimate", settled(weighted).cast("decimal(14,11)"))
+    return estimated.select("period", *series, *shown, score.alias("risk_score"))
+
+
+def _falls_short_of(score: Column) -> Column:
+    """Whether a month's rise over the ``earlier`` ones gives fewer points than inflation leaves to a score."""
+    needed = (score - inflation_score(F.col("inflation_rate")) * INFLATION_WEIGHT).cast("decimal(7,4)")
+    gain = TREND_WEIGHT * TREND_GAIN
+
+    def mean_times(factor: Column, month: Column) -> Column:
+        top = (factor * _UNITS).cast("decimal(8,0)") * (month.usd_total * _UNITS).cast("decimal(29,0)")
+        return F.struct(top.alias("top"), month.usd_count.alias("bottom"))
+
+    # This is gain * (price / baseline - 1) - needed, multiplied by the sum of the earlier means.
+    own = mean_times(F.size("earlier") * gain, F.struct("usd_total", "usd_count"))
+    terms = F.array_append(F.transform("earlier", lambda month: mean_times(-(needed + gain), month)), own)
+    return (needed > 0) & (sign_of_sum(terms) * F.col("baseline_3m") < 0)
 
 
 def risk_mart(prices: DataFrame, indicators: DataFrame, series: Sequence[str] = PER_COUNTRY) -> DataFrame:
@@ -90,8 +116,8 @@ def risk_mart(prices: DataFrame, indicators: DataFrame, series: Sequence[str] =
 
 def risk_from_price_mart(price_mart: DataFrame, indicators: DataFrame) -> DataFrame:
     """:func:`risk_mart` per country from the exact totals of the price mart, which spares a scan of the prices."""
-    mean = mean_from_totals(F.sum("usd_total"), F.sum("usd_count")).alias("avg_price_usd")
-    monthly = price_mart.where(F.col("usd_count") > 0).groupBy("period", *PER_COUNTRY).agg(mean)
+    measures = month_measures(F.sum("usd_total"), F.sum("usd_count"))
+    monthly = price_mart.where(F.col("usd_count") > 0).groupBy("period", *PER_COUNTRY).agg(*measures)
     return score_months(monthly, indicators, PER_COUNTRY)
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from leanseason.functions.bands import CRITICAL_RISK
 from leanseason.functions.dates import utc_date
-from leanseason.functions.numbers import mean_from_totals
 from leanseason.marts.core import core_prices
 from leanseason.marts.prices import RUNNING_PRICES_MONTHLY, combine_marts, price_mart
-from leanseason.marts.risk import PER_COUNTRY, score_months
+from leanseason.marts.risk import PER_COUNTRY, month_measures, score_months
 from leanseason.operators.execution import cached, spread
 from leanseason.operators.merge import unseen
 from leanseason.plans.ingest import PRICES, load_records
@@ -75,8 +74,8 @@ def critical_alerts(indicators: DataFrame) -> StreamJob:
         singles = priced.select(*_MONTH, F.col("price_usd").alias("total"), F.lit(1).alias("prices"))
         fold_in(transaction, USD_TOTALS, _add_up(singles), _add_up)
 
-        mean = mean_from_totals(F.col("total"), F.col("prices")).alias("avg_price_usd")
-        scores = score_months(transaction.read(USD_TOTALS).select(*_MONTH, mean), indicators, PER_COUNTRY)
+        measures = month_measures(F.col("total"), F.col("prices"))
+        scores = score_months(transaction.read(USD_TOTALS).select(*_MONTH, *measures), indicators, PER_COUNTRY)
         before = transaction.read(CRITICAL_ALERTS)
         transaction.replace(CRITICAL_ALERTS, scores.where(F.col("risk_score") >= CRITICAL_RISK))
         after = transaction.read(CRITICAL_ALERTS)

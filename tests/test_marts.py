@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import random
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from leanseason.marts import direct
 from leanseason.marts.indicators import indicator_mart, year_differences
 from leanseason.marts.prices import price_mart
-from leanseason.marts.risk import risk_mart
+from leanseason.marts.risk import PER_MARKET, month_measures, risk_mart, score_months
 from leanseason.schemas import MACRO_PAGES, PRICE_FILES
 from leanseason.sources.macro_pages import macro_records
 from leanseason.sources.price_files import price_lines
@@ -49,14 +53,35 @@ def test_only_the_first_month_lacks_a_score_and_the_baseline_skips_unpriced_mont
         ([-2, -2.2], 0, "30.00"),
         ([1, 1], 0.5025, "1.01"),
         ([2, 2.3333], 0, "50.00"),
+        ([300004.3333, 349990.0553], 0, "49.98"),
     ],
-    ids="plain capped floored no-inflation zero-baseline cancelling negative inflation-tie trend-tie".split(),
+    ids="plain capped floored no-inflation zero-baseline cancelling negative inflation-tie trend-tie near-tie".split(),
 )
 def test_the_latest_score(spark, prices, rate, expected):
     mart = scores(spark, series("2024-01", prices), [indicator(2023, 15), indicator(2024, rate)])
     assert rows_of(mart, "risk_score")[-1] == (Decimal(expected),)
 
 
+def test_scores_on_and_next_to_a_tie_equal_exact_fractions_even_for_a_billion_prices_a_month(spark):
+    dice, rows, expected = random.Random(1), [], {}
+    for market in map(str, range(300)):
+        sign, counts = dice.choice((1, -1)), [dice.randint(10**8, 10**9) for _ in range(dice.randint(1, 3))]
+        spread = dice.choice((0, 10**9))
+        totals = [sign * (count * 180_000_000 + dice.randint(0, spread)) for count in counts]
+        baseline = sum(map(Fraction, totals, counts)) / len(counts)
+        tie = Fraction(dice.randrange(4005, 60_000, 10), 1000)
+        counts.append(dice.randint(10**8, 10**9))
+        totals.append(round(baseline * (1 + (tie - 3) / 300) * counts[-1]) + dice.choice((-1, 0, 1)))
+        exact = 300 * (Fraction(totals[-1], counts[-1]) / baseline - 1) + 3
+        expected[market] = Decimal(math.floor(100 * exact + Fraction(1, 2))).scaleb(-2)
+        for back, (total, count) in enumerate(zip(reversed(totals), reversed(counts))):
+            rows.append((month(f"2024-0{4 - back}"), "XAB", market, Decimal(total).scaleb(-4), count))
+    given = spark.createDataFrame(rows, "period date, country_code string, market_name string, t decimal(22,4), n long")
+    monthly = given.select("period", *PER_MARKET, *month_measures(F.col("t"), F.col("n")))
+    scored = score_months(monthly, build.indicators(spark, [indicator(2024, 1.5)]), PER_MARKET)
+    assert dict(rows_of(scored.where("month(period) = 4"), "market_name", "risk_score")) == expected
+
+
 def test_the_price_mart_keeps_units_apart_and_counts_unpriced_markets(spark):
     rows = [
         price("2024-01", 1, market_name="A"),
