@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from leanseason.llm.buffers import bounds_of, per_worker, run_bounds, whole
 from leanseason.llm.columns import constant_array
 from leanseason.llm.dimension_scan import ROUNDING, DimensionScan, directions
-from leanseason.operators.execution import checkpointed, checkpointed_with
+from leanseason.operators.execution import checkpointed
+from leanseason.operators.groups import join_groups
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 16384
@@ -119,20 +120,40 @@ def search(
     candidates; if there are fewer than ``k`` in all, it gets them all. Indexed rows that repeat an id are separate
     candidates; of queries that do, the least embedding counts. No vectors or no queries give no rows.
     """
-    lists, bounds, dimensions = index.lists, index.bounds, index.dimensions
-    scan = DimensionScan.plan(dimensions, block_dimensions, significance, seed=0)
-    shard_size = math.ceil(bounds[-1] / math.ceil(bounds[-1] / SHARD_VECTORS)) if bounds[-1] else 1
+    scan = DimensionScan.plan(index.dimensions, block_dimensions, significance, seed=0)
+    hosts, visitors = deal_out(index, route(index, queries, k, probes))
+    met = hosts.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
+    found = met.applyInArrow(lambda vectors, asking: _search_shard(vectors, asking, scan, k), SCORES)
+    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def route(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataFrame:
+    """A stored table of the queries, each with its ``probes`` most promising ``lists``, or more if those hold few."""
+    lists, list_sizes, dimensions = index.lists, np.diff(index.bounds), index.dimensions
+
+    def with_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_steps(batches):
             order = lists.by_promise(_matrix(batch["embedding"], dimensions))
-            sizes = np.diff(bounds)[order]
+            sizes = list_sizes[order]
             wanted = ((np.arange(order.shape[1]) < probes) | (sizes.cumsum(axis=1) - sizes <= k)) & (sizes > 0)
             offsets = bounds_of(wanted.sum(axis=1)).astype(np.int32)
             yield batch.append_column("lists", pa.ListArray.from_arrays(offsets, order[wanted].astype(np.int32)))
 
+    queries = _queries(queries, index)
+    schema = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, lists array<int>"
+    return checkpointed(queries.mapInArrow(with_lists, schema))
+
+
+def deal_out(index: VectorIndex, routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors and the routed queries, each with every ``shard`` and ``block`` in which it meets the other side.
+
+    A shard is copied once for each block of the queries that visit it. One that no query visits is not shuffled.
+    """
+    count = int(index.bounds[-1])
+    shard_size = math.ceil(count / math.ceil(count / SHARD_VECTORS)) if count else 1
+
     def start(number: Column) -> Column:
-        return constant_array(bounds.tolist(), "long")[number]
+        return constant_array(index.bounds.tolist(), "long")[number]
 
     def shard(position: Column) -> Column:
         return F.floor(position / shard_size)
@@ -140,21 +161,18 @@ def search(
     def outer_shards(number: Column) -> tuple[Column, Column]:
         return shard(start(number)), shard(start(number + 1) - 1)
 
-    queries, count = checkpointed_with(_queries(queries, index), F.count("*"))
-    blocks = max(math.ceil(count / BLOCK_QUERIES), 1)
-    routed = queries.mapInArrow(route, f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, lists array<int>")
     shards = F.flatten(F.transform("lists", lambda number: F.sequence(*outer_shards(number))))
     here = F.filter("lists", lambda number: F.col("shard").between(*outer_shards(number)))
-    visitors = routed.withColumn("shard", F.explode(F.array_distinct(shards)))
-    visitors = visitors.withColumns({"lists": here, "block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks))})
+    visitors = routed.withColumn("shard", F.explode(F.array_distinct(shards))).withColumn("lists", here)
+    crowds = checkpointed(visitors.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")))
 
     own = F.col("list")
     position = start(own) + F.pmod(F.xxhash64("vec_id", "embedding"), start(own + 1) - start(own))
-    every_block = F.expr(f"explode(sequence(0L, {blocks - 1}))")
-    hosts = index.vectors.select("*", shard(position).alias("shard"), every_block.alias("block"))
-    met = hosts.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
-    found = met.applyInArrow(lambda vectors, asking: _search_shard(vectors, asking, scan, k), SCORES)
-    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+    hosts = index.vectors.withColumn("shard", shard(position))
+    return (
+        join_groups(hosts, crowds, ["shard"]).withColumn("block", F.expr("explode(sequence(0L, blocks - 1))")),
+        join_groups(visitors, crowds, ["shard"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")),
+    )
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k: int, trials: int = 1000) -> float:

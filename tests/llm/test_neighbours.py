@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,19 @@ def test_recall_is_high_and_scores_are_exact(spark, monkeypatch, kind):
     assert kind != "clustered" or probes <= len(index.lists.centres) // 8
 
 
+def test_a_shard_is_copied_only_for_the_queries_that_visit_it(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 100)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50)
+    points = cloud("clustered")
+    index = neighbours.build_index(vectors(spark, list(enumerate(points))))
+    queries = vectors(spark, [*((-n, points[0]) for n in range(1, 201)), (-201, -points[0])])
+    hosts, visitors = neighbours.deal_out(index, neighbours.route(index, queries, 20, probes=1))
+    meetings = Counter(rows_of(visitors, "shard", "block"))
+    assert set(rows_of(hosts, "shard", "block")) == set(meetings) and max(meetings.values()) < 100
+    copies = Counter(rows_of(hosts, "vec_id"))
+    assert set(copies.values()) == {1, 4} and len(copies) < len(points) / 4
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (3, [2, 5]), (2, [2, -5]), (4, [-1, 0, 7]), (5, [2.0**100]), (6, [2.0**-100, 1])]
     usable += [(3, [2, 5]), (0, [1, 9])]
