@@ -210,5 +210,7 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, least_documents: int) ->
     met = dealt.groupBy("shard", "share").cogroup(copies.groupBy("shard", "share"))
     hits = met.applyInArrow(hits_of, "digest binary, place int")
     hits = hits.groupBy("digest").agg(F.collect_list("place").alias("hits"))
-    answered = join_salted(rows, hits, ["digest"], "left", told_apart_by=["row.doc_id"])
+    # Copies of a text are told apart by whatever else their rows hold. As a string, even a map can be hashed.
+    salted = rows.withColumn("salt", F.xxhash64(F.col("row").cast("string")))
+    answered = join_salted(salted, hits, ["digest"], "left", told_apart_by=["salt"])
     return answered.withColumn("dropped", F.coalesce("hits", F.array()))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from leanseason.llm import queries, sql
+from leanseason.llm import line_dedup, queries, sql
 from leanseason.operators.execution import checkpointed
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.corpus import edited, prose, table, with_odd_rows
@@ -67,5 +68,13 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert Counter(rows_of(results[-1].where("start = 0"), "doc_id")) == Counter(row[:1] for row in mixed)
 
 
+def test_common_lines_go_also_when_no_worker_can_hold_the_index(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "drop_common_lines", partial(line_dedup.drop_common_lines, resident_bytes=0))
+    docs = spark.range(10).selectExpr("id AS doc_id", r"'Menu\nline ' || id AS text", "map('a', id) AS tags")
+    cleaned = corpus_pipeline.remove_common_lines(spark, docs, "")
+    assert cleaned.dtypes == docs.dtypes
+    assert sorted(rows_of(cleaned, "doc_id", "text")) == [(n, f"line {n}") for n in range(10)]
+
+
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, data_folder(spark, tmp_path, []))) == []
