@@ -139,7 +139,8 @@ def _with_host_priors(pages: DataFrame, languages: Sequence[str], suffixes: Mapp
     labels = F.when(host.rlike(SECOND_LEVEL), 3).otherwise(2)
     domain = F.call_function("substring_index", host, F.lit("."), -labels)
     hosts = checkpointed(_tally(pages.where(host.isNotNull()), "host", count).withColumn("domain", domain))
-    domains = _tally(hosts, "domain", count).withColumn("suffix", F.substring_index("domain", ".", -1))
+    # A salted join hashes these sums, whose last bits could differ if a lost task added them up again.
+    domains = checkpointed(_tally(hosts, "domain", count).withColumn("suffix", F.substring_index("domain", ".", -1)))
     odds = (F.log(is_usual.cast("int") * SUFFIX_TRUST + (1 - SUFFIX_TRUST) / count) for is_usual in usual)
     parents = _tally(domains, "suffix", count).withColumn("prior", _normalised(F.array(*odds)))
 
