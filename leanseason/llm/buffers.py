@@ -68,6 +68,18 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.nda
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def byte_runs(texts: pa.Array, is_member: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The longest runs of bytes that a table of 256 truth values accepts, and the number of the text that has each."""
+    data, bounds = unpack(texts, np.uint8)
+    inside = is_member[data]
+    continues = np.append(False, inside)
+    continues[bounds] = False
+    opens = inside & ~continues[:-1]
+    runs = pack(data[inside], np.append(np.flatnonzero(opens[inside]), np.count_nonzero(inside)))
+    per_text = np.diff(np.searchsorted(np.flatnonzero(opens), bounds))
+    return runs.view(pa.string()), np.repeat(np.arange(len(texts)), per_text)
+
+
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 

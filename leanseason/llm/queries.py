@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leanseason.llm import jaccard, line_dedup, mixing, neighbours, packing, quality, token_files
+from leanseason.llm import divergence, filter_audit, jaccard, line_dedup, mixing, neighbours, packing, quality, token_files
 from leanseason.llm.columns import constant_array, or_empty
 from leanseason.llm.language_id import identify_languages
 from leanseason.llm.language_model import fit_language_model
+from leanseason.llm.quality_classifier import fit_line_classifier, score_documents
 from leanseason.llm.settings import (
     COMMON_LINE_DOCUMENTS,
     COUNTING_VOCABULARY,
     END_ID,
     FILE_VOCABULARY,
+    GOOD_FROM_SCORE,
     PACKING_VOCABULARY,
     SOURCE_WEIGHTS,
     URL_RULES,
     WINDOW,
+    audited_filters,
+    is_held_out,
     read_corpus_table,
     trusted_documents,
 )
@@ -102,3 +106,32 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     targets = mixing.source_targets(sizes, mixing.repeating_weights(sizes, SOURCE_WEIGHTS))
     drawn = mixing.draw_copies(sizes, targets, seed)
     return drawn.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def source_divergence(spark: SparkSession, data_dir: str, least_documents: int = 3, top_terms: int = 200) -> DataFrame:
+    """For each language and source, how far it lies from every other source, and the terms that it favours most."""
+    matrix = divergence.count_terms(read_corpus_table(spark, data_dir, "documents"), least_documents)
+    parts = {"pair": divergence.source_divergences(matrix), "term": divergence.telling_terms(matrix, top_terms)}
+    pairs, terms = (rows.select("lang", "source", F.lit(part), *rows.columns[2:]) for part, rows in parts.items())
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each step of every order of five filters keeps and removes, and what that costs in labels."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    classes = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return filter_audit.order_steps(filter_audit.count_patterns(documents, audited_filters(), "lang", classes))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected share of good text, by a line classifier that never sees the held-out labels."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    field = fit_line_classifier(documents, labels.where(~is_held_out()).selectExpr("doc_id", "quality AS label"))
+    return score_documents(documents, field).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted"),
+        F.size("line_scores").alias("n_lines"),
+        F.size(F.filter("line_scores", lambda good: good < 0.5)).alias("n_bad_lines"),
+    )

@@ -7,9 +7,13 @@ and toxic as 0 or 1), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leanseason.llm import filter_audit
 
 COMMON_LINE_DOCUMENTS = 10
+GOOD_FROM_SCORE = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
 WINDOW = 4096
 
@@ -35,3 +39,19 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the documents that are labelled as good and not as toxic."""
     return read_corpus_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
+
+
+def is_held_out() -> Column:
+    """The quarter of the ids whose labels serve only to measure the quality classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def audited_filters() -> dict[str, Column | str]:
+    """The filters whose interplay is audited, each under one letter."""
+    return {
+        "A": filter_audit.too_few_words(100),
+        "B": filter_audit.too_few_distinct_words(80),
+        "C": filter_audit.too_many_capitals(10),
+        "D": filter_audit.has_match("[#$%&*|]"),
+        "E": filter_audit.LATER_COPY,
+    }

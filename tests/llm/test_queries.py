@@ -16,7 +16,9 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.llm.corpus import edited, prose, table, with_odd_rows
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "url_verdicts", "deduplicated_lines"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_groups", "url_verdicts", "deduplicated_lines", "source_divergence", "filter_interactions"]
+)
 def test_query_matches_its_sql(spark, data_root, name):
     folder = data_root / "sf0.01"
     assert_matches_sql(getattr(queries, name)(spark, str(folder)), getattr(sql, name.upper()), folder)
