@@ -51,7 +51,8 @@ def fit_line_classifier(
     examples = checkpointed(described.where(F.col("lines") <= most_lines * LARGEST_SHARE).dropDuplicates(["draw"]))
 
     sizes = examples.select("draw", "lines").orderBy("draw").limit(most_documents)
-    fitting = sizes.withColumn("so_far", F.sum("lines").over(Window.orderBy("draw"))).where(F.col("so_far") <= most_lines)
+    so_far = F.sum("lines").over(Window.orderBy("draw"))
+    fitting = sizes.withColumn("fits", so_far <= most_lines).where("fits")
     sample = examples.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
 
     lines, features = sample["lines"].to_numpy(), LineFeatures.of(pa.array([""])).levels.shape[1]

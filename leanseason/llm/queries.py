@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leanseason.llm import divergence, filter_audit, jaccard, line_dedup, mixing, neighbours, packing, quality, token_files
+from leanseason.llm import (
+    divergence,
+    filter_audit,
+    jaccard,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    token_files,
+)
 from leanseason.llm.columns import constant_array, or_empty
 from leanseason.llm.language_id import identify_languages
 from leanseason.llm.language_model import fit_language_model

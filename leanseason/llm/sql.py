@@ -116,7 +116,8 @@ WITH RECURSIVE orders(filter_order) AS (
 ), counted AS (
     SELECT part, filter_order, step::INT AS step, letter, count(*) FILTER (NOT fails AND NOT gone) AS kept,
            count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
-           count(*) FILTER (failed = letter) AS unique_fails, count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
            count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost
     FROM applied GROUP BY ALL
 )

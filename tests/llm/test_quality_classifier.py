@@ -131,7 +131,8 @@ def test_held_out_documents_are_classified_well(spark, data_root):
 def test_held_out_labels_languages_and_sources_change_no_score(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_corpus_table(spark, folder, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_corpus_table(spark, folder, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     texts = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(*(rows_of(queries.quality_scores(spark, place)) for place in (str(tmp_path), folder)))
