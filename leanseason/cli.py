@@ -13,6 +13,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from leanseason.marts.core import read_indicators
+from leanseason.plans.ingest import INDICATORS, PRICES
 from leanseason.plans.warehouse import GateClosed
 from leanseason.registry import named_queries
 from leanseason.schemas import RAW_INDICATORS
@@ -20,7 +21,7 @@ from leanseason.serving.reads import InvalidRead
 from leanseason.session import build_session
 from leanseason.sources.tables import read_table
 from leanseason.storage.store import Store
-from leanseason.streaming import indicators, prices, requests, runner
+from leanseason.streaming import closed_windows, indicators, prices, requests, runner, saved_pages
 
 # Each streaming job, given a session and the folder of the static tables that it looks things up in.
 STREAM_JOBS: dict[str, Callable[[SparkSession, str], runner.StreamJob]] = {
@@ -30,6 +31,9 @@ STREAM_JOBS: dict[str, Callable[[SparkSession, str], runner.StreamJob]] = {
     "indicator_upsert": lambda spark, data: indicators.indicator_upsert(),
     "edit_history": lambda spark, data: indicators.edit_history(read_table(spark, data, RAW_INDICATORS)),
     "request_rates": lambda spark, data: requests.request_rates(),
+    "closed_request_windows": lambda spark, data: closed_windows.closed_request_windows(),
+    "saved_price_pages": lambda spark, data: saved_pages.saved_page_ingest(PRICES),
+    "saved_macro_pages": lambda spark, data: saved_pages.saved_page_ingest(INDICATORS),
 }
 
 
@@ -46,8 +50,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Carry out a parsed command line in a session."""
     if arguments.command == "follow":
-        job = STREAM_JOBS[arguments.job](spark, arguments.data)
-        runner.start(job, Store(spark, arguments.output), arguments.landing, arguments.every).awaitTermination()
+        job, store = STREAM_JOBS[arguments.job](spark, arguments.data), Store(spark, arguments.output)
+        if arguments.every:
+            runner.start(job, store, arguments.landing, arguments.every).awaitTermination()
+        else:
+            runner.catch_up(job, store, arguments.landing)
         return
     query = named_queries()[arguments.command]
     result = query(spark, arguments.data, **{name: getattr(arguments, name) for name in _options(query)})
@@ -67,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     follow = commands.add_parser("follow", parents=[common], help="Run a streaming job on a landing folder.")
     follow.add_argument("job", choices=STREAM_JOBS)
-    follow.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    follow.add_argument("--landing", required=True, help="folder in which Parquet files or saved pages arrive")
     follow.add_argument("--output", required=True, help="folder of the job's tables and checkpoint")
     follow.add_argument("--every", help="time between batches, such as '5 minutes'; default: catch up and stop")
 

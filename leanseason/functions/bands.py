@@ -12,6 +12,10 @@ from leanseason.functions.numbers import settled
 # Scores at which each risk level begins.
 MEDIUM_RISK, HIGH_RISK, CRITICAL_RISK = 25, 50, 75
 
+# The bounds and labels of risk scores, and of shares of missing values in percent.
+RISK_LEVELS = (MEDIUM_RISK, HIGH_RISK, CRITICAL_RISK), ("low", "medium", "high", "critical")
+NULL_RATE_COLOURS = (5, 15, 30), ("green", "yellow", "orange", "red")
+
 # Price changes, in percent, beyond which a commodity is no longer called stable.
 STRONG_RISE_PCT, MODERATE_RISE_PCT, FALL_PCT = 10, 5, -5
 
@@ -24,13 +28,19 @@ def band(value: Column, bounds: Sequence[float], labels: Sequence[str]) -> Colum
     return label
 
 
+def band_sql(value: str, bounds: Sequence[float], labels: Sequence[str]) -> str:
+    """:func:`band` as SQL, for the catalog."""
+    below = " ".join(f"WHEN {value} < {bound} THEN '{label}'" for bound, label in zip(bounds, labels))
+    return f"CASE {below} WHEN {value} >= {bounds[-1]} THEN '{labels[-1]}' END"
+
+
 def risk_level(score: Column) -> Column:
-    return band(score, (MEDIUM_RISK, HIGH_RISK, CRITICAL_RISK), ("low", "medium", "high", "critical"))
+    return band(score, *RISK_LEVELS)
 
 
 def null_rate_band(percent: Column) -> Column:
     """The alert colour of a share of missing values, in percent."""
-    return band(percent, (5, 15, 30), ("green", "yellow", "orange", "red"))
+    return band(percent, *NULL_RATE_COLOURS)
 
 
 def latency_band(milliseconds: Column) -> Column:
@@ -49,6 +59,15 @@ def price_movement(change_pct: Column, strong_rise: str, moderate_rise: str) ->
     )
 
 
+def price_status_sql(change_pct: str) -> str:
+    """SQL for a price's traffic light, which is ``insufficient`` without a change. Floating-point noise is ignored."""
+    change = f"round({change_pct}, 11)"
+    return f"""CASE
+        WHEN {change} > {STRONG_RISE_PCT} THEN 'strong_rise' WHEN {change} > {MODERATE_RISE_PCT} THEN 'moderate_rise'
+        WHEN {change} < {FALL_PCT} THEN 'fall' WHEN {change} IS NOT NULL THEN 'stable' ELSE 'insufficient'
+    END"""
+
+
 def direction(delta: Column) -> Column:
     """``up``, ``down`` or ``flat``; null without a change."""
     return F.when(delta > 0, "up").when(delta < 0, "down").when(delta == 0, "flat")

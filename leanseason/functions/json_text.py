@@ -8,6 +8,8 @@ holds such a scalar, an object or array of them as JSON, or null for one that is
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ _LONGEST_KEY = 50_000
 _DEEPEST_NESTING = 999
 
 
-def parse_document(text: Column | str) -> Column:
-    """The text as a value, or null unless the whole of it is JSON. One beyond the reader's limits fails the job.
+def parse_document(text: Column | str, wanted: str = "[{") -> Column:
+    """The text as a value, or null unless the whole of it is JSON.
+
+    A text beyond the reader's limits fails the job if it opens with a ``wanted`` bracket. Any other is of no use.
 
     Spark stops reading after the first value and would accept ``{} <html>``. The text is therefore framed in an array
     whose second element must be an untagged string, which the text itself cannot supply.
@@ -36,13 +40,13 @@ def parse_document(text: Column | str) -> Column:
     refusal = F.raise_error(F.concat(F.lit(f"A JSON document has {limits}: "), F.left(text, F.lit(200))))
 
     def unframe(frame: Column) -> Column:
-        return F.when(F.get(frame, 1) == "end", frame[0]).when(_exceeds_limits(text), refusal)
+        return F.when(F.get(frame, 1) == "end", frame[0]).when(_exceeds_limits(text, wanted), refusal)
 
     # Binding the frame to a lambda argument parses it once for both look-ups.
     return F.transform(F.array(framed), unframe)[0]
 
 
-def _exceeds_limits(text: Column) -> Column:
+def _exceeds_limits(text: Column, wanted: str) -> Column:
     """Whether the brackets of a text balance, as JSON's do, while it has too long a key or too deep a nesting."""
 
     def step(state: Column, bracket: Column) -> Column:
@@ -54,7 +58,8 @@ def _exceeds_limits(text: Column) -> Column:
         return (state[0] == 0) & ((state[1] > _DEEPEST_NESTING) | has_long_key)
 
     brackets = F.split(F.regexp_replace(text, rf'"{_BODY}"?+|[^"\[\]{{}}]++', ""), "")
-    return text.rlike(r"\A\s*+[\[{]") & F.aggregate(brackets, F.array(F.lit(0), F.lit(0)), step, verdict)
+    is_wanted = text.rlike(rf"\A\s*+[{re.escape(wanted)}]")
+    return is_wanted & F.aggregate(brackets, F.array(F.lit(0), F.lit(0)), step, verdict)
 
 
 def members(value: Column, *names: str) -> Column:

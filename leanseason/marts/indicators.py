@@ -15,6 +15,7 @@ from leanseason.schemas import (
     INDICATOR_VALUE,
     INGESTED_AT,
     PERIOD,
+    Clustering,
     Field,
     Table,
 )
@@ -37,6 +38,7 @@ MACRO_INDICATORS_ANNUAL = Table(
         INGESTED_AT,
     ),
     key=("period", *SERIES),
+    clustering=Clustering(("country_code", "period", "indicator_code"), lookups=("indicator_code",)),
 )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leanseason.functions.numbers import mean_from_totals
 from leanseason.marts.core import core_prices, prices_in
 from leanseason.operators.series import latest_months
-from leanseason.schemas import COMMODITY, COUNTRY_CODE, CURRENCY, PERIOD, UNIT, Field, Layout, Table
+from leanseason.schemas import COMMODITY, COUNTRY_CODE, CURRENCY, PERIOD, UNIT, Clustering, Field, Layout, Table
 
 GRAIN = ("period", "country_code", "commodity", "unit", "currency")
 
@@ -43,10 +43,13 @@ PRICES_MONTHLY = Table(
         Field("usd_count", "bigint"),
     ),
     key=GRAIN,
+    clustering=Clustering(("country_code", "period", "commodity", "unit", "currency"), lookups=("commodity",)),
 )
 
 # Incremental jobs keep the mart laid out by month, so that they rewrite only the months that changed.
-RUNNING_PRICES_MONTHLY = replace(PRICES_MONTHLY, name="running_prices_monthly", layout=Layout("period", "month"))
+RUNNING_PRICES_MONTHLY = replace(
+    PRICES_MONTHLY, name="running_prices_monthly", layout=Layout("period", "month"), clustering=None
+)
 
 
 def price_mart(prices: DataFrame, *carried: str) -> DataFrame:

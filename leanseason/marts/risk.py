@@ -16,7 +16,7 @@ from leanseason.functions.numbers import clamp, mean_from_totals, relative_chang
 from leanseason.marts.core import read_indicators, read_prices
 from leanseason.marts.indicators import with_inflation_rate
 from leanseason.operators.series import preceding, trailing_mean
-from leanseason.schemas import COUNTRY_CODE, INDICATOR_VALUE, PERIOD, SCORE, Field, Table
+from leanseason.schemas import COUNTRY_CODE, INDICATOR_VALUE, PERIOD, SCORE, Clustering, Field, Table
 
 # The score's parameters. Both components reach 100 at 20%: above the baseline price, or of inflation.
 TREND_WEIGHT = Decimal("0.6")
@@ -45,6 +45,7 @@ RISK_SCORE_MONTHLY = Table(
         Field("risk_score", SCORE),
     ),
     key=("period", "country_code"),
+    clustering=Clustering(("country_code", "period")),
 )
 
 

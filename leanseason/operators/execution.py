@@ -48,12 +48,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a table in the shared folder, and read them back without their lineage.
 
-    Unlike ``DataFrame.checkpoint``, later steps read only the columns they need and know the true size.
+    Unlike ``DataFrame.checkpoint``, later steps read only the columns they need and know the true size. They may
+    run in another session, ``spark``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = new_workspace(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

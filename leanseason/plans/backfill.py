@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from leanseason.operators.execution import cached
 from leanseason.plans.ingest import PRICES, load_records
 from leanseason.plans.reports import report_rows
 from leanseason.schemas import Field, Table
-from leanseason.storage.store import Store
+from leanseason.storage.store import Store, Transaction
 
 # One row for each time a day was loaded, with the number of pages that it had by then.
 BACKFILL_BATCHES = Table(
@@ -28,13 +29,17 @@ def backfill_prices(store: Store, pages: DataFrame, loaded_at: datetime | None =
     A day's rows and its counts are committed together. After a failure, calling this again therefore
     continues with the unfinished day, and ends as an uninterrupted run would have.
     """
+
+    def load_day(day: date, page_count: int, validated: DataFrame, transaction: Transaction) -> None:
+        load = load_records(transaction, PRICES, validated, loaded_at)
+        counts = [(day, page_count, load.submitted, load.inserted)]
+        transaction.append(BACKFILL_BATCHES, report_rows(store.spark, counts, BACKFILL_BATCHES.ddl))
+
     for day, page_count in _pending_days(store, pages):
         fetched_at = F.col("fetched_at")
         on_day = (fetched_at >= start_of_day(day)) & (fetched_at < start_of_day(day + timedelta(days=1)))
-        with store.transaction() as transaction, cached(PRICES.validate(pages.where(on_day))) as validated:
-            load = load_records(transaction, PRICES, validated, loaded_at)
-            counts = [(day, page_count, load.submitted, load.inserted)]
-            transaction.append(BACKFILL_BATCHES, report_rows(store.spark, counts, BACKFILL_BATCHES.ddl))
+        with cached(PRICES.validate(pages.where(on_day))) as validated:
+            store.run(partial(load_day, day, page_count, validated))
     submitted, inserted = F.max("submitted"), F.sum("inserted")
     totals = submitted.alias("submitted"), inserted.alias("inserted"), (submitted - inserted).alias("skipped")
     return store.read(BACKFILL_BATCHES).groupBy("batch_date").agg(*totals)

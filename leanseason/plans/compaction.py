@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from leanseason.functions.dates import month_number, utc_date
 from leanseason.schemas import Table
-from leanseason.storage.store import Snapshot, Store
-from leanseason.storage.writes import compact
+from leanseason.storage.layout import period_name
+from leanseason.storage.store import Snapshot, Store, Transaction
+
+# A period needs one file for each such number of rows that it has begun.
+FILE_ROWS = 1_000_000
 
 
 def load_of() -> Column:
@@ -17,14 +20,21 @@ def load_of() -> Column:
 
 
 def compact_raw_table(store: Store, table: Table, measure: str) -> DataFrame:
-    """Rewrite every period that lies in several folders, in one commit and in the order of the table's layout.
+    """Rewrite every period that has more files than it needs, in one commit and in the order of the table's layout.
 
     Returns, per period as read back, its loads, rows, countries and total of ``measure``, and its files before and
     after. A second run finds nothing to rewrite.
     """
-    before = store.snapshot()
-    compact(store, table, max_folders=1)
-    after = store.snapshot()
+
+    def merge(transaction: Transaction) -> Transaction:
+        sizes = _file_counts(transaction, table, "files").withColumn("needed", F.ceil(F.col("rows") / FILE_ROWS))
+        # One row per period.
+        if scattered := dict(sizes.where("files > needed").select(period_name(table), "needed").collect()):
+            transaction.replace(table, transaction.read(table, scattered), scattered, most_files=scattered)
+        return transaction
+
+    after = store.run(merge)
+    before = Snapshot(store, after.base)
     parts = after.read(table).groupBy("time", load_of().alias("load"), "country_code")
     totals = parts.agg(F.count("*").alias("rows"), F.sum(measure).alias("total")).groupBy("time").agg(
         F.count_distinct("load").alias("loads"),
@@ -33,9 +43,9 @@ def compact_raw_table(store: Store, table: Table, measure: str) -> DataFrame:
         F.sum("total").cast("decimal(28,4)").alias("measure_sum"),
     )
     files = _file_counts(before, table, "files_before").join(_file_counts(after, table, "files_after"), "time")
-    return totals.join(files, "time").select(utc_date("time").alias("period"), "*").drop("time")
+    return totals.join(files, "time").select(utc_date("time").alias("period"), "*").drop("time", "rows")
 
 
 def _file_counts(snapshot: Snapshot, table: Table, name: str) -> DataFrame:
     files = snapshot.read(table).select("time", F.input_file_name().alias("file"))
-    return files.groupBy("time").agg(F.count_distinct("file").alias(name))
+    return files.groupBy("time").agg(F.count_distinct("file").alias(name), F.count("*").alias("rows"))

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.functions.dates import or_now, rolling_window, time_within, utc_date
-from leanseason.operators.execution import cached, concurrently, with_retries
-from leanseason.operators.keyed import first_per_key
+from leanseason.functions.dates import or_now, rolling_window, time_within
+from leanseason.operators.execution import cached, checkpointed, concurrently, with_retries
 from leanseason.schemas import (
     COUNTRY_CODE,
     INDICATOR_CODE,
@@ -29,7 +28,7 @@ from leanseason.sources.macro_pages import validate_macro_records
 from leanseason.sources.pages import ARRIVAL, accepted, rejected
 from leanseason.sources.price_pages import validate_price_records
 from leanseason.storage.store import Store, Transaction
-from leanseason.storage.writes import insert_new
+from leanseason.storage.writes import insert_new, new_rows
 
 log = logging.getLogger(__name__)
 
@@ -81,11 +80,15 @@ FEEDS = (PRICES, INDICATORS)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """``submitted`` counts usable records in the window, repeats included; ``rejected`` is by reason."""
+    """``submitted`` counts usable records in the window, repeats included; ``rejected`` is by reason.
+
+    A traced load also has the rows that it ``added``, each with the page and position that it came from.
+    """
 
     submitted: int
     inserted: int
     rejected: dict[str, int]
+    added: DataFrame | None = field(default=None, compare=False)
 
     @property
     def skipped(self) -> int:
@@ -111,6 +114,7 @@ def load_records(
     validated: DataFrame,
     loaded_at: datetime | None = None,
     window: tuple[date | None, date | None] = (None, None),
+    traced: bool = False,
 ) -> LoadReport:
     """Quarantine the unusable records and insert the first record of each unseen key in the window.
 
@@ -118,19 +122,22 @@ def load_records(
     should be cached.
     """
     in_window = time_within(*window)
-    period = F.when(F.col("reason").isNull() & in_window, utc_date("time").cast("string")).alias("period")
-    # One row per reason and per period.
-    tally = validated.groupBy("reason", period).agg(F.count("*").alias("records")).collect()
-    submitted = {row.period: row.records for row in tally if row.period}
-
-    firsts = first_per_key(accepted(validated).where(in_window), feed.target.key, ARRIVAL)
-    batch = firsts.withColumn("ingested_at", F.lit(or_now(loaded_at)))
-    inserted, _ = concurrently(
-        validated.sparkSession,
-        lambda: insert_new(transaction, feed.target, batch, periods=submitted.keys()),
-        lambda: insert_new(transaction, feed.quarantine, rejected(validated)),
-    )
-    report = LoadReport(sum(submitted.values()), inserted, {r.reason: r.records for r in tally if r.reason})
+    # One row per reason, and one for the usable records.
+    tally = dict(validated.where(F.col("reason").isNotNull() | in_window).groupBy("reason").count().collect())
+    submitted = tally.pop(None, 0)
+
+    def insert() -> tuple[int, DataFrame | None]:
+        new = new_rows(transaction, feed.target, accepted(validated).where(in_window), ARRIVAL)
+        added = checkpointed(new) if traced else None
+        stamped = (added if traced else new).withColumn("ingested_at", F.lit(or_now(loaded_at)))
+        return transaction.append(feed.target, stamped), added
+
+    def set_aside() -> None:
+        if tally:
+            insert_new(transaction, feed.quarantine, rejected(validated))
+
+    (inserted, added), _ = concurrently(validated.sparkSession, insert, set_aside)
+    report = LoadReport(submitted, inserted, tally, added)
     log.info(
         "%s: %d submitted, %d inserted, %d skipped; rejected: %s",
         feed.name,
@@ -149,14 +156,19 @@ def load_month(
     window = rolling_window(logical_date)
     wanted = feed.validate(pages).where(F.col("reason").isNotNull() | time_within(*window))
     needed = [name for name in wanted.columns if name in feed.target.columns + feed.quarantine.columns]
-    with store.transaction() as transaction, cached(wanted.select(*needed)) as validated:
-        fetched = accepted(validated).groupBy(*feed.fetched.key).count()
+    validated = wanted.select(*needed)
+    fetched = accepted(validated).groupBy(*feed.fetched.key).agg(F.count("*").alias("records"))
+
+    def load(transaction: Transaction) -> LoadReport:
         report, _ = concurrently(
             store.spark,
             lambda: load_records(transaction, feed, validated, loaded_at, window),
-            lambda: transaction.replace(feed.fetched, fetched.withColumnRenamed("count", "records")),
+            lambda: transaction.replace(feed.fetched, fetched),
         )
-    return report
+        return report
+
+    with cached(validated):
+        return store.run(load)
 
 
 def ingest_month(
@@ -169,12 +181,10 @@ def ingest_month(
         load = with_retries(lambda: load_month(store, feed, pages[feed], logical_date, loaded_at), RETRIES)
         return Gate(feed, load, with_retries(lambda: store.read(feed.target).where(since).count(), RETRIES))
 
-    with store.transaction() as transaction:
-        transaction.set_mark(BEGUN, logical_date.isoformat())
+    store.run(lambda transaction: transaction.set_mark(BEGUN, logical_date.isoformat()))
     gates = concurrently(store.spark, *(partial(load_and_gate, feed) for feed in pages))
     if all(gate.passed for gate in gates):
-        with store.transaction() as transaction:
-            transaction.set_mark(RELEASED, logical_date.isoformat())
+        store.run(lambda transaction: transaction.set_mark(RELEASED, logical_date.isoformat()))
     return gates
 
 
@@ -186,8 +196,8 @@ def unreleased_run(store: Store) -> str | None:
 
 def quarantine(store: Store, feed: Feed, pages: DataFrame) -> dict[str, int]:
     """Store the unusable pages and records without loading anything; return the stored counts per reason."""
-    with store.transaction() as transaction:
-        insert_new(transaction, feed.quarantine, rejected(feed.validate(pages)))
+    with cached(rejected(feed.validate(pages))) as unusable:
+        store.run(lambda transaction: insert_new(transaction, feed.quarantine, unusable))
     # One row per reason.
     counts = dict(store.read(feed.quarantine).groupBy("reason").count().collect())
     log.info("%s: quarantined %s", feed.name, counts)

@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 from leanseason.analysis.corrections import corrected_indicators
 from leanseason.defaults import LOADED_AT, LOGICAL_DATE, NOW, TODAY, for_run
 from leanseason.functions.dates import as_utc, or_now, rolling_window, shift_months, start_of_day, utc_date, within
-from leanseason.marts.core import PRICE_COLUMNS, core_indicators, core_prices, read_indicators, read_prices
-from leanseason.marts.prices import PUBLIC_COLUMNS, RUNNING_PRICES_MONTHLY
+from leanseason.marts.core import core_indicators, core_prices, read_indicators, read_prices
+from leanseason.marts.prices import PUBLIC_COLUMNS, RUNNING_PRICES_MONTHLY, price_mart
 from leanseason.marts.risk import RISK_SCORE_MONTHLY
 from leanseason.operators.execution import concurrently
 from leanseason.plans import (
     backfill,
     compaction,
+    csv_loads,
     dashboards,
     direct,
     ingest,
+    mart_scans,
     refresh,
     report_tables,
     revisions,
@@ -38,6 +40,7 @@ from leanseason.plans import (
     staged,
     sync,
     warehouse,
+    watch,
 )
 from leanseason.plans.ingest import FEEDS, INDICATORS, PRICES, Feed
 from leanseason.plans.reports import report_rows
@@ -59,8 +62,10 @@ from leanseason.schemas import (
     Table,
 )
 from leanseason.serving.marts import StoredMarts, coverage
+from leanseason.serving.routines import answer_all_countries
 from leanseason.session import new_workspace
-from leanseason.sources.landing import save_files
+from leanseason.sources.csv_splits import SPLIT_BYTES
+from leanseason.sources.landing import save_described, save_files
 from leanseason.sources.tables import read_landed, read_table, read_tables
 from leanseason.storage.store import Store, open_store
 from leanseason.storage.writes import insert_new, seed_table
@@ -143,9 +148,8 @@ def core_prices_rolling_window(
     """Import the raw prices under their constraints, and read a run's window through the core view."""
     house = _open_warehouse(spark, output)
     seed_table(house.raw, RAW_PRICES, read_table(spark, data_dir, RAW_PRICES), trusted=False)
-    house.catalog["raw"].publish_stored(RAW_PRICES, house.raw.snapshot())
-    prices = warehouse.publish_core_view(house, "core_prices", RAW_PRICES, PRICE_COLUMNS)
-    return prices.where(within("period", *rolling_window(logical_date)))
+    warehouse.publish_core_view(house, "core_prices")
+    return house.catalog["core"].read("core_prices").where(within("period", *rolling_window(logical_date)))
 
 
 def transform_warehouse(
@@ -353,6 +357,94 @@ def serve_stored_warehouse(
     return coverage(StoredMarts(spark, root), views.read("core_prices"), views.read("core_indicators"), countries)
 
 
+def monitor_loads_live(
+    spark: SparkSession,
+    data_dir: str,
+    logical_date: date = LOGICAL_DATE,
+    loaded_at: datetime | None = LOADED_AT,
+    now: datetime | None = NOW,
+    output: str | None = None,
+) -> DataFrame:
+    """Log what an open warehouse shows after its build, a staged load, the monthly loads and a rebuild of its marts."""
+    house = _open_warehouse(spark, output)
+    raw = house.raw.folder.uri
+
+    def build() -> None:
+        _seeded(house.raw, data_dir, RAW_PRICES, RAW_INDICATORS)
+        warehouse.transform(house, read_table(spark, data_dir, COUNTRIES), for_run(now, logical_date))
+
+    # The loads know only the raw layer's folder, and nothing is published again after the first stage.
+    monthly = [partial(_load_month, Store(spark, raw), data_dir, feed, logical_date, loaded_at) for feed in FEEDS]
+    stages = (
+        build,
+        lambda: load_staged_prices(spark, data_dir, raw),
+        lambda: concurrently(spark, *monthly),
+        lambda: warehouse.build_marts(house.marts, *warehouse.core_state(house)),
+    )
+    for stage in stages[watch.stages_logged(house) :]:
+        stage()
+        watch.log_stage(house)
+    return house.monitoring.read(watch.WATCH_LOG)
+
+
+def load_large_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    saved: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
+    output: str | None = None,
+) -> DataFrame:
+    """Load the CSV files in ``saved``, by default the landed ones saved as files, and return every line's outcome."""
+    store = open_store(spark, output)
+    if saved is None:
+        saved = new_workspace(spark, "downloads")
+        save_described(read_landed(spark, data_dir, PRICE_FILES).where("content IS NOT NULL"), saved, PRICE_FILES)
+    csv_loads.load_csv_folder(store, saved, split_bytes)
+    return csv_loads.lines_with_outcome(store.snapshot())
+
+
+def index_marts_by_country(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = shift_months(TODAY, -dashboards.CHART_MONTHS),
+    end: date | None = TODAY,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the three marts, and report per country how many rows a read returns and how many it has to scan."""
+    store = Store(spark, f"{output or new_workspace(spark, 'warehouse')}/marts")
+    prices, indicators = read_tables(spark, data_dir, RAW_PRICES, RAW_INDICATORS)
+    warehouse.build_marts(store, core_prices(prices), core_indicators(indicators))
+    built = store.snapshot()
+    reports = (
+        mart_scans.scans_per_country(built.read(mart), measure, start, end).select(F.lit(mart.name).alias("mart"), "*")
+        for mart, measure in mart_scans.MEASURES.items()
+    )
+    return reduce(DataFrame.union, reports)
+
+
+def serve_reads_in_sql(
+    spark: SparkSession,
+    data_dir: str,
+    prices_from: date | None = date(2022, 3, 15),
+    first_year: int | None = 2010,
+    until: date | None = date(2024, 6, 1),
+    output: str | None = None,
+    warehouse_name: str | None = None,
+) -> DataFrame:
+    """Store the three marts, publish their reads as SQL functions, and call each for every tracked country."""
+    house = _open_warehouse(spark, output, warehouse_name)
+    warehouse.build_marts(house.marts, *warehouse.core_state(house, data_dir))
+    warehouse.publish_marts(house)
+    countries = read_table(house.catalog["serving"].new_session(), data_dir, COUNTRIES)
+    return checkpointed(answer_all_countries(countries, prices_from, first_year, until), spark)
+
+
+def reconcile_served_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the serving prices with what a sync would write: missing, orphaned, outdated and current rows."""
+    prices, served = read_tables(spark, data_dir, RAW_PRICES, SERVED_PRICES)
+    return sync.reconciled_prices(price_mart(core_prices(prices)), served)
+
+
 def _seeded(store: Store, data_dir: str, *tables: Table) -> Store:
     spark = store.spark
     concurrently(spark, *(partial(seed_table, store, t, read_table(spark, data_dir, t)) for t in tables))

@@ -9,17 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.functions.dates import rolling_window, time_within
-from leanseason.operators.execution import checkpointed, concurrently
-from leanseason.operators.keyed import first_per_key
-from leanseason.operators.merge import unseen
+from leanseason.functions.dates import rolling_window
+from leanseason.operators.execution import cached, checkpointed, concurrently
 from leanseason.plans.direct import run_price_job
-from leanseason.plans.ingest import FEEDS, Feed, load_month
+from leanseason.plans.ingest import FEEDS, Feed, load_records
 from leanseason.schemas import PRICE_FILES, Table
-from leanseason.sources.landing import FROM_THE_FILE, read_saved_files
-from leanseason.sources.pages import ARRIVAL, accepted
+from leanseason.sources.landing import read_saved_files
 from leanseason.sources.price_files import picked_file_ids, price_lines
-from leanseason.storage.store import Store
+from leanseason.storage.store import Store, Transaction
 
 
 def load_folders(
@@ -34,30 +31,47 @@ def load_folders(
     Returns a row per file: its ``source`` table, ``source_id`` and ``size_bytes``, the usable records or lines it has
     (``kept``) and how many of those this run ``loaded``. Rejected records go to the quarantine tables.
     """
-    pages = (partial(_load_pages, store, feed, folders[feed.pages], logical_date, loaded_at) for feed in FEEDS)
+    pages = (partial(_load_month, store, feed, folders[feed.pages], logical_date, loaded_at) for feed in FEEDS)
     downloads = partial(_load_downloads, store, folders[PRICE_FILES], datasets)
-    return reduce(DataFrame.union, concurrently(store.spark, *pages, downloads))
+    register = reduce(DataFrame.union, concurrently(store.spark, *pages, downloads))
+    return register.toDF("source", "source_id", "size_bytes", "kept", "loaded")
 
 
-def _load_pages(store: Store, feed: Feed, folder: str, logical_date: date, loaded_at: datetime | None) -> DataFrame:
-    pages, key = checkpointed(read_saved_files(store.spark, folder, feed.pages)), feed.target.key
-    in_window = time_within(*rolling_window(logical_date))
-    stored_before = store.read(feed.target).where(in_window).hint("merge")
-    load_month(store, feed, pages, logical_date, loaded_at)
-    records = checkpointed(accepted(feed.validate(pages)).select(*key, *ARRIVAL))
-    inserted = unseen(first_per_key(records.where(in_window), key, ARRIVAL), stored_before, key)
-    return _register(feed.pages, pages, records.groupBy("page_id").count(), inserted.groupBy("page_id").count())
+def load_pages(
+    transaction: Transaction,
+    feed: Feed,
+    pages: DataFrame,
+    loaded_at: datetime | None = None,
+    window: tuple[date | None, date | None] = (None, None),
+) -> DataFrame:
+    """Load pages, parsing each once. Returns per ``page_id`` its ``size_bytes`` and what became of its records.
 
+    ``kept`` counts the usable ones, whatever the window, ``rejected`` the others, and ``inserted`` the rows added.
+    """
+    with cached(feed.validate(pages)) as validated:
+        added = load_records(transaction, feed, validated, loaded_at, window, traced=True).added
+        entries = (
+            pages.selectExpr("page_id", "octet_length(payload) AS size_bytes"),
+            validated.selectExpr("page_id", "int(reason IS NULL) AS kept", "int(reason IS NOT NULL) AS rejected"),
+            added.selectExpr("page_id", "1 AS inserted"),
+        )
+        ledger = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries).fillna(0)
+        return checkpointed(ledger.groupBy("page_id").agg(*(F.sum(name).alias(name) for name in ledger.columns[1:])))
 
-def _load_downloads(store: Store, folder: str, datasets: DataFrame) -> DataFrame:
-    files = checkpointed(read_saved_files(store.spark, folder, PRICE_FILES))
-    run_price_job(store, datasets, files)
-    kept = checkpointed(price_lines(files).groupBy("file_id").count())
-    return _register(PRICE_FILES, files, kept, kept.join(picked_file_ids(files, datasets), "file_id", "left_semi"))
+
+def _load_month(store: Store, feed: Feed, folder: str, logical_date: date, loaded_at: datetime | None) -> DataFrame:
+    pages, window = checkpointed(read_saved_files(store.spark, folder, feed.pages)), rolling_window(logical_date)
+    loaded = store.run(lambda transaction: load_pages(transaction, feed, pages, loaded_at, window))
+    return loaded.select(F.lit(feed.pages.name), "page_id", "size_bytes", "kept", "inserted")
 
 
-def _register(table: Table, files: DataFrame, kept: DataFrame, loaded: DataFrame) -> DataFrame:
-    number, _, text = FROM_THE_FILE[table]
-    sizes = files.select(number, F.octet_length(text).cast("bigint")).toDF("source_id", "size_bytes")
-    counts = kept.toDF("source_id", "kept").join(loaded.toDF("source_id", "loaded"), "source_id", "left")
-    return sizes.join(counts, "source_id", "left").fillna(0).select(F.lit(table.name).alias("source"), "*")
+def _load_downloads(store: Store, folder: str, datasets: DataFrame) -> DataFrame:
+    files = checkpointed(read_saved_files(store.spark, folder, PRICE_FILES))
+    # The price job finds the parsed lines in the cache.
+    with cached(price_lines(files)) as lines:
+        run_price_job(store, datasets, files)
+        kept = checkpointed(lines.groupBy("file_id").count())
+    loaded = kept.join(picked_file_ids(files, datasets), "file_id", "left_semi").toDF("file_id", "loaded")
+    sizes = files.select("file_id", F.octet_length("content").cast("bigint").alias("size_bytes"))
+    counts = sizes.join(kept, "file_id", "left").join(loaded, "file_id", "left").fillna(0)
+    return counts.select(F.lit(PRICE_FILES.name), "*")

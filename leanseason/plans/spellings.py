@@ -51,19 +51,25 @@ def harmonise(store: Store, raw_prices: DataFrame, markets: DataFrame) -> dict[s
     """
     spelled = checkpointed(raw_prices.groupBy(*_MARKET, "commodity").count())
     places, goods = checkpointed(_market_names(spelled, markets)), checkpointed(_commodity_names(spelled))
-    named = join_groups(join_groups(raw_prices, places, _MARKET), goods, ["commodity"])
-    # A key has one row per spelling at most.
-    rivals = Window.partitionBy("time", "country_code", "new_market", "new_commodity")
-    stays = F.row_number().over(rivals.orderBy("ingested_at", "market_name", "commodity")) == 1
-    decided = checkpointed(named.withColumn("stays", stays))
 
-    renamed = decided.withColumn("renamed", F.expr("new_market <> market_name OR new_commodity <> commodity"))
+    def with_new_names(rows: DataFrame) -> DataFrame:
+        return join_groups(join_groups(rows, places, _MARKET), goods, ["commodity"])
+
+    # Rows can collide only in a series that has rival spellings, where a key has one row per spelling at most.
+    series = ["country_code", "new_market", "new_commodity"]
+    contested = with_new_names(spelled).groupBy(*series).agg(F.count("*").alias("rivals")).where("rivals > 1")
+    named = join_groups(with_new_names(raw_prices), contested, series, "left")
+    order = Window.partitionBy("time", *series).orderBy("ingested_at", "market_name", "commodity")
+    decided = checkpointed(named.where("rivals IS NOT NULL").withColumn("stays", F.row_number().over(order) == 1))
+
+    staying = named.where("rivals IS NULL").union(decided.where("stays").drop("stays"))
+    renamed = staying.withColumn("renamed", F.expr("new_market <> market_name OR new_commodity <> commodity"))
     new_names = {"market_name": F.col("new_market"), "commodity": F.col("new_commodity")}
     spellings = places.selectExpr("'market'", *_MARKET, "new_market").union(
         goods.selectExpr("'commodity'", "NULL", "commodity", "new_commodity")
     )
     tables = {
-        HARMONISED_PRICES: renamed.where("stays").withColumns(new_names),
+        HARMONISED_PRICES: renamed.withColumns(new_names),
         REPLACED_SPELLINGS: spellings.toDF(*REPLACED_SPELLINGS.columns).where("spelling <> replacement"),
         UNMATCHED_MARKETS: places.where("market_id IS NULL"),
         COLLIDED_PRICES: decided.where("NOT stays"),

@@ -4,6 +4,7 @@ from leanseason.analysis.sql import corrected_indicators
 from leanseason.marts.sql import (
     INDICATORS,
     LATEST_MACRO_RECORDS,
+    LEVELLED_RISK,
     MACRO_INDICATORS_ANNUAL,
     PRICES,
     PRICES_MONTHLY,
@@ -20,10 +21,12 @@ from leanseason.marts.sql import (
 )
 from leanseason.quality.sql import NULL_RATES, RECENT_SCORE_COVERAGE, ROW_COUNTS, SOURCE_FRESHNESS
 from leanseason.sources.sql import (
+    ALL_PRICE_LINES,
     PARSE_MACRO_PAGES,
     PARSE_PRICE_CSV,
     PARSE_PRICE_PAGES,
     PICK_CSV_RESOURCE,
+    USABLE_PRICE_LINES,
     USABLE_PRICE_RECORDS,
 )
 
@@ -198,17 +201,33 @@ def _rounded_mean(price: str) -> str:
     return f"({rounded(units(f'sum({price})'), f'10000 * count({price})', 4)})::DECIMAL(12, 4)"
 
 
+_SYNCED_PRICES = f"""
+    SELECT {_SERVING_KEY}, unit, currency, {_rounded_mean("price_local")} AS avg_price_local,
+        {_rounded_mean("price_usd")} AS avg_price_usd, count(DISTINCT market_name)::INT AS market_count,
+        (count(*) - count(price_local))::INT AS null_price_count
+    FROM {PRICES} GROUP BY {_SERVING_KEY}, unit, currency
+    QUALIFY row_number() OVER (PARTITION BY {_SERVING_KEY} ORDER BY market_count DESC, unit, currency) = 1
+"""
+
 SYNC_MARTS = f"""
-    WITH synced AS (
-        SELECT {_SERVING_KEY}, unit, currency, {_rounded_mean("price_local")} AS avg_price_local,
-            {_rounded_mean("price_usd")} AS avg_price_usd, count(DISTINCT market_name)::INT AS market_count,
-            (count(*) - count(price_local))::INT AS null_price_count
-        FROM {PRICES} GROUP BY {_SERVING_KEY}, unit, currency
-        QUALIFY row_number() OVER (PARTITION BY {_SERVING_KEY} ORDER BY market_count DESC, unit, currency) = 1
-    )
+    WITH synced AS ({_SYNCED_PRICES})
     SELECT * FROM synced UNION ALL SELECT * FROM served_prices ANTI JOIN synced USING ({_SERVING_KEY})
 """
 
+_DIFFERENCES = ", ".join(
+    f"if(shown.{name} IS DISTINCT FROM due.{name}, '{name}', NULL)"
+    for name in ("unit", "currency", "avg_price_local", "avg_price_usd", "market_count", "null_price_count")
+)
+
+RECONCILE_SERVED_PRICES = f"""
+    SELECT {_SERVING_KEY},
+        CASE WHEN shown.unit IS NULL THEN 'missing' WHEN due.unit IS NULL THEN 'orphan'
+            WHEN coalesce({_DIFFERENCES}) IS NULL THEN 'current' ELSE 'outdated' END AS status,
+        [name FOR name IN [{_DIFFERENCES}] IF name IS NOT NULL AND status = 'outdated'] AS differing_columns,
+        shown.avg_price_local AS served_price, due.avg_price_local AS warehouse_price
+    FROM ({_SYNCED_PRICES}) AS due FULL JOIN served_prices AS shown USING ({_SERVING_KEY})
+"""
+
 REFRESH_PRICE_MART_INCREMENTALLY = f"""
     SELECT * EXCLUDE (last_ingested_at) FROM ({PRICES_MONTHLY}) JOIN (
         SELECT {_SERVING_KEY}, unit, currency,
@@ -218,8 +237,10 @@ REFRESH_PRICE_MART_INCREMENTALLY = f"""
     ) USING ({_SERVING_KEY}, unit, currency)
 """
 
-LOAD_STAGED_PRICES = f"""
-    WITH staged AS (SELECT * REPLACE ({utc("time")} AS time) FROM staged_prices), batches AS (
+_STAGED_BATCHES = f"""
+    WITH staged AS (
+        SELECT * REPLACE ({utc("time")} AS time, {utc("ingested_at")} AS ingested_at) FROM staged_prices
+    ), batches AS (
         SELECT batch_id, count(*) AS submitted, count(*) FILTER ((
             time = date_trunc('month', time) AND length(country_code) <= 3 AND length(market_name) <= 100
             AND length(commodity) <= 100 AND length(unit) <= 50 AND length(currency) <= 3 AND ingested_at IS NOT NULL
@@ -227,9 +248,15 @@ LOAD_STAGED_PRICES = f"""
         ) IS NOT true) AS faulty
         FROM staged GROUP BY batch_id
     ), added AS (
-        SELECT batch_id FROM staged JOIN batches USING (batch_id) ANTI JOIN ({STORED_PRICES}) USING ({PRICE_KEY})
+        SELECT staged.* FROM staged JOIN batches USING (batch_id) ANTI JOIN ({STORED_PRICES}) USING ({PRICE_KEY})
         WHERE faulty = 0 QUALIFY row_number() OVER (PARTITION BY {PRICE_KEY} ORDER BY batch_id, row_id) = 1
     )
+"""
+
+ADDED_STAGED_PRICES = f"{_STAGED_BATCHES} SELECT * EXCLUDE (row_id, batch_id) FROM added"
+
+LOAD_STAGED_PRICES = f"""
+    {_STAGED_BATCHES}
     SELECT batch_id, if(faulty > 0, 'refused', 'committed') AS status, submitted, faulty, coalesce(n, 0) AS inserted,
         if(faulty > 0, 0, submitted - inserted) AS skipped
     FROM batches LEFT JOIN (SELECT batch_id, count(*) AS n FROM added GROUP BY batch_id) USING (batch_id)
@@ -331,3 +358,71 @@ SERVE_STORED_WAREHOUSE = f"""
     ) cp USING (country_code)
     LEFT JOIN (SELECT country_code, count(*) AS n FROM {INDICATORS} GROUP BY ALL) ci USING (country_code)
 """
+
+
+def _watched(stage: int, loaded: int, built: int) -> str:
+    """What a reader sees while the raw tables stand as after one stage, and the marts as built after another."""
+    sources = (
+        ("prices", "price_local", "period, country_code, commodity, unit, currency"),
+        ("indicators", "value", INDICATOR_KEY),
+    )
+    return " UNION ALL ".join(
+        f"""
+        SELECT {stage} AS stage, '{source}' AS source, count(*) AS raw_rows, count(*) AS core_rows,
+            count(*) AS total_rows, max(ingested_at) AS last_ingested_at, count(*) - count({measure}) AS null_count,
+            count(DISTINCT (period, country_code)) AS country_periods,
+            (SELECT count(DISTINCT ({grain})) FROM {source}_{built}) AS mart_rows,
+            (SELECT count(*) FROM ({risk_scores(f"prices_{built}", f"indicators_{built}")})) AS risk_rows
+        FROM {source}_{loaded}
+        """
+        for source, measure, grain in sources
+    )
+
+
+MONITOR_LOADS_LIVE = f"""
+    WITH with_staged AS ({STORED_PRICES} UNION ALL SELECT * FROM ({ADDED_STAGED_PRICES})),
+    prices_0 AS {_with_period(STORED_PRICES)}, prices_1 AS {_with_period("FROM with_staged")},
+    prices_2 AS {_with_period(_loaded(_SUBMITTED_PRICES, "FROM with_staged", PRICE_KEY))},
+    indicators_0 AS {_with_period(STORED_INDICATORS)}, indicators_1 AS (FROM indicators_0),
+    indicators_2 AS {_with_period(INGEST_MACRO_MONTHLY)}
+    {_watched(0, 0, 0)} UNION ALL {_watched(1, 1, 0)} UNION ALL {_watched(2, 2, 0)} UNION ALL {_watched(3, 2, 2)}
+"""
+
+LOAD_LARGE_CSV_FILES = f"""
+    SELECT file_id, line_no - 2 AS position, line.country_code,
+        CASE WHEN kept.period IS NOT NULL THEN 'kept'
+            WHEN (year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12) IS NOT true THEN 'bad_date'
+            WHEN year < 2020 THEN 'too_old' WHEN '' IN (line.commodity, line.market_name) THEN 'missing_field'
+            ELSE 'bad_number' END AS outcome,
+        kept.period, kept.commodity, kept.market_name, kept.unit, kept.currency, kept.price_local
+    FROM ({ALL_PRICE_LINES}) AS line LEFT JOIN ({USABLE_PRICE_LINES}) AS kept USING (file_id, line_no)
+"""
+
+# The report on the stored marts without the rows that reads scan, which depend on the files.
+MART_ROWS_PER_COUNTRY = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS mart, country_code, count(*) AS row_count,
+        count(*) FILTER (period BETWEEN DATE '2022-12-08' AND DATE '2024-12-08') AS range_rows,
+        sum({measure})::DOUBLE AS measure_sum
+    FROM ({mart}) GROUP BY country_code
+    """
+    for name, mart, measure in (
+        ("prices_monthly", PRICES_MONTHLY, "avg_price_local"),
+        ("macro_indicators_annual", MACRO_INDICATORS_ANNUAL, "indicator_value"),
+        ("risk_score_monthly", RISK_SCORE_MONTHLY, "risk_score"),
+    )
+)
+
+SERVE_READS_IN_SQL = f"""
+    SELECT * FROM (
+        SELECT 'prices' AS read_name, country_code, period, commodity AS label, unit, currency,
+            avg_price_local AS value, avg_price_usd AS detail
+        FROM ({PRICES_MONTHLY}) WHERE period BETWEEN DATE '2022-03-15' AND DATE '2024-06-01'
+        UNION ALL
+        SELECT 'indicators', country_code, period, indicator_code, '', '', indicator_value, yoy_change_pct
+        FROM ({MACRO_INDICATORS_ANNUAL}) WHERE year(period) >= 2010
+        UNION ALL
+        SELECT 'risk', country_code, period, risk_level, '', '', risk_score, price_trend_score
+        FROM ({LEVELLED_RISK}) WHERE period <= DATE '2024-06-01'
+    ) SEMI JOIN countries USING (country_code)
+"""

@@ -2,41 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.operators.constraints import column_faults, layout_faults, range_faults
-from leanseason.operators.execution import checkpointed
+from leanseason.operators.execution import checkpointed, concurrently
 from leanseason.operators.groups import join_groups
-from leanseason.operators.keyed import first_per_key
-from leanseason.operators.merge import unseen
 from leanseason.schemas import RAW_PRICES, Field, Table
-from leanseason.storage.layout import periods_in
-from leanseason.storage.store import Store
+from leanseason.storage.store import Store, Transaction
+from leanseason.storage.writes import insert_new, new_rows
 
 FAULTY_ROWS = Table(
     "faulty_staged_prices",
     (Field("row_id", "bigint"), Field("batch_id", "bigint"), Field("constraints", "array<string>")),
-    key=("row_id",),
+    key=("batch_id", "row_id"),
 )
 
 
 def load_batches(store: Store, staged: DataFrame) -> DataFrame:
     """Insert the first row of each unseen key from the batches without a faulty row, and account for every batch.
 
-    A repeated key or a null price is no fault. The faulty rows go to ``FAULTY_ROWS`` in the same commit.
+    A repeated key or a null price is no fault. The faulty rows are added to ``FAULTY_ROWS`` in the same commit.
     """
-    faults = column_faults(RAW_PRICES) | range_faults(RAW_PRICES) | layout_faults(RAW_PRICES)
-    broken = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
-    checked, is_faulty = staged.withColumn("constraints", broken), F.size("constraints") > 0
-    tallies = F.count("*").alias("submitted"), F.count_if(is_faulty).alias("faulty")
-    batches = checkpointed(checked.groupBy("batch_id").agg(*tallies))
-    sound = join_groups(staged, batches.where("faulty = 0").select("batch_id"), ["batch_id"])
-    with store.transaction() as transaction:
-        stored = transaction.read(RAW_PRICES, periods_in(sound, RAW_PRICES)).hint("merge")
-        new = checkpointed(unseen(first_per_key(sound, RAW_PRICES.key, ["batch_id", "row_id"]), stored, RAW_PRICES.key))
-        transaction.append(RAW_PRICES, new)
-        transaction.replace(FAULTY_ROWS, checked.where(is_faulty))
+    batches = tally_batches(staged)
+    sound = sound_rows(staged, batches)
+    faulty = staged.withColumn("constraints", _broken_constraints()).where("size(constraints) > 0")
+
+    def load(transaction: Transaction) -> DataFrame:
+        added = checkpointed(new_rows(transaction, RAW_PRICES, sound, ["batch_id", "row_id"]))
+        concurrently(
+            store.spark,
+            lambda: transaction.append(RAW_PRICES, added),
+            lambda: insert_new(transaction, FAULTY_ROWS, faulty),
+        )
+        return added
+
+    new = store.run(load)
     return batches.join(new.groupBy("batch_id").count(), "batch_id", "left").selectExpr(
         "batch_id",
         "if(faulty > 0, 'refused', 'committed') AS status",
@@ -45,3 +46,19 @@ def load_batches(store: Store, staged: DataFrame) -> DataFrame:
         "coalesce(count, 0) AS inserted",
         "if(faulty > 0, 0, submitted - coalesce(count, 0)) AS skipped",
     )
+
+
+def tally_batches(staged: DataFrame) -> DataFrame:
+    """A stored table of each batch's ``submitted`` and ``faulty`` rows."""
+    tallies = F.count("*").alias("submitted"), F.count_if(F.size(_broken_constraints()) > 0).alias("faulty")
+    return checkpointed(staged.groupBy("batch_id").agg(*tallies))
+
+
+def sound_rows(staged: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows of the tallied batches that have no faulty one."""
+    return join_groups(staged, batches.where("faulty = 0").select("batch_id"), ["batch_id"])
+
+
+def _broken_constraints() -> Column:
+    faults = column_faults(RAW_PRICES) | range_faults(RAW_PRICES) | layout_faults(RAW_PRICES)
+    return F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))

@@ -1,4 +1,4 @@
-"""Copying the warehouse marts into the serving tables."""
+"""Copying the warehouse marts into the serving tables, and finding where the two disagree."""
 
 from __future__ import annotations
 
@@ -41,6 +41,31 @@ def serving_prices(mart: DataFrame) -> DataFrame:
     return first_per_key(rows, SERVED_PRICES.key, [-F.col("market_count"), "unit", "currency"])
 
 
+def reconciled_prices(mart: DataFrame, served: DataFrame) -> DataFrame:
+    """Every key of the price mart or the serving table, with its ``status`` and each side's mean local price.
+
+    A key is ``missing`` from serving, an ``orphan`` that no sync removes, ``outdated`` in its ``differing_columns``, or
+    ``current``. Null equals only null.
+    """
+    key = list(SERVED_PRICES.key)
+    others = [name for name in SERVED_PRICES.columns if name not in key]
+    due, shown = F.col("due"), F.col("shown")
+    both = serving_prices(mart).select(*key, F.struct(*others).alias("due")).join(
+        served.select(*key, F.struct(*others).alias("shown")), key, "full"
+    )
+    is_paired = due.isNotNull() & shown.isNotNull()
+    differing = F.array(*(F.when(is_paired & ~due[name].eqNullSafe(shown[name]), name) for name in others))
+    status = (
+        F.when(shown.isNull(), "missing")
+        .when(due.isNull(), "orphan")
+        .when(F.size("differing_columns") > 0, "outdated")
+        .otherwise("current")
+    )
+    prices = shown.avg_price_local.alias("served_price"), due.avg_price_local.alias("warehouse_price")
+    compared = both.withColumn("differing_columns", F.array_compact(differing))
+    return compared.select(*key, status.alias("status"), "differing_columns", *prices)
+
+
 def serving_indicators(mart: DataFrame) -> DataFrame:
     """A change too large for the serving column is served as unknown."""
     change = SERVED_INDICATORS.field("yoy_change_pct")

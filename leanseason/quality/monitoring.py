@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leanseason.functions.bands import null_rate_band
+from leanseason.functions.bands import band_sql, null_rate_band
 from leanseason.functions.dates import instant_sql, next_run_sql, utc_date_sql
 
 # A monthly source is late after this many days without a load, and broken after that many.
@@ -40,6 +40,11 @@ SOURCES = (
 )
 
 
+def age_band_sql(hours: str) -> str:
+    """SQL for the colour of a source's age. One that was never loaded has no age, and is red."""
+    return f"coalesce({band_sql(hours, (ORANGE_FROM_HOURS, RED_FROM_HOURS), ('green', 'orange', 'red'))}, 'red')"
+
+
 def freshness_view(now: datetime | None) -> str:
     """Last load, age, size and status per raw table, as of ``now`` or else of the moment of reading."""
     clock = "current_timestamp()" if now is None else instant_sql(now)
@@ -57,8 +62,7 @@ def freshness_view(now: datetime | None) -> str:
             CAST(exact_hours AS DECIMAL(12, 1)) AS age_hours,
             CASE WHEN exact_hours <= 24 * {WARN_AFTER_DAYS} THEN 'pass'
                  WHEN exact_hours <= 24 * {ERROR_AFTER_DAYS} THEN 'warn' ELSE 'error' END AS status,
-            CASE WHEN round(exact_hours, 1) < {ORANGE_FROM_HOURS} THEN 'green'
-                 WHEN round(exact_hours, 1) < {RED_FROM_HOURS} THEN 'orange' ELSE 'red' END AS age_band,
+            {age_band_sql("round(exact_hours, 1)")} AS age_band,
             {next_run_sql(clock)} AS next_run,
             datediff({utc_date_sql(next_run_sql(clock))}, {utc_date_sql(clock)}) AS days_until
         FROM aged

@@ -31,6 +31,17 @@ class Layout:
     order: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class Clustering:
+    """All files sorted as one by ``order`` and cut into small blocks, for a table that is replaced in full.
+
+    A filter on the leading columns skips most blocks. Bloom filters do the same for a value of one of the ``lookups``.
+    """
+
+    order: tuple[str, ...]
+    lookups: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's columns, the ``key`` that no two of its rows share, and how a store lays it out."""
@@ -39,6 +50,7 @@ class Table:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     layout: Layout | None = None
+    clustering: Clustering | None = None
 
     @property
     def columns(self) -> list[str]:

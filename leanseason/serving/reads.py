@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -50,10 +50,16 @@ def macro_indicators(
     if end_year is not None and end_year > MAX_END_YEAR:
         raise InvalidRead(f"end_year must be at most {MAX_END_YEAR}")
     require_tracked(countries, country)
-    chosen = mart.where((F.col("country_code") == country) & within(F.year("period"), start_year, end_year))
+    # Unlike a filter on the period's year, one on the period itself reaches the scan.
+    nearby = mart.where(within("period", _nearest_new_year(start_year), _nearest_new_year(end_year)))
+    chosen = nearby.where((F.col("country_code") == country) & within(F.year("period"), start_year, end_year))
     return chosen.select(*SERVED_INDICATORS.columns).orderBy(F.desc("period"), "indicator_code")
 
 
+def _nearest_new_year(year: int | None) -> date | None:
+    return None if year is None else date(min(max(year, MINYEAR), MAXYEAR), 1, 1)
+
+
 def risk_scores(
     mart: DataFrame, countries: DataFrame, country: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:

@@ -6,23 +6,39 @@ A file is named by its arrival number, and folders named ``column=value`` say wh
     indicator_code=SP.POP/indicator_name=People/fetch_id=8/page_no=1/1002.json  an indicator page
     country_code=XAB/url=https%3A%2F%2Fexample.org%2Fprices.csv/1003.csv        a price file
 
-Or the files lie side by side, and a Parquet table ``_index`` next to them holds the other columns of each. That
-suits long urls and very many files, since nothing has to be listed. Tasks open those files through ``pyarrow.fs``.
+What is too long for a folder's name goes into a *description* beside the file: ``1003.meta`` holds a JSON object with
+the other columns. A fetcher saves that first, and gives a file its name only once it is complete. All other names are
+ignored, as is whatever lies in a folder that starts with a dot or an underscore.
+
+Or a finished set of files lies side by side, and a Parquet table ``_index`` next to them holds the other columns of
+each, so that nothing has to be listed. Tasks list and open the files through ``pyarrow.fs``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leanseason.operators.execution import portable, spread
-from leanseason.schemas import MACRO_PAGES, PRICE_FILES, PRICE_PAGES, Table
+from leanseason.schemas import MACRO_PAGES, PRICE_FILES, PRICE_PAGES, Field, Table
 from leanseason.storage.files import Folder
+from leanseason.storage.task_files import file_system
+
+# A saved file as tasks read it. Its path is relative to the fetcher's folder.
+FILE_COLUMNS = "number bigint, path string, size_bytes bigint, modified_us bigint, description binary, bytes binary"
+_FILE_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+_FILE_SCHEMA = pa.schema((name, _FILE_TYPES[kind]) for name, kind in map(str.split, FILE_COLUMNS.split(",")))
 
+_SAVED_NAME = re.compile(r"(-?[0-9]+)\.(?!meta\Z)[A-Za-z]+")
+_FILES_PER_FOLDER = 1000
+_FILES_PER_BATCH = 64
 _INDEX = "_index/files"
 
 # The columns that come from a file's name, modification time and text.
@@ -34,15 +50,54 @@ FROM_THE_FILE = {
 
 
 def read_saved_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The files under ``path`` as rows of the price page, indicator page or price file table."""
-    number, saved_at, text = FROM_THE_FILE[table]
+    """The files under ``path``, empty ones included, as rows of the price page, indicator page or price file table."""
     if (folder := Folder(spark, path)).exists(_INDEX):
         return _read_indexed(spark, folder.uri, table)
-    read = ", ".join(f"{f.name} {f.type}" for f in table.fields if f.name not in (number, saved_at))
-    files = spark.read.schema(read).option("wholetext", True).format("text").load(path)
-    stem = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
-    described = files.withColumns({number: stem, saved_at: F.col("_metadata.file_modification_time")})
-    return described.select(*table.columns)
+    return as_landed(_walked(spark, folder.uri, with_content=True), table).select(*table.columns)
+
+
+def list_saved_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The same rows with ``path`` and ``size_bytes`` in place of the text, for files too large for a row."""
+    (number, _, text), folder = FROM_THE_FILE[table], Folder(spark, path)
+    listed = as_landed(_walked(spark, folder.uri, with_content=False), table).drop(text)
+    if folder.exists(_INDEX):
+        return _read_index(spark, folder.uri, table).join(listed.select(number, "path", "size_bytes"), number)
+    return listed
+
+
+def as_landed(files: DataFrame, table: Table) -> DataFrame:
+    """Turn ``FILE_COLUMNS`` into a landed table's columns, followed by ``path`` and ``size_bytes``."""
+    number, saved_at, text = FROM_THE_FILE[table]
+
+    def asked_for(field: Field) -> Column:
+        level = F.nullif(F.regexp_extract("path", f"(?:^|/){field.name}=([^/]*)/", 1), F.lit(""))
+        unescaped = F.try_url_decode(F.replace(level, F.lit("+"), F.lit("%2B")))
+        return F.coalesce(F.col("description")[field.name], unescaped, level).cast(field.type)
+
+    columns = {field.name: asked_for(field) for field in table.fields}
+    columns[saved_at] = F.coalesce(columns[saved_at], F.timestamp_micros("modified_us"))
+    columns |= {number: F.col("number"), text: F.col("bytes").cast("string")}
+    described = files.withColumn("description", F.from_json(F.col("description").cast("string"), "map<string, string>"))
+    return described.select(*(column.alias(name) for name, column in columns.items()), "path", "size_bytes")
+
+
+def save_described(rows: DataFrame, path: str, table: Table) -> None:
+    """Add each row to a folder as a fetcher would: its description and its text. Null gives an empty file."""
+    (number, _, text), uri, suffix = FROM_THE_FILE[table], Folder(rows.sparkSession, path).uri, _suffix(table)
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(uri)
+        for batch in batches:
+            for name, *contents in zip(batch[0].to_pylist(), batch[1], batch[2]):
+                system.create_dir(folder := f"{root}/{name // _FILES_PER_FOLDER}")
+                for ending, content in zip((".meta", suffix), contents):
+                    with system.open_output_stream(f"{folder}/{name}{ending}") as stream:
+                        stream.write(content.as_buffer())
+        yield from ()
+
+    exact_time = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    files = rows.select(number, F.to_json(F.struct(*_index_of(table).columns), exact_time), F.coalesce(text, F.lit("")))
+    files.toDF("name", "description", "text").mapInArrow(save, "name bigint").write.save(format="noop", mode="append")
 
 
 def save_files(rows: DataFrame, path: str, table: Table) -> None:
@@ -50,7 +105,7 @@ def save_files(rows: DataFrame, path: str, table: Table) -> None:
     (number, _, text), uri, suffix = FROM_THE_FILE[table], Folder(rows.sparkSession, path).uri, _suffix(table)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = _file_system(uri)
+        system, folder = file_system(uri)
         system.create_dir(folder)
         for batch in batches:
             for name, content in zip(batch[number].to_pylist(), batch[text]):
@@ -66,7 +121,7 @@ def _read_indexed(spark: SparkSession, uri: str, table: Table) -> DataFrame:
     (number, _, text), suffix = FROM_THE_FILE[table], _suffix(table)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = _file_system(uri)
+        system, folder = file_system(uri)
         for entries in (batch.slice(first, 64) for batch in batches for first in range(0, len(batch), 64)):
             contents = []
             for name in entries[number].to_pylist():
@@ -74,11 +129,14 @@ def _read_indexed(spark: SparkSession, uri: str, table: Table) -> DataFrame:
                     contents.append(stream.read())
             yield entries.append_column(text, pa.array(contents, pa.binary()))
 
-    index = spread(spark.read.schema(_index_of(table).ddl).parquet(f"{uri}/{_INDEX}"))
-    files = index.mapInArrow(read, f"{_index_of(table).ddl}, {text} binary")
+    files = spread(_read_index(spark, uri, table)).mapInArrow(read, f"{_index_of(table).ddl}, {text} binary")
     return files.withColumn(text, F.col(text).cast("string")).select(*table.columns)
 
 
+def _read_index(spark: SparkSession, uri: str, table: Table) -> DataFrame:
+    return spark.read.schema(_index_of(table).ddl).parquet(f"{uri}/{_INDEX}")
+
+
 def _index_of(table: Table) -> Table:
     return table.only(*(name for name in table.columns if name != FROM_THE_FILE[table][2]))
 
@@ -87,7 +145,65 @@ def _suffix(table: Table) -> str:
     return ".csv" if table == PRICE_FILES else ".json"
 
 
+def _walked(spark: SparkSession, uri: str, with_content: bool) -> DataFrame:
+    """``FILE_COLUMNS`` of a folder. Its subfolders are dealt out to be listed, and their files again to be read."""
+
+    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(uri)
+        entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        yield _paths(entry for entry in entries if _is_saved(entry) or not (entry.is_file or _is_hidden(entry, root)))
+
+    def beneath(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = file_system(uri)
+        for batch in batches:
+            yield batch.filter(batch["is_file"])
+            yield from (_paths(saved_under(system, top["path"])) for top in batch.to_pylist() if not top["is_file"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return read_files(uri, (path for batch in batches for path in batch["path"].to_pylist()), with_content)
+
+    tasks, entry = int(spark.conf.get("spark.sql.shuffle.partitions")), "path string, is_file boolean"
+    top = spark.range(1, numPartitions=1).mapInArrow(top_level, entry).repartition(tasks, "path")
+    return top.mapInArrow(beneath, entry).repartition(tasks, "path").mapInArrow(read, FILE_COLUMNS)
+
+
 @portable
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, path = uri.partition(":")
-    return (fs.LocalFileSystem(), path) if scheme == "file" else fs.FileSystem.from_uri(uri)
+def saved_under(system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    """The saved files at any depth of a folder; none if it does not exist yet."""
+    entries = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+    return [entry for entry in entries if _is_saved(entry) and not _is_hidden(entry, folder)]
+
+
+def arrival_number(file: fs.FileInfo) -> int:
+    return int(_SAVED_NAME.fullmatch(file.base_name)[1])
+
+
+def read_files(uri: str, paths: Iterable[str], with_content: bool = True) -> Iterator[pa.RecordBatch]:
+    """``FILE_COLUMNS`` of some files in the folder at ``uri``, inside a task."""
+    system, root = file_system(uri)
+
+    def content(path: str) -> bytes:
+        with system.open_input_file(path) as stream:
+            return stream.read()
+
+    def row(file: fs.FileInfo) -> dict:
+        values = {"number": arrival_number(file), "path": file.path.removeprefix(f"{root}/"), "size_bytes": file.size}
+        with suppress(FileNotFoundError):
+            values["description"] = content(f"{file.path.rpartition('.')[0]}.meta")
+        return values | {"modified_us": file.mtime_ns // 1000, "bytes": content(file.path) if with_content else None}
+
+    for some in batched(paths, _FILES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist([row(file) for file in system.get_file_info(list(some))], _FILE_SCHEMA)
+
+
+def _is_saved(entry: fs.FileInfo) -> bool:
+    return entry.is_file and _SAVED_NAME.fullmatch(entry.base_name) is not None
+
+
+def _is_hidden(entry: fs.FileInfo, folder: str) -> bool:
+    return any(name.startswith((".", "_")) for name in entry.path.removeprefix(folder).split("/"))
+
+
+def _paths(entries: Iterable[fs.FileInfo]) -> pa.RecordBatch:
+    rows = [{"path": entry.path, "is_file": entry.is_file} for entry in entries]
+    return pa.RecordBatch.from_pylist(rows, pa.schema({"path": pa.string(), "is_file": pa.bool_()}))

@@ -53,7 +53,8 @@ def validate_macro_records(pages: DataFrame) -> DataFrame:
 
 def _parts() -> Column:
     """A page's top-level elements: its metadata, and then its list of records."""
-    return F.transform(F.array(json_text.parse_document("payload")), lambda page: json_text.elements(page))[0]
+    document = json_text.parse_document("payload", wanted="[")
+    return F.transform(F.array(document), lambda page: json_text.elements(page))[0]
 
 
 def _records(parts: Column) -> Column:

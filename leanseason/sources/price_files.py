@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leanseason.functions.csv_text import first_non_empty, split_cells, split_records, strip
 from leanseason.operators.execution import select_once
 from leanseason.schemas import PRICE
+from leanseason.sources.pages import any_empty
 
 FIRST_YEAR = 2020
 DEFAULT_CURRENCY = "XOF"
@@ -27,6 +28,8 @@ HEADERS = {
 # The order in which lines were downloaded.
 LINE_ORDER = ("file_id", "line_no")
 
+_VALUES = ("commodity", "market_name", "unit", "currency", "price_local")
+
 # A finite number without thousands separators.
 _NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\z"
 
@@ -56,44 +59,60 @@ def price_lines(files: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     A line needs a month from ``first_year`` on, a commodity, a market and a price. Tag lines, footers
     and files that are no CSV at all drop out by the same rule.
     """
+    split = select_once(files, "file_id", "country_code", records=split_records(F.col("content")))
+    usable = _judged(split, first_year).where(F.col("reason").isNull())
+    return usable.select(*LINE_ORDER, "period", "country_code", *_VALUES)
+
+
+def judged_lines(pieces: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Every line of the pieces that ``csv_splits`` reads, with its ``position`` from 0 and the values that it holds.
+
+    One that :func:`price_lines` would drop has a ``reason``, and its ``raw_text``.
+    """
+    return _judged(pieces, first_year).select(
+        "file_id",
+        (F.col("lines_before") + F.col("line_no") - 1).alias("position"),
+        *("country_code", "period", *_VALUES, "reason"),
+        F.when(F.col("reason").isNotNull(), F.col("record")).alias("raw_text"),
+    )
+
+
+def _judged(pieces: DataFrame, first_year: int) -> DataFrame:
+    """One row per line after the header among each row's ``records``, typed, with the first fault that it has."""
+    carried = [name for name in pieces.columns if name != "records"]
     typed = select_once(
-        _cells(files),
-        *LINE_ORDER,
-        "country_code",
+        _cells(pieces, carried),
+        *(*carried, "line_no", "record"),
         year=_date_part(1, 4, "year"),
         month=_date_part(6, 2, "month"),
         commodity=strip(F.col("commodity")),
         market_name=strip(F.col("market_name")),
         unit=strip(F.col("unit")),
         currency=strip(first_non_empty(F.col("currency"), default=DEFAULT_CURRENCY)),
+        written_price=strip(F.col("price")),
         price_local=_price(strip(F.col("price"))),
     )
-    usable = typed.where(
-        F.col("year").between(first_year, 9999)
-        & F.col("month").between(1, 12)
-        & (F.col("commodity") != "")
-        & (F.col("market_name") != "")
-        & F.col("price_local").isNotNull()
-    )
-    period = F.make_date("year", "month", F.lit(1)).alias("period")
-    return usable.select(
-        *LINE_ORDER, period, "country_code", "commodity", "market_name", "unit", "currency", "price_local"
+    is_dated = F.coalesce(F.col("year").between(1, 9999) & F.col("month").between(1, 12), F.lit(False))
+    reason = (
+        F.when(~is_dated, F.when(F.col("record").isNull(), "too_long").otherwise("bad_date"))
+        .when(F.col("year") < first_year, "too_old")
+        .when(any_empty("commodity", "market_name", "written_price"), "missing_field")
+        .when(F.col("price_local").isNull(), "bad_number")
     )
+    return typed.withColumns({"reason": reason, "period": F.when(is_dated, F.make_date("year", "month", F.lit(1)))})
 
 
-def _cells(files: DataFrame) -> DataFrame:
+def _cells(pieces: DataFrame, carried: list[str]) -> DataFrame:
     """One row per data line with the text of each column in ``HEADERS``, empty where a file lacks it."""
-    file = ["file_id", "country_code"]
-    split = select_once(files, *file, records=split_records(F.col("content")))
-    headed = split.withColumn("header", split_cells(F.get("records", 0)))
+    headed = pieces.withColumn("header", split_cells(F.get("records", 0)))
     places = {f"at_{name}": _header_index(name) for dialects in HEADERS.values() for name in dialects}
-    located = select_once(headed, *file, "records", **places)
+    located = select_once(headed, *carried, "records", **places)
     lines = located.select("*", F.posexplode("records").alias("line_no", "record")).where("line_no > 0")
     texts = {
         column: first_non_empty(*(F.get("cells", f"at_{name}") for name in dialects))
         for column, dialects in HEADERS.items()
     }
-    return select_once(lines.withColumn("cells", split_cells(F.col("record"))), *file, "line_no", **texts)
+    return select_once(lines.withColumn("cells", split_cells(F.col("record"))), *carried, "line_no", "record", **texts)
 
 
 def _header_index(name: str) -> Column:

@@ -23,7 +23,7 @@ def validate_price_records(pages: DataFrame) -> DataFrame:
     A missing price is no fault: it tells that collection broke down in that market. The month is the one
     written in the date, whatever clock time or offset follows, and the country is the one asked for.
     """
-    record, document = F.col("record"), json_text.parse_document("payload")
+    record, document = F.col("record"), _document()
     written_date = json_text.as_text(record.date)
     typed = select_once(
         explode_records(pages, ["country_code"], RECORD_FIELDS, document, _records, json_text.is_object),
@@ -47,6 +47,10 @@ def validate_price_records(pages: DataFrame) -> DataFrame:
     return with_reason(typed, RECORD_COLUMNS, faults)
 
 
+def _document() -> Column:
+    return json_text.parse_document("payload", wanted="{")
+
+
 def _records(document: Column) -> Column:
     return json_text.elements(document, "records")
 
@@ -61,7 +65,7 @@ def fetch_completeness(pages: DataFrame, countries: DataFrame) -> DataFrame:
     fetch = ["fetch_id", "country_code"]
     document = F.col("document")
     sized = select_once(
-        select_once(pages, *fetch, "page_no", "page_id", document=json_text.parse_document("payload")),
+        select_once(pages, *fetch, "page_no", "page_id", document=_document()),
         *fetch,
         "page_no",
         "page_id",

@@ -151,7 +151,7 @@ def _cell(*headers: str, default: str = "") -> str:
     return rf"regexp_replace(coalesce({choices}, '{default}'), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')"
 
 
-USABLE_PRICE_LINES = rf"""
+ALL_PRICE_LINES = rf"""
     WITH files AS (
         SELECT file_id, url, country_code,
             regexp_extract_all(ltrim(content, chr(65279)) || chr(10), '({_CELL}(?:,{_CELL})*)[\r\n]+', 1)
@@ -177,9 +177,13 @@ USABLE_PRICE_LINES = rf"""
         FROM lines JOIN (SELECT file_id, cells AS header FROM lines WHERE line_no = 1) USING (file_id)
         WHERE line_no > 1
     )
+    SELECT * FROM texts
+"""
+
+USABLE_PRICE_LINES = f"""
     SELECT file_id, make_date(year, month, 1) AS period, country_code, commodity, market_name, unit,
         currency, price_local, url, line_no
-    FROM texts
+    FROM ({ALL_PRICE_LINES})
     WHERE year BETWEEN 2020 AND 9999 AND month BETWEEN 1 AND 12 AND commodity <> '' AND market_name <> ''
         AND price_local IS NOT NULL
 """

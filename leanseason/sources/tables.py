@@ -29,10 +29,13 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 
 def publish_table(namespace: Namespace, data_dir: str, table: Table) -> None:
-    """Publish what :func:`read_table` reads as a view, without copying it."""
-    stored = Store(namespace.spark, data_dir).snapshot()
-    if stored.folders(table):
-        namespace.publish_stored(table, stored)
+    """Publish what :func:`read_table` reads as a view, without copying it.
+
+    The view of a stored table follows its commits. That of a plain file must be published again after the first load.
+    """
+    store = Store(namespace.spark, data_dir)
+    if store.snapshot().folders(table):
+        namespace.publish_stored(table, store)
     else:
         namespace.publish_files(table, _file(data_dir, table))
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from leanseason.schemas import Table
 from leanseason.storage import layout
 from leanseason.storage.files import Folder
-from leanseason.storage.store import Snapshot
+from leanseason.storage.store import Store
 
 
 class Namespace:
-    """One catalog database. It holds only views and external tables, so dropping it loses no data."""
+    """One catalog database. It holds only views, functions and external tables, so dropping it loses no data."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
@@ -26,9 +26,19 @@ class Namespace:
     def read(self, relation: str) -> DataFrame:
         return self.spark.table(self.qualified(relation))
 
+    def new_session(self) -> SparkSession:
+        """A session of its own in which this is the current database."""
+        session = self.spark.newSession()
+        session.sql(f"USE `{self.name}`")
+        return session
+
     def publish_view(self, relation: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(relation)} AS {query}")
 
+    def publish_function(self, name: str, parameters: str, returns: str, body: str) -> None:
+        signature = f"{self.qualified(name)}({parameters}) RETURNS {returns}"
+        self.spark.sql(f"CREATE OR REPLACE FUNCTION {signature} RETURN {body}")
+
     def publish_files(self, table: Table, path: str) -> None:
         """Publish Parquet files that are kept elsewhere, without copying them, with pinned columns."""
         files, location = self.qualified(f"{table.name}_external"), _literal(Folder(self.spark, path).uri)
@@ -37,32 +47,39 @@ class Namespace:
         columns = ", ".join(f"`{name}`" for name in table.columns)
         self.publish_view(table.name, f"SELECT {columns} FROM {files}")
 
-    def publish_stored(self, table: Table, snapshot: Snapshot, columns: Sequence[str] = ("*",)) -> None:
-        """Point a view with the table's name, selecting ``columns``, at the folders of one commit.
+    def publish_stored(self, table: Table, store: Store, columns: Sequence[str] = ("*",)) -> None:
+        """Publish a view with the table's name, selecting ``columns``, that always shows the latest commit.
 
-        Folders are registered as partitions first, so replacing the view switches readers over at once.
+        The view names only paths, which Spark resolves afresh for every query. So it holds no state that could go
+        stale, and it follows the commits of any application without being told of them.
         """
-        files = self.qualified(f"{table.name}_files")
-        root, folders = snapshot.store.path(table), snapshot.folders(table)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({table.ddl}) USING parquet "
-            f"PARTITIONED BY ({layout.folder_ddl(table)}) LOCATION {_literal(root)}"
+        store.declare(table)
+        self.publish_view(table.name, f"SELECT {', '.join(columns)} FROM ({committed_rows(table, store)})")
+
+
+def committed_rows(table: Table, store: Store) -> str:
+    """SQL that looks up the table's folders in the newest commit file, and prunes its scan to them.
+
+    The commits come first and are thus listed before the data, so every folder that one names is found. Of all commit
+    files, the filter on their time lets Spark open only the newest.
+    """
+    levels = layout.folder_types(table)
+    folder = " || '/' || ".join(f"'{name}=' || `{name}`" for name in levels)
+    typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in levels.items())
+    return f"""
+        WITH commits AS (SELECT * FROM binaryFile.{_quoted(store.commit_folder)}), newest AS (
+            SELECT from_json(string(max_by(content, path)), 'folders map<string, array<string>>').folders AS folders
+            FROM commits WHERE modificationTime = (SELECT max_by(modificationTime, path) FROM commits)
         )
-        if folders:
-            partitions = (f"PARTITION ({', '.join(_terms(f))}) LOCATION {_literal(f'{root}/{f}')}" for f in folders)
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(partitions)}")
-        stored = f"SELECT {', '.join(layout.projection(table))} FROM {files} WHERE {_selecting(table, folders)}"
-        self.publish_view(table.name, f"SELECT {', '.join(columns)} FROM ({stored})")
-
-
-def _terms(folder: str) -> list[str]:
-    return ["`{}` = '{}'".format(*level.split("=")) for level in folder.split("/")]
+        SELECT {", ".join(layout.projection(table))} FROM (
+            SELECT {", ".join([*map(_quoted, table.columns), *typed])} FROM parquet.{_quoted(store.path(table))}
+            WHERE array_contains((SELECT folders[{_literal(table.name)}] FROM newest), {folder})
+        )
+    """
 
 
-def _selecting(table: Table, folders: list[str]) -> str:
-    """A condition on the partition columns that holds for exactly these folders."""
-    levels = (f"'{column}=' || `{column}`" for column in (layout.WRITE, *layout.period_folders(table)))
-    return f"concat_ws('/', {', '.join(levels)}) IN ({', '.join(map(_literal, folders))})" if folders else "false"
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def _literal(text: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -36,14 +37,31 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        parent = name.rpartition("/")[0]
-        draft = self._path(f"{parent}/_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+    def create(self, name: str, content: bytes) -> bool:
+        """Create a file that appears whole or not at all. Returns whether it was new.
+
+        Of several processes that try at once, exactly one succeeds. That takes hard links on a local or mounted disk,
+        where a rename would replace the winner's file, and elsewhere a rename that refuses to, as in HDFS.
+        """
+        draft = f"{name.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        if self.uri.startswith("file:"):
+            root = Path(self.uri.removeprefix("file:"))
+            return _link_into_place(root / draft, root / name, content)
+        stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+        return not self.exists(name) and self._system.rename(self._path(draft), self._path(name))
+
+
+def _link_into_place(draft: Path, target: Path, content: bytes) -> bool:
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_bytes(content)
+    try:
+        target.hardlink_to(draft)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +24,19 @@ def period_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def folder_ddl(table: Table) -> str:
+def folder_types(table: Table) -> dict[str, str]:
     """The columns that Spark reads from folder names. Hours are numbered from the epoch."""
-    periods = (f"`{grain}` {'bigint' if grain == 'hour' else 'date'}" for grain in period_folders(table))
-    return ", ".join([f"`{WRITE}` string", *periods])
+    return {WRITE: "string"} | {grain: "bigint" if grain == "hour" else "date" for grain in period_folders(table)}
+
+
+def folder_ddl(table: Table) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in folder_types(table).items())
+
+
+def blank_folder(table: Table) -> str:
+    """A folder that no commit names, for a file without rows. It sorts first, so Spark infers the schema from it."""
+    epoch = (f"{grain}={0 if grain == 'hour' else '1970-01-01'}" for grain in period_folders(table))
+    return "/".join([f"{WRITE}=-blank", *epoch])
 
 
 def projection(table: Table) -> list[str]:
@@ -42,24 +54,36 @@ def projection(table: Table) -> list[str]:
     return list(columns.values())
 
 
-def arrange(rows: DataFrame, table: Table) -> DataFrame:
-    """Add the folder column and bring each period's rows together, splitting periods that are large."""
+def arrange(rows: DataFrame, table: Table, most_files: Mapping[str, int] | None = None) -> DataFrame:
+    """Add the folder column and bring each period's rows together.
+
+    A large period is split by its size in bytes, or else into the ``most_files`` that are given for it.
+    """
     if table.layout is None:
         return rows
-    return rows.withColumn(table.layout.grain, _folder_value(table)).hint("rebalance", table.layout.grain)
+    filed = rows.withColumn(table.layout.grain, _folder_value(table))
+    if most_files is None:
+        return filed.hint("rebalance", table.layout.grain)
+    files = F.from_json(F.lit(json.dumps(most_files)), "map<string, int>")[period_name(table)]
+    return filed.repartition(sum(most_files.values()), table.layout.grain, F.pmod(F.xxhash64(*table.key), files))
 
 
 def in_file_order(rows: DataFrame, table: Table, folder_columns: list[str]) -> DataFrame:
     """Sort each task's rows. The folder columns lead, or the writer would sort again by those alone."""
-    return rows.sortWithinPartitions(*folder_columns, *table.layout.order) if table.layout else rows
+    arrangement = table.layout or table.clustering
+    return rows.sortWithinPartitions(*folder_columns, *arrangement.order) if arrangement else rows
+
+
+def period_name(table: Table) -> Column:
+    """Each row's period as its folder spells it."""
+    return _folder_value(table).cast("string")
 
 
 def periods_in(rows: DataFrame, table: Table) -> set[str] | None:
     """The period folders that rows belong to, or None for a table without layout. Runs a job."""
     if table.layout is None:
         return None
-    periods = rows.select(_folder_value(table).alias("period")).distinct()
-    return {row.period for row in periods.select(F.col("period").cast("string")).collect()}
+    return {period for (period,) in rows.select(period_name(table)).distinct().collect()}
 
 
 def _folder_value(table: Table) -> Column:

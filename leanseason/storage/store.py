@@ -7,33 +7,44 @@ each table::
     _commits/0000000007.json
 
 Readers see only committed folders, so a job that stops half-way leaves nothing visible, and several
-tables and the job's progress marks change together. Files are never overwritten or removed. A store takes
-one writing application at a time; threads of that application may commit different tables concurrently.
+tables and the job's progress marks change together. Stored files are never overwritten or removed.
+
+Any number of applications may write at once, and none holds a lock. Only one can create the next commit file. A writer
+that finds another's change to a period or mark that it relies on commits nothing, and :meth:`Store.run` starts it over.
 """
 
 from __future__ import annotations
 
 import json
-import threading
+import logging
 import uuid
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from io import BytesIO
+from typing import TypeVar
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from leanseason.operators.constraints import layout_faults, refusing
 from leanseason.schemas import Table
 from leanseason.session import new_workspace
 from leanseason.storage import layout
+from leanseason.storage.clustering import clustered
 from leanseason.storage.files import Folder
 
+log = logging.getLogger(__name__)
+T = TypeVar("T")
+
 _COMMITS = "_commits"
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another transaction changed a table after this one began."""
+    """Another transaction changed something that this one relies on, after this one began."""
 
 
 @dataclass(frozen=True)
@@ -51,7 +62,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._committing = threading.Lock()
+        self.commit_folder = f"{self.folder.uri}/{_COMMITS}"
         names = self.folder.list(_COMMITS)
         self._last_seen = self._read_commit(int(names[-1].removesuffix(".json"))) if names else Commit()
 
@@ -81,7 +92,16 @@ class Store:
         written = self.folder.list(table.name)
         if table.layout is not None:
             written = [f"{name}/{period}" for name in written for period in self.folder.list(f"{table.name}/{name}")]
-        return [f"{self.path(table)}/{name}" for name in sorted(set(written) - set(self.snapshot().folders(table)))]
+        used = {*self.snapshot().folders(table), layout.blank_folder(table)}
+        return [f"{self.path(table)}/{name}" for name in sorted(set(written) - used)]
+
+    def declare(self, table: Table) -> None:
+        """Let SQL read the table's and the commits' folders by their paths, even before anything is written."""
+        if not self.folder.exists(blank := f"{table.name}/{layout.blank_folder(table)}/columns.parquet"):
+            content, columns = BytesIO(), self.snapshot(0).read(table).schema
+            pq.write_table(to_arrow_schema(columns).empty_table(), content)
+            self._create_commit(Commit())
+            self.folder.create(blank, content.getvalue())
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -91,19 +111,22 @@ class Store:
         if transaction.new_folders or transaction.new_marks:
             self.commit(transaction)
 
+    def run(self, work: Callable[[Transaction], T]) -> T:
+        """Do some work in a transaction, and again on the newer state each time that another writer overtakes it."""
+        while True:
+            try:
+                with self.transaction() as transaction:
+                    return work(transaction)
+            except ConcurrentWriteError as overtaken:
+                log.info("Starting over: %s", overtaken)
+
     def commit(self, transaction: Transaction) -> None:
-        """Lay a transaction's changes over the latest commit, unless that has changed the same tables."""
-        with self._committing:
-            latest = self.latest()
-            for name in transaction.new_folders:
-                if latest.folders.get(name) != transaction.base.folders.get(name):
-                    raise ConcurrentWriteError(f"{name} changed while it was being written")
-            commit = Commit(
-                latest.number + 1,
-                latest.folders | transaction.new_folders,
-                latest.marks | transaction.new_marks,
-            )
-            self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+        """Lay a transaction's changes over the latest commit, unless they clash with those made since it began."""
+        while not self._create_commit(transaction.laid_over(self.latest())):
+            log.debug("Another writer took the next commit's number")
+
+    def _create_commit(self, commit: Commit) -> bool:
+        return self.folder.create(_commit_file(commit.number), json.dumps(asdict(commit)).encode())
 
 
 def _commit_file(number: int) -> str:
@@ -155,6 +178,30 @@ class Transaction(Snapshot):
         self.appended: set[Table] = set()
         self.new_folders: dict[str, list[str]] = {}
         self.new_marks: dict[str, str] = {}
+        # The periods of each table that were read or replaced, with None for all that there may ever be.
+        self._relied_on: dict[str, set[str | None]] = defaultdict(set)
+
+    def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
+        self._rely_on(table, periods)
+        return super().read(table, periods)
+
+    def _rely_on(self, table: Table, periods: Collection[str] | None) -> None:
+        self._relied_on[table.name].update([None] if periods is None else periods)
+
+    def laid_over(self, latest: Commit) -> Commit:
+        """The commit after ``latest``. Others may have changed other tables, periods and marks meanwhile."""
+        folders = dict(latest.folders)
+        for name, own in self.new_folders.items():
+            before, now = set(self.base.folders.get(name, ())), set(latest.folders.get(name, ()))
+            theirs = set(map(layout.period_of, before ^ now))
+            ours = set(map(layout.period_of, before ^ set(own))) | self._relied_on[name]
+            if theirs and (None in ours or theirs & ours):
+                raise ConcurrentWriteError(f"{name} changed while it was being written")
+            folders[name] = sorted((now - before) | (set(own) - (before - now)))
+        for name in self.new_marks:
+            if latest.marks.get(name) != self.base.marks.get(name):
+                raise ConcurrentWriteError(f"The mark {name} changed while it was being written")
+        return Commit(latest.number + 1, folders, latest.marks | self.new_marks)
 
     def folders(self, table: Table) -> list[str]:
         return self.new_folders.get(table.name, super().folders(table))
@@ -174,10 +221,19 @@ class Transaction(Snapshot):
         return count
 
     def replace(
-        self, table: Table, rows: DataFrame, periods: Collection[str] | None = None, counted: str = "true"
+        self,
+        table: Table,
+        rows: DataFrame,
+        periods: Collection[str] | None = None,
+        counted: str = "true",
+        most_files: Mapping[str, int] | None = None,
     ) -> int:
-        """Replace the table, or only the given periods. Only rows that meet ``counted`` are counted."""
-        folders, count = self._write(table, rows, counted)
+        """Replace the table, or only the given periods, each in ``most_files`` if that is given.
+
+        Only rows that meet ``counted`` are counted.
+        """
+        self._rely_on(table, periods)
+        folders, count = self._write(table, rows, counted, most_files=most_files)
         if periods is not None:
             if any(layout.period_of(name) not in periods for name in folders):
                 raise ValueError(f"Some rows lie outside the periods of {table.name} that are being replaced")
@@ -186,12 +242,19 @@ class Transaction(Snapshot):
         return count
 
     def _write(
-        self, table: Table, rows: DataFrame, counted: str = "true", load: Column | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        counted: str = "true",
+        load: Column | None = None,
+        most_files: Mapping[str, int] | None = None,
     ) -> tuple[list[str], int]:
         name = f"{layout.WRITE}={uuid.uuid4().hex}"
         columns = (f"CAST(`{column.name}` AS {column.type}) AS `{column.name}`" for column in table.fields)
         typed = rows.selectExpr(*columns, f"{counted} AS _counted")
-        arranged = layout.arrange(refusing(typed, table, layout_faults(table)), table)
+        arranged, options = layout.arrange(refusing(typed, table, layout_faults(table)), table, most_files), {}
+        if table.clustering is not None:
+            arranged, options = clustered(arranged, table.clustering)
         # Observed in the writing stage itself, where a retried task is counted only once.
         written = Observation()
         observed = arranged.observe(written, F.count_if("_counted").alias("rows")).drop("_counted")
@@ -199,7 +262,7 @@ class Transaction(Snapshot):
         if load is not None:
             observed = observed.withColumn(layout.WRITE, F.concat(F.lit(name.partition("=")[2] + "-"), load))
             levels, path, mode = [layout.WRITE, *levels], self.store.path(table), "append"
-        layout.in_file_order(observed, table, levels).write.partitionBy(*levels).parquet(path, mode)
+        layout.in_file_order(observed, table, levels).write.options(**options).partitionBy(*levels).parquet(path, mode)
         writes = [name] if load is None else [w for w in self.store.folder.list(table.name) if w.startswith(name)]
         if table.layout is not None:
             writes = [f"{w}/{period}" for w in writes for period in self.store.folder.list(f"{table.name}/{w}")]

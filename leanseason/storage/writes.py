@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leanseason.operators.constraints import column_faults, refusing
 from leanseason.operators.execution import concurrently
-from leanseason.operators.keyed import repeated_keys
+from leanseason.operators.keyed import first_per_key, repeated_keys
 from leanseason.operators.merge import unseen, upserted
+from leanseason.operators.sieve import MOST_KEYS, sieved
 from leanseason.schemas import Table
-from leanseason.storage.layout import period_of, periods_in
-from leanseason.storage.store import Store, Transaction
+from leanseason.storage.layout import period_name, period_of, periods_in
+from leanseason.storage.store import ConcurrentWriteError, Snapshot, Store, Transaction
 
 
 def replace_table(store: Store, table: Table, rows: DataFrame) -> int:
     """Replace a table in full with rows whose keys are known to be unique."""
-    with store.transaction() as transaction:
-        return transaction.replace(table, rows)
+    return store.run(lambda transaction: transaction.replace(table, rows))
 
 
 def materialize(store: Store, table: Table, rows: DataFrame) -> DataFrame:
@@ -30,34 +32,52 @@ def materialize(store: Store, table: Table, rows: DataFrame) -> DataFrame:
 
 def seed_table(store: Store, table: Table, rows: DataFrame, trusted: bool = True) -> None:
     """Start a table as a copy of rows, unless the store has it already. Untrusted rows are checked first."""
-    if not store.snapshot().folders(table):
-        write = replace_table if trusted else import_rows
-        write(store, table, rows)
+
+    def seed(transaction: Transaction) -> None:
+        if not transaction.folders(table):
+            write = Transaction.replace if trusted else _replace_checked
+            write(transaction, table, rows)
+
+    store.run(seed)
 
 
 def import_rows(store: Store, table: Table, rows: DataFrame) -> int:
     """Replace a table with untrusted rows. A broken constraint or a repeated key commits nothing."""
-    with store.transaction() as transaction:
-        count, repeats = concurrently(
-            store.spark,
-            lambda: transaction.replace(table, refusing(rows, table, column_faults(table))),
-            lambda: repeated_keys(rows, table.key).take(1),
-        )
-        if repeats:
-            raise ValueError(f"Repeated key in {table.name}: {repeats[0].asDict()}")
-        return count
-
-
-def insert_new(
-    transaction: Transaction, table: Table, batch: DataFrame, periods: Collection[str] | None = None
-) -> int:
-    """Append the rows whose key is not stored, so that the first write wins. Returns their number.
+    return store.run(lambda transaction: _replace_checked(transaction, table, rows))
+
+
+def _replace_checked(transaction: Transaction, table: Table, rows: DataFrame) -> int:
+    count, repeats = concurrently(
+        rows.sparkSession,
+        lambda: transaction.replace(table, refusing(rows, table, column_faults(table))),
+        lambda: repeated_keys(rows, table.key).take(1),
+    )
+    if repeats:
+        raise ValueError(f"Repeated key in {table.name}: {repeats[0].asDict()}")
+    return count
 
-    The batch has unique keys. If it lies within known ``periods``, no others are searched.
+
+def new_rows(snapshot: Snapshot, table: Table, batch: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
+    """The batch's rows whose key is not stored. If it repeats keys, the order of ``arrival`` picks the first of each.
+
+    The cost follows the batch, not the table. Only the batch's periods and its range of the leading key column are
+    scanned, and only stored keys that pass a Bloom filter of the batch's are shuffled. The batch is read three times.
     """
+    firsts = first_per_key(batch, table.key, arrival) if arrival else batch
+    if not snapshot.folders(table):
+        return unseen(firsts, snapshot.read(table), table.key)
+    lead = next(name for name in table.key if table.layout is None or name != table.layout.column)
+    touched = F.collect_set(period_name(table)) if table.layout else F.lit(None)
+    size, lowest, highest, periods = batch.agg(F.count("*"), F.min(lead), F.max(lead), touched).first()
+    nearby = snapshot.read(table, periods).select(*table.key).where(F.col(lead).between(lowest, highest))
     # Keys compress so well that Spark would think millions of them small enough to broadcast.
-    stored = transaction.read(table, periods).hint("merge")
-    return transaction.append(table, unseen(batch, stored, table.key))
+    stored = (sieved(nearby, batch, table.key) if size <= MOST_KEYS else nearby).hint("merge")
+    return unseen(firsts, stored, table.key)
+
+
+def insert_new(transaction: Transaction, table: Table, batch: DataFrame) -> int:
+    """Append the :func:`new_rows` of a batch with unique keys, so that the first write wins. Returns their number."""
+    return transaction.append(table, new_rows(transaction, table, batch))
 
 
 def upsert(
@@ -94,8 +114,9 @@ def compact(
     """Rewrite each period, or a table without layout, that appends have spread over many small folders.
 
     If later rows of the table supersede earlier ones, ``current`` picks those that are worth keeping.
+    A compaction that another writer overtakes gives way, and is left to the next call.
     """
-    with store.transaction() as transaction:
+    with suppress(ConcurrentWriteError), store.transaction() as transaction:
         spread = Counter(period_of(name) if table.layout else None for name in transaction.folders(table))
         if scattered := {period for period, folders in spread.items() if folders > max_folders}:
             periods = scattered if table.layout else None

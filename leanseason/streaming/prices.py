@@ -5,6 +5,7 @@ The last two add up what they are given, so their stream must carry each raw row
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,10 +21,11 @@ from leanseason.operators.merge import unseen
 from leanseason.plans.ingest import PRICES, load_records
 from leanseason.schemas import COUNTRY_CODE, PERIOD, PRICE_PAGES, RAW_PRICES, SCORE, Field, Table
 from leanseason.storage.layout import periods_in
-from leanseason.storage.store import Transaction
+from leanseason.storage.store import Snapshot, Transaction
 from leanseason.storage.writes import fold_in
 from leanseason.streaming.runner import StreamJob
 
+_INGEST_TOTALS = "price_ingest_totals"
 _MONTH = ("period", "country_code")
 _ALERT_FIELDS = (PERIOD, COUNTRY_CODE, Field("risk_score", SCORE))
 
@@ -46,11 +48,18 @@ def price_ingest(loaded_at: datetime | None = None) -> StreamJob:
 
     def apply(transaction: Transaction, pages: DataFrame) -> None:
         with cached(PRICES.validate(spread(pages))) as validated:
-            load_records(transaction, PRICES, validated, loaded_at)
+            load = load_records(transaction, PRICES, validated, loaded_at)
+        submitted, inserted = ingest_totals(transaction)
+        transaction.set_mark(_INGEST_TOTALS, json.dumps([submitted + load.submitted, inserted + load.inserted]))
 
     return StreamJob("price_ingest", PRICE_PAGES, apply)
 
 
+def ingest_totals(snapshot: Snapshot) -> list[int]:
+    """How many records :func:`price_ingest` has submitted so far, and how many of them it has inserted."""
+    return json.loads(snapshot.mark(_INGEST_TOTALS) or "[0, 0]")
+
+
 def price_mart_upkeep() -> StreamJob:
     """Fold newly loaded raw prices into the stored monthly mart, however old their months are."""
 

@@ -7,18 +7,33 @@ folder ``output`` of its own, by default a new one under ``spark.checkpoint.dir`
 
 from __future__ import annotations
 
+from datetime import date, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leanseason.defaults import LOADED_AT
+from leanseason.defaults import LOADED_AT, LOGICAL_DATE, for_run
 from leanseason.marts.core import read_indicators
 from leanseason.marts.prices import MART_COLUMNS, RUNNING_PRICES_MONTHLY
+from leanseason.operators.execution import concurrently
 from leanseason.operators.merge import unseen
-from leanseason.schemas import API_REQUESTS, INDICATOR_EDITS, MACRO_PAGES, PRICE_PAGES, RAW_INDICATORS, RAW_PRICES
-from leanseason.sources.tables import read_table
+from leanseason.plans.ingest import FEEDS, Feed
+from leanseason.schemas import (
+    API_REQUESTS,
+    INDICATOR_EDITS,
+    MACRO_PAGES,
+    PRICE_PAGES,
+    RAW_INDICATORS,
+    RAW_PRICES,
+    STAGED_PRICES,
+)
+from leanseason.sources.tables import read_landed, read_table
 from leanseason.storage.store import open_store
 from leanseason.storage.writes import seed_table
-from leanseason.streaming import indicators, prices, requests
-from leanseason.streaming.replay import BATCHES, replay
+from leanseason.streaming import closed_windows, indicators, prices, requests, saved_pages, shared_store
+from leanseason.streaming.replay import BATCHES, replay, replay_as_files, replay_batches
+from leanseason.streaming.runner import catch_up
 
 
 def stream_price_ingest(
@@ -77,3 +92,51 @@ def stream_request_rates(
     store, log = open_store(spark, output), read_table(spark, data_dir, API_REQUESTS)
     replay(requests.request_rates(), store, log, "logged_at", batches)
     return store.read(requests.REQUEST_WINDOWS).drop("hour_start")
+
+
+def stream_closed_request_windows(
+    spark: SparkSession, data_dir: str, batch_hours: int = 6, output: str | None = None
+) -> DataFrame:
+    """Publish each request window once when it closes, and return its counts beside those of its late requests."""
+    store, log = open_store(spark, output), read_table(spark, data_dir, API_REQUESTS)
+    replay_batches(closed_windows.closed_request_windows(), store, closed_windows.as_finished_log(log, batch_hours))
+    return closed_windows.corrected_windows(store.snapshot())
+
+
+def stream_saved_pages(
+    spark: SparkSession,
+    data_dir: str,
+    saved: str | None = None,
+    loaded_at: datetime | None = LOADED_AT,
+    output: str | None = None,
+) -> DataFrame:
+    """Stream the page files in ``saved``/<table>, by default the landed pages saved in waves, and register each."""
+    store = open_store(spark, output)
+
+    def follow(feed: Feed) -> DataFrame:
+        job = saved_pages.saved_page_ingest(feed, loaded_at)
+        seed_table(store, feed.target, read_table(spark, data_dir, feed.target))
+        if saved is None:
+            replay_as_files(job, store, read_table(spark, data_dir, feed.pages))
+        else:
+            catch_up(job, store, f"{saved}/{feed.pages.name}")
+        return store.read(saved_pages.register_of(feed)).select(F.lit(feed.pages.name).alias("source"), "*")
+
+    price_files, macro_files = concurrently(spark, *(partial(follow, feed) for feed in FEEDS))
+    return price_files.union(macro_files)
+
+
+def load_with_concurrent_writers(
+    spark: SparkSession,
+    data_dir: str,
+    logical_date: date = LOGICAL_DATE,
+    loaded_at: datetime | None = LOADED_AT,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the price stream, the staged load and the indicator load on one store, and return the prices' origins."""
+    store, stored = open_store(spark, output), {feed.target: read_table(spark, data_dir, feed.target) for feed in FEEDS}
+    concurrently(spark, *(partial(seed_table, store, table, rows) for table, rows in stored.items()))
+    price_pages, macro_pages = (read_landed(spark, data_dir, feed.pages) for feed in FEEDS)
+    staged, loaded_at = read_table(spark, data_dir, STAGED_PRICES), for_run(loaded_at, logical_date)
+    shared_store.load_together(store.folder.uri, price_pages, staged, macro_pages, logical_date, loaded_at)
+    return shared_store.with_origin(store.read(RAW_PRICES).drop("ingested_at"), stored[RAW_PRICES], price_pages, staged)

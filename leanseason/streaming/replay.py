@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leanseason.functions.dates import within
+from leanseason.operators.execution import spread
+from leanseason.sources.landing import save_described
 from leanseason.storage.store import Snapshot, Store
 from leanseason.streaming.runner import StreamJob, catch_up
 
@@ -15,7 +18,14 @@ BATCHES = 3
 
 
 def replay(job: StreamJob, store: Store, rows: DataFrame, arrival: str, batches: int = BATCHES) -> Snapshot:
-    """Feed the rows in about equal batches, ordered by the column ``arrival``. Returns the store as it was before.
+    """:func:`replay_batches` in about equal batches, ordered by the column ``arrival``."""
+    position = F.col(arrival).cast("bigint")
+    number = sum((F.when(position >= cut, 1).otherwise(0) for cut in _cuts(rows, arrival, batches)), F.lit(0))
+    return replay_batches(job, store, rows.withColumn("batch", number))
+
+
+def replay_batches(job: StreamJob, store: Store, rows: DataFrame) -> Snapshot:
+    """Feed rows to a job in the order of their ``batch`` number. Returns the store as it was before.
 
     All batches are landed in one pass and noted in the store, and the job is then shown one more at a time. Called
     again, it lands nothing and continues from the job's checkpoint, so a stop loses and doubles no row.
@@ -24,8 +34,7 @@ def replay(job: StreamJob, store: Store, rows: DataFrame, arrival: str, batches:
     with store.transaction() as transaction:
         if transaction.mark(landed) is None:
             folder = f"landing/{job.name}/{uuid.uuid4().hex}"
-            numbered = rows.select(*job.source.columns, _batch_number(rows, arrival, batches).alias("batch"))
-            numbered.write.partitionBy("batch").parquet(f"{store.folder.uri}/{folder}")
+            rows.select(*job.source.columns, "batch").write.partitionBy("batch").parquet(f"{store.folder.uri}/{folder}")
             transaction.set_mark(landed, json.dumps([folder, transaction.base.number]))
     folder, commit_before = json.loads(store.snapshot().mark(landed))
     names = sorted(store.folder.list(folder), key=lambda name: int(name.removeprefix("batch=")))
@@ -34,8 +43,26 @@ def replay(job: StreamJob, store: Store, rows: DataFrame, arrival: str, batches:
     return store.snapshot(commit_before)
 
 
-def _batch_number(rows: DataFrame, arrival: str, batches: int) -> Column:
-    position = F.col(arrival).cast("bigint")
+def replay_as_files(job: StreamJob, store: Store, pages: DataFrame, waves: int = BATCHES) -> None:
+    """Save landed pages as files, wave by wave in their order, and let a job that reads such files catch up with each.
+
+    Called again, it continues with the wave that was not finished.
+    """
+    progress, folder = f"{job.name}_waves", f"{store.folder.uri}/saved/{job.source.name}"
+
+    def note(edges: list[int | None]) -> None:
+        store.run(lambda transaction: transaction.set_mark(progress, json.dumps(edges)))
+
+    if store.snapshot().mark(progress) is None:
+        note([None, *_cuts(pages, "page_id", waves), None])
+    while len(edges := json.loads(store.snapshot().mark(progress))) > 1:
+        last = None if edges[1] is None else edges[1] - 1
+        save_described(spread(pages.where(within("page_id", edges[0], last))), folder, job.source)
+        catch_up(job, store, folder)
+        note(edges[1:])
+
+
+def _cuts(rows: DataFrame, arrival: str, batches: int) -> list[int]:
+    """The whole values of ``arrival`` at which the second batch and each later one begin."""
     shares = [batch / batches for batch in range(1, batches)]
-    cuts = rows.select(position.alias(arrival)).approxQuantile(arrival, shares, 0.01)
-    return sum((F.when(position >= int(cut), 1).otherwise(0) for cut in set(cuts)), F.lit(0))
+    return sorted(set(map(int, rows.select(F.col(arrival).cast("bigint")).approxQuantile(arrival, shares, 0.01))))

@@ -46,7 +46,7 @@ def request_rates() -> StreamJob:
         hours = periods_in(log.select(F.explode(F.transform(reach, hour_start)).alias("hour_start")), SEEN_REQUESTS)
         requests = traffic.distinct_requests(log, "ts", "status_code").withColumn("hour_start", hour_start("ts"))
         before = transaction.store.snapshot()
-        if insert_new(transaction, SEEN_REQUESTS, requests, hours):
+        if insert_new(transaction, SEEN_REQUESTS, requests):
             new = transaction.read_appended(SEEN_REQUESTS, since=before)
             counts = traffic.sliding_counts(new, requests=F.lit(True), errors=traffic.is_server_error())
             fold_in(transaction, REQUEST_WINDOWS, _as_windows(counts), _add_up, hours)

@@ -1,6 +1,6 @@
 """Running a job on the files that arrive in a landing folder, exactly once per file.
 
-The jobs keep their state in stored tables instead of Spark's state store. Rows may be months late and
+Most jobs keep their state in stored tables instead of Spark's state store. Their rows may be months late and
 must still count, so no watermark could ever bound that state, whereas a table is read and rewritten only
 for the periods that a batch touches.
 """
@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from leanseason.operators.execution import checkpointed
 from leanseason.schemas import Table
+from leanseason.sources.saved_stream import stream_saved_files
 from leanseason.storage.store import Store, Transaction
 from leanseason.storage.writes import compact
 
@@ -26,12 +28,16 @@ class StreamJob:
     """``apply`` writes what one batch of ``source`` rows changes.
 
     For a table whose appended rows supersede earlier ones, ``current`` picks those that a compaction keeps.
+    ``stateful`` puts Spark's stateful operators between the source and ``apply``. The source is a folder of Parquet
+    files, or a fetcher's own folder if the job ``reads_saved_files``.
     """
 
     name: str
     source: Table
     apply: Callable[[Transaction, DataFrame], None]
     current: Mapping[Table, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    stateful: Callable[[DataFrame], DataFrame] | None = None
+    reads_saved_files: bool = False
 
 
 def start(
@@ -40,25 +46,53 @@ def start(
     """Start or resume a job: for good, with a batch ``every`` interval, or else until it has caught up.
 
     A batch's number is committed together with its tables. If the job stops after that commit but before
-    Spark has noted it, the batch comes again and is recognised.
+    Spark has noted it, the batch comes again and is recognised. Other writers may use the store meanwhile.
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        with store.transaction() as transaction:
+        # Stateful operators must run through each batch exactly once, also through one that comes again.
+        rows = checkpointed(batch, store.spark) if job.stateful else batch
+
+        def apply(transaction: Transaction) -> set[Table]:
             if number > int(transaction.mark(job.name) or -1):
                 transaction.set_mark(job.name, str(number))
-                job.apply(transaction, batch)
-        for table in transaction.appended:
+                job.apply(transaction, rows)
+            return transaction.appended
+
+        for table in store.run(apply):
             compact(store, table, MAX_FOLDERS, job.current.get(table))
 
-    reader = store.spark.readStream.schema(job.source.ddl)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    writer = reader.parquet(landing).writeStream.foreachBatch(commit_batch)
+    session = _stateful_session(store.spark) if job.stateful else store.spark
+    if job.reads_saved_files:
+        stream = stream_saved_files(session, landing, job.source)
+    else:
+        limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+        stream = session.readStream.schema(job.source.ddl).options(**limit).parquet(landing)
+    writer = (job.stateful(stream) if job.stateful else stream).writeStream.foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.folder.uri}/_checkpoints/{job.name}").start()
 
 
 def catch_up(job: StreamJob, store: Store, landing: str, max_files: int | None = None) -> None:
     """Process the files that have landed since the job last ran, then stop."""
-    start(job, store, landing, max_files=max_files).awaitTermination()
+    if not job.reads_saved_files:
+        start(job, store, landing, max_files=max_files).awaitTermination()
+        return
+    # On a Python source Spark would stop after one batch, which may be only the repeat of an unfinished one.
+    query = start(job, store, landing, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def _stateful_session(spark: SparkSession) -> SparkSession:
+    """A session in which a row is late by the watermark of its own batch.
+
+    By default Spark takes that of the batch before, so that lateness would depend on whether an idle batch ran between.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    # The state is minutes of the stream. It needs a partition per core, however many the stored tables need.
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session

@@ -53,6 +53,11 @@ def test_a_limit_that_remains_fails_loudly(spark, extra):
         PRICES.validate(pages).collect()
 
 
+def test_a_price_page_that_is_no_object_is_unreadable_however_deep(spark):
+    pages = frame(spark, PRICES.pages, [price_page(1, payload="[" * 1200 + "]" * 1200)])
+    assert rows_of(PRICES.validate(pages), "reason") == [("unreadable_page",)]
+
+
 def test_validity_agrees_with_the_standard_library(spark):
     dice, sound = random.Random(1), '{"a": [-1.5e3, 0, "x\\"|\\\\", true, null], "b" : {"1": "\\u00e9:"}, "c": []}'
     texts = [sound, "[" * 2000, "{1: 2}", "[NaN]", "['a']", "[01]", '["\t"]']

@@ -11,7 +11,6 @@ from leanseason.plans.warehouse import Warehouse
 from leanseason.schemas import RAW_INDICATORS, RAW_PRICES, SERVED_PRICES
 from leanseason.session import shared_folder
 from leanseason.storage import exports
-from leanseason.storage.catalog import Namespace
 from leanseason.storage.store import ConcurrentWriteError, Store
 from leanseason.storage.writes import compact, import_rows, replace_table, upsert
 from tests.build import at, frame, indicator, price, series, served_price
@@ -98,24 +97,10 @@ def test_compaction_merges_folders_and_keeps_the_rows(spark, store, table, folde
     assert (sorted_rows(store.read(table)), len(store.snapshot().folders(table))) == (before, folders)
 
 
-def test_a_published_view_shows_one_commit_until_it_is_published_again(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "o'clock store"))
-    namespace = Namespace(spark, "published_view_test", str(tmp_path))
-    namespace.publish_stored(RAW_PRICES, store.snapshot())
-    replace_table(store, RAW_PRICES, frame(spark, RAW_PRICES, series("2024-01", [1, 2])))
-    assert namespace.read("raw_prices").isEmpty()
-    namespace.publish_stored(RAW_PRICES, store.snapshot())
-    with store.transaction() as transaction:
-        upsert(transaction, RAW_PRICES, frame(spark, RAW_PRICES, [price("2024-02", 5)]))
-    assert sorted_rows(namespace.read("raw_prices"), "price_usd") == [(1,), (2,)]
-    namespace.publish_stored(RAW_PRICES, store.snapshot())
-    assert sorted_rows(namespace.read("raw_prices")) == sorted_rows(store.read(RAW_PRICES))
-
-
 def test_dropping_a_warehouses_database_keeps_its_data(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "dropped")
     replace_table(warehouse.raw, RAW_PRICES, frame(spark, RAW_PRICES, [price("2024-01", 1)]))
-    warehouse.catalog["raw"].publish_stored(RAW_PRICES, warehouse.raw.snapshot())
+    warehouse.catalog["raw"].publish_stored(RAW_PRICES, warehouse.raw)
     spark.sql("DROP DATABASE dropped_raw CASCADE")
     assert warehouse.raw.read(RAW_PRICES).count() == 1
 

@@ -146,4 +146,4 @@ def test_every_stream_query_resumes_after_stops_around_a_middle_commit(spark, tm
         for after_commit in (False, True):
             with stopping_at_commit(lambda transaction: "1" in transaction.new_marks.values(), after_commit):
                 list(pool.map(stop, names))
-        assert len(list(pool.map(finish, names))) == 6
+        assert len(list(pool.map(finish, names))) == 8

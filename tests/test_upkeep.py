@@ -11,9 +11,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from leanseason import schemas
-from leanseason.plans import backfill, dashboards, ingest, queries, snapshots, spellings, staged
+from leanseason.plans import backfill, compaction, dashboards, ingest, queries, snapshots, spellings, staged
 from leanseason.plans.warehouse import GateClosed, Warehouse
 from leanseason.schemas import PRICE_PAGES, RAW_INDICATORS, RAW_PRICES
+from leanseason.storage import layout
 from leanseason.storage.store import Snapshot, Store
 from leanseason.storage.writes import replace_table
 from tests import build
@@ -104,6 +105,20 @@ def test_compaction_survives_a_stop_orders_each_file_and_happens_once(spark, tmp
     assert Store(spark, root).read(RAW_PRICES).inputFiles() == [file]
 
 
+def test_compaction_counts_files_and_not_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(compaction, "FILE_ROWS", 100)
+    sizes = {"2024-01": 90, "2024-02": 150, "2024-03": 400}
+    rows = frame(spark, RAW_PRICES, [price(m, 1, market_name=str(n)) for m in sizes for n in range(sizes[m])])
+    arrange = layout.arrange
+    with mock.patch.object(layout, "arrange", lambda *given: arrange(*given).repartition(3, "market_name")):
+        replace_table(store, RAW_PRICES, rows)
+    report = compaction.compact_raw_table(store, RAW_PRICES, "price_local")
+    small, middling, large = sorted_rows(report, "row_count", "files_before", "files_after")
+    assert (small, large) == ((90, 3, 1), (400, 3, 3)) and middling in ((150, 3, 1), (150, 3, 2))
+    compaction.compact_raw_table(store, RAW_PRICES, "price_local")
+    assert store.latest().number == 2 and sorted_rows(store.read(RAW_PRICES)) == sorted_rows(rows)
+
+
 def test_one_faulty_row_refuses_its_batch_and_blocks_no_other(spark, store):
     replace_table(store, RAW_PRICES, frame(spark, RAW_PRICES, [price("2024-01", 1)]))
     batches = {
@@ -121,6 +136,8 @@ def test_one_faulty_row_refuses_its_batch_and_blocks_no_other(spark, store):
     ]
     assert rows_of(staged.load_batches(store, given), "inserted") == [(0,)] * 3
     assert sorted_rows(store.read(RAW_PRICES), "price_local") == [(None,), (1,), (5,)]
+    staged.load_batches(store, frame(spark, schemas.STAGED_PRICES, [{"row_id": 20, "batch_id": 4}]))
+    assert sorted_rows(store.read(staged.FAULTY_ROWS), "row_id") == [(1,), (2,), (20,)]
 
 
 def test_spellings_are_unified_reported_and_stable(spark, store):
