@@ -1,53 +1,66 @@
 """Removing the lines that many documents share, such as menus, notices and licence lines.
 
-A line's *key* is the line without outer ASCII white space and with A-Z in lower case. Every distinct non-empty key is
-hashed to 128 bits: the ``high`` half picks a shard and a fingerprint, and the shard's minimal perfect hash maps the
-``low`` half to a slot in two arrays, of fingerprints and of document counts. That takes about 3.5 bytes per line, and
-no line of text is ever shuffled.
+A line's *key* is the line without outer ASCII white space and with A-Z in lower case. Every non-empty key is hashed to
+128 bits and counted. Only the frequent ones can change a text, so only they are indexed: the ``low`` half picks a
+shard, whose minimal perfect hash leads to a slot in two arrays, of fingerprints and of document counts. The whole
+``high`` half is the fingerprint, so that even a trillion rare lines are not mistaken for a frequent one.
 
-The perfect hash is exact for the corpus it was built on. The fingerprints serve other documents, whose unknown lines
-they reject in all but one case of 65,536.
+Each task probes the arrays for its own documents, and fetches the shards from the shared folder as it needs them.
+No line and no document is ever shuffled, whatever the size of the index.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.llm.buffers import bounds_of, file_system, per_worker, run_bounds, slices
-from leanseason.llm.columns import let, or_empty, text_digest, with_fields
+from leanseason.llm.columns import let, or_empty, with_fields
 from leanseason.llm.perfect_hash import PerfectHash
-from leanseason.operators.execution import checkpointed, checkpointed_with
-from leanseason.operators.groups import join_groups, join_salted
+from leanseason.operators.execution import checkpointed_with
+from leanseason.session import new_workspace
+from leanseason.storage.files import Folder
 
 SHARD_LINES = 1 << 17
 SHARDS = """
     shard long, level_words array<long>, words binary, fingerprints binary, count_codes binary, counts array<long>
 """
 
-# A worker holds an index of up to this size. Beyond it, the probes travel to their shards in shares of this many.
-RESIDENT_BYTES = 128 << 20
-SHARE_PROBES = 1 << 20
+# A worker keeps this much of the index from one task to the next.
+CACHE_BYTES = 128 << 20
+
+# A task gathers the hashes of about this many lines and probes them shard by shard, so that one fetch serves them all.
+SWEEP_LINES = 1 << 20
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """A stored table with one row per shard, the number of shards, and the bytes of their arrays."""
+    """The ``folder`` of an index of the keys that ``least_documents`` or more have, and its number of ``shards``."""
 
-    table: DataFrame
+    folder: str
     shards: int
-    size: int
+    least_documents: int
+
+    def fetch(self, number: int) -> Shard | None:
+        """Read a shard; None if no key fell to it."""
+        system, folder = file_system(f"{self.folder}/shard={number}")
+        for file in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            if file.extension == "parquet":
+                return Shard.from_row(pq.ParquetFile(file.path, filesystem=system).read().to_pylist()[0])
+        if system.get_file_info(folder.rpartition("/")[0]).type == fs.FileType.NotFound:
+            raise FileNotFoundError(f"The line index {self.folder} is out of this worker's reach.")
+        return None
 
 
 class Lines(NamedTuple):
@@ -81,32 +94,57 @@ class Shard(NamedTuple):
     def from_row(cls, row: Mapping) -> Shard:
         slots = PerfectHash(tuple(row["level_words"]), np.frombuffer(row["words"], "<u8"))
         codes = np.frombuffer(row["count_codes"], np.min_scalar_type(len(row["counts"])))
-        return cls(slots, np.frombuffer(row["fingerprints"], "<i2"), codes, np.array(row["counts"]))
+        return cls(slots, np.frombuffer(row["fingerprints"], "<i8"), codes, np.array(row["counts"]))
+
+    @property
+    def size(self) -> int:
+        """Its bytes in memory, where the hash function's words have a table of ranks beside them."""
+        return 2 * self.slots.words.nbytes + self.fingerprints.nbytes + self.count_codes.nbytes + self.counts.nbytes
 
     def probe(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
-        """The number of documents that have each line."""
-        slots = self.slots.numbers(low.view(np.uint64))
-        known = (slots >= 0) & (self.fingerprints[slots] == high >> 48)
+        """The number of documents that have each line, or 0 if it is not indexed."""
+        slots = self.slots.numbers((high ^ low).view(np.uint64))
+        known = (slots >= 0) & (self.fingerprints[slots] == high)
         return np.where(known, self.counts[self.count_codes[slots]], 0)
 
 
-def build_line_index(documents: DataFrame, shard_lines: int = SHARD_LINES) -> LineIndex:
-    """Count in how many rows each key occurs. A row counts once, however often it has the line."""
-    texts = documents.select(or_empty("text").alias("text"))
+class ShardCache:
+    """A worker's way to an index. Sweeps visit the shards in turn, so evicting one for the next would gain nothing."""
+
+    def __init__(self, index: LineIndex, most_bytes: int):
+        self._index, self._free_bytes = index, most_bytes
+        self._held: dict[int, Shard] = {}
+
+    def probe(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        order = np.argsort(low % self._index.shards)
+        numbers, counts = low[order] % self._index.shards, np.zeros(len(order), np.int64)
+        for start, end in pairwise(run_bounds(numbers)):
+            if shard := self._shard(numbers[start]):
+                own = order[start:end]
+                counts[own] = shard.probe(high[own], low[own])
+        return counts
+
+    def _shard(self, number: int) -> Shard | None:
+        if number in self._held:
+            return self._held[number]
+        if (shard := self._index.fetch(number)) and shard.size <= self._free_bytes:
+            self._held[number], self._free_bytes = shard, self._free_bytes - shard.size
+        return shard
+
+
+def build_line_index(documents: DataFrame, least_documents: int = 10, shard_lines: int = SHARD_LINES) -> LineIndex:
+    """Count in how many rows each key occurs, and index the frequent ones. A row counts once for a line."""
+    spark, texts = documents.sparkSession, documents.select(or_empty("text").alias("text"))
     counted = texts.mapInArrow(_distinct_lines, "high long, low long").groupBy("high", "low").count()
-    counted, lines = checkpointed_with(counted, F.count("*"))
-    shards = max(-(-lines // shard_lines), 1)
-    by_shard = counted.withColumn("shard", F.pmod("high", F.lit(shards))).groupBy("shard")
-    size = F.sum(F.length("words") + F.length("fingerprints") + F.length("count_codes"))
-    table, total = checkpointed_with(by_shard.applyInArrow(lambda lines: _shard_row(lines), SHARDS), size)
-    return LineIndex(table, shards, total or 0)
+    frequent, lines = checkpointed_with(counted.where(F.col("count") >= least_documents), F.count("*"))
+    index = LineIndex(Folder(spark, new_workspace(spark, "lines")).uri, lines // shard_lines + 1, least_documents)
+    by_shard = frequent.withColumn("shard", F.pmod("low", F.lit(index.shards))).groupBy("shard")
+    by_shard.applyInArrow(lambda lines: _shard_row(lines), SHARDS).write.partitionBy("shard").parquet(index.folder)
+    return index
 
 
 def drop_common_lines(
-    documents: DataFrame,
-    least_documents: int = 10,
-    index: LineIndex | None = None,
-    resident_bytes: int = RESIDENT_BYTES,
+    documents: DataFrame, least_documents: int = 10, index: LineIndex | None = None, cache_bytes: int = CACHE_BYTES
 ) -> DataFrame:
     """Remove from every ``text`` all lines whose key is in ``least_documents`` or more, by its own index or another.
 
@@ -114,9 +152,11 @@ def drop_common_lines(
     any length. A null or empty text is one blank line and stays as it is; blank lines are never removed; a text that
     loses all lines becomes empty. Repeated rows count as separate documents. No documents give no rows.
     """
-    index = index or build_line_index(documents)
+    index = index or build_line_index(documents, least_documents)
+    if least_documents < index.least_documents:
+        raise ValueError(f"The index knows only the lines of at least {index.least_documents} documents.")
     rows = documents.select(F.struct("*").alias("row"), "text")
-    probed = (_probe_in_place if index.size <= resident_bytes else _probe_at_shards)(rows, index, least_documents)
+    probed = _with_dropped_places(rows, index, least_documents, cache_bytes)
 
     def without(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
@@ -139,11 +179,11 @@ def _distinct_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _shard_row(lines: pa.Table) -> pa.Table:
-    high, low = lines["high"].to_numpy(), lines["low"].to_numpy().view(np.uint64)
-    function = PerfectHash.of(np.unique(low))
-    slots = function.numbers(low)
-    fingerprints = np.zeros(slots.max() + 1, "<i2")
-    fingerprints[slots] = high >> 48
+    high = lines["high"].to_numpy()
+    keys = (high ^ lines["low"].to_numpy()).view(np.uint64)
+    function, fingerprints = PerfectHash.of(keys), np.zeros(len(keys), "<i8")
+    slots = function.numbers(keys)
+    fingerprints[slots] = high
     counts, codes = np.unique(np.bincount(slots, lines["count"].to_numpy()).astype(np.int64), return_inverse=True)
     row = {
         "shard": lines["shard"][0].as_py(),
@@ -156,61 +196,30 @@ def _shard_row(lines: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([row])
 
 
-def _probe_in_place(rows: DataFrame, index: LineIndex, least_documents: int) -> DataFrame:
-    """Add the places of the ``dropped`` lines. Each worker reads the arrays from the shared folder; nothing moves."""
-    files, shard_count = index.table.inputFiles(), index.shards
-    resident = per_worker(rows.sparkSession, lambda: _read_shards(files))
-
-    def common_places(texts: pa.Array) -> pa.Array:
-        lines, shards = Lines.of(texts), resident()
-        order = np.argsort(lines.high % shard_count)
-        numbers, common = lines.high[order] % shard_count, np.zeros(len(order), bool)
-        for start, end in pairwise(run_bounds(numbers)):
-            if shard := shards.get(numbers[start]):
-                own = order[start:end]
-                common[own] = shard.probe(lines.high[own], lines.low[own]) >= least_documents
-        bounds = bounds_of(np.bincount(lines.text[common], minlength=len(texts)))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), lines.place[common])
+def _with_dropped_places(rows: DataFrame, index: LineIndex, least_documents: int, cache_bytes: int) -> DataFrame:
+    """Add the places of the ``dropped`` lines. Until its sweep is done, a row waits in a queue that Spark can spill."""
+    cache, sweep_lines = per_worker(rows.sparkSession, lambda: ShardCache(index, cache_bytes)), SWEEP_LINES
 
     @F.arrow_udf("array<int>")
-    def dropped(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})], "text")
-        return pa.concat_arrays([common_places(part["text"]) for part in parts])
+    def dropped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sweep in _sweeps(batches, sweep_lines):
+            sizes, parts = zip(*sweep)
+            text = np.concatenate([part.text + first for part, first in zip(parts, bounds_of(sizes))])
+            _, place, high, low = map(np.concatenate, zip(*parts))
+            common = cache().probe(high, low) >= least_documents
+            bounds = bounds_of(np.bincount(text[common], minlength=sum(sizes)))
+            yield pa.ListArray.from_arrays(bounds.astype(np.int32), place[common])
 
     return rows.withColumn("dropped", dropped(or_empty("text")))
 
 
-def _read_shards(files: list[str]) -> dict[int, Shard]:
-    places = (file_system(unquote(file)) for file in files)
-    rows = (row for system, path in places for row in pq.read_table(path, filesystem=system).to_pylist())
-    return {row["shard"]: Shard.from_row(row) for row in rows}
-
-
-def _probe_at_shards(rows: DataFrame, index: LineIndex, least_documents: int) -> DataFrame:
-    """The same for an index that no worker can hold: hashes go to the arrays, and only the hits come back."""
-
-    def probes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            text, place, high, low = Lines.of(batch["text"])
-            yield pa.record_batch({"digest": batch["digest"].take(text), "place": place, "high": high, "low": low})
-
-    def hits_of(probes: pa.Table, arrays: pa.Table) -> pa.Table:
-        common = np.zeros(len(probes), bool)
-        for row in arrays.to_pylist():
-            common = Shard.from_row(row).probe(probes["high"].to_numpy(), probes["low"].to_numpy()) >= least_documents
-        return probes.select(["digest", "place"]).filter(common)
-
-    rows = rows.withColumn("digest", text_digest("text"))
-    texts = rows.select("digest", or_empty("text").alias("text"))
-    probes = texts.mapInArrow(probes_of, "digest binary, place int, high long, low long").distinct()
-    probes = checkpointed(probes.withColumn("shard", F.pmod("high", F.lit(index.shards))))
-    shares = checkpointed(probes.groupBy("shard").agg(F.ceil(F.count("*") / SHARE_PROBES).alias("shares")))
-    dealt = join_groups(probes, shares, ["shard"]).withColumn("share", F.pmod(F.xxhash64("digest", "place"), "shares"))
-    copies = index.table.join(shares, "shard").withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
-    met = dealt.groupBy("shard", "share").cogroup(copies.groupBy("shard", "share"))
-    hits = met.applyInArrow(hits_of, "digest binary, place int")
-    hits = hits.groupBy("digest").agg(F.collect_list("place").alias("hits"))
-    # Copies of a text are told apart by whatever else their rows hold. As a string, even a map can be hashed.
-    salted = rows.withColumn("salt", F.xxhash64(F.col("row").cast("string")))
-    answered = join_salted(salted, hits, ["digest"], "left", told_apart_by=["salt"])
-    return answered.withColumn("dropped", F.coalesce("hits", F.array()))
+def _sweeps(batches: Iterable[pa.Array], sweep_lines: int) -> Iterator[list[tuple[int, Lines]]]:
+    """Slices of the texts, each as its number of texts and their lines, in groups of about ``sweep_lines`` lines."""
+    sweep, size = [], 0
+    for part in slices((pa.record_batch({"text": texts}) for texts in batches), "text"):
+        sweep.append((len(part), lines := Lines.of(part["text"])))
+        if (size := size + len(part) + len(lines.text)) >= sweep_lines:
+            yield sweep
+            sweep, size = [], 0
+    if sweep:
+        yield sweep

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from leanseason.llm import line_dedup
-from leanseason.llm.line_dedup import RESIDENT_BYTES, build_line_index, drop_common_lines
+from leanseason.llm.line_dedup import CACHE_BYTES, LineIndex, ShardCache, build_line_index, drop_common_lines
 from leanseason.llm.perfect_hash import PerfectHash
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ascii_lower, documents, plan_of, prose, with_odd_rows
@@ -35,19 +36,38 @@ def corpus() -> list[tuple]:
     return with_odd_rows([*texts, *at_limit, "\n".join(f"line {n}\nmenu" for n in range(5000))])
 
 
-@pytest.mark.parametrize("resident_bytes", [RESIDENT_BYTES, 0])
-def test_common_lines_go_wherever_the_index_is_probed(spark, monkeypatch, resident_bytes):
-    monkeypatch.setattr(line_dedup, "SHARE_PROBES", 1000)
+@pytest.fixture(scope="module")
+def index(spark):
+    return build_line_index(documents(spark, corpus()), least_documents=1, shard_lines=700)
+
+
+@pytest.mark.parametrize("cache_bytes", [CACHE_BYTES, 15_000])
+def test_common_lines_go_without_a_shuffle_however_little_of_the_index_is_kept(spark, index, monkeypatch, cache_bytes):
+    monkeypatch.setattr(line_dedup, "SWEEP_LINES", 50_000)
     rows = corpus()
-    strangers = [(-n, f"unknown {n}\nten") for n in range(1, 200)]
-    index, given = build_line_index(documents(spark, rows), shard_lines=700), documents(spark, rows + strangers)
-    result = drop_common_lines(given, index=index, resident_bytes=resident_bytes)
-    assert index.shards > 5 and index.size < 4 * 700 * index.shards
-    assert result.columns == [*given.columns, "n_dropped"]
-    assert ("Exchange" in plan_of(result)) == (resident_bytes == 0)
+    strangers = [(-n, f"unknown {n}\nten") for n in range(1, 25_000)]
+    given = documents(spark, rows + strangers).coalesce(1)
+    result = drop_common_lines(given, index=index, cache_bytes=cache_bytes)
+    assert result.columns == [*given.columns, "n_dropped"] and "Exchange" not in plan_of(result)
     assert_same_rows(rows_of(result, "doc_id", "text", "n_lines", "n_dropped"), cleaned(rows + strangers, rows))
 
 
+def test_the_arrays_are_compact_and_a_small_cache_fetches_only_what_it_cannot_hold(index):
+    assert index.shards > 5 and sum(index.fetch(n).size for n in range(index.shards)) < 10.5 * 700 * index.shards
+    cache, hashes = ShardCache(index, most_bytes=15_000), np.arange(1000)
+    with mock.patch.object(LineIndex, "fetch", autospec=True, side_effect=LineIndex.fetch) as fetches:
+        assert not any(cache.probe(hashes, hashes).any() for _ in range(2))
+    assert fetches.call_count == 2 * index.shards - 2
+
+
+def test_an_index_that_is_missing_or_too_coarse_is_an_error(spark, tmp_path):
+    missing = LineIndex(f"file:{tmp_path}/gone", shards=1, least_documents=10)
+    with pytest.raises(FileNotFoundError):
+        missing.fetch(0)
+    with pytest.raises(ValueError, match="at least 10"):
+        drop_common_lines(documents(spark, []), least_documents=5, index=missing)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "\n \n")], [(1, "only\n")]])
 def test_corpora_with_hardly_a_line(spark, rows):
     result = drop_common_lines(documents(spark, rows), least_documents=1)
