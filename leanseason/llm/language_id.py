@@ -11,6 +11,7 @@ vote however many pages it has, and nothing votes for itself.
 from __future__ import annotations
 
 import html
+import re
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -47,8 +48,12 @@ DECLARATION_TRUST = 0.9
 # What is believed beforehand counts as this many votes.
 PRIOR_VOTES = 4.0
 
-# Elements that are not shown, or that surround the content and often stay in another language.
-NOT_CONTENT = ("script", "style", "template", "nav", "aside", "footer")
+# What follows an element's name in a start tag that does not close itself.
+_REST_OF_TAG = r"(?:\s|[\s/][^<>]*[^/<>])?>"
+# Comments and code run to the end of a page that never closes them, as they do in a browser.
+CODE = "|".join([r"<!--.*?(?:-->|\z)", *(rf"<{n}{_REST_OF_TAG}.*?(?:</{n}\s*>|\z)" for n in ("script", "style"))])
+# These elements surround the content and often stay in another language. Only one that has its own end tag is left out.
+SURROUNDINGS = re.compile(rf"(?i)<(template|nav|aside|footer){_REST_OF_TAG}(?:[^<]++|<(?!/?\1[\s/>]))*+</\1\s*>")
 DECLARATIONS = (
     r"""(?i)<html(?=\s)[^<>]*?\s(?:xml:)?lang\s*+=[\s"']*+([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta(?=[^<>]*?content-language)[^<>]*?\scontent\s*+=[\s"']*+([a-z]{2,3})(?![a-z])""",
@@ -93,9 +98,10 @@ def identify_languages(
 
 
 def visible_text(markup: pa.Array) -> pa.Array:
-    """The content of HTML pages. A comment or an element of ``NOT_CONTENT`` that is never closed runs to the end."""
-    hidden = "|".join(rf"<{tag}\b.*?(?:</{tag}\s*>|\z)" for tag in NOT_CONTENT)
-    texts = pc.replace_substring_regex(markup, rf"(?is)<!--.*?(?:-->|\z)|{hidden}|<[a-z/!?][^<>]*>", " ")
+    """The content of HTML pages, without their ``CODE``, their ``SURROUNDINGS`` and their tags."""
+    shown = pc.replace_substring_regex(markup, f"(?is){CODE}", " ")
+    content = pa.array([SURROUNDINGS.sub(" ", page) for page in shown.to_pylist()], pa.string())
+    texts = pc.replace_substring_regex(content, r"(?i)<[a-z/!?][^<>]*>", " ")
     return pa.array([html.unescape(text) for text in texts.to_pylist()], pa.string())
 
 

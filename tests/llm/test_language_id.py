@@ -71,6 +71,42 @@ def test_only_the_content_is_read():
     assert visible_text(pa.array([markup]))[0].as_py().split() == ["café", "1", "<", "2", "yes"]
 
 
+def test_custom_self_closing_and_unclosed_elements_do_not_hide_the_content(spark, model):
+    before = ["<nav-bar>x</nav-bar>", "<svg><style/></svg>", "<div><nav>x</div>", "<style-box>", '<script src="a" />']
+    rows = [(1, None, f'<html lang="de">{start}<p>{text("fr")}</p><nav>{text("de", 500)}</nav>') for start in before]
+    assert rows_of(identify_languages(pages(spark, rows), model), "language", "probability") == [("fr", 1.0)] * 5
+
+
+def test_the_posterior_equals_a_plain_computation(spark, model):
+    hosts = [f"{DICE.choice('abc')}.{DICE.choice('xyz')}.{DICE.choice(['fr', 'test'])}" for _ in range(80)]
+    declared, texts = DICE.choices([0, 1, None], k=80), [text(DICE.choice(["de", "fr"]), n % 2) for n in range(80)]
+    by_text = np.exp(model.log_likelihoods(pa.array(texts)))
+    agreement = 4 * (0.9 * np.eye(2) + 0.05)
+    for language, odds, words in zip(declared, by_text, texts):
+        if language is not None and words:
+            agreement[language] += odds / odds.sum()
+    by_page = by_text * [(1, 1) if said is None else agreement[said] / agreement.sum(axis=0) for said in declared]
+    paths = [(*reversed(host.split(".")), page) for page, host in enumerate(hosts)]
+
+    def children(node):
+        return {path[: len(node) + 1] for path in paths if path[: len(node)] == node}
+
+    def vote(node):
+        return by_page[node[3]] / by_page[node[3]].sum() if node[3:] else np.mean([*map(vote, children(node))], axis=0)
+
+    def prior(node):
+        if len(node) == 1:
+            return np.array([0.2, 0.8] if node == ("fr",) else [0.5, 0.5])
+        siblings = children(node[:-1]) - {node}
+        return (sum(map(vote, siblings)) + 4 * prior(node[:-1])) / (len(siblings) + 4)
+
+    tags = {0: '<html lang="de">', 1: '<html lang="fr">', None: ""}
+    rows = [(n, f"http://{hosts[n]}/", tags[declared[n]] + texts[n]) for n in range(80)]
+    found = dict(rows_of(identify_languages(pages(spark, rows), model), "page_id", "probability"))
+    joint = by_page * [prior(path) for path in paths]
+    assert found == pytest.approx(dict(enumerate(joint.max(axis=1) / joint.sum(axis=1))), abs=1e-6)
+
+
 def test_no_pages_and_no_examples(spark, model):
     assert rows_of(identify_languages(pages(spark, []), model)) == []
     ignorant = fit_language_model(table(spark, [], lang=pa.string(), text=pa.string()))
