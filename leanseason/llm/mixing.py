@@ -12,23 +12,26 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.llm.buffers import scramble
 from leanseason.llm.columns import constant_array, words
 from leanseason.operators.execution import checkpointed, checkpointed_with
-from leanseason.operators.groups import join_groups, join_salted
+from leanseason.operators.groups import join_groups
 from leanseason.operators.ranking import with_total_before
 
 # A leaf of the tree has about this many documents, and an inner node at most this many children.
 FAN_IN = 2048
 
+# A crowd of identical rows is written out again by tasks that take this many at a time.
+BLOCK_ROWS = 4096
+
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """A stored table of every row's ``doc_id``, ``source`` and ``size``: its number of words, 0 for a null text."""
+    """A stored table of every row's ``doc_id``, ``source``, ``digest`` and ``size``: its words, 0 for a null text."""
     size = F.size(words("text")).cast("long").alias("size")
-    return checkpointed(documents.select(F.col("doc_id").cast("long"), "source", size))
+    return checkpointed(documents.select(F.col("doc_id").cast("long"), "source", _digest(documents), size))
 
 
 def repeating_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -64,16 +67,17 @@ def draw_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int
     """Every row of ``sizes`` with its source's ``source_size`` and ``target``, and how many ``copies`` to take.
 
     The copies are the source's ratio of target to size, rounded up or down, and a source's words miss its target by
-    at most half a document. Documents are taken whole, however long, and one without words is not taken. Rows that
-    share both id and source, null or not, are rounded together like one document. The draw depends only on the seed
-    and the rows, not on their order or partitioning. No documents give no rows.
+    at most half a document. Documents are taken whole, however long, and one without words is not taken. Every row
+    is rounded by itself, also if its id is null or repeated. The draw depends only on the seed and the rows, not on
+    their order or partitioning. No documents give no rows.
     """
-    # Inside a struct, a null joins like any other value.
-    units = checkpointed(sizes.groupBy(F.struct("source").alias("origin"), "doc_id").agg(F.sum("size").alias("words")))
+    # Inside a struct, a null joins like any other value. Identical rows trade at once, by adding up their fractions.
+    alike = sizes.groupBy(F.struct("source").alias("origin"), "doc_id", "digest", F.col("size").alias("words"))
+    units, most_alike = checkpointed_with(alike.agg(F.count("*").alias("rows")), F.max("rows"))
     leaves = units.groupBy("origin").agg(F.ceil(F.count("*") / fan_in).alias("nodes"))
     sources = targets.select(F.struct("source").alias("origin"), "source_size", "target").join(leaves, "origin")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "origin")
-    ratio = F.when(F.col("words") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    draw = F.xxhash64(F.lit(seed), "digest")
+    ratio = F.when(F.col("words") > 0, F.col("target") / F.col("source_size") * F.col("rows")).otherwise(0.0)
     at_leaves = {"draw": draw, "node": F.pmod(draw, "nodes"), "copies": ratio}
     waiting = join_groups(units, sources, ["origin"]).withColumns(at_leaves)
 
@@ -86,18 +90,35 @@ def draw_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int
             break
         upwards = {"node": F.expr(f"node DIV {fan_in}"), "nodes": F.ceil(F.col("nodes") / fan_in)}
         waiting = level.where(is_fraction).withColumns(upwards).withColumn("draw", F.xxhash64("draw"))
-    key = F.struct("doc_id", "origin.source").alias("key")
-    decisions = settled.select(key, "source_size", "target", F.col("copies").cast("long"))
-    return join_salted(sizes.withColumn("key", F.struct("doc_id", "source")), decisions, ["key"]).drop("key")
+    copies = F.expr("bigint(copies) DIV rows + int(number < bigint(copies) % rows)").alias("copies")
+    described = "doc_id", "origin.source", "digest", F.col("words").alias("size"), "source_size", "target"
+    return _repeated(settled, "rows", most_alike or 0).select(*described, copies)
 
 
 def repeat_documents(documents: DataFrame, copies: DataFrame) -> DataFrame:
-    """The mixed corpus: every row, with all its columns, as many times as :func:`draw_copies` says."""
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "source").alias("key")
-    taken = copies.where("copies > 0").select(key, "copies").distinct()
-    rows = documents.select(key, F.struct("*").alias("row"))
-    repeated = join_salted(rows, taken, ["key"], told_apart_by=["row.text"])
-    return repeated.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The mixed corpus: every row, with all its columns, as many times as :func:`draw_copies` says.
+
+    The documents must be those that were sized, with the same columns. Identical rows shrink to one before the shuffle.
+    """
+    taken = copies.where("copies > 0").groupBy(F.struct("doc_id", "digest").alias("key"))
+    totals, most = checkpointed_with(taken.agg(F.sum("copies").alias("copies")), F.max("copies"))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _digest(documents)).alias("key")
+    rows = documents.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    return _repeated(rows.join(totals.hint("merge"), "key"), "copies", most or 0).select("row.*")
+
+
+def _digest(documents: DataFrame) -> Column:
+    """A hash that tells rows apart by all that they hold. As a string, even a map can be hashed."""
+    return F.xxhash64("text", F.isnull("text"), F.struct("*").dropFields("text").cast("string")).alias("digest")
+
+
+def _repeated(rows: DataFrame, times: str, most: int) -> DataFrame:
+    """Each row from 1 to ``most`` ``times``, with a ``number`` from 0. Only the blocks of crowds are shuffled."""
+    blocks = rows.withColumn("first", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(BLOCK_ROWS))))
+    if most > BLOCK_ROWS:
+        is_crowd, tasks = F.col(times) > BLOCK_ROWS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.where(~is_crowd).union(blocks.where(is_crowd).repartition(tasks, "first", times))
+    return blocks.withColumn("number", F.explode(F.sequence("first", F.least(F.col("first") + BLOCK_ROWS, times) - 1)))
 
 
 def _nullable(rows: DataFrame) -> str:

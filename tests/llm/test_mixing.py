@@ -3,12 +3,14 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from leanseason.llm import mixing
+from leanseason.llm import mixing, queries
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import table, with_odd_rows, words_of
 
@@ -59,6 +61,39 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark):
     assert mixed.dtypes == given.dtypes and Counter(rows_of(mixed, "doc_id", "source")) == taken
 
 
+def test_rows_with_null_or_repeated_ids_are_rounded_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 50)
+    rows = [(None, f"{n} {'w ' * 9}", "a") for n in range(301)] + [(7, "w " * 10, "b")] * 300
+    given = sourced(spark, rows + [(n % 3, f"{n % 20} {'w ' * 9}", None) for n in range(300)])
+    sizes = mixing.document_sizes(given)
+    drawn = mixing.draw_copies(sizes, targets_of(sizes))
+    result, mixed = rows_of(drawn, "source", "copies"), rows_of(mixing.repeat_documents(given, drawn), "source")
+    assert len(result) == 901
+    for source, weight, allowed in (("a", 5, {1, 2}), ("b", 2, {0, 1}), (None, 1, {0, 1})):
+        copies = [count for own, count in result if own == source]
+        assert set(copies) == allowed and abs(sum(copies) - 901 * weight / 8) <= 0.5
+        assert mixed.count((source,)) == sum(copies)
+
+
+def test_the_named_query_equals_a_plain_computation_of_its_targets(spark, data_root):
+    texts = rows_of(spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")), "doc_id", "text", "source")
+    sizes, words = {doc_id: len(words_of(text)) for doc_id, text, _ in texts}, Counter()
+    for doc_id, _, source in texts:
+        words[source] += sizes[doc_id]
+    weights, targets = dict(zip(sorted(words, key=lambda source: (source is None, source)), cycle((5, 2, 1)))), {}
+    while weights:
+        share = Fraction(words.total() - sum(targets.values()), sum(weights.values()))
+        full = {source: 3 * words[source] for source in weights if share * weights[source] > 3 * words[source]}
+        targets |= full or {source: share * weight for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    result = rows_of(queries.source_mix(spark, str(data_root / "sf0.01")))
+    assert_same_rows([row[:4] for row in result], [(n, sizes[n], words[s], float(targets[s])) for n, _, s in texts])
+    for source, target in targets.items():
+        own = [(row[1], row[4]) for row in result if row[5] == source]
+        assert abs(sum(taken for _, taken in own) - target) <= max(own)[0] / 2
+        assert all(taken in (0, size, 2 * size, 3 * size) for size, taken in own)
+
+
 def test_trading_keeps_the_total_and_every_expectation():
     dice = np.random.default_rng(2)
     fractions, sizes = np.array([0.9, 0.1, 0.5, 0.5, 0.0, 0.37, 0.0]), np.array([100, 70, 30, 30, 9, 2, 0])
