@@ -9,21 +9,29 @@ that it needs (Kuffo, Krippner and Boncz, "PDX", 2025).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 # Cosines from rotated single-precision vectors are off by less than this.
 ROUNDING = 2e-5
 
-# A block is multiplied as a matrix while more than this share of pairs is left, and after that pair by pair.
-DENSE_SHARE = 0.15
-
 
 def directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-zero vectors scaled to length one, and their lengths."""
+    """Vectors scaled to length one, and their lengths. A zero vector stays zero."""
     largest = np.abs(vectors).max(axis=1, keepdims=True)
-    lengths = np.linalg.norm(vectors / largest, axis=1, keepdims=True)
-    return vectors / largest / lengths, (largest * lengths)[:, 0]
+    scaled = vectors / np.where(largest > 0, largest, 1)
+    lengths = np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
+    return scaled / lengths, (largest * lengths)[:, 0]
+
+
+class Survivors(NamedTuple):
+    """The query, candidate and cosine of each pair that is left, and the dimensions that were read of all pairs."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    cosines: np.ndarray
+    dimensions_read: int
 
 
 @dataclass(frozen=True)
@@ -36,10 +44,10 @@ class DimensionScan:
 
     @classmethod
     def plan(cls, dimensions: int, block_dimensions: int, significance: float, seed: int) -> DimensionScan:
-        """Each test wrongly abandons a candidate with probability ``significance`` at most."""
+        """Each test wrongly abandons a candidate with probability ``significance`` at most; with 0, none does."""
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions, dimensions)))
         ends = range(block_dimensions, dimensions, block_dimensions)
-        limits = (_share_quantile(end, dimensions, 1 - significance) for end in ends)
+        limits = (_share_quantile(end, dimensions, 1 - significance) if significance else 1.0 for end in ends)
         return cls(rotation, (*ends, dimensions), (*limits, 1.0))
 
     def blocks(self, units: np.ndarray) -> list[np.ndarray]:
@@ -47,25 +55,22 @@ class DimensionScan:
         rotated = (units @ self.rotation).astype(np.float32)
         return [np.ascontiguousarray(block) for block in np.split(rotated, self.block_ends[:-1], axis=1)]
 
-    def survivors(
-        self, queries: list[np.ndarray], candidates: list[np.ndarray], least_cosines: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, candidate and cosine of the pairs that no test finds to fall short of their least cosine."""
-        radii = np.where(least_cosines > -1, 2 - 2 * np.clip(least_cosines, -1, 2), np.inf).astype(np.float32)
-        steps = zip(queries, candidates, self.share_limits)
-        distances, alive = np.zeros_like(radii), np.ones(radii.shape, bool)
-        for query, candidate, limit in steps:
-            distances += _squares(query)[:, None] + _squares(candidate) - 2 * query @ candidate.T
-            alive &= distances <= limit * radii + 2 * ROUNDING
-            if np.count_nonzero(alive) <= DENSE_SHARE * alive.size:
-                break
-        rows, columns = np.nonzero(alive)
-        distances, radii = distances[rows, columns], radii[rows, columns]
-        for query, candidate, limit in steps:
-            distances += _squares(query[rows] - candidate[columns])
-            alive = distances <= limit * radii + 2 * ROUNDING
+    def survivors(self, queries: list[np.ndarray], candidates: list[np.ndarray], least: np.ndarray) -> Survivors:
+        """The pairs that no test finds to fall short of their ``least`` cosine.
+
+        Only the first block is read for all pairs, and each further one only for those that are left.
+        """
+        radii = np.where(least > -1, 2 - 2 * np.clip(least, -1, 2), np.inf).astype(np.float32)
+        distances = _squares(queries[0])[:, None] + _squares(candidates[0]) - 2 * queries[0] @ candidates[0].T
+        alive, read = distances <= self.share_limits[0] * radii + 2 * ROUNDING, radii.size * self.block_ends[0]
+        (rows, columns), distances, radii = np.nonzero(alive), distances[alive], radii[alive]
+        for query, candidate, limit in zip(queries[1:], candidates[1:], self.share_limits[1:]):
+            differences = query.take(rows, axis=0)
+            differences -= candidate.take(columns, axis=0)
+            distances, read = distances + _squares(differences), read + differences.size
+            alive = np.flatnonzero(distances <= limit * radii + 2 * ROUNDING)
             rows, columns, distances, radii = rows[alive], columns[alive], distances[alive], radii[alive]
-        return rows, columns, 1 - distances.astype(np.float64) / 2
+        return Survivors(rows, columns, 1 - distances.astype(np.float64) / 2, read)
 
 
 def _squares(block: np.ndarray) -> np.ndarray:

@@ -2,21 +2,25 @@
 
 *Vectors* are DataFrames with an integer ``vec_id`` and an ``embedding``. A row takes no part if its id or embedding is
 null, or if the embedding is zero or holds a null or non-finite component. A shorter embedding is padded with zeros.
+One that is over twice as long as the median is indexed and sought by its leading components, but scored by all.
 
 The lists are laid end to end and cut into *shards* of equal size, so a list that holds most vectors spreads over many
-tasks and small ones share a task. Queries travel in blocks to the shards of the lists that they probe.
+tasks and small ones share a task. Queries travel in blocks to the shards of the lists that they probe: first to their
+most promising ones, and then to the rest, where the scores found so far let most candidates be abandoned early.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +33,12 @@ from leanseason.operators.groups import join_groups
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 16384
 
+# A centre is fitted on at least this many vectors.
+VECTORS_PER_CENTRE = 8
+
+# This share of a query's lists is searched first.
+FIRST_SHARE = 1 / 8
+
 # Matrices inside a task have at most this many queries or vectors on a side.
 STEP = 512
 SCORES = "query_id long, vec_id long, list int, score double"
@@ -36,30 +46,32 @@ SCORES = "query_id long, vec_id long, list int, score double"
 
 @dataclass(frozen=True)
 class Lists:
-    """The centres of the inverted lists.
+    """The centres of the inverted lists: those of the ``cells``, or of its ``parts`` for a cell that was split.
 
     They are fitted on vectors that one more component has lifted to the same length ``reach``, where the nearest are
     those with the largest inner product (Bachrach et al., 2014).
     """
 
-    centres: np.ndarray
+    cells: np.ndarray
     reach: float
+    parts: Mapping[int, np.ndarray] = field(default_factory=dict)
+
+    @cached_property
+    def centres(self) -> np.ndarray:
+        return np.vstack([self.parts.get(cell, centre) for cell, centre in enumerate(self.cells)])
 
     @classmethod
-    def fit(cls, sample: np.ndarray, count: int, passes: int = 8) -> Lists:
-        """Lloyd's k-means, starting from the first rows of a sample in random order."""
-        reach = float(directions(sample)[1].max())
-        points = _lifted(sample, reach)
-        centres = points[:count].copy()
-        for _ in range(passes):
-            nearest, totals = _nearest(points, centres), np.zeros_like(centres)
-            np.add.at(totals, nearest, points)
-            members = np.bincount(nearest, minlength=count)[:, None]
-            np.divide(totals, members, out=centres, where=members > 0)
-        return cls(centres, reach)
+    def fit(cls, sample: np.ndarray, count: int) -> Lists:
+        reach = float(directions(sample)[1].max()) or 1.0
+        return cls(_k_means(_lifted(sample, reach), count), reach)
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
-        return _nearest(_lifted(vectors, self.reach), self.centres).astype(np.int32)
+        points = _lifted(vectors, self.reach)
+        cells = _nearest(points, self.cells)
+        homes = bounds_of([len(self.parts.get(cell, [None])) for cell in range(len(self.cells))])[cells]
+        for cell in self.parts.keys() & cells.tolist():
+            homes[cells == cell] += _nearest(points[cells == cell], self.parts[cell])
+        return homes.astype(np.int32)
 
     def by_promise(self, queries: np.ndarray) -> np.ndarray:
         """For each query all lists, from the largest mean inner product to the smallest."""
@@ -80,29 +92,57 @@ class VectorIndex:
 
 
 def build_index(vectors: DataFrame, sample_values: int = 1 << 21) -> VectorIndex:
-    """Put every vector in one of about sqrt(n) lists, fitted on as many rows as hold ``sample_values`` components."""
-    usable = _usable(vectors)
-    count, dimensions = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = _matrix(_drawn(usable, max(sample_values // dimensions, 1)).toArrow()["embedding"], dimensions)
-    lists = Lists.fit(sample if count else np.ones((1, 1)), max(min(math.isqrt(count), len(sample) // 8), 1))
+    """Put every vector in one of about sqrt(n) lists. No fit sees more rows than hold ``sample_values`` components.
 
+    The driver fits as many cells as its sample allows. Tasks then split those that hold more than their share.
+    """
+    usable = _usable(vectors)
+    # One row per length that occurs.
+    lengths, holders = np.array(sorted(usable.groupBy(F.size("embedding")).count().collect()) or [(1, 0)]).T
+    count, median = int(holders.sum()), lengths[np.searchsorted(holders.cumsum(), holders.sum() / 2)]
+    dimensions = int(lengths[lengths <= 2 * median].max())
+    sample_rows, list_size = max(sample_values // dimensions, VECTORS_PER_CENTRE), max(math.isqrt(count), 1)
+    sample = _matrix(_drawn(usable, sample_rows).toArrow()["embedding"], dimensions) if count else np.ones((1, 1))
+    index = _filled(usable, Lists.fit(sample, max(min(list_size, len(sample) // VECTORS_PER_CENTRE), 1)))
+    parts = np.minimum(np.diff(index.bounds) // max(list_size, VECTORS_PER_CENTRE), sample_rows // VECTORS_PER_CENTRE)
+    return _filled(usable, _split(index, parts, sample_rows)) if parts.max() > 1 else index
+
+
+def _filled(vectors: DataFrame, lists: Lists) -> VectorIndex:
     @F.arrow_udf("int")
     def home(embeddings: pa.Array) -> pa.Array:
-        return pa.array(lists.home(_matrix(embeddings, dimensions)))
+        return pa.array(lists.home(_matrix(embeddings, lists.cells.shape[1] - 1)))
 
-    stored = checkpointed(usable.withColumn("list", home("embedding")))
+    stored = checkpointed(vectors.withColumn("list", home("embedding")))
     sizes = np.zeros(len(lists.centres), np.int64)
     for number, size in stored.groupBy("list").count().collect():
         sizes[number] = size
     return VectorIndex(stored, lists, bounds_of(sizes))
 
 
+def _split(index: VectorIndex, parts: np.ndarray, sample_rows: int) -> Lists:
+    """Lists in which each cell has up to its number of ``parts``, fitted on about ``sample_rows`` of its vectors."""
+    dimensions, reach = index.dimensions, index.lists.reach
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        cell = drawn["list"][0].as_py()
+        points = _lifted(_matrix(drawn.sort_by("draw")["embedding"], dimensions), reach)
+        return pa.table({"cell": [cell], "centres": [_k_means(points, min(parts[cell], len(points))).tobytes()]})
+
+    shares = constant_array((sample_rows * (parts > 1) / np.maximum(np.diff(index.bounds), 1)).tolist(), "double")
+    draw = F.shiftrightunsigned(F.xxhash64("embedding"), 11) / 2.0**53
+    drawn = index.vectors.select("list", "embedding", draw.alias("draw")).where(F.col("draw") < shares[F.col("list")])
+    fitted = drawn.distinct().groupBy("list").applyInArrow(lambda rows: fit(rows), "cell long, centres binary")
+    centres = {cell: np.frombuffer(own, np.float32).reshape(-1, dimensions + 1) for cell, own in fitted.collect()}
+    return replace(index.lists, parts=centres)
+
+
 def choose_probes(index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.96, trials: int = 256) -> int:
     """How many lists a query must probe to meet this share of its true neighbours, by ``trials`` drawn queries.
 
     That is a few lists if the vectors form clusters, and most of them if they do not.
     """
-    tried = _drawn(_queries(queries, index), trials).toArrow().sort_by("vec_id")
+    tried = _drawn(_queries(queries), trials).toArrow().sort_by("vec_id")
     truth = _brute_force(index, tried, k).select("query_id", "list").toArrow()
     if not len(truth):
         return 1
@@ -112,35 +152,58 @@ def choose_probes(index: VectorIndex, queries: DataFrame, k: int, recall: float
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int, probes: int, block_dimensions: int = 16, significance: float = 0.005
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    probes: int,
+    block_dimensions: int = 16,
+    significance: float = 0.005,
+    effort: Sequence[Accumulator] = (),
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
     Ties go to the smaller id. A query never finds its own id, and probes further lists until they hold enough
     candidates; if there are fewer than ``k`` in all, it gets them all. Indexed rows that repeat an id are separate
     candidates; of queries that do, the least embedding counts. No vectors or no queries give no rows.
+
+    With all lists probed and a ``significance`` of 0 the search is exact. The two accumulators of ``effort``
+    count the pairs of a query and a candidate, and the dimensions that were read of them.
     """
     scan = DimensionScan.plan(index.dimensions, block_dimensions, significance, seed=0)
-    hosts, visitors = deal_out(index, route(index, queries, k, probes))
-    met = hosts.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
-    found = met.applyInArrow(lambda vectors, asking: _search_shard(vectors, asking, scan, k), SCORES)
-    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+
+    def found_by(routed: DataFrame) -> DataFrame:
+        hosts, visitors = deal_out(index, routed.select("vec_id", "embedding", "lists", "known"))
+        met = hosts.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
+        return met.applyInArrow(lambda vectors, asking: _search_shard(vectors, asking, scan, k, effort), SCORES)
+
+    routed = route(index, queries, k, probes)
+    start = {"lists": F.expr("slice(lists, 1, first_lists)"), "known": F.array().cast("array<double>")}
+    first = checkpointed(_ranked(found_by(routed.withColumns(start)), k).drop("rank"))
+    known = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("score").alias("known"))
+    later_lists = F.expr("slice(lists, first_lists + 1, size(lists))")
+    rest = routed.withColumn("lists", later_lists).join(known, "vec_id", "left")
+    return _ranked(first.union(found_by(rest)), k).select("query_id", "rank", "vec_id", "score")
 
 
 def route(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataFrame:
-    """A stored table of the queries, each with its ``probes`` most promising ``lists``, or more if those hold few."""
+    """A stored table of the queries, each with its ``probes`` most promising ``lists``, or more if those hold few.
+
+    The best come first, and ``first_lists`` says how many are searched ahead of the others.
+    """
     lists, list_sizes, dimensions = index.lists, np.diff(index.bounds), index.dimensions
 
     def with_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_steps(batches):
             order = lists.by_promise(_matrix(batch["embedding"], dimensions))
-            sizes = list_sizes[order]
-            wanted = ((np.arange(order.shape[1]) < probes) | (sizes.cumsum(axis=1) - sizes <= k)) & (sizes > 0)
+            sizes, places = list_sizes[order], np.arange(order.shape[1])
+            too_few = sizes.cumsum(axis=1) - sizes <= k
+            wanted, first = (((places < most) | too_few) & (sizes > 0) for most in (probes, probes * FIRST_SHARE))
             offsets = bounds_of(wanted.sum(axis=1)).astype(np.int32)
-            yield batch.append_column("lists", pa.ListArray.from_arrays(offsets, order[wanted].astype(np.int32)))
+            listed = batch.append_column("lists", pa.ListArray.from_arrays(offsets, order[wanted].astype(np.int32)))
+            yield listed.append_column("first_lists", pa.array(first.sum(axis=1), pa.int32()))
 
-    queries = _queries(queries, index)
-    schema = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, lists array<int>"
+    queries = _queries(queries)
+    schema = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, lists array<int>, first_lists int"
     return checkpointed(queries.mapInArrow(with_lists, schema))
 
 
@@ -177,7 +240,7 @@ def deal_out(index: VectorIndex, routed: DataFrame) -> tuple[DataFrame, DataFram
 
 def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k: int, trials: int = 1000) -> float:
     """The share of true neighbours in ``found``, by brute force for ``trials`` drawn queries; 1 if none exist."""
-    truth = checkpointed(_brute_force(index, _drawn(_queries(queries, index), trials, seed=1).toArrow(), k))
+    truth = checkpointed(_brute_force(index, _drawn(_queries(queries), trials, seed=1).toArrow(), k))
     return 1 - truth.join(found, ["query_id", "vec_id"], "left_anti").count() / max(truth.count(), 1)
 
 
@@ -187,10 +250,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(usable)
 
 
-def _queries(queries: DataFrame, index: VectorIndex) -> DataFrame:
-    """Components beyond the index's dimensions add to no inner product."""
-    usable = _usable(_usable(queries).withColumn("embedding", F.slice("embedding", 1, index.dimensions)))
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _queries(queries: DataFrame) -> DataFrame:
+    return _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _drawn(vectors: DataFrame, rows: int, seed: int = 0) -> DataFrame:
@@ -220,7 +281,9 @@ def _brute_force(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
     return _ranked(index.vectors.mapInArrow(best, SCORES), k)
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, scan: DimensionScan, k: int) -> pa.Table:
+def _search_shard(
+    shard: pa.Table, queries: pa.Table, scan: DimensionScan, k: int, effort: Sequence[Accumulator]
+) -> pa.Table:
     """Each query's best ``k`` in the lists that it probes here."""
     shard, queries = shard.sort_by([("list", "ascending"), ("vec_id", "ascending")]), queries.sort_by("vec_id")
     ids, homes = shard["vec_id"].to_numpy(), shard["list"].to_numpy()
@@ -234,12 +297,15 @@ def _search_shard(shard: pa.Table, queries: pa.Table, scan: DimensionScan, k: in
         query_blocks, probed = scan.blocks(directions(asking)[0]), whole(step["lists"])
         prober, probed = pc.list_parent_indices(probed).to_numpy(), probed.flatten().to_numpy()
         # Lower bounds of each query's best scores so far, the least first. A candidate has to reach that one.
-        bars, found = np.full((len(step), k), -np.inf), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        bars, found = _known_bars(step, asking, k), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for run in runs:
             active = prober[probed == homes[run.start]]
-            with np.errstate(over="ignore"):
+            with np.errstate(all="ignore"):
                 least = bars[active, :1] / lengths[run]
-            rows, columns, cosines = scan.survivors([b[active] for b in query_blocks], [b[run] for b in blocks], least)
+            pairs = [block[active] for block in query_blocks], [block[run] for block in blocks]
+            rows, columns, cosines, read = scan.survivors(*pairs, least)
+            for total, amount in zip(effort, (least.size, read)):
+                total.add(amount)
             other = query_ids[active[rows]] != ids[run][columns]
             rows, columns, cosines = rows[other], columns[other], cosines[other]
             lower = np.full(least.shape, -np.inf)
@@ -253,6 +319,15 @@ def _search_shard(shard: pa.Table, queries: pa.Table, scan: DimensionScan, k: in
     return pa.concat_tables([search_step(queries.slice(first, STEP)) for first in range(0, max(len(queries), 1), STEP)])
 
 
+def _known_bars(queries: pa.Table, asking: np.ndarray, k: int) -> np.ndarray:
+    """The ``known`` scores for queries of length one, the least first; minus infinity while there are fewer than k."""
+    known, bars = whole(queries["known"]), np.full((len(queries), k), -np.inf)
+    is_full = pc.list_value_length(known).fill_null(0).to_numpy() == k
+    with np.errstate(all="ignore"):
+        bars[is_full] = known.filter(is_full).flatten().to_numpy().reshape(-1, k) / directions(asking)[1][is_full, None]
+    return np.sort(np.where(np.isfinite(bars), bars, -np.inf), axis=1)
+
+
 def _exact_best(
     queries: pa.Table,
     asking: np.ndarray,
@@ -266,6 +341,11 @@ def _exact_best(
     scores = np.zeros(len(rows))
     for query_values, values in zip(asking.T.copy(), vectors.T.copy()):
         scores += query_values[rows] * values[columns]
+    sides = queries["embedding"], candidates["embedding"]
+    long_query, long_candidate = (pc.list_value_length(side).to_numpy() > asking.shape[1] for side in sides)
+    for pair in np.flatnonzero(long_query[rows] & long_candidate[columns]):
+        products = [one * other for one, other in zip(sides[0][rows[pair]].as_py(), sides[1][columns[pair]].as_py())]
+        scores[pair] = np.cumsum(products)[-1]
     order = np.lexsort((candidates["vec_id"].to_numpy()[columns], -scores, rows))
     best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
     found = {name: candidates[name].take(columns[best]) for name in ("vec_id", "list")}
@@ -282,7 +362,7 @@ def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    embeddings = whole(embeddings)
+    embeddings = pc.list_slice(whole(embeddings), 0, dimensions)
     matrix = np.zeros((len(embeddings), dimensions))
     given = np.arange(dimensions) < pc.list_value_length(embeddings).to_numpy()[:, None]
     matrix[given] = embeddings.flatten().to_numpy()
@@ -295,6 +375,17 @@ def _lifted(vectors: np.ndarray, reach: float) -> np.ndarray:
     return np.hstack([units * shares, np.sqrt(1 - shares**2)]).astype(np.float32)
 
 
+def _k_means(points: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
+    """Lloyd's centres, starting from the first of some points in random order."""
+    centres = points[:count].copy()
+    for _ in range(passes):
+        nearest, totals = _nearest(points, centres), np.zeros_like(centres)
+        np.add.at(totals, nearest, points)
+        members = np.bincount(nearest, minlength=count)[:, None]
+        np.divide(totals, members, out=centres, where=members > 0)
+    return centres
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     half_squares = (centres**2).sum(axis=1) / 2
     steps = np.split(points, range(STEP, len(points), STEP))

@@ -103,10 +103,14 @@ def packed_pieces(
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20, exact: bool = False
+) -> DataFrame:
     """For each embedding whose id is a multiple of the step, the k others with the largest inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     index, queries = neighbours.build_index(vectors), vectors.where(F.col("vec_id") % query_step == 0)
+    if exact:
+        return neighbours.search(index, queries, k, probes=len(index.lists.centres), significance=0)
     return neighbours.search(index, queries, k, neighbours.choose_probes(index, queries, k))
 
 

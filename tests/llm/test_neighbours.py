@@ -11,6 +11,8 @@ import pytest
 
 from leanseason.llm import neighbours
 from leanseason.llm.dimension_scan import DimensionScan, directions
+from leanseason.llm.queries import nearest_neighbours
+from leanseason.llm.settings import read_corpus_table
 from tests.compare import rows_of, sorted_rows
 from tests.llm.corpus import table
 
@@ -54,6 +56,35 @@ def test_recall_is_high_and_scores_are_exact(spark, monkeypatch, kind):
     assert kind != "clustered" or probes <= len(index.lists.centres) // 8
 
 
+def test_the_sample_embeddings_are_searched_exactly_or_with_many_dimensions_left_unread(spark, data_root):
+    given = read_corpus_table(spark, str(data_root / "sf0.1"), "embeddings")
+    ids, points = map(np.array, zip(*sorted_rows(given, "vec_id", "embedding")))
+    truth = []
+    for query, point in zip(ids[ids % 20 == 0], points[ids % 20 == 0]):
+        scores = np.where(ids == query, -np.inf, (points * point).cumsum(axis=1)[:, -1])
+        truth += [(query, n + 1, ids[at], scores[at]) for n, at in enumerate(np.argsort(-scores, kind="stable")[:20])]
+    assert sorted_rows(nearest_neighbours(spark, str(data_root / "sf0.1"), exact=True)) == truth
+
+    index, queries = neighbours.build_index(given), given.where("vec_id % 20 = 0")
+    pairs, dimensions = effort = [spark.sparkContext.accumulator(0) for _ in range(2)]
+    found = rows_of(neighbours.search(index, queries, 20, neighbours.choose_probes(index, queries, 20), effort=effort))
+    assert len({row[::2] for row in found} & {row[::2] for row in truth}) >= 0.92 * len(truth)
+    assert 0 < dimensions.value < 0.8 * index.dimensions * pairs.value
+
+
+def test_the_lists_grow_with_the_table_beyond_what_the_drivers_sample_can_fit(spark):
+    index = neighbours.build_index(vectors(spark, list(enumerate(cloud("scattered")))), sample_values=48 * 96)
+    assert len(index.lists.cells) == 12 and len(index.lists.centres) >= 40 and index.bounds[-1] == 3000
+
+
+def test_overlong_vectors_are_scored_whole_but_do_not_set_the_dimensions(spark):
+    rows = [(0, [1, 0] + [1] * 50_000), (1, [0, 0] + [1] * 60_000), (2, [3, 1]), (3, [-1, 1]), (20, [1, 1])]
+    index = neighbours.build_index(given := vectors(spark, rows))
+    found = sorted_rows(neighbours.search(index, given.where("vec_id % 20 = 0"), 20, probes=1))
+    assert index.dimensions == 2
+    assert [row[2:] for row in found] == [(1, 50_000), (2, 3), (20, 1), (3, -1), (2, 4), (0, 1), (1, 0), (3, 0)]
+
+
 def test_a_shard_is_copied_only_for_the_queries_that_visit_it(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 100)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50)
@@ -89,16 +120,8 @@ def test_far_candidates_are_abandoned_before_their_last_block_is_read():
     query = directions(dice.standard_normal((1, 128)))[0]
     near, far = query + 0.02 * dice.standard_normal((5, 128)), dice.standard_normal((995, 128))
     candidates = directions(np.vstack([near, far]))[0]
-    read = []
-
-    class Watched(np.ndarray):
-        def __getitem__(self, columns):
-            read.append(len(columns))
-            return np.asarray(self)[columns]
-
-    *blocks, last = scan.blocks(candidates)
-    _, columns, cosines = scan.survivors(scan.blocks(query), [*blocks, last.view(Watched)], np.full((1, 1000), 0.9))
-    assert columns.tolist() == [0, 1, 2, 3, 4] and read == [5]
+    _, columns, cosines, read = scan.survivors(scan.blocks(query), scan.blocks(candidates), np.full((1, 1000), 0.9))
+    assert columns.tolist() == [0, 1, 2, 3, 4] and read < 5 * 128 + 995 * 17
     assert cosines == pytest.approx(candidates[:5] @ query[0], abs=1e-6)
 
 
