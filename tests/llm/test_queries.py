@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from functools import partial
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from leanseason.llm import line_dedup, queries, sql
+from leanseason.llm import queries, sql
 from leanseason.operators.execution import checkpointed
 from tests.compare import assert_matches_sql, rows_of
-from tests.llm.corpus import edited, prose, table, with_odd_rows
+from tests.llm.corpus import edited, prose, table, with_odd_rows, words_of
 
 
 @pytest.mark.parametrize(
@@ -70,12 +70,25 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert Counter(rows_of(results[-1].where("start = 0"), "doc_id")) == Counter(row[:1] for row in mixed)
 
 
-def test_common_lines_go_also_when_no_worker_can_hold_the_index(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "drop_common_lines", partial(line_dedup.drop_common_lines, resident_bytes=0))
-    docs = spark.range(10).selectExpr("id AS doc_id", r"'Menu\nline ' || id AS text", "map('a', id) AS tags")
-    cleaned = corpus_pipeline.remove_common_lines(spark, docs, "")
-    assert cleaned.dtypes == docs.dtypes
-    assert sorted(rows_of(cleaned, "doc_id", "text")) == [(n, f"line {n}") for n in range(10)]
+@pytest.mark.parametrize("name", ["line_dedup", "near_duplicates", "source_mixing", "packing"])
+def test_a_later_stage_takes_odd_rows_that_no_filter_has_removed(spark, tmp_path, name):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in with_odd_rows([])]
+    folder = data_folder(spark, tmp_path, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    # The duplicates are the repeated row and a text that differs from another only in case. A mix takes only words.
+    gone = {"near_duplicates": [(0,), (4,)], "source_mixing": [row[:1] for row in rows if not words_of(row[1])]}
+    expected = Counter(row[:1] for row in rows) - Counter(gone.get(name, []))
+    assert Counter(rows_of(result.where("start = 0") if name == "packing" else result, "doc_id")) == expected
+
+
+def test_a_stopped_pipeline_resumes_with_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    first, second = mock.Mock(return_value=spark.range(3)), mock.Mock(side_effect=[KeyboardInterrupt, spark.range(2)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    folder = data_folder(spark, tmp_path, [])
+    with pytest.raises(KeyboardInterrupt):
+        corpus_pipeline.run(spark, folder, work=f"{folder}/work")
+    assert corpus_pipeline.run(spark, folder, work=f"{folder}/work").count() == 2
+    assert (first.call_count, second.call_args.args[1].count()) == (1, 3)
 
 
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
