@@ -1,15 +1,16 @@
 """From raw documents to packed training sequences: filter, clean, deduplicate, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept and the data folder. All but the last return
-the columns that they were given, extra ones included. Null texts have no words, rows with null or repeated ids are
-documents like any other, and no documents give no rows.
+the columns that they were given, extra ones included. Texts count whole, however long, and null texts have no words.
+Rows with null or repeated ids are documents like any other, and no documents give no rows.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--work WORK_FOLDER]
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from leanseason.llm import jaccard, line_dedup, mixing, packing, quality, settings
 from leanseason.llm.shingles import Similarity
 from leanseason.llm.tokenizing import Vocabulary, tokenizer_file
-from leanseason.operators.execution import checkpointed
 from leanseason.session import build_session
+from leanseason.storage.store import open_store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +64,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents. Each result is written to the shared folder and read back."""
-    docs = settings.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents. Each result is written to the folder ``work`` and read back.
+
+    By default that is a new one in the shared folder. Given that of a stopped run, finished stages are skipped.
+    """
+    docs, store = settings.read_corpus_table(spark, sf_dir, "documents"), open_store(spark, work)
+    for name, stage in STAGES:
+        with store.transaction() as progress:
+            if progress.mark(name) is None:
+                progress.set_mark(name, f"{name}-{uuid.uuid4().hex}")
+                stage(spark, docs, sf_dir).write.parquet(f"{store.folder.uri}/{progress.mark(name)}")
+        docs = spark.read.parquet(f"{store.folder.uri}/{progress.mark(name)}")
     return docs
 
 
@@ -80,5 +88,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a data folder's documents into packed training sequences.")
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work", help="a folder for the stages' results, in which a stopped run can be resumed")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    run(build_session(), arguments.data, arguments.work).write.parquet(arguments.output)
