@@ -149,26 +149,33 @@ def load_records(
     return report
 
 
+def load_window(
+    transaction: Transaction,
+    feed: Feed,
+    validated: DataFrame,
+    logical_date: date,
+    loaded_at: datetime | None = None,
+    traced: bool = False,
+) -> LoadReport:
+    """:func:`load_records` for the rolling window of a monthly run, with a count of what was fetched for it."""
+    window = rolling_window(logical_date)
+    fetched = accepted(validated).where(time_within(*window)).groupBy(*feed.fetched.key).count()
+    report, _ = concurrently(
+        validated.sparkSession,
+        lambda: load_records(transaction, feed, validated, loaded_at, window, traced),
+        lambda: transaction.replace(feed.fetched, fetched.withColumnRenamed("count", "records")),
+    )
+    return report
+
+
 def load_month(
     store: Store, feed: Feed, pages: DataFrame, logical_date: date, loaded_at: datetime | None = None
 ) -> LoadReport:
-    """Load a feed's rolling window in one commit, with its rejects and a count of what was fetched."""
-    window = rolling_window(logical_date)
-    wanted = feed.validate(pages).where(F.col("reason").isNotNull() | time_within(*window))
+    """Load a feed's rolling window in one commit. If another writer gets in first, the pages are not parsed again."""
+    wanted = feed.validate(pages).where(F.col("reason").isNotNull() | time_within(*rolling_window(logical_date)))
     needed = [name for name in wanted.columns if name in feed.target.columns + feed.quarantine.columns]
-    validated = wanted.select(*needed)
-    fetched = accepted(validated).groupBy(*feed.fetched.key).agg(F.count("*").alias("records"))
-
-    def load(transaction: Transaction) -> LoadReport:
-        report, _ = concurrently(
-            store.spark,
-            lambda: load_records(transaction, feed, validated, loaded_at, window),
-            lambda: transaction.replace(feed.fetched, fetched),
-        )
-        return report
-
-    with cached(validated):
-        return store.run(load)
+    with cached(wanted.select(*needed)) as validated:
+        return store.run(lambda transaction: load_window(transaction, feed, validated, logical_date, loaded_at))
 
 
 def ingest_month(

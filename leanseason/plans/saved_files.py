@@ -9,10 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.functions.dates import rolling_window
 from leanseason.operators.execution import cached, checkpointed, concurrently
 from leanseason.plans.direct import run_price_job
-from leanseason.plans.ingest import FEEDS, Feed, load_records
+from leanseason.plans.ingest import FEEDS, Feed, load_records, load_window
 from leanseason.schemas import PRICE_FILES, Table
 from leanseason.sources.landing import read_saved_files
 from leanseason.sources.price_files import picked_file_ids, price_lines
@@ -42,14 +41,16 @@ def load_pages(
     feed: Feed,
     pages: DataFrame,
     loaded_at: datetime | None = None,
-    window: tuple[date | None, date | None] = (None, None),
+    logical_date: date | None = None,
 ) -> DataFrame:
-    """Load pages, parsing each once. Returns per ``page_id`` its ``size_bytes`` and what became of its records.
+    """Load all periods of some pages, or the rolling window of a ``logical_date``. Each page is parsed once.
 
-    ``kept`` counts the usable ones, whatever the window, ``rejected`` the others, and ``inserted`` the rows added.
+    Returns per ``page_id`` its ``size_bytes``, its usable records of any period (``kept``), its ``rejected`` ones, and
+    the rows that it ``inserted``.
     """
     with cached(feed.validate(pages)) as validated:
-        added = load_records(transaction, feed, validated, loaded_at, window, traced=True).added
+        load = partial(load_window, logical_date=logical_date) if logical_date else load_records
+        added = load(transaction, feed, validated, loaded_at=loaded_at, traced=True).added
         entries = (
             pages.selectExpr("page_id", "octet_length(payload) AS size_bytes"),
             validated.selectExpr("page_id", "int(reason IS NULL) AS kept", "int(reason IS NOT NULL) AS rejected"),
@@ -60,8 +61,8 @@ def load_pages(
 
 
 def _load_month(store: Store, feed: Feed, folder: str, logical_date: date, loaded_at: datetime | None) -> DataFrame:
-    pages, window = checkpointed(read_saved_files(store.spark, folder, feed.pages)), rolling_window(logical_date)
-    loaded = store.run(lambda transaction: load_pages(transaction, feed, pages, loaded_at, window))
+    pages = checkpointed(read_saved_files(store.spark, folder, feed.pages))
+    loaded = store.run(lambda transaction: load_pages(transaction, feed, pages, loaded_at, logical_date))
     return loaded.select(F.lit(feed.pages.name), "page_id", "size_bytes", "kept", "inserted")
 
 

@@ -392,7 +392,8 @@ LOAD_LARGE_CSV_FILES = f"""
     SELECT file_id, line_no - 2 AS position, line.country_code,
         CASE WHEN kept.period IS NOT NULL THEN 'kept'
             WHEN (year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12) IS NOT true THEN 'bad_date'
-            WHEN year < 2020 THEN 'too_old' WHEN '' IN (line.commodity, line.market_name) THEN 'missing_field'
+            WHEN year < 2020 THEN 'too_old'
+            WHEN '' IN (line.commodity, line.market_name, written_price) THEN 'missing_field'
             ELSE 'bad_number' END AS outcome,
         kept.period, kept.commodity, kept.market_name, kept.unit, kept.currency, kept.price_local
     FROM ({ALL_PRICE_LINES}) AS line LEFT JOIN ({USABLE_PRICE_LINES}) AS kept USING (file_id, line_no)

@@ -173,7 +173,7 @@ ALL_PRICE_LINES = rf"""
             {_cell("mkt_name", "mktName")} AS market_name,
             {_cell("um_name", "umName")} AS unit,
             {_cell("cur_name", "currName", default="XOF")} AS currency,
-            TRY_CAST({_cell("mp_price", "price")} AS DECIMAL(12, 4)) AS price_local
+            {_cell("mp_price", "price")} AS written_price, TRY_CAST(written_price AS DECIMAL(12, 4)) AS price_local
         FROM lines JOIN (SELECT file_id, cells AS header FROM lines WHERE line_no = 1) USING (file_id)
         WHERE line_no > 1
     )
