@@ -16,7 +16,7 @@ from leanseason.schemas import RAW_PRICES, Field, Table
 from leanseason.sources.pages import ARRIVAL
 from leanseason.sources.price_pages import price_records
 from leanseason.storage.layout import periods_in
-from leanseason.storage.store import Store
+from leanseason.storage.store import Store, Transaction
 from leanseason.storage.writes import upsert
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,8 @@ def merge_price_revisions(store: Store, pages: DataFrame, loaded_at: datetime |
     A revision replaces both prices and the load time, and keeps the stored unit and currency.
     """
     landed = checkpointed(last_per_key(price_records(pages), _KEY, ARRIVAL))
-    with store.transaction() as transaction:
+
+    def merge(transaction: Transaction) -> int:
         stored = transaction.read(RAW_PRICES, periods_in(landed, RAW_PRICES)).hint("merge")
         old, new = F.col("old"), F.struct(*_PRICES)
         outcome = F.when(old.isNull(), "inserted").when(differs(old, new, _PRICES), "updated")
@@ -46,6 +47,9 @@ def merge_price_revisions(store: Store, pages: DataFrame, loaded_at: datetime |
         changed = transaction.replace(PRICE_CHANGES, changes)
         if changed:
             upsert(transaction, RAW_PRICES, transaction.read(PRICE_CHANGES), update=[*_PRICES, "ingested_at"])
+        return changed
+
+    changed = store.run(merge)
     log.info("%d raw prices inserted or updated", changed)
     return changed
 
