@@ -28,7 +28,7 @@ from leanseason.sources.macro_pages import validate_macro_records
 from leanseason.sources.pages import ARRIVAL, accepted, rejected
 from leanseason.sources.price_pages import validate_price_records
 from leanseason.storage.store import Store, Transaction
-from leanseason.storage.writes import insert_new, new_rows
+from leanseason.storage.writes import extent, insert_new, new_rows
 
 log = logging.getLogger(__name__)
 
@@ -123,11 +123,13 @@ def load_records(
     """
     in_window = time_within(*window)
     # One row per reason, and one for the usable records.
-    tally = dict(validated.where(F.col("reason").isNotNull() | in_window).groupBy("reason").count().collect())
+    by_reason = validated.where(F.col("reason").isNotNull() | in_window).groupBy("reason")
+    extents = dict(by_reason.agg(extent(feed.target)).collect())
+    tally = {reason: own.size for reason, own in extents.items()}
     submitted = tally.pop(None, 0)
 
     def insert() -> tuple[int, DataFrame | None]:
-        new = new_rows(transaction, feed.target, accepted(validated).where(in_window), ARRIVAL)
+        new = new_rows(transaction, feed.target, accepted(validated).where(in_window), ARRIVAL, extents.get(None))
         added = checkpointed(new) if traced else None
         stamped = (added if traced else new).withColumn("ingested_at", F.lit(or_now(loaded_at)))
         return transaction.append(feed.target, stamped), added

@@ -11,6 +11,7 @@ tables and the job's progress marks change together. Stored files are never over
 
 Any number of applications may write at once, and none holds a lock. Only one can create the next commit file. A writer
 that finds another's change to a period or mark that it relies on commits nothing, and :meth:`Store.run` starts it over.
+Appends clash only if they share a key, so a long load is not held up by a stream that keeps adding to the same month.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from leanseason.operators.constraints import layout_faults, refusing
+from leanseason.operators.sieve import sieved
 from leanseason.schemas import Table
 from leanseason.session import new_workspace
 from leanseason.storage import layout
@@ -157,6 +159,10 @@ class Snapshot:
         folders = [f for f in self.folders(table) if periods is None or layout.period_of(f) in periods]
         return self._read_folders(table, folders)
 
+    def read_keys(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
+        """The keys that an append must avoid. Those that others add meanwhile are checked when it commits."""
+        return Snapshot.read(self, table, periods).select(*table.key)
+
     def read_appended(self, table: Table, since: Snapshot) -> DataFrame:
         """The rows that an append-only table has gained since an earlier snapshot."""
         return self._read_folders(table, sorted(set(self.folders(table)) - set(since.folders(table))))
@@ -180,6 +186,8 @@ class Transaction(Snapshot):
         self.new_marks: dict[str, str] = {}
         # The periods of each table that were read or replaced, with None for all that there may ever be.
         self._relied_on: dict[str, set[str | None]] = defaultdict(set)
+        # Other writers' new folders that were found to hold none of the appended keys.
+        self._cleared: set[str] = set()
 
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         self._rely_on(table, periods)
@@ -189,20 +197,34 @@ class Transaction(Snapshot):
         self._relied_on[table.name].update([None] if periods is None else periods)
 
     def laid_over(self, latest: Commit) -> Commit:
-        """The commit after ``latest``. Others may have changed other tables, periods and marks meanwhile."""
+        """The commit after ``latest``. Others may have changed other tables, periods, keys and marks meanwhile."""
         folders = dict(latest.folders)
         for name, own in self.new_folders.items():
             before, now = set(self.base.folders.get(name, ())), set(latest.folders.get(name, ()))
-            theirs = set(map(layout.period_of, before ^ now))
-            ours = set(map(layout.period_of, before ^ set(own))) | self._relied_on[name]
-            if theirs and (None in ours or theirs & ours):
+            if before != now and self._relied_on[name] & {None, *map(layout.period_of, before ^ now)}:
                 raise ConcurrentWriteError(f"{name} changed while it was being written")
             folders[name] = sorted((now - before) | (set(own) - (before - now)))
         for name in self.new_marks:
             if latest.marks.get(name) != self.base.marks.get(name):
                 raise ConcurrentWriteError(f"The mark {name} changed while it was being written")
+        for table in self.appended:
+            if table.key and self._shares_a_key(table, latest):
+                raise ConcurrentWriteError(f"Another writer added some of the same keys to {table.name}")
+            self._cleared.update(latest.folders.get(table.name, ()))
         return Commit(latest.number + 1, folders, latest.marks | self.new_marks)
 
+    def _shares_a_key(self, table: Table, latest: Commit) -> bool:
+        """Compare the appended rows with the folders that others have committed since. Each is compared only once."""
+        known = {*self.base.folders.get(table.name, ()), *self._cleared}
+        ours, theirs = (set(folders) - known for folders in (self.folders(table), latest.folders.get(table.name, ())))
+        if table.layout is not None:
+            shared = set(map(layout.period_of, ours)) & set(map(layout.period_of, theirs))
+            ours, theirs = ({name for name in side if layout.period_of(name) in shared} for side in (ours, theirs))
+        if not theirs:
+            return False
+        appended, rivals = (self._read_folders(table, sorted(side)).select(*table.key) for side in (ours, theirs))
+        return not sieved(appended, rivals, table.key).join(rivals.hint("merge"), list(table.key)).isEmpty()
+
     def folders(self, table: Table) -> list[str]:
         return self.new_folders.get(table.name, super().folders(table))
 

@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from leanseason.operators.constraints import column_faults, refusing
@@ -57,19 +57,29 @@ def _replace_checked(transaction: Transaction, table: Table, rows: DataFrame) ->
     return count
 
 
-def new_rows(snapshot: Snapshot, table: Table, batch: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
+def extent(table: Table) -> Column:
+    """An aggregate of the rows meant for a table: their ``size``, range of the leading key column and periods."""
+    lead, periods = _leading_column(table), F.collect_set(period_name(table)) if table.layout else F.lit(None)
+    return F.struct(F.count("*").alias("size"), F.min(lead), F.max(lead), periods)
+
+
+def _leading_column(table: Table) -> str:
+    return next(name for name in table.key if table.layout is None or name != table.layout.column)
+
+
+def new_rows(
+    snapshot: Snapshot, table: Table, batch: DataFrame, arrival: Sequence[str] = (), known_extent: Row | None = None
+) -> DataFrame:
     """The batch's rows whose key is not stored. If it repeats keys, the order of ``arrival`` picks the first of each.
 
-    The cost follows the batch, not the table. Only the batch's periods and its range of the leading key column are
-    scanned, and only stored keys that pass a Bloom filter of the batch's are shuffled. The batch is read three times.
+    The cost follows the batch, not the table. Only the batch's :func:`extent` is scanned, and only the stored keys that
+    pass a Bloom filter of the batch's are shuffled. The batch is read twice, and once more unless its extent is known.
     """
     firsts = first_per_key(batch, table.key, arrival) if arrival else batch
     if not snapshot.folders(table):
-        return unseen(firsts, snapshot.read(table), table.key)
-    lead = next(name for name in table.key if table.layout is None or name != table.layout.column)
-    touched = F.collect_set(period_name(table)) if table.layout else F.lit(None)
-    size, lowest, highest, periods = batch.agg(F.count("*"), F.min(lead), F.max(lead), touched).first()
-    nearby = snapshot.read(table, periods).select(*table.key).where(F.col(lead).between(lowest, highest))
+        return firsts
+    size, lowest, highest, periods = known_extent or batch.agg(extent(table)).first()[0]
+    nearby = snapshot.read_keys(table, periods).where(F.col(_leading_column(table)).between(lowest, highest))
     # Keys compress so well that Spark would think millions of them small enough to broadcast.
     stored = (sieved(nearby, batch, table.key) if size <= MOST_KEYS else nearby).hint("merge")
     return unseen(firsts, stored, table.key)

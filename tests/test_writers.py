@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -13,10 +16,11 @@ from leanseason.plans import sql as plans_sql
 from leanseason.plans import staged
 from leanseason.schemas import RAW_INDICATORS, RAW_PRICES, SERVED_PRICES
 from leanseason.sources.tables import read_tables
+from leanseason.storage.catalog import Namespace
 from leanseason.storage.store import ConcurrentWriteError, Store
-from leanseason.storage.writes import insert_new, seed_table
+from leanseason.storage.writes import compact, insert_new, seed_table, upsert
 from leanseason.streaming import shared_store, sql
-from tests.build import frame, price, served_price
+from tests.build import data_folder, frame, price, served_price
 from tests.compare import assert_matches_sql, connect, sorted_rows
 from tests.failures import Stopped, stopping_at_commit, writes
 
@@ -54,9 +58,31 @@ def test_an_overtaken_writer_skips_the_keys_added_meanwhile_and_others_need_not_
     with overtaken_once(lambda: insert(store, RAW_PRICES, price("2024-02", 2))):
         assert insert(store, RAW_PRICES, price("2024-02", 9), price("2024-03", 3)) == 1
     with store.transaction() as slower:
-        insert_new(slower, RAW_PRICES, frame(spark, RAW_PRICES, [price("2024-04", 4)]))
-        insert(store, RAW_PRICES, price("2024-05", 5))
-    assert sorted_rows(store.read(RAW_PRICES), "price_usd") == [(1,), (2,), (3,), (4,), (5,)]
+        insert_new(slower, RAW_PRICES, frame(spark, RAW_PRICES, [price("2024-03", 4, market_name="Hill")]))
+        insert(store, RAW_PRICES, price("2024-03", 5, market_name="Lake"), price("2024-06", 6))
+        compact(Store(spark, store.folder.uri), RAW_PRICES, max_folders=1)
+    assert sorted_rows(store.read(RAW_PRICES), "price_usd") == [(1,), (2,), (3,), (4,), (5,), (6,)]
+
+
+def test_a_rewrite_of_a_month_does_not_lose_what_was_added_to_it_meanwhile(spark, store):
+    insert(store, RAW_PRICES, price("2024-01", 1))
+    revised = frame(spark, RAW_PRICES, [price("2024-01", 3)])
+    with overtaken_once(lambda: insert(store, RAW_PRICES, price("2024-01", 2, market_name="Hill"))):
+        store.run(lambda transaction: upsert(transaction, RAW_PRICES, revised))
+    assert sorted_rows(store.read(RAW_PRICES), "price_usd") == [(2,), (3,)]
+
+
+def test_another_application_overtakes_this_one_and_an_open_view_shows_both(spark, store, tmp_path):
+    staged_row = price("2024-02", 2) | {"row_id": 1, "batch_id": 1}
+    folder = data_folder(tmp_path / "data", {schemas.STAGED_PRICES: [staged_row]})
+    options = "--data", folder, "--output", store.folder.uri, "--cores", "2"
+    command, project = [sys.executable, "-m", "leanseason", "load_staged_prices", *options], Path(__file__).parents[1]
+    views = Namespace(spark, "two_applications", str(tmp_path))
+    views.publish_stored(RAW_PRICES, store)
+    insert(store, RAW_PRICES, price("2024-01", 1))
+    with overtaken_once(lambda: subprocess.run(command, cwd=project, check=True, capture_output=True, timeout=600)):
+        assert insert(store, RAW_PRICES, price("2024-02", 9), price("2024-03", 3)) == 1
+    assert sorted_rows(views.read("raw_prices"), "price_usd") == [(1,), (2,), (3,)]
 
 
 def test_two_first_inserts_into_a_table_without_periods_clash(spark, store):
