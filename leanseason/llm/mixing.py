@@ -100,11 +100,12 @@ def repeat_documents(documents: DataFrame, copies: DataFrame) -> DataFrame:
 
     The documents must be those that were sized, with the same columns. Identical rows shrink to one before the shuffle.
     """
-    taken = copies.where("copies > 0").groupBy(F.struct("doc_id", "digest").alias("key"))
-    totals, most = checkpointed_with(taken.agg(F.sum("copies").alias("copies")), F.max("copies"))
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _digest(documents)).alias("key")
-    rows = documents.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return _repeated(rows.join(totals.hint("merge"), "key"), "copies", most or 0).select("row.*")
+    # On flat keys that are never null, the join reuses the shuffle before it. The digest tells a null id from 0.
+    key, number = ["id", "digest"], F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id")
+    taken = copies.where("copies > 0").groupBy(number, "digest").agg(F.sum("copies").alias("copies"))
+    totals, most = checkpointed_with(taken, F.max("copies"))
+    rows = documents.select(number, _digest(documents), F.struct("*").alias("row")).dropDuplicates(key)
+    return _repeated(rows.join(totals.hint("merge"), key), "copies", most or 0).select("row.*")
 
 
 def _digest(documents: DataFrame) -> Column:

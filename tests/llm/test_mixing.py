@@ -12,7 +12,7 @@ import pytest
 
 from leanseason.llm import mixing, queries
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import table, with_odd_rows, words_of
+from tests.llm.corpus import plan_of, table, with_odd_rows, words_of
 
 
 def sourced(spark, rows):
@@ -59,6 +59,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark):
     for doc_id, source, *_, copies in result:
         taken[doc_id, source] += copies
     assert mixed.dtypes == given.dtypes and Counter(rows_of(mixed, "doc_id", "source")) == taken
+    assert plan_of(mixed).count("Exchange") == 2
 
 
 def test_rows_with_null_or_repeated_ids_are_rounded_one_by_one(spark, monkeypatch):
