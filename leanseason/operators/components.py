@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.operators.execution import checkpointed, checkpointed_with
+from leanseason.operators.execution import checkpointed_with
+from leanseason.operators.groups import SHARE_ROWS, join_salted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,17 +15,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node takes the name of its lowest neighbour, and nodes of one name merge, until no
     edge is left. The first pass compares ids, which settles every star around its smallest id at once. Later
     ones compare hashes. That removes a constant share of the nodes on average, so even a long chain needs
-    only logarithmically many passes.
+    only logarithmically many passes. The edges of a hub, and the nodes of a name, are shared among tasks.
     """
     renamings = []
     edges, size = checkpointed_with(edges.select("a", "b"), F.count("*"))
     while size:
-        names = checkpointed(_lowest_neighbours(edges, passes_done=len(renamings)))
-        edges, size = checkpointed_with(_renamed(edges, names), F.count("*"))
-        renamings.append(names)
-    components = (renamings.pop() if renamings else edges).toDF("node", "component")
-    for names in reversed(renamings):
-        merged = names.join(components.withColumnRenamed("node", "name"), "name", "left")
+        names, nodes = checkpointed_with(_lowest_neighbours(edges, passes_done=len(renamings)), F.count("*"))
+        edges, size = checkpointed_with(_renamed(edges, size, names), F.count("*"))
+        renamings.append((names, nodes))
+    components = (renamings.pop()[0] if renamings else edges).toDF("node", "component")
+    for names, nodes in reversed(renamings):
+        merged = _looked_up(names, nodes, components.withColumnRenamed("node", "name"), "name")
         components = merged.select("node", F.coalesce("component", "name").alias("component"))
     return components
 
@@ -38,7 +39,16 @@ def _lowest_neighbours(edges: DataFrame, passes_done: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", height("offer")).alias("name"))
 
 
-def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
-    named = edges.join(names.toDF("a", "name_a"), "a").join(names.toDF("b", "name_b"), "b")
+def _renamed(edges: DataFrame, size: int, names: DataFrame) -> DataFrame:
+    named = edges
+    for end in ("a", "b"):
+        named = _looked_up(named, size, names.toDF(end, f"name_{end}"), end)
     apart = named.where(F.col("name_a") != F.col("name_b"))
     return apart.select(F.least("name_a", "name_b"), F.greatest("name_a", "name_b")).toDF("a", "b").distinct()
+
+
+def _looked_up(rows: DataFrame, size: int, values: DataFrame, key: str) -> DataFrame:
+    """A left join of ``size`` rows. If they all fit into one share, no key needs to be counted and cut."""
+    if size <= SHARE_ROWS:
+        return rows.join(values, key, "left")
+    return join_salted(rows, values, [key], "left", share_rows=SHARE_ROWS)

@@ -91,7 +91,9 @@ def test_no_edges_give_no_components(spark):
     assert rows_of(connected_components(frame(spark, "a bigint, b bigint", [])), "node", "component") == []
 
 
-def test_components_of_a_chain_a_star_and_scattered_edges(spark):
+@pytest.mark.parametrize("share_rows", [20, 1000])
+def test_components_of_a_chain_a_star_and_scattered_edges(spark, monkeypatch, share_rows):
+    monkeypatch.setattr("leanseason.operators.components.SHARE_ROWS", share_rows)
     dice = random.Random(3)
     edges = [
         *pairwise(dice.sample(range(120), 120)),
