@@ -11,8 +11,8 @@ from leanseason.marts.indicators import MACRO_INDICATORS_ANNUAL, indicator_mart,
 from leanseason.marts.prices import MART_COLUMNS, PRICES_MONTHLY, price_mart
 from leanseason.marts.risk import RISK_SCORE_MONTHLY, read_risk
 from leanseason.schemas import CATALOG_DATASETS, MACRO_PAGES, PRICE_FILES
+from leanseason.sources.downloads import picked_lines
 from leanseason.sources.macro_pages import macro_records
-from leanseason.sources.price_files import picked_file_ids, price_lines
 from leanseason.sources.tables import read_landed, read_table
 from leanseason.storage.store import open_store
 from leanseason.storage.writes import materialize
@@ -43,8 +43,7 @@ def macro_year_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def prices_monthly_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct job's price rows: the mean local price per country, commodity and month, across units."""
     files = read_landed(spark, data_dir, PRICE_FILES)
-    picked = picked_file_ids(files, read_table(spark, data_dir, CATALOG_DATASETS))
-    return direct.commodity_prices(price_lines(files), picked)
+    return direct.commodity_prices(*picked_lines(files, read_table(spark, data_dir, CATALOG_DATASETS)))
 
 
 def commodity_trend_direct(spark: SparkSession, data_dir: str) -> DataFrame:

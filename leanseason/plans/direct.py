@@ -1,6 +1,7 @@
 """The direct jobs, which go from landed pages and files straight to the serving tables.
 
-Each job commits its tables together or not at all, and returns the rows it upserted per table.
+Each job commits its tables together or not at all, and returns the rows it upserted per table. If another writer
+overtakes it, it merges again into the newer tables, without parsing anything twice.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from leanseason.marts import direct
 from leanseason.operators.execution import checkpointed, concurrently
 from leanseason.schemas import SERVED_INDICATORS, SERVED_PRICES, SERVED_RISK, Field, Table
+from leanseason.sources.downloads import Downloads, picked_lines
 from leanseason.sources.macro_pages import macro_records
-from leanseason.sources.price_files import csv_resources, picked_file_ids, price_lines
+from leanseason.sources.price_files import csv_resources
 from leanseason.storage.store import Store, Transaction
 from leanseason.storage.writes import upsert
 
@@ -41,38 +44,48 @@ _HALF_DONE = "direct_run_awaiting_prices"
 
 def run_indicator_job(store: Store, pages: DataFrame, last_year: int) -> Counter[str]:
     """Upsert the landed indicators up to ``last_year``, and a fallback score for each year with inflation."""
-    with store.transaction() as transaction:
-        return _load_indicators(transaction, pages, last_year)
+    return store.run(partial(_merge_indicators, _latest_indicators(pages, last_year)))
 
 
-def run_price_job(store: Store, datasets: DataFrame, files: DataFrame) -> Counter[str]:
+def run_price_job(store: Store, datasets: DataFrame, files: Downloads) -> Counter[str]:
     """Upsert the picked files' monthly prices, and the scores that they and the served inflation give."""
-    with store.transaction() as transaction:
-        return _load_prices(transaction, datasets, files)
+    return store.run(partial(_merge_prices, _monthly_prices(datasets, files), datasets))
 
 
 def run_month(
-    store: Store, pages: DataFrame, datasets: DataFrame, files: DataFrame, logical_date: date
+    store: Store, pages: DataFrame, datasets: DataFrame, files: Downloads, logical_date: date
 ) -> Counter[str]:
     """Run the indicator job and then the price job, which needs its inflation and replaces its scores.
 
     A run that stopped between the two continues with the price job.
     """
+
+    def begin(latest: DataFrame, transaction: Transaction) -> Counter[str]:
+        transaction.set_mark(_HALF_DONE, logical_date.isoformat())
+        return _merge_indicators(latest, transaction)
+
+    def finish(monthly: DataFrame, transaction: Transaction) -> Counter[str]:
+        transaction.set_mark(_HALF_DONE, "")
+        return _merge_prices(monthly, datasets, transaction)
+
     upserted: Counter[str] = Counter()
     if store.snapshot().mark(_HALF_DONE) != logical_date.isoformat():
-        with store.transaction() as transaction:
-            upserted.update(_load_indicators(transaction, pages, logical_date.year))
-            transaction.set_mark(_HALF_DONE, logical_date.isoformat())
-    with store.transaction() as transaction:
-        upserted.update(_load_prices(transaction, datasets, files))
-        transaction.set_mark(_HALF_DONE, "")
+        upserted.update(store.run(partial(begin, _latest_indicators(pages, logical_date.year))))
+    upserted.update(store.run(partial(finish, _monthly_prices(datasets, files))))
     return upserted
 
 
-def _load_indicators(transaction: Transaction, pages: DataFrame, last_year: int) -> Counter[str]:
-    latest = checkpointed(direct.latest_records(macro_records(pages), last_year))
+def _latest_indicators(pages: DataFrame, last_year: int) -> DataFrame:
+    return checkpointed(direct.latest_records(macro_records(pages), last_year))
+
+
+def _monthly_prices(datasets: DataFrame, files: Downloads) -> DataFrame:
+    return checkpointed(direct.commodity_prices(*picked_lines(files, datasets)))
+
+
+def _merge_indicators(latest: DataFrame, transaction: Transaction) -> Counter[str]:
     indicators, scores = concurrently(
-        pages.sparkSession,
+        latest.sparkSession,
         lambda: upsert(transaction, SERVED_INDICATORS, direct.indicator_rows(latest)),
         lambda: upsert(transaction, SERVED_RISK, direct.inflation_only_scores(latest)),
     )
@@ -80,12 +93,11 @@ def _load_indicators(transaction: Transaction, pages: DataFrame, last_year: int)
     return Counter({SERVED_INDICATORS.name: indicators, SERVED_RISK.name: scores})
 
 
-def _load_prices(transaction: Transaction, datasets: DataFrame, files: DataFrame) -> Counter[str]:
-    monthly = checkpointed(direct.commodity_prices(price_lines(files), picked_file_ids(files, datasets)))
+def _merge_prices(monthly: DataFrame, datasets: DataFrame, transaction: Transaction) -> Counter[str]:
     risk = direct.risk_scores(direct.commodity_trends(monthly), transaction.read(SERVED_INDICATORS))
     kept_lines = monthly.groupBy("country_code").agg(F.sum("market_count").alias("lines"))
     prices, scores, without_csv, _ = concurrently(
-        files.sparkSession,
+        monthly.sparkSession,
         lambda: upsert(transaction, SERVED_PRICES, monthly, PRICE_UPDATES),
         lambda: upsert(transaction, SERVED_RISK, risk),
         lambda: transaction.replace(DATASETS_WITHOUT_CSV, csv_resources(datasets).where("NOT found")),

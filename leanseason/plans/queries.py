@@ -65,9 +65,10 @@ from leanseason.serving.marts import StoredMarts, coverage
 from leanseason.serving.routines import answer_all_countries
 from leanseason.session import new_workspace
 from leanseason.sources.csv_splits import SPLIT_BYTES
-from leanseason.sources.landing import save_described, save_files
+from leanseason.sources.downloads import SavedDownloads
+from leanseason.sources.landing import read_saved_files, save_described, save_files
 from leanseason.sources.tables import read_landed, read_table, read_tables
-from leanseason.storage.store import Store, open_store
+from leanseason.storage.store import Store, Transaction, open_store
 from leanseason.storage.writes import insert_new, seed_table
 
 
@@ -235,15 +236,38 @@ def direct_run_monthly(
     return store.read(SERVED_RISK)
 
 
+def direct_run_from_saved_files(
+    spark: SparkSession,
+    data_dir: str,
+    saved: str | None = None,
+    logical_date: date = LOGICAL_DATE,
+    split_bytes: int = SPLIT_BYTES,
+    output: str | None = None,
+) -> DataFrame:
+    """Run both direct jobs on a fetcher's pages and CSV files of any size, and return the serving risk table.
+
+    ``saved`` holds the folders ``macro_pages`` and ``price_files``. By default the landed tables are saved there.
+    """
+    store = _seeded(open_store(spark, output), data_dir, SERVED_PRICES)
+    if saved is None:
+        saved = new_workspace(spark, "fetched")
+        for table in (MACRO_PAGES, PRICE_FILES):
+            save_described(read_landed(spark, data_dir, table), f"{saved}/{table.name}", table)
+    pages = read_saved_files(spark, f"{saved}/{MACRO_PAGES.name}", MACRO_PAGES)
+    files = SavedDownloads(f"{saved}/{PRICE_FILES.name}", split_bytes)
+    direct.run_month(store, pages, read_table(spark, data_dir, CATALOG_DATASETS), files, logical_date)
+    return store.read(SERVED_RISK)
+
+
 def sync_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the three marts, upsert them into the serving tables, and return the serving price table."""
     root = output or new_workspace(spark, "sync")
     marts, serving = Store(spark, f"{root}/marts"), Store(spark, f"{root}/serving")
-    concurrently(
-        spark,
-        lambda: warehouse.build_marts(marts, read_prices(spark, data_dir), read_indicators(spark, data_dir)),
-        lambda: _seeded(serving, data_dir, SERVED_PRICES),
-    )
+
+    def rebuild(transaction: Transaction) -> None:
+        warehouse.replace_marts(transaction, read_prices(spark, data_dir), read_indicators(spark, data_dir))
+
+    concurrently(spark, lambda: marts.run(rebuild), lambda: _seeded(serving, data_dir, SERVED_PRICES))
     sync.sync(marts, serving)
     return serving.read(SERVED_PRICES)
 

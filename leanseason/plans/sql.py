@@ -427,3 +427,6 @@ SERVE_READS_IN_SQL = f"""
         FROM ({LEVELLED_RISK}) WHERE period <= DATE '2024-06-01'
     ) SEMI JOIN countries USING (country_code)
 """
+
+# Saving pages and downloads as files, and cutting those into splits, changes no score.
+DIRECT_RUN_FROM_SAVED_FILES = DIRECT_RUN_MONTHLY

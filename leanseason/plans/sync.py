@@ -16,7 +16,7 @@ from leanseason.marts.risk import RISK_SCORE_MONTHLY
 from leanseason.operators.execution import concurrently
 from leanseason.operators.keyed import first_per_key
 from leanseason.schemas import PRICE, SERVED_INDICATORS, SERVED_PRICES, SERVED_RISK, Table
-from leanseason.storage.store import Snapshot, Store
+from leanseason.storage.store import Snapshot, Store, Transaction
 from leanseason.storage.writes import upsert
 
 log = logging.getLogger(__name__)
@@ -85,17 +85,27 @@ _ROUTES = {
 
 
 def sync(marts: Store, serving: Store) -> list[SyncReport]:
-    """Upsert each mart in a commit of its own. An empty mart leaves its serving table untouched."""
+    """Upsert each mart in a commit of its own. An empty mart leaves its serving table untouched.
+
+    A sync that another writer overtakes merges again. It gives way if that was a sync of a later build of the same
+    marts, so a slow run never puts old numbers over new ones.
+    """
     built = marts.snapshot()
-    return concurrently(serving.spark, *(partial(_sync_table, built, serving, target) for target in _ROUTES))
+    steps = (partial(serving.run, partial(_sync_table, built, target)) for target in _ROUTES)
+    return concurrently(serving.spark, *steps)
 
 
-def _sync_table(built: Snapshot, serving: Store, target: Table) -> SyncReport:
+def _sync_table(built: Snapshot, target: Table, transaction: Transaction) -> SyncReport:
+    last_build = f"{target.name}_synced_from {built.store.folder.uri}"
+    # A number beyond the marts' latest commit stems from an earlier store in the same place.
+    if built.base.number < int(transaction.mark(last_build) or 0) <= built.store.latest().number:
+        log.info("%s holds a later build already", target.name)
+        return SyncReport(target.name, 0, 0)
     source, shape = _ROUTES[target]
     mart = built.read(source)
     offered, synced = mart.count(), 0
     if offered:
-        with serving.transaction() as transaction:
-            synced = upsert(transaction, target, shape(mart))
+        synced = upsert(transaction, target, shape(mart))
+        transaction.set_mark(last_build, str(built.base.number))
     log.info("%s: %d rows synced, %d lost to key collisions", target.name, synced, offered - synced)
     return SyncReport(target.name, synced, offered - synced)

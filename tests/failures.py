@@ -1,9 +1,9 @@
-"""Stopping a job at the worst moment: its files are written, and a commit is due."""
+"""Stopping or overtaking a job at the worst moment: its files are written, and a commit is due."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from unittest import mock
 
 from leanseason.schemas import Table
@@ -32,3 +32,17 @@ def stopping_at_commit(is_due: Callable[[Transaction], bool], after_it: bool = F
 
 def writes(table: Table) -> Callable[[Transaction], bool]:
     return lambda transaction: table.name in transaction.new_folders
+
+
+def overtaken_once(
+    rival: Callable[[], object], is_due: Callable[[Transaction], bool] = lambda _: True
+) -> AbstractContextManager:
+    """Within the block, the rival gets in just before the first commit that is due."""
+    real_commit, waiting = Store.commit, [rival]
+
+    def commit(store: Store, transaction: Transaction) -> None:
+        if waiting and is_due(transaction):
+            waiting.pop()()
+        real_commit(store, transaction)
+
+    return mock.patch.object(Store, "commit", commit)

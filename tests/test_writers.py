@@ -6,7 +6,6 @@ import subprocess
 import sys
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from unittest import mock
 
 import pytest
 
@@ -22,7 +21,7 @@ from leanseason.storage.writes import compact, insert_new, seed_table, upsert
 from leanseason.streaming import shared_store, sql
 from tests.build import data_folder, frame, price, served_price
 from tests.compare import assert_matches_sql, connect, sorted_rows
-from tests.failures import Stopped, stopping_at_commit, writes
+from tests.failures import Stopped, overtaken_once, stopping_at_commit, writes
 
 
 def insert(store, table, *rows):
@@ -30,18 +29,6 @@ def insert(store, table, *rows):
     return rival.run(lambda transaction: insert_new(transaction, table, frame(store.spark, table, rows)))
 
 
-def overtaken_once(rival):
-    """Within the block, the rival gets in just before the first commit."""
-    real_commit, waiting = Store.commit, [rival]
-
-    def commit(store, transaction):
-        while waiting:
-            waiting.pop()()
-        real_commit(store, transaction)
-
-    return mock.patch.object(Store, "commit", commit)
-
-
 def test_no_commit_is_lost_when_many_race_for_its_number(spark, store):
     def count_up(_):
         own = Store(spark, store.folder.uri)
