@@ -52,7 +52,8 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, window: int = 4
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
     """One row per sequence: ``sequence_id``, its pieces' ``doc_ids`` and ``lengths``, ``n_tokens`` and ``ids``.
 
-    The ids are padded to the window, unless their number is a power of two, which batches well as it is.
+    The ids are padded to the window, unless their number is a power of two, which batches well as it is. No pieces
+    give no rows.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))

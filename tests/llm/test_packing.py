@@ -56,6 +56,23 @@ def test_any_histogram_is_used_up_exactly(window):
         checked_plan(np.append(0, dice.integers(1, 50, window) * (dice.random(window) < density)))
 
 
+def fewest_sequences(lengths: list[int], window: int, fills: tuple[int, ...] = ()) -> int:
+    """Try each piece in every sequence that has room, and in a new one."""
+    if not lengths:
+        return len(fills)
+    length, *rest = lengths
+    ways = [(*fills[:n], fill + length, *fills[n + 1 :]) for n, fill in enumerate(fills) if fill + length <= window]
+    return min(fewest_sequences(rest, window, way) for way in [*ways, (*fills, length)])
+
+
+def test_a_small_plan_needs_at_most_one_sequence_more_than_the_best_of_all_packings():
+    dice = random.Random(4)
+    for _ in range(60):
+        lengths = dice.choices(range(1, 17), k=9)
+        planned = sum(pattern.repeats for pattern in checked_plan(np.bincount(lengths, minlength=17)))
+        assert 0 <= planned - fewest_sequences(lengths, 16) <= 1
+
+
 def test_every_id_lies_in_exactly_one_sequence(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(packing, "SMALLEST_SHARE", 20)
     dice, tokenizer = random.Random(3), Tokenizer.from_str(vocabulary.definition)
@@ -87,5 +104,6 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert_same_rows(rows_of(packing.assemble_sequences(given, window=6, pad_id=300)), expected)
 
 
-def test_no_documents_give_no_pieces(spark, vocabulary):
-    assert rows_of(packing.pack_documents(documents(spark, []), vocabulary)) == []
+def test_no_documents_give_no_pieces_and_no_sequences(spark, vocabulary):
+    pieces = packing.pack_documents(documents(spark, []), vocabulary)
+    assert rows_of(pieces) == rows_of(packing.assemble_sequences(pieces, window=4096, pad_id=0)) == []

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from leanseason.llm import queries, sql
+from leanseason.llm import queries, settings, sql
+from leanseason.llm.tokenizing import tokenizer_file
 from leanseason.operators.execution import checkpointed
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.corpus import edited, prose, table, with_odd_rows, words_of
@@ -41,6 +45,35 @@ def test_query_covers_every_document(spark, data_root, name, columns):
     assert {row[:1] for row in rows_of(result)} == set(all_ids)
 
 
+def encoded(spark, folder: str, vocabulary: str) -> list[tuple[int, np.ndarray]]:
+    """Each document's ids as the tokenizer gives them for its whole text, in the order of the documents' ids."""
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(vocabulary)))
+    texts = sorted(rows_of(settings.read_corpus_table(spark, folder, "documents"), "doc_id", "text"))
+    return [(n, np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")) for n, text in texts]
+
+
+def test_stored_ids_have_the_places_and_checksums_of_whole_texts(spark, data_root):
+    folder, expected, start = str(data_root / "sf0.001"), [], 0
+    for doc_id, ids in encoded(spark, folder, settings.FILE_VOCABULARY):
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert sorted(rows_of(queries.stored_token_ids(spark, folder))) == expected
+
+
+def test_packed_pieces_have_the_checksums_of_whole_texts_and_leave_no_gaps(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    ids_of = dict(encoded(spark, folder, settings.PACKING_VOCABULARY))
+    pieces, taken, filled = rows_of(queries.packed_pieces(spark, folder)), Counter(), Counter()
+    for doc_id, start, length, checksum, doc_tokens, *_ in sorted(pieces):
+        ids = ids_of[doc_id]
+        assert (start, checksum, doc_tokens) == (taken[doc_id], zlib.crc32(ids[start : start + length]), len(ids))
+        taken[doc_id] += length
+    for _, _, length, *_, sequence_id, offset in sorted(pieces, key=lambda piece: piece[5:]):
+        assert offset == filled[sequence_id] <= settings.WINDOW - length
+        filled[sequence_id] += length
+    assert taken == {doc_id: len(ids) for doc_id, ids in ids_of.items()}
+
+
 def data_folder(spark, folder, rows) -> str:
     types = dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
     table(spark, rows, **types).write.parquet(f"{folder}/documents.parquet")

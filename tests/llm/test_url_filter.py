@@ -76,6 +76,13 @@ def test_deeper_levels_correct_every_mistake_of_the_first(spark):
     assert universe.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0
 
 
+def test_a_cascade_of_a_million_keys_is_exact_and_takes_under_two_bytes_for_each(spark):
+    universe = spark.range(3_000_000).selectExpr("concat('host', id, '.example.org') AS key", "id % 3 = 0 AS listed")
+    cascade = bloom_cascade.build_cascade(universe.where("listed"), universe)
+    assert len(cascade.levels) >= 4 and 8 * sum(len(level.words) for level in cascade.levels) < 2_000_000
+    assert universe.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0
+
+
 def test_a_list_too_large_to_send_to_every_task_is_refused(spark, monkeypatch):
     monkeypatch.setattr(bloom_cascade, "MOST_BITS", 1000)
     keys = spark.range(500).selectExpr("string(id) AS key")
