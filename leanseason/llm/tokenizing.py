@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +23,7 @@ from leanseason.llm.buffers import bounds_of, pack, unpack
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 4096
+WORDS_PER_TEXT = 64
 
 # Steps of a tokenizer file that give the same result for a whole text as for its parts between word ends.
 LOCAL_NORMALIZERS = (
@@ -108,7 +109,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each)
+        self._separator = _separator(self._tokenizer)
+        self._memo = WordMemo(self._encode_joined if self._separator else self._encode_each)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids among them."""
@@ -125,6 +127,29 @@ class Encoder:
         ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         return pack(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(list(map(len, ids))))
 
+    def _encode_joined(self, words: list[str]) -> pa.BinaryArray:
+        """The same for many short words, which are cheaper to encode as a few texts with separators in them."""
+        separator = self._separator
+        texts = [separator.join([*some, ""]) for some in batched(words, WORDS_PER_TEXT)]
+        ids, _ = unpack(self._encode_each(texts), TOKEN_ID)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(separator))
+        if len(ends) != len(words):
+            # A word holds the separator itself.
+            return self._encode_each(words)
+        return pack(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _separator(tokenizer: Tokenizer) -> str | None:
+    """An added token at which a text is cut before all else, and that cannot merge with what stands beside it."""
+    added = [token for _, token in sorted(tokenizer.get_added_tokens_decoder().items())]
+    for token in added:
+        is_plain = not (token.normalized or token.single_word or token.lstrip or token.rstrip)
+        begins_inside_one = any(token.content[0] in other.content[1:] for other in added)
+        begins_a_longer_one = sum(other.content.startswith(token.content) for other in added) > 1
+        if is_plain and not begins_inside_one and not begins_a_longer_one:
+            return token.content
+    return None
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Where in UTF-8 text a comma or full stop follows A-Z or a-z, or a space or line feed follows no white space."""
