@@ -43,7 +43,7 @@ def picked_lines(downloads: Downloads, datasets: DataFrame) -> PickedLines:
     """
     if isinstance(downloads, SavedDownloads):
         return PickedLines(_saved_lines(downloads, datasets))
-    file_ids = checkpointed(picked_file_ids(downloads, datasets))
+    file_ids = picked_file_ids(downloads, datasets)
     return PickedLines(price_lines(sieved(downloads, file_ids, ["file_id"])), file_ids)
 
 
