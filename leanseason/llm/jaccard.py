@@ -55,7 +55,7 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     """Every link between different texts, and each row's text. Copies are not expanded into pairs.
 
     A wordless document represents itself, and a text that has only null ids has a null representative. The pairs of
-    n near copies grow with the square of n; :func:`jaccard_components` avoids that.
+    n near copies grow with the square of n; :func:`jaccard_components` avoids that. No documents give no rows.
     """
     rows, sets = _rows_and_sets(documents, similarity)
     first_ids = rows.groupBy("digest").agg(F.min("doc_id").alias("representative"))
@@ -140,7 +140,8 @@ def _connected_sets(sets: DataFrame, percent: int) -> DataFrame:
     unsettled, count = checkpointed_with(join_salted(crowded, divided.select("group"), ["group"]), F.count("*"))
     if not count:
         return components
-    merges = _merges(_paired_tiles(_with_tokens(unsettled, sets), percent), ["group", "left", "right"], percent)
+    paired = _paired_tiles(_with_tokens(_pooled(unsettled.drop("tiles")), sets), percent)
+    merges = _merges(paired, ["group", "left", "right"], percent)
     joined = checkpointed(connected_components(merges)).toDF("label", "component")
     relabelled = join_salted(components.toDF("node", "label"), joined, ["label"], "left")
     earlier = relabelled.select("node", F.coalesce("component", "label").alias("component"))
@@ -159,6 +160,26 @@ def _groups(sets: DataFrame) -> DataFrame:
     return checkpointed(join_salted(postings, firsts, ["shingle"]).select("group", "node", "load").distinct())
 
 
+def _pooled(members: DataFrame) -> DataFrame:
+    """The members of groups, where overlapping groups have become one wherever that makes fewer pairs.
+
+    Texts from one template share many groups and would meet again in each. Groups that common members connect form a
+    *pool*, which takes the cheaper way: group by group, or as one group with each set once. Sets that met still meet.
+    """
+    firsts = members.groupBy("node").agg(F.min("group").alias("a"))
+    overlaps = members.join(firsts, "node").selectExpr("a", "group AS b").where("a != b").distinct()
+    pools, overlapping = checkpointed_with(connected_components(overlaps).toDF("group", "pool"), F.count("*"))
+    if not overlapping:
+        return members
+    in_pools, pairs = checkpointed(join_salted(members, pools, ["group"])), F.pow(F.sum("load"), 2)
+    each = in_pools.groupBy("pool", "group").agg(pairs.alias("pairs"))
+    apart = each.groupBy("pool").agg(F.sum("pairs").alias("apart"))
+    together = in_pools.select("pool", "node", "load").distinct().groupBy("pool").agg(pairs.alias("together"))
+    cheaper = apart.join(together, "pool").where("together < apart").selectExpr("pool", "pool AS merged")
+    regrouped = join_salted(members, pools.join(cheaper, "pool").drop("pool"), ["group"], "left")
+    return checkpointed(regrouped.withColumn("group", F.coalesce("merged", "group")).drop("merged").distinct())
+
+
 def _with_tokens(members: DataFrame, sets: DataFrame) -> DataFrame:
     return members.join(sets.where("shared IS NOT NULL").select("node", "size", "shared"), "node")
 

@@ -4,12 +4,16 @@ A shingle that only one text has adds to no overlap, and a text with too many of
 takes a count of every shingle in the corpus. To keep that shuffle small, the distinct texts are dealt into *blocks*.
 A block sends each of its shingles once, as five bytes, to the *bucket* that counts it, and gets one byte back. A
 shingle that most texts have therefore costs its bucket one entry per block.
+
+There are as many buckets as blocks, so a row from each block to each bucket would make the rows quadratic. Instead, a
+task addresses at most ``MOST_RECEIVERS`` others, which merge what they get and pass it on, as in a butterfly network.
+Each hop settles one digit of the bucket's number, and the answers take the same way back.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,12 @@ from leanseason.llm.buffers import bounds_of, pack, run_bounds, scramble, unpack
 from leanseason.llm.columns import or_empty, text_digest
 
 BLOCK_BYTES = 4 << 20
+
+# With this many receivers, a row still carries well over a hundred shingles. Two hops serve 64 TiB of text.
+MOST_RECEIVERS = 4096
+
+REPORTS = "sender long, receiver long, shingles binary, holders binary, routes binary"
+ANSWERS = "sender long, receiver long, levels binary"
 SETS = "digest binary, node long, size long, shared binary, prefix array<long>"
 
 
@@ -69,43 +79,93 @@ def reduced_sets(documents: DataFrame, text_bytes: int, similarity: Similarity)
     gathered = texts.groupBy(F.pmod(F.xxhash64("text"), F.lit(blocks)).alias("block"))
     distinct = gathered.agg(F.collect_set("text").alias("texts")).select("block", F.explode("texts").alias("text"))
     by_block = distinct.withColumn("digest", text_digest("text")).groupBy("block")
-    reports = by_block.applyInArrow(
-        lambda block: _report(block, blocks, similarity), "sender long, bucket long, shingles binary, holders binary"
-    )
-    by_bucket = reports.groupBy("bucket")
-    answers = by_bucket.applyInArrow(lambda rows: _tally(rows), "sender long, bucket long, levels binary")
-    answered = by_block.cogroup(answers.groupBy("sender"))
+    hops = next(n for n in count(1) if MOST_RECEIVERS**n >= blocks)
+    fan_out = next(n for n in count(1) if n**hops >= blocks)
+    reach = fan_out ** (hops - 1)
+    reports = by_block.applyInArrow(lambda block: _report(block, fan_out, reach, similarity), REPORTS)
+    answered = by_block.cogroup(_answers(reports, fan_out, reach).groupBy("sender"))
     return answered.applyInArrow(lambda block, levels: _reduce(block, levels, similarity), SETS)
 
 
-def _report(block: pa.Table, buckets: int, similarity: Similarity) -> pa.Table:
-    """For each bucket, the block's shingles in its range of hashes, and how many texts hold each.
+def _answers(reports: DataFrame, fan_out: int, reach: int) -> DataFrame:
+    """The answers to reports, each of whose receivers stands for ``reach`` buckets."""
+    received = reports.groupBy("receiver")
+    if reach == 1:
+        return received.applyInArrow(lambda rows: _tally(rows), ANSWERS)
+    passed_on = received.applyInArrow(lambda rows: _pass_on(rows, fan_out, reach), REPORTS)
+    answered = received.cogroup(_answers(passed_on, fan_out, reach // fan_out).groupBy("sender"))
+    return answered.applyInArrow(lambda rows, levels: _pass_back(rows, levels, reach), ANSWERS)
+
+
+def _report(block: pa.Table, fan_out: int, reach: int, similarity: Similarity) -> pa.Table:
+    """The block's shingles and how many texts hold each, bound for the bucket of each one's range of hashes.
 
     Only the lower half of a hash is sent, and a count stops at 255. Neither can cost a link: the totals just order
     the shingles, alike for all texts, and never call a shared shingle unique.
     """
     shingles = np.sort(np.concatenate(shingle_sets(block["text"], similarity.shingle_words)))
     runs = run_bounds(shingles)
-    shingles, holders = shingles[runs[:-1]], np.minimum(np.diff(runs), 255)
-    bucket = (shingles >> 32) * np.uint64(buckets) >> 32
-    bounds = run_bounds(bucket)
+    shingles = shingles[runs[:-1]]
+    buckets = (shingles >> 32) * np.uint64(fan_out * reach) >> 32
+    return _addressed(block["block"][0].as_py(), buckets, shingles, np.diff(runs), fan_out, reach)
+
+
+def _addressed(
+    sender: int, routes: np.ndarray, shingles: np.ndarray, holders: np.ndarray, fan_out: int, reach: int
+) -> pa.Table:
+    """One report per receiver. A route is what is left of a bucket's number, and they ascend.
+
+    Its leading digit replaces the same digit of the sender's number, so a receiver hears from ``fan_out`` senders.
+    """
+    digits, onward = np.divmod(routes.astype(np.int64), reach)
+    bounds = run_bounds(digits)
+    rows = len(bounds) - 1
     return pa.table(
         {
-            "sender": pa.repeat(block["block"][0], len(bounds) - 1),
-            "bucket": bucket[bounds[:-1]].astype(np.int64),
+            "sender": np.full(rows, sender, np.int64),
+            "receiver": sender + (digits[bounds[:-1]] - sender // reach % fan_out) * reach,
             "shingles": pack(shingles.astype(np.uint32), bounds),
-            "holders": pack(holders.astype(np.uint8), bounds),
+            "holders": pack(np.minimum(holders, 255).astype(np.uint8), bounds),
+            "routes": pack(onward.astype(_route_type(reach)), bounds) if reach > 1 else pa.nulls(rows, pa.binary()),
         }
     )
 
 
+def _route_type(reach: int) -> np.dtype:
+    return np.min_scalar_type(reach - 1)
+
+
+def _merged(reports: pa.Table, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles with their routes in the upper half, ascending, and each reported one's place there."""
+    routes = unpack(reports["routes"], _route_type(reach))[0].astype(np.uint64)
+    return np.unique(routes << 32 | unpack(reports["shingles"], np.uint32)[0], return_inverse=True)
+
+
+def _pass_on(reports: pa.Table, fan_out: int, reach: int) -> pa.Table:
+    routed, places = _merged(reports, reach)
+    holders = np.bincount(places, unpack(reports["holders"], np.uint8)[0])
+    return _addressed(reports["receiver"][0].as_py(), routed >> 32, routed, holders, fan_out, reach // fan_out)
+
+
+def _pass_back(reports: pa.Table, answers: pa.Table, reach: int) -> pa.Table:
+    return _replies(reports, _levels(answers)[_merged(reports, reach)[1]])
+
+
 def _tally(reports: pa.Table) -> pa.Table:
     """Answer each report, shingle by shingle, with the logarithm of the number of holders: 0 if there is one."""
-    shingles, bounds = unpack(reports["shingles"], np.uint32)
-    codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
+    codes = pa.array(unpack(reports["shingles"], np.uint32)[0]).dictionary_encode().indices.to_numpy()
     holders = np.bincount(codes, unpack(reports["holders"], np.uint8)[0])
-    levels = np.ceil(4 * np.log2(holders)).astype(np.uint8)
-    return reports.select(["sender", "bucket"]).append_column("levels", pack(levels[codes], bounds))
+    return _replies(reports, np.ceil(4 * np.log2(holders)).astype(np.uint8)[codes])
+
+
+def _replies(reports: pa.Table, levels: np.ndarray) -> pa.Table:
+    _, bounds = unpack(reports["holders"], np.uint8)
+    return reports.select(["sender", "receiver"]).append_column("levels", pack(levels, bounds))
+
+
+def _levels(answers: pa.Table) -> np.ndarray:
+    """The answers to one sender, in the order in which it reported its shingles."""
+    return unpack(answers.sort_by("receiver")["levels"], np.uint8)[0]
 
 
 def _reduce(block: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:
@@ -113,7 +173,7 @@ def _reduce(block: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Ta
     sets = shingle_sets(block["text"], similarity.shingle_words)
     sizes = np.array([len(shingles) for shingles in sets], np.int64)
     _, as_reported = np.unique(np.concatenate(sets), return_inverse=True)
-    levels = unpack(answers.sort_by("bucket")["levels"], np.uint8)[0][as_reported]
+    levels = _levels(answers)[as_reported]
     shared, prefixes = [None] * len(sets), [None] * len(sets)
     for row, (shingles, level) in enumerate(zip(sets, np.split(levels, sizes.cumsum()))):
         spare = np.count_nonzero(level) + len(shingles) * similarity.percent // -100

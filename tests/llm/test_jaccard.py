@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 from unittest import mock
 
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 
 from leanseason.llm import jaccard
+from leanseason.llm import shingles as shingling
 from leanseason.llm.shingles import Similarity
 from leanseason.llm.signature_tree import Connections, Node, Signature, linked_pairs
 from tests.compare import assert_same_rows, rows_of
@@ -75,6 +77,40 @@ def test_the_join_gives_every_link_between_different_texts(spark, small_tiles):
     assert_same_rows(rows_of(members), [(n, len(shingles(t, 5)), first_ids[t] if words_of(t) else n) for n, t in rows])
 
 
+def test_texts_from_one_template_meet_once_however_many_groups_they_share(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SETS", 16)
+    dice, similarity = random.Random(5), Similarity(1, 90)
+    template = " ".join(f"t{n}" for n in range(40))
+    rows = [(n, " ".join([template, *(f"s{slot}{dice.choice('ab')}" for slot in range(24))])) for n in range(320)]
+    tile_pairs, real_step = [], jaccard._promising_children
+
+    def step(*arguments):
+        tile_pairs.append(real_step(*arguments))
+        return tile_pairs[-1]
+
+    monkeypatch.setattr(jaccard, "_promising_children", step)
+    found = rows_of(jaccard.jaccard_components(documents(spark, rows), similarity))
+    assert_same_rows(found, components(rows, similarity))
+    assert 0 < tile_pairs[-1].count() <= 20 * 21 // 2
+
+
+@pytest.mark.parametrize("most_receivers", [2, 3])
+def test_counting_over_several_hops_gives_the_same_sets_with_few_rows_a_hop(spark, monkeypatch, most_receivers):
+    given, hops = documents(spark, borderline_corpus()), mock.Mock(wraps=shingling._answers)
+    in_one_hop = rows_of(shingling.reduced_sets(given, 0, Similarity()))
+    monkeypatch.setattr(shingling, "MOST_RECEIVERS", most_receivers)
+    monkeypatch.setattr(shingling, "_answers", hops)
+    assert_same_rows(rows_of(shingling.reduced_sets(given, 0, Similarity())), in_one_hop)
+    assert hops.call_count > 1
+    for hop in hops.call_args_list:
+        for ends in zip(*rows_of(hop.args[0], "sender", "receiver")):
+            assert max(Counter(ends).values()) <= most_receivers
+
+
+def test_the_join_of_no_documents_is_empty(spark):
+    assert [rows_of(part) for part in jaccard.jaccard_join(documents(spark, []))] == [[], []]
+
+
 def test_one_row_of_each_component_stays_and_the_threshold_is_inclusive(spark):
     words = [f"w{n}" for n in range(24)]
     full, just_enough, other, just_short = map(" ".join, (words, words[:20], words[::-1], words[:4:-1]))
