@@ -17,7 +17,7 @@ from leanseason.operators.series import latest_months
 from leanseason.quality import monitoring
 from leanseason.schemas import Field, Table
 from leanseason.serving import charts, reads, situation
-from leanseason.storage.store import Store
+from leanseason.storage.store import Commit, Store
 from leanseason.telemetry import traffic
 
 # How far back the charts and the history table go.
@@ -33,11 +33,18 @@ DESCENDING = ("year",)
 
 
 def refresh_dashboards(
-    store: Store, prices: DataFrame, indicators: DataFrame, countries: DataFrame, log: DataFrame, now: datetime
+    store: Store,
+    prices: DataFrame,
+    indicators: DataFrame,
+    countries: DataFrame,
+    log: DataFrame,
+    now: datetime,
+    since: Commit | None = None,
 ) -> dict[str, int]:
     """Replace every panel's table in one commit; return the rows of each, by ``<dashboard>.<panel>``.
 
-    The inputs' files are listed once, so all panels show one state even while loads go on.
+    The inputs' files are listed once, so all panels show one state even while loads go on. It fails if another refresh
+    commits meanwhile, or has done so ``since`` the commit after which the inputs were read.
     """
     view = partial(monitoring.evaluate, prices=prices, indicators=indicators)
     shared = price_mart(prices), view(monitoring.null_rates_view())
@@ -50,7 +57,7 @@ def refresh_dashboards(
         "freshness": _freshness_panels(view(monitoring.freshness_view(now)), null_rates),
         "service": _service_panels(log),
     }
-    with store.transaction() as transaction:
+    with store.transaction(since) as transaction:
         writes = {
             f"{dashboard}.{panel}": partial(transaction.replace, _table(f"{dashboard}.{panel}", rows), rows)
             for dashboard, panels in dashboards.items()

@@ -2,7 +2,7 @@
 
 Each works in the folder ``output``, by default a new one under ``spark.checkpoint.dir``. A table that a
 job changes starts there as a copy of the data folder's, whose files are never changed. Running a
-query again with the same ``output`` continues from what is stored.
+query again with the same ``output`` continues from what is stored. A job that another writer overtakes starts over.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ from leanseason.sources.csv_splits import SPLIT_BYTES
 from leanseason.sources.downloads import SavedDownloads
 from leanseason.sources.landing import read_saved_files, save_described, save_files
 from leanseason.sources.tables import read_landed, read_table, read_tables
-from leanseason.storage.store import Store, Transaction, open_store
+from leanseason.storage.store import Store, Transaction, open_store, starts_over
 from leanseason.storage.writes import insert_new, seed_table
 
 
@@ -187,10 +187,11 @@ def warehouse_run_monthly(
 def mart_tests(spark: SparkSession, data_dir: str, today: date = TODAY, output: str | None = None) -> DataFrame:
     """Build the three marts and report the failures of each data test on them."""
     store = open_store(spark, output)
-    warehouse.build_marts(store, read_prices(spark, data_dir), read_indicators(spark, data_dir))
+    warehouse.rebuild_marts(store, partial(warehouse.read_core, spark, data_dir))
     return warehouse.check_marts(store, read_table(spark, data_dir, COUNTRIES), today)
 
 
+@starts_over
 def indicator_history_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -272,6 +273,7 @@ def sync_marts(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return serving.read(SERVED_PRICES)
 
 
+@starts_over
 def refresh_price_mart_incrementally(
     spark: SparkSession,
     data_dir: str,
@@ -279,11 +281,13 @@ def refresh_price_mart_incrementally(
     output: str | None = None,
 ) -> DataFrame:
     """Build the price mart as of ``built_at``, refresh it with all later loads, and say what changed."""
-    store, prices, cutoff = open_store(spark, output), read_table(spark, data_dir, RAW_PRICES), as_utc(built_at)
-    if store.snapshot().mark(refresh.APPLIED_MONTHS) is None:
-        refresh.refresh_price_mart(store, prices.where(F.col("ingested_at") < cutoff))
-    loaded = Store(spark, data_dir).snapshot()
-    refresh.refresh_price_mart(store, loaded if loaded.folders(RAW_PRICES) else prices)
+    store, cutoff = open_store(spark, output), as_utc(built_at)
+    if (begun := store.snapshot()).mark(refresh.APPLIED_MONTHS) is None:
+        early = read_table(spark, data_dir, RAW_PRICES).where(F.col("ingested_at") < cutoff)
+        refresh.refresh_price_mart(store, early, begun.base)
+    since, loaded = store.latest(), Store(spark, data_dir).snapshot()
+    raw = loaded if loaded.folders(RAW_PRICES) else read_table(spark, data_dir, RAW_PRICES)
+    refresh.refresh_price_mart(store, raw, since)
     outcome = (
         F.when(F.col("first_ingested_at") >= cutoff, "inserted")
         .when(F.col("last_ingested_at") >= cutoff, "updated")
@@ -292,17 +296,21 @@ def refresh_price_mart_incrementally(
     return store.read(RUNNING_PRICES_MONTHLY).select(*PUBLIC_COLUMNS, outcome.alias("outcome"))
 
 
+@starts_over
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, now: datetime | None = NOW, output: str | None = None
 ) -> DataFrame:
     """Replace the tables behind all dashboards in one commit, and return the size of each panel."""
-    prices, indicators, *others = read_tables(spark, data_dir, RAW_PRICES, RAW_INDICATORS, COUNTRIES, API_REQUESTS)
     store = open_store(spark, output)
-    sizes = dashboards.refresh_dashboards(store, core_prices(prices), core_indicators(indicators), *others, or_now(now))
+    since = store.latest()
+    prices, indicators, *others = read_tables(spark, data_dir, RAW_PRICES, RAW_INDICATORS, COUNTRIES, API_REQUESTS)
+    inputs = core_prices(prices), core_indicators(indicators), *others
+    sizes = dashboards.refresh_dashboards(store, *inputs, or_now(now), since)
     rows = [(*name.split("."), size) for name, size in sizes.items()]
     return report_rows(spark, rows, "dashboard string, panel string, row_count bigint")
 
 
+@starts_over
 def ordered_report_tables(
     spark: SparkSession,
     data_dir: str,
@@ -312,7 +320,8 @@ def ordered_report_tables(
 ) -> DataFrame:
     """Store the inflation, price and source reports, and read their lines back in display order."""
     store = open_store(spark, output)
-    report_tables.store_reports(store, *read_tables(spark, data_dir, RAW_PRICES, RAW_INDICATORS), start, end)
+    since = store.latest()
+    report_tables.store_reports(store, *read_tables(spark, data_dir, RAW_PRICES, RAW_INDICATORS), start, end, since)
     return report_tables.read_report(store)
 
 
@@ -322,10 +331,12 @@ def load_staged_prices(spark: SparkSession, data_dir: str, output: str | None =
     return staged.load_batches(store, read_table(spark, data_dir, STAGED_PRICES))
 
 
+@starts_over
 def harmonise_price_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a copy of the raw prices in which each market and commodity has one spelling, and return it."""
     store = open_store(spark, output)
-    spellings.harmonise(store, *read_tables(spark, data_dir, RAW_PRICES, MARKETS))
+    since = store.latest()
+    spellings.harmonise(store, *read_tables(spark, data_dir, RAW_PRICES, MARKETS), since)
     return store.read(spellings.HARMONISED_PRICES)
 
 
@@ -333,6 +344,7 @@ def compact_raw_tables(spark: SparkSession, data_dir: str, output: str | None =
     """Merge the files of each period of both stored raw tables. One not stored yet is copied in load by load."""
     store = open_store(spark, output)
 
+    @starts_over
     def compacted(feed: Feed, measure: str) -> DataFrame:
         with store.transaction() as transaction:
             if not transaction.folders(feed.target):
@@ -361,6 +373,7 @@ def load_saved_files(
     return saved_files.load_folders(store, folders, datasets, logical_date, for_run(loaded_at, logical_date))
 
 
+@starts_over
 def serve_stored_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -403,7 +416,7 @@ def monitor_loads_live(
         build,
         lambda: load_staged_prices(spark, data_dir, raw),
         lambda: concurrently(spark, *monthly),
-        lambda: warehouse.build_marts(house.marts, *warehouse.core_state(house)),
+        lambda: warehouse.rebuild_marts(house.marts, partial(warehouse.core_state, house)),
     )
     for stage in stages[watch.stages_logged(house) :]:
         stage()
@@ -436,8 +449,7 @@ def index_marts_by_country(
 ) -> DataFrame:
     """Store the three marts, and report per country how many rows a read returns and how many it has to scan."""
     store = Store(spark, f"{output or new_workspace(spark, 'warehouse')}/marts")
-    prices, indicators = read_tables(spark, data_dir, RAW_PRICES, RAW_INDICATORS)
-    warehouse.build_marts(store, core_prices(prices), core_indicators(indicators))
+    warehouse.rebuild_marts(store, partial(warehouse.read_core, spark, data_dir))
     built = store.snapshot()
     reports = (
         mart_scans.scans_per_country(built.read(mart), measure, start, end).select(F.lit(mart.name).alias("mart"), "*")
@@ -457,7 +469,7 @@ def serve_reads_in_sql(
 ) -> DataFrame:
     """Store the three marts, publish their reads as SQL functions, and call each for every tracked country."""
     house = _open_warehouse(spark, output, warehouse_name)
-    warehouse.build_marts(house.marts, *warehouse.core_state(house, data_dir))
+    warehouse.rebuild_marts(house.marts, partial(warehouse.read_core, spark, data_dir))
     warehouse.publish_marts(house)
     countries = read_table(house.catalog["serving"].new_session(), data_dir, COUNTRIES)
     return checkpointed(answer_all_countries(countries, prices_from, first_year, until), spark)

@@ -13,20 +13,21 @@ from leanseason.marts.core import prices_in
 from leanseason.marts.prices import RUNNING_PRICES_MONTHLY, price_mart
 from leanseason.schemas import RAW_PRICES
 from leanseason.storage.layout import period_of
-from leanseason.storage.store import Snapshot, Store
+from leanseason.storage.store import Commit, Snapshot, Store
 
 # The marks that hold a checksum of each month's raw rows that are in the mart, and the folders they were read from.
 APPLIED_MONTHS = "price_mart_applied_months"
 APPLIED_FOLDERS = "price_mart_applied_folders"
 
 
-def refresh_price_mart(store: Store, raw: Snapshot | DataFrame) -> int:
+def refresh_price_mart(store: Store, raw: Snapshot | DataFrame, since: Commit | None = None) -> int:
     """Recompute the months whose raw rows differ from those of the last refresh, and return how many that are.
 
     Load stamps are not relied on, so late, revised and removed rows all count. Given a store's snapshot, only the
-    months with folders committed since are read. A plain table has no such record and is checked in full.
+    months with folders committed since are read. A plain table has no such record and is checked in full. It fails if
+    another refresh commits meanwhile, or has done so ``since`` the commit after which the raw rows were read.
     """
-    with store.transaction() as transaction:
+    with store.transaction(since) as transaction:
         applied = json.loads(transaction.mark(APPLIED_MONTHS) or "{}")
         rows, folders, doubted = raw, [], set(applied)
         if isinstance(raw, Snapshot):

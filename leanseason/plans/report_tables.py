@@ -12,8 +12,7 @@ from leanseason.marts.core import core_indicators, core_prices
 from leanseason.marts.indicators import INFLATION
 from leanseason.marts.prices import price_mart
 from leanseason.schemas import RAW_INDICATORS, RAW_PRICES, Field, Table
-from leanseason.storage.store import Store
-from leanseason.storage.writes import replace_table
+from leanseason.storage.store import Commit, Store
 
 REPORT_LINES = Table(
     "report_lines",
@@ -32,9 +31,17 @@ REPORT_LINES = Table(
 
 
 def store_reports(
-    store: Store, raw_prices: DataFrame, raw_indicators: DataFrame, start: date | None, end: date | None
+    store: Store,
+    raw_prices: DataFrame,
+    raw_indicators: DataFrame,
+    start: date | None,
+    end: date | None,
+    since: Commit | None = None,
 ) -> int:
-    """Replace the reports ``inflation``, ``prices`` from ``start`` to ``end``, and ``sources`` in one commit."""
+    """Replace the reports ``inflation``, ``prices`` from ``start`` to ``end``, and ``sources`` in one commit.
+
+    It fails if others are stored meanwhile, or have been ``since`` the commit after which the raw rows were read.
+    """
     rates = core_indicators(raw_indicators).where(F.col("indicator_code") == INFLATION)
     inflation = rates.selectExpr("country_code", "period", "indicator_code AS label", "indicator_value AS value")
     prices = price_mart(core_prices(raw_prices.where(time_within(start, end)))).selectExpr(
@@ -44,7 +51,8 @@ def store_reports(
     lines = _numbered("prices", prices, "period", "label", "unit", "currency")
     for more in (_numbered("inflation", inflation, F.desc("period")), _numbered("sources", sources, "label")):
         lines = lines.unionByName(more, allowMissingColumns=True)
-    return replace_table(store, REPORT_LINES, lines)
+    with store.transaction(since) as transaction:
+        return transaction.replace(REPORT_LINES, lines)
 
 
 def read_report(store: Store, report: str | None = None, country: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from leanseason.operators.execution import checkpointed, concurrently
 from leanseason.operators.groups import join_groups
 from leanseason.operators.keyed import first_per_key
 from leanseason.schemas import COUNTRY_CODE, MARKET_NAME, RAW_PRICES, Field, Table
-from leanseason.storage.store import Store
+from leanseason.storage.store import Commit, Store
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +42,12 @@ UNMATCHED_MARKETS = Table("unmatched_markets", (COUNTRY_CODE, MARKET_NAME), key=
 COLLIDED_PRICES = Table("collided_prices", RAW_PRICES.fields, RAW_PRICES.key)
 
 
-def harmonise(store: Store, raw_prices: DataFrame, markets: DataFrame) -> dict[str, int]:
+def harmonise(store: Store, raw_prices: DataFrame, markets: DataFrame, since: Commit | None = None) -> dict[str, int]:
     """Write the cleaned prices and the three reports in one commit, and return each table's rows.
 
     Names match if they are equal without outer spaces, in lower case and in Unicode form NFC. A market takes its
     country's registered name, and a commodity its most frequent spelling. Of rows that then share a key, the one
-    loaded first stays.
+    loaded first stays. It fails if another cleaning commits meanwhile, or has done so ``since`` a given commit.
     """
     spelled = checkpointed(raw_prices.groupBy(*_MARKET, "commodity").count())
     places, goods = checkpointed(_market_names(spelled, markets)), checkpointed(_commodity_names(spelled))
@@ -74,7 +74,7 @@ def harmonise(store: Store, raw_prices: DataFrame, markets: DataFrame) -> dict[s
         UNMATCHED_MARKETS: places.where("market_id IS NULL"),
         COLLIDED_PRICES: decided.where("NOT stays"),
     }
-    with store.transaction() as transaction:
+    with store.transaction(since) as transaction:
         counts = concurrently(store.spark, *(partial(transaction.replace, *entry) for entry in tables.items()))
     written = {table.name: count for table, count in zip(tables, counts, strict=True)}
     log.info("Names harmonised: %s", written)

@@ -11,6 +11,7 @@ from leanseason.operators.execution import concurrently
 from leanseason.plans.warehouse import Warehouse
 from leanseason.quality.monitoring import SOURCES
 from leanseason.schemas import Field, Table
+from leanseason.storage.store import starts_over
 
 _COUNTS = ("raw_rows", "core_rows", "total_rows", "null_count", "country_periods", "mart_rows", "risk_rows")
 
@@ -34,6 +35,7 @@ def stages_logged(warehouse: Warehouse) -> int:
     return int(warehouse.monitoring.snapshot().mark(_STAGES) or 0)
 
 
+@starts_over
 def log_stage(warehouse: Warehouse) -> None:
     """Add :func:`visible_state` to the log, as its next stage."""
     with warehouse.monitoring.transaction() as transaction:

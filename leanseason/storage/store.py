@@ -23,8 +23,9 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import wraps
 from io import BytesIO
-from typing import TypeVar
+from typing import ParamSpec, TypeVar
 
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,15 +41,33 @@ from leanseason.storage.clustering import clustered
 from leanseason.storage.files import Folder
 
 log = logging.getLogger(__name__)
+P = ParamSpec("P")
 T = TypeVar("T")
 
-_COMMITS = "_commits"
+COMMITS = "_commits"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another transaction changed something that this one relies on, after this one began."""
 
 
+def starts_over(job: Callable[P, T]) -> Callable[P, T]:
+    """Make a job begin again each time that another writer overtakes it.
+
+    A job that reads its inputs anew when it begins can thus never put older rows over those of the other writer.
+    """
+
+    @wraps(job)
+    def until_committed(*args: P.args, **kwargs: P.kwargs) -> T:
+        while True:
+            try:
+                return job(*args, **kwargs)
+            except ConcurrentWriteError as overtaken:
+                log.info("Starting over: %s", overtaken)
+
+    return until_committed
+
+
 @dataclass(frozen=True)
 class Commit:
     """The folders that make up each table, and the jobs' marks, after a number of commits."""
@@ -64,8 +83,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self.commit_folder = f"{self.folder.uri}/{_COMMITS}"
-        names = self.folder.list(_COMMITS)
+        self.commit_folder = f"{self.folder.uri}/{COMMITS}"
+        names = self.folder.list(COMMITS)
         self._last_seen = self._read_commit(int(names[-1].removesuffix(".json"))) if names else Commit()
 
     def path(self, table: Table) -> str:
@@ -106,21 +125,22 @@ class Store:
             self.folder.create(blank, content.getvalue())
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit the writes of the block together when it ends without an error."""
-        transaction = Transaction(self)
+    def transaction(self, since: Commit | None = None) -> Iterator[Transaction]:
+        """Commit the writes of the block together when it ends without an error.
+
+        A job that has read its inputs earlier passes the commit that was the latest before it did. Changes ``since``
+        then count as made during the transaction.
+        """
+        transaction = Transaction(self, since)
         yield transaction
         if transaction.new_folders or transaction.new_marks:
             self.commit(transaction)
 
+    @starts_over
     def run(self, work: Callable[[Transaction], T]) -> T:
         """Do some work in a transaction, and again on the newer state each time that another writer overtakes it."""
-        while True:
-            try:
-                with self.transaction() as transaction:
-                    return work(transaction)
-            except ConcurrentWriteError as overtaken:
-                log.info("Starting over: %s", overtaken)
+        with self.transaction() as transaction:
+            return work(transaction)
 
     def commit(self, transaction: Transaction) -> None:
         """Lay a transaction's changes over the latest commit, unless they clash with those made since it began."""
@@ -132,7 +152,7 @@ class Store:
 
 
 def _commit_file(number: int) -> str:
-    return f"{_COMMITS}/{number:010d}.json"
+    return f"{COMMITS}/{number:010d}.json"
 
 
 def open_store(spark: SparkSession, root: str | None) -> Store:
@@ -179,8 +199,8 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that also sees its own writes. Each write returns the number of rows it wrote."""
 
-    def __init__(self, store: Store):
-        super().__init__(store, store.latest())
+    def __init__(self, store: Store, base: Commit | None = None):
+        super().__init__(store, base or store.latest())
         self.appended: set[Table] = set()
         self.new_folders: dict[str, list[str]] = {}
         self.new_marks: dict[str, str] = {}

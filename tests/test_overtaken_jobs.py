@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from unittest import mock
 
+import pytest
+
 from leanseason.defaults import LOGICAL_DATE, NOW
-from leanseason.marts.prices import PRICES_MONTHLY, price_mart
-from leanseason.plans import direct, sync, warehouse
-from leanseason.schemas import CATALOG_DATASETS, MACRO_PAGES, PRICE_FILES, RAW_PRICES, SERVED_INDICATORS, SERVED_PRICES
+from leanseason.marts.prices import PRICES_MONTHLY, RUNNING_PRICES_MONTHLY, price_mart
+from leanseason.plans import direct, queries, report_tables, snapshots, spellings, sync, warehouse
+from leanseason.schemas import (
+    CATALOG_DATASETS,
+    MACRO_PAGES,
+    PRICE_FILES,
+    RAW_INDICATORS,
+    RAW_PRICES,
+    SERVED_INDICATORS,
+    SERVED_PRICES,
+)
 from leanseason.storage.store import Store
 from leanseason.storage.writes import insert_new, replace_table, upsert
 from tests import build
@@ -82,3 +93,52 @@ def test_an_overtaken_transformation_starts_over_from_the_later_load(spark, tmp_
     with overtaken_once(later_run, writes(PRICES_MONTHLY)):
         warehouse.transform(house, build.countries(spark, "XAB"), NOW)
     assert sorted_rows(house.marts.read(PRICES_MONTHLY), "period") == [(month("2024-01"),), (month("2024-02"),)]
+
+
+@contextmanager
+def overtaken_before_it_writes(rival):
+    """The rival gets in after a job has read its inputs, just before its first transaction opens."""
+    real_transaction, waiting = Store.transaction, [rival]
+
+    def transaction(*arguments):
+        if waiting:
+            waiting.pop()()
+        return real_transaction(*arguments)
+
+    with mock.patch.object(Store, "transaction", transaction):
+        yield
+
+
+@pytest.mark.parametrize(
+    ("job", "written", "overtaken"),
+    [
+        (queries.refresh_price_mart_incrementally, RUNNING_PRICES_MONTHLY.name, overtaken_once),
+        (queries.mart_tests, PRICES_MONTHLY.name, overtaken_once),
+        (queries.harmonise_price_names, spellings.HARMONISED_PRICES.name, overtaken_before_it_writes),
+        (queries.ordered_report_tables, report_tables.REPORT_LINES.name, overtaken_once),
+        (queries.dashboard_refresh, "prices.commodity_prices", overtaken_before_it_writes),
+    ],
+)
+def test_a_slow_rebuild_never_replaces_one_that_saw_a_later_load(spark, store, tmp_path, job, written, overtaken):
+    folder = str(build.data_folder(tmp_path / "data", {RAW_PRICES: [price("2024-01", 5)]}))
+
+    def later_run():
+        replace_table(Store(spark, folder), RAW_PRICES, frame(spark, RAW_PRICES, [price("2024-01", 777)]))
+        job(spark, folder, output=store.folder.uri)
+
+    with overtaken(later_run):
+        job(spark, folder, output=store.folder.uri)
+    rows = spark.read.parquet(*(f"{store.folder.uri}/{written}/{name}" for name in store.latest().folders[written]))
+    values = {value for row in rows.collect() for value in row}
+    assert 777 in values and 5 not in values
+
+
+def test_two_snapshots_of_one_day_both_finish_and_open_each_version_once(spark, store, tmp_path):
+    folder = str(build.data_folder(tmp_path / "data", {RAW_INDICATORS: [build.indicator(2023, 4)]}))
+
+    def snapshot():
+        queries.indicator_history_snapshot(spark, folder, [LOGICAL_DATE], store.folder.uri)
+
+    with overtaken_once(snapshot):
+        snapshot()
+    assert sorted_rows(snapshots.read_history(store), "indicator_value") == [(4,)]
