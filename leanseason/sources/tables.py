@@ -22,26 +22,28 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Read several tables as of one commit, whatever is loaded meanwhile."""
     stored = Store(spark, data_dir).snapshot()
-    return [
-        stored.read(table) if stored.folders(table) else spark.read.schema(table.ddl).parquet(_file(data_dir, table))
-        for table in tables
-    ]
+
+    def plain(table: Table) -> DataFrame:
+        return spark.read.schema(table.ddl).parquet(f"{data_dir}/{_file(table)}")
+
+    return [stored.read(table) if stored.folders(table) else plain(table) for table in tables]
 
 
 def publish_table(namespace: Namespace, data_dir: str, table: Table) -> None:
     """Publish what :func:`read_table` reads as a view, without copying it.
 
-    The view of a stored table follows its commits. That of a plain file must be published again after the first load.
+    The view follows all commits, also the first, which takes a plain file's place. Publishing it again after that one
+    changes no row, but lets it skip the plain file and prune by folder.
     """
     store = Store(namespace.spark, data_dir)
     if store.snapshot().folders(table):
         namespace.publish_stored(table, store)
     else:
-        namespace.publish_files(table, _file(data_dir, table))
+        namespace.publish_files(table, store, _file(table))
 
 
-def _file(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+def _file(table: Table) -> str:
+    return f"{table.name}.parquet"
 
 
 def read_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from leanseason.schemas import Table
 from leanseason.storage import layout
 from leanseason.storage.files import Folder
-from leanseason.storage.store import Store
+from leanseason.storage.store import COMMITS, Store
+
+log = logging.getLogger(__name__)
 
 
 class Namespace:
@@ -39,13 +42,21 @@ class Namespace:
         signature = f"{self.qualified(name)}({parameters}) RETURNS {returns}"
         self.spark.sql(f"CREATE OR REPLACE FUNCTION {signature} RETURN {body}")
 
-    def publish_files(self, table: Table, path: str) -> None:
-        """Publish Parquet files that are kept elsewhere, without copying them, with pinned columns."""
-        files, location = self.qualified(f"{table.name}_external"), _literal(Folder(self.spark, path).uri)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {files} ({table.ddl}) USING parquet LOCATION {location}")
-        self.spark.sql(f"ALTER TABLE {files} SET LOCATION {location}")
-        columns = ", ".join(f"`{name}`" for name in table.columns)
-        self.publish_view(table.name, f"SELECT {columns} FROM {files}")
+    def publish_files(self, table: Table, store: Store, name: str) -> None:
+        """Publish the Parquet files ``name`` in a store's folder, and in their place the table once it is committed.
+
+        Nothing is copied or written, so the folder may be read-only. The stored rows are read with the files' column
+        types. If those are not the declared ones, the view stays with the files, and a warning says so.
+        """
+        files, path = self.qualified(f"{table.name}_external"), f"{store.folder.uri}/{name}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {files} ({table.ddl}) USING parquet LOCATION {_literal(path)}")
+        self.spark.sql(f"ALTER TABLE {files} SET LOCATION {_literal(path)}")
+        rows = f"SELECT {_columns(table)} FROM {files}"
+        if _has_declared_types(self.spark, table, path):
+            rows = _until_committed(rows, table, store, name)
+        else:
+            log.warning("%s lacks some declared column types; publish it again after the first load", path)
+        self.publish_view(table.name, rows)
 
     def publish_stored(self, table: Table, store: Store, columns: Sequence[str] = ("*",)) -> None:
         """Publish a view with the table's name, selecting ``columns``, that always shows the latest commit.
@@ -58,26 +69,65 @@ class Namespace:
 
 
 def committed_rows(table: Table, store: Store) -> str:
-    """SQL that looks up the table's folders in the newest commit file, and prunes its scan to them.
+    """SQL that looks up the table's folders in the newest commit file, and prunes its scan to them."""
+    levels = layout.folder_types(table)
+    folder = " || '/' || ".join(f"'{name}=' || `{name}`" for name in levels)
+    typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in levels.items())
+    return f"""
+        {_with_newest(table, store.commit_folder)}
+        SELECT {", ".join(layout.projection(table))} FROM (
+            SELECT {_columns(table)}, {", ".join(typed)} FROM parquet.{_quoted(store.path(table))}
+            WHERE array_contains((SELECT folders FROM newest), {folder})
+        )
+    """
+
+
+def _until_committed(rows: str, table: Table, store: Store, anchor: str) -> str:
+    """SQL for ``rows`` while no commit has the table, and for the newest commit's rows from then on.
+
+    Spark refuses a path that does not exist yet, but not a pattern that matches something. So both patterns also match
+    the ``anchor``, whose files are then left out by their names. One look-up decides for both halves of the union.
+    """
+    levels = [f"{name}=*" for name in layout.folder_types(table)]
+    commits, stored = (f"{store.folder.uri}/{{{anchor},{name}}}" for name in (COMMITS, "/".join([table.name, *levels])))
+    in_store, in_table = (f"substring_index(_metadata.file_path, '/', -{len(levels) + more})" for more in (2, 1))
+    return f"""
+        {_with_newest(table, commits)}
+        {rows} WHERE get((SELECT folders FROM newest), 0) IS NULL
+        UNION ALL
+        SELECT {_columns(table)} FROM parquet.{_quoted(stored)} WITH ('recursiveFileLookup' = 'true')
+        WHERE startswith({in_store}, {_literal(f"{table.name}/{layout.WRITE}=")})
+            AND array_contains((SELECT folders FROM newest), substring_index({in_table}, '/', {len(levels)}))
+    """
+
+
+def _with_newest(table: Table, commits: str) -> str:
+    """A clause that defines ``newest``, one row with the table's ``folders`` in the latest commit.
 
     The commits come first and are thus listed before the data, so every folder that one names is found. Of all commit
     files, the filter on their time lets Spark open only the newest.
     """
-    levels = layout.folder_types(table)
-    folder = " || '/' || ".join(f"'{name}=' || `{name}`" for name in levels)
-    typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in levels.items())
+    commit = "from_json(string(max_by(content, path)), 'folders map<string, array<string>>')"
     return f"""
-        WITH commits AS (SELECT * FROM binaryFile.{_quoted(store.commit_folder)}), newest AS (
-            SELECT from_json(string(max_by(content, path)), 'folders map<string, array<string>>').folders AS folders
+        WITH commits AS (
+            SELECT * FROM binaryFile.{_quoted(commits)} WHERE endswith(_metadata.file_name, '.json')
+        ), newest AS (
+            SELECT {commit}.folders[{_literal(table.name)}] AS folders
             FROM commits WHERE modificationTime = (SELECT max_by(modificationTime, path) FROM commits)
         )
-        SELECT {", ".join(layout.projection(table))} FROM (
-            SELECT {", ".join([*map(_quoted, table.columns), *typed])} FROM parquet.{_quoted(store.path(table))}
-            WHERE array_contains((SELECT folders[{_literal(table.name)}] FROM newest), {folder})
-        )
     """
 
 
+def _has_declared_types(spark: SparkSession, table: Table, path: str) -> bool:
+    declared = spark.read.schema(table.ddl).parquet(path, recursiveFileLookup=True)
+    written = spark.read.parquet(path, recursiveFileLookup=True).dtypes if declared.inputFiles() else []
+    return set(declared.dtypes) <= set(written)
+
+
+def _columns(table: Table) -> str:
+    return ", ".join(map(_quoted, table.columns))
+
+
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from leanseason.plans import queries
 from leanseason.schemas import RAW_INDICATORS, RAW_PRICES, STAGED_PRICES
+from leanseason.sources.tables import publish_table
 from leanseason.storage.catalog import Namespace, committed_rows
 from leanseason.storage.store import Store
 from leanseason.storage.writes import compact, replace_table, upsert
@@ -65,3 +66,35 @@ def test_monitoring_sees_a_load_at_once_while_the_marts_stay(spark, tmp_path):
     freshness = spark.table("watched_monitoring.source_freshness").where("source_table = 'raw_prices'")
     assert rows_of(freshness, "total_rows", "status") == [(3, "pass")]
     assert [spark.table(f"watched_{name}").count() for name in ("core.core_prices", "marts.prices_monthly")] == [3, 2]
+
+
+@pytest.mark.parametrize("table", [RAW_PRICES, replace(RAW_PRICES, layout=None)], ids=["by month", "no layout"])
+def test_a_view_of_a_plain_file_moves_on_to_the_first_commit_and_follows_later_ones(spark, tmp_path, table):
+    folder = build.data_folder(tmp_path / "o'clock, `data", {RAW_PRICES: series("2024-01", [9])})
+    namespace, before = Namespace(spark, "plain_view_test", str(tmp_path / "catalog")), set(folder.rglob("*"))
+    publish_table(namespace, str(folder), table)
+    assert set(folder.rglob("*")) == before
+    writer = Store(spark.newSession(), str(folder))
+    with writer.transaction() as transaction:
+        transaction.append(table, frame(writer.spark, table, series("2024-01", [1, 2])))
+        assert rows_of(namespace.read(table.name), "price_usd") == [(9,)]
+    assert sorted_rows(namespace.read(table.name), "price_usd") == [(1,), (2,)]
+    writer.run(lambda transaction: upsert(transaction, table, frame(writer.spark, table, [price("2024-02", 5)])))
+    assert sorted_rows(namespace.read(table.name)) == sorted_rows(writer.read(table))
+    assert namespace.read(table.name).dtypes == writer.read(table).dtypes
+
+
+def test_before_any_commit_a_plain_file_is_scanned_once_and_never_taken_for_a_commit(spark, tmp_path):
+    folder = build.data_folder(tmp_path / "data", {RAW_PRICES: series("2024-01", [1, 2, 3])})
+    namespace = Namespace(spark, "plain_scan_test", str(tmp_path / "catalog"))
+    publish_table(namespace, str(folder), RAW_PRICES)
+    view = namespace.read("raw_prices")
+    assert (measured(view, "Scan parquet", "numOutputRows"), measured(view, "Scan binaryFile", "numFiles")) == (3, 0)
+
+
+def test_a_plain_file_that_lacks_a_column_is_still_published_with_a_warning(spark, tmp_path, caplog):
+    frame(spark, RAW_PRICES, [price("2024-01", 1)]).drop("price_usd").write.parquet(f"{tmp_path}/raw_prices.parquet")
+    namespace = Namespace(spark, "narrow_view_test", str(tmp_path / "catalog"))
+    publish_table(namespace, str(tmp_path), RAW_PRICES)
+    assert rows_of(namespace.read("raw_prices"), "price_local", "price_usd") == [(1, None)]
+    assert "publish it again" in caplog.text
