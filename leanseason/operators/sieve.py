@@ -20,10 +20,16 @@ MOST_KEYS = 8 * WORDS
 
 def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key ``wanted`` has, and hardly any others. The rows are not shuffled."""
+    return divided(rows, wanted, key)[0]
+
+
+def divided(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The :func:`sieved` rows, and all the others, whose key ``wanted`` is sure to lack. Null is a key's value too."""
     word = F.pmod(F.shiftright("_hash", 6 * BITS_PER_KEY), F.lit(WORDS)).alias("_word")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(BITS_PER_KEY)))
     # Equal values hash alike only if they have the same type.
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key)).alias("_hash")
     words = wanted.select(key_hash).groupBy(word).agg(F.bit_or(bits).alias("_set"))
-    probed = rows.select("*", key_hash).select("*", word).join(F.broadcast(words), "_word")
-    return probed.where(F.col("_set").bitwiseOR(bits) == F.col("_set")).select(*rows.columns)
+    probed = rows.select("*", key_hash).select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_set").bitwiseOR(bits) == F.col("_set")
+    return probed.where(passes).select(*rows.columns), probed.where(F.isnull("_set") | ~passes).select(*rows.columns)

@@ -56,3 +56,12 @@ def test_the_sieve_loses_no_partner_and_passes_few_strangers_at_its_fullest(spar
     passed = sieve.sieved(spark.range(-100_000, keys_per_word * 1000), wanted, ["id"])
     partners, strangers = passed.agg(F.count_if(F.col("id") >= 0), F.count_if(F.col("id") < 0)).first()
     assert partners == wanted.count() and strangers < 5_000
+
+
+def test_the_two_sides_of_a_sieve_hold_every_row_once(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 8)
+    rows = spark.range(1000).select(F.nullif("id", F.lit(0)).alias("id"))
+    sides = sieve.divided(rows, rows.where("id IS NULL OR id < 6"), ["id"])
+    passed, others = ([row.id or 0 for row in side.collect()] for side in sides)
+    assert sorted(passed + others) == list(range(1000))
+    assert set(range(6)) <= set(passed) and len(others) > 900
