@@ -29,6 +29,7 @@ from leanseason.operators.components import connected_components
 from leanseason.operators.execution import checkpointed, checkpointed_with
 from leanseason.operators.groups import join_salted
 from leanseason.operators.ranking import with_total_before
+from leanseason.operators.sieve import divided
 
 # A tile holds about this many sets, or fewer if they reach this many tokens.
 TILE_SETS = 128
@@ -87,12 +88,19 @@ def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component, with all its columns: one with the smallest id, null last.
 
-    Wordless documents all stay, except that rows which repeat both id and text always become one.
+    Wordless documents all stay, except that rows which repeat both id and text always become one. A Bloom filter of
+    the ids that lose a row keeps the other texts out of the shuffle. Its size is fixed, so beyond some ten million
+    such ids it lets ever more texts in, which changes no row.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest("text").alias("digest"))
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    dropped = _classified(documents, similarity).where("NOT (doc_id <=> first.doc_id AND digest = first.digest)")
-    return keyed.join(dropped.select(F.struct("doc_id", "digest").alias("key")), "key", "left_anti").select("row.*")
+    is_first = F.expr("doc_id <=> first.doc_id AND digest = first.digest").alias("stays")
+    fates = _classified(documents, similarity).groupBy("doc_id", "digest", is_first).count()
+    affected = checkpointed(fates.where("NOT stays OR count > 1"))
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    doubtful, untouched = divided(rows, affected, ["doc_id"])
+    key = F.struct("doc_id", text_digest("row.text").alias("digest")).alias("key")
+    dropped = affected.where("NOT stays").select(F.struct("doc_id", "digest").alias("key"))
+    staying = doubtful.select(key, "row").dropDuplicates(["key"]).join(dropped.hint("merge"), "key", "left_anti")
+    return untouched.select("row").union(staying.select("row")).select("row.*")
 
 
 def _rows_and_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

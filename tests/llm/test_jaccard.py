@@ -16,6 +16,7 @@ from leanseason.llm.shingles import Similarity
 from leanseason.llm.signature_tree import Connections, Node, Signature, linked_pairs
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ascii_lower, documents, edited, prose, with_odd_rows, words_of
+from tests.metrics import measured
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -122,6 +123,14 @@ def test_one_row_of_each_component_stays_and_the_threshold_is_inclusive(spark):
     assert_same_rows(rows_of(kept, "doc_id", "text"), [(3, just_enough), *rows[4:], (None, "alone"), (7, "same id")])
 
 
+def test_only_the_texts_that_may_go_are_shuffled_to_drop_them(spark):
+    dice = random.Random(5)
+    rows = [(number, prose(dice, 20)) for number in range(500)]
+    kept = jaccard.drop_near_duplicates(documents(spark, [*rows, (500, rows[0][1]), rows[1]]))
+    assert measured(kept, "Exchange", "shuffleRecordsWritten") < 20
+    assert_same_rows(rows_of(kept, "doc_id", "text"), rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_corpus_without_words_has_no_links(spark, rows):
     assert_same_rows(rows_of(jaccard.jaccard_components(documents(spark, rows))), [(n, 0, n) for n, _ in rows])
