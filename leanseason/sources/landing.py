@@ -16,6 +16,7 @@ each, so that nothing has to be listed. Tasks list and open the files through ``
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
@@ -37,7 +38,8 @@ _FILE_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(
 _FILE_SCHEMA = pa.schema((name, _FILE_TYPES[kind]) for name, kind in map(str.split, FILE_COLUMNS.split(",")))
 
 _SAVED_NAME = re.compile(r"(-?[0-9]+)\.(?!meta\Z)[A-Za-z]+")
-_FILES_PER_FOLDER = 1000
+# A prime, so that arrival numbers fill the folders evenly however far apart they lie.
+_FOLDERS = 251
 _FILES_PER_BATCH = 64
 _INDEX = "_index/files"
 
@@ -88,10 +90,13 @@ def save_described(rows: DataFrame, path: str, table: Table) -> None:
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(uri)
         for batch in batches:
-            for name, *contents in zip(batch[0].to_pylist(), batch[1], batch[2]):
-                system.create_dir(folder := f"{root}/{name // _FILES_PER_FOLDER}")
+            names = batch[0].to_pylist()
+            for folder in {name % _FOLDERS for name in names}:
+                system.create_dir(f"{root}/{folder}")
+            for name, *contents in zip(names, batch[1], batch[2]):
                 for ending, content in zip((".meta", suffix), contents):
-                    with system.open_output_stream(f"{folder}/{name}{ending}") as stream:
+                    file = f"{root}/{name % _FOLDERS}/{name}{ending}"
+                    with system.open_output_stream(file, compression=None) as stream:
                         stream.write(content.as_buffer())
         yield from ()
 
@@ -151,13 +156,15 @@ def _walked(spark: SparkSession, uri: str, with_content: bool) -> DataFrame:
     def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(uri)
         entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        yield _paths(entry for entry in entries if _is_saved(entry) or not (entry.is_file or _is_hidden(entry, root)))
+        yield _paths([entry.path for entry in entries if _is_saved(entry)], are_files=True)
+        yield _paths([e.path for e in entries if not (e.is_file or _is_hidden(e, root))], are_files=False)
 
     def beneath(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = file_system(uri)
         for batch in batches:
             yield batch.filter(batch["is_file"])
-            yield from (_paths(saved_under(system, top["path"])) for top in batch.to_pylist() if not top["is_file"])
+            folders = (top["path"] for top in batch.to_pylist() if not top["is_file"])
+            yield from (_paths(saved_under(system, folder), are_files=True) for folder in folders)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return read_files(uri, (path for batch in batches for path in batch["path"].to_pylist()), with_content)
@@ -168,14 +175,29 @@ def _walked(spark: SparkSession, uri: str, with_content: bool) -> DataFrame:
 
 
 @portable
-def saved_under(system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
-    """The saved files at any depth of a folder; none if it does not exist yet."""
+def saved_under(system: fs.FileSystem, folder: str) -> list[str]:
+    """The paths of the saved files at any depth of a folder; none if it does not exist yet."""
+    if isinstance(system, fs.LocalFileSystem):
+        return _saved_on_disk(folder)
     entries = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
-    return [entry for entry in entries if _is_saved(entry) and not _is_hidden(entry, folder)]
+    return [entry.path for entry in entries if _is_saved(entry) and not _is_hidden(entry, folder)]
 
 
-def arrival_number(file: fs.FileInfo) -> int:
-    return int(_SAVED_NAME.fullmatch(file.base_name)[1])
+def _saved_on_disk(folder: str) -> list[str]:
+    """Reads only names, where Arrow would ask a mounted disk for the size and time of every entry."""
+    paths = []
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.is_file():
+                if _SAVED_NAME.fullmatch(entry.name):
+                    paths.append(entry.path)
+            elif entry.is_dir() and not entry.name.startswith((".", "_")):
+                paths += _saved_on_disk(entry.path)
+    return paths
+
+
+def arrival_number(path: str) -> int:
+    return int(path[path.rfind("/") + 1 : path.rindex(".")])
 
 
 def read_files(uri: str, paths: Iterable[str], with_content: bool = True) -> Iterator[pa.RecordBatch]:
@@ -187,7 +209,8 @@ def read_files(uri: str, paths: Iterable[str], with_content: bool = True) -> Ite
             return stream.read()
 
     def row(file: fs.FileInfo) -> dict:
-        values = {"number": arrival_number(file), "path": file.path.removeprefix(f"{root}/"), "size_bytes": file.size}
+        relative = file.path.removeprefix(f"{root}/")
+        values = {"number": arrival_number(file.path), "path": relative, "size_bytes": file.size}
         with suppress(FileNotFoundError):
             values["description"] = content(f"{file.path.rpartition('.')[0]}.meta")
         return values | {"modified_us": file.mtime_ns // 1000, "bytes": content(file.path) if with_content else None}
@@ -204,6 +227,6 @@ def _is_hidden(entry: fs.FileInfo, folder: str) -> bool:
     return any(name.startswith((".", "_")) for name in entry.path.removeprefix(folder).split("/"))
 
 
-def _paths(entries: Iterable[fs.FileInfo]) -> pa.RecordBatch:
-    rows = [{"path": entry.path, "is_file": entry.is_file} for entry in entries]
+def _paths(paths: list[str], are_files: bool) -> pa.RecordBatch:
+    rows = [{"path": path, "is_file": are_files} for path in paths]
     return pa.RecordBatch.from_pylist(rows, pa.schema({"path": pa.string(), "is_file": pa.bool_()}))

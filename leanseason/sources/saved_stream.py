@@ -7,9 +7,12 @@ own. Files that have been loaded may be archived, which keeps the listing short.
 
 from __future__ import annotations
 
+import json
+import zlib
+from base64 import b64decode, b64encode
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, groupby, pairwise
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,6 +30,11 @@ from leanseason.storage.task_files import file_system
 TASK_BYTES = 64 << 20
 OPENING_BYTES = 16 << 10
 
+# Numbers with gaps make a range each. Spark keeps several copies of an offset, so one with more edges is compressed.
+MOST_PLAIN_EDGES = 1000
+
+_SIZES_AT_ONCE = 10_000
+
 
 def stream_saved_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The files that appear under ``path``, as a stream of rows of the price page or indicator page table."""
@@ -53,7 +61,8 @@ class SavedFiles(DataSource):
 class SavedFilesReader(DataSourceStreamReader):
     def __init__(self, folder: str, tasks: int):
         self._folder, self._tasks = folder, tasks
-        self._offered: dict[int, fs.FileInfo] = {}
+        self._offered: dict[int, str] = {}
+        self._offset = self.initialOffset()
 
     def initialOffset(self) -> dict:
         return {"edges": []}
@@ -61,31 +70,49 @@ class SavedFilesReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         """The ``edges`` are the first number of each range and the first one after it, in turn."""
         listed = self._listing()
-        if new := listed.keys() - self._offered.keys():
+        if not listed.keys() <= self._offered.keys():
             # A listing can miss a file and yet see one that was saved after it. A second one cannot miss it again.
-            newest = max(new | listed.keys())
-            listed = {number: file for number, file in self._listing().items() if number <= newest}
+            newest = max(listed)
+            listed = {number: path for number, path in self._listing().items() if number <= newest}
+        if listed.keys() != self._offered.keys():
+            self._offset = _as_offset(sorted(listed.keys() ^ {number + 1 for number in listed}))
         self._offered = listed
-        return {"edges": sorted(listed.keys() ^ {number + 1 for number in listed})}
+        return self._offset
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        ranges = map(range, end["edges"][::2], end["edges"][1::2])
-        due = [number for numbers in ranges for number in numbers if bisect_right(start["edges"], number) % 2 == 0]
+        loaded, offered = _edges_of(start), _edges_of(end)
+        ranges = map(range, offered[::2], offered[1::2])
+        due = [number for numbers in ranges for number in numbers if bisect_right(loaded, number) % 2 == 0]
         listed = self._offered if self._offered.keys() >= set(due) else self._listing()
         if gone := set(due) - listed.keys():
             raise FileNotFoundError(f"File {min(gone)} was taken out of {self._folder} before it was loaded")
-        costs = [listed[number].size + OPENING_BYTES for number in due]
+        system, _ = file_system(self._folder)
+        described = (system.get_file_info([listed[number] for number in some]) for some in batched(due, _SIZES_AT_ONCE))
+        costs = [(file.size or 0) + OPENING_BYTES for files in described for file in files]
         task_bytes = min(TASK_BYTES, sum(costs) // self._tasks + 1)
         tasks = groupby(zip(accumulate(costs, initial=0), due), lambda placed: placed[0] // task_bytes)
-        shares = [[listed[number].path for _, number in files] for _, files in tasks]
+        shares = [[listed[number] for _, number in files] for _, files in tasks]
         return [InputPartition(paths) for paths in shares or [[]]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return read_files(self._folder, partition.value)
 
-    def _listing(self) -> dict[int, fs.FileInfo]:
-        listed: dict[int, fs.FileInfo] = {}
-        for file in saved_under(*file_system(self._folder)):
-            if (first := listed.setdefault(arrival_number(file), file)) is not file:
-                raise ValueError(f"{first.path} and {file.path} have the same number")
+    def _listing(self) -> dict[int, str]:
+        listed: dict[int, str] = {}
+        for path in saved_under(*file_system(self._folder)):
+            if (first := listed.setdefault(arrival_number(path), path)) != path:
+                raise ValueError(f"{first} and {path} have the same number")
         return listed
+
+
+def _as_offset(edges: list[int]) -> dict:
+    if len(edges) <= MOST_PLAIN_EDGES:
+        return {"edges": edges}
+    steps = json.dumps([edge - before for before, edge in pairwise([0, *edges])], separators=(",", ":"))
+    return {"steps": b64encode(zlib.compress(steps.encode(), level=1)).decode()}
+
+
+def _edges_of(offset: dict) -> list[int]:
+    if "edges" in offset:
+        return offset["edges"]
+    return list(accumulate(json.loads(zlib.decompress(b64decode(offset["steps"])))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import date
 from pathlib import Path
@@ -76,3 +77,18 @@ def test_an_offset_is_a_few_ranges_from_which_a_batch_can_be_planned_again(tmp_p
     fetch(tmp_path, 7, "")
     with pytest.raises(ValueError, match="same number"):
         SavedFilesReader(f"file:{tmp_path}", tasks=4).latestOffset()
+
+
+def test_numbers_that_lie_far_apart_share_folders_and_keep_the_offset_short(spark, tmp_path):
+    numbers = [10**11 + n * 400_000 for n in range(1500)]
+    save_described(frame(spark, PRICE_PAGES, map(price_page, numbers)), str(tmp_path), PRICE_PAGES)
+    assert len(os.listdir(tmp_path)) < 300
+    fetch(tmp_path / "_archive", 1, "")
+    reader = SavedFilesReader(f"file:{tmp_path}", tasks=4)
+    offsets = [reader.initialOffset(), reader.latestOffset()]
+    assert len(json.dumps(offsets[1])) < 4 * len(numbers) and reader.latestOffset() == offsets[1]
+    fetch(tmp_path, 7, "")
+    offsets.append(reader.latestOffset())
+    for start_offset, end_offset, expected in zip(offsets, offsets[1:], (numbers, [7])):
+        tasks = SavedFilesReader(f"file:{tmp_path}", tasks=4).partitions(start_offset, end_offset)
+        assert [int(Path(path).stem) for task in tasks for path in task.value] == expected
