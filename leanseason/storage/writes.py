@@ -16,7 +16,7 @@ from leanseason.operators.merge import unseen, upserted
 from leanseason.operators.sieve import MOST_KEYS, sieved
 from leanseason.schemas import Table
 from leanseason.storage.layout import period_name, period_of, periods_in
-from leanseason.storage.store import ConcurrentWriteError, Snapshot, Store, Transaction
+from leanseason.storage.store import Commit, ConcurrentWriteError, Snapshot, Store, Transaction
 
 
 def replace_table(store: Store, table: Table, rows: DataFrame) -> int:
@@ -30,15 +30,19 @@ def materialize(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     return store.read(table)
 
 
-def seed_table(store: Store, table: Table, rows: DataFrame, trusted: bool = True) -> None:
-    """Start a table as a copy of rows, unless the store has it already. Untrusted rows are checked first."""
+def seed_table(store: Store, table: Table, rows: DataFrame, trusted: bool = True) -> Snapshot:
+    """Start a table as a copy of rows, unless the store has it already. Untrusted rows are checked first.
 
-    def seed(transaction: Transaction) -> None:
+    Returns a snapshot that holds only what this call copied.
+    """
+
+    def seed(transaction: Transaction) -> Snapshot:
         if not transaction.folders(table):
             write = Transaction.replace if trusted else _replace_checked
             write(transaction, table, rows)
+        return Snapshot(store, Commit(folders=transaction.new_folders))
 
-    store.run(seed)
+    return store.run(seed)
 
 
 def import_rows(store: Store, table: Table, rows: DataFrame) -> int:

@@ -46,13 +46,12 @@ NOTIFICATIONS = Table(
 def price_ingest(loaded_at: datetime | None = None) -> StreamJob:
     """Insert the unseen keys of landed pages into the raw prices, stamped ``loaded_at`` or by the clock."""
 
-    def apply(transaction: Transaction, pages: DataFrame) -> None:
-        with cached(PRICES.validate(spread(pages))) as validated:
-            load = load_records(transaction, PRICES, validated, loaded_at)
+    def apply(transaction: Transaction, validated: DataFrame) -> None:
+        load = load_records(transaction, PRICES, validated, loaded_at)
         submitted, inserted = ingest_totals(transaction)
         transaction.set_mark(_INGEST_TOTALS, json.dumps([submitted + load.submitted, inserted + load.inserted]))
 
-    return StreamJob("price_ingest", PRICE_PAGES, apply)
+    return StreamJob("price_ingest", PRICE_PAGES, apply, parse=lambda pages: PRICES.validate(spread(pages)))
 
 
 def ingest_totals(snapshot: Snapshot) -> list[int]:

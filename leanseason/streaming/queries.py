@@ -135,8 +135,8 @@ def load_with_concurrent_writers(
 ) -> DataFrame:
     """Run the price stream, the staged load and the indicator load on one store, and return the prices' origins."""
     store, stored = open_store(spark, output), {feed.target: read_table(spark, data_dir, feed.target) for feed in FEEDS}
-    concurrently(spark, *(partial(seed_table, store, table, rows) for table, rows in stored.items()))
+    copied, _ = concurrently(spark, *(partial(seed_table, store, table, rows) for table, rows in stored.items()))
     price_pages, macro_pages = (read_landed(spark, data_dir, feed.pages) for feed in FEEDS)
     staged, loaded_at = read_table(spark, data_dir, STAGED_PRICES), for_run(loaded_at, logical_date)
     shared_store.load_together(store.folder.uri, price_pages, staged, macro_pages, logical_date, loaded_at)
-    return shared_store.with_origin(store.read(RAW_PRICES).drop("ingested_at"), stored[RAW_PRICES], price_pages, staged)
+    return shared_store.prices_with_origin(copied, stored[RAW_PRICES], price_pages, staged).drop("ingested_at")

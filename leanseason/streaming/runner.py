@@ -8,12 +8,13 @@ for the periods that a batch touches.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from leanseason.operators.execution import checkpointed
+from leanseason.operators.execution import cached, checkpointed
 from leanseason.schemas import Table
 from leanseason.sources.saved_stream import stream_saved_files
 from leanseason.storage.store import Store, Transaction
@@ -29,7 +30,8 @@ class StreamJob:
 
     For a table whose appended rows supersede earlier ones, ``current`` picks those that a compaction keeps.
     ``stateful`` puts Spark's stateful operators between the source and ``apply``. The source is a folder of Parquet
-    files, or a fetcher's own folder if the job ``reads_saved_files``.
+    files, or a fetcher's own folder if the job ``reads_saved_files``. With ``parse``, it is that function's result
+    that ``apply`` gets, and a batch that another writer overtakes is not parsed again.
     """
 
     name: str
@@ -38,6 +40,7 @@ class StreamJob:
     current: Mapping[Table, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     stateful: Callable[[DataFrame], DataFrame] | None = None
     reads_saved_files: bool = False
+    parse: Callable[[DataFrame], DataFrame] | None = None
 
 
 def start(
@@ -56,10 +59,12 @@ def start(
         def apply(transaction: Transaction) -> set[Table]:
             if number > int(transaction.mark(job.name) or -1):
                 transaction.set_mark(job.name, str(number))
-                job.apply(transaction, rows)
+                job.apply(transaction, parsed)
             return transaction.appended
 
-        for table in store.run(apply):
+        with cached(job.parse(rows)) if job.parse else nullcontext(rows) as parsed:
+            appended = store.run(apply)
+        for table in appended:
             compact(store, table, MAX_FOLDERS, job.current.get(table))
 
     session = _stateful_session(store.spark) if job.stateful else store.spark

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.operators.execution import concurrently
+from leanseason.operators.sieve import sieved
 from leanseason.plans.ingest import INDICATORS, load_month
 from leanseason.plans.staged import load_batches, sound_rows, tally_batches
 from leanseason.schemas import RAW_PRICES
 from leanseason.sources.price_pages import price_records
-from leanseason.storage.store import Store
+from leanseason.storage.store import Snapshot, Store
 from leanseason.streaming.prices import ingest_totals, price_ingest
 from leanseason.streaming.replay import replay
 
@@ -69,6 +70,17 @@ def load_together(
     return reports
 
 
+def prices_with_origin(
+    copied: Snapshot, stored: DataFrame, price_pages: DataFrame, staged_prices: DataFrame
+) -> DataFrame:
+    """:func:`with_origin` of a store's latest prices. The folders that were ``copied`` from ``stored`` need no join."""
+    latest = copied.store.snapshot()
+    written = with_origin(latest.read_appended(RAW_PRICES, since=copied), stored, price_pages, staged_prices)
+    has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in RAW_PRICES.key))
+    untouched = latest.read_untouched(RAW_PRICES, since=copied).withColumn("origin", F.when(has_key, "stored"))
+    return untouched.unionByName(written)
+
+
 def with_origin(prices: DataFrame, stored: DataFrame, price_pages: DataFrame, staged_prices: DataFrame) -> DataFrame:
     """Add who had each key: ``stored`` beforehand, or else offered by the ``stream``, ``staged`` or by ``both``."""
     key = list(RAW_PRICES.key)
@@ -78,4 +90,5 @@ def with_origin(prices: DataFrame, stored: DataFrame, price_pages: DataFrame, st
         .union(sound_rows(staged_prices, tally_batches(staged_prices)).select(*key, F.lit(4)))
     )
     origin = "CASE bit_or(holder) WHEN 2 THEN 'stream' WHEN 4 THEN 'staged' WHEN 6 THEN 'both' ELSE 'stored' END"
-    return prices.join(holders.groupBy(*key).agg(F.expr(origin).alias("origin")).hint("merge"), key, "left")
+    origins = sieved(holders, prices, key).groupBy(*key).agg(F.expr(origin).alias("origin"))
+    return prices.join(origins.hint("merge"), key, "left")

@@ -6,6 +6,7 @@ import subprocess
 import sys
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -14,14 +15,16 @@ from leanseason.defaults import LOADED_AT, LOGICAL_DATE
 from leanseason.plans import sql as plans_sql
 from leanseason.plans import staged
 from leanseason.schemas import RAW_INDICATORS, RAW_PRICES, SERVED_PRICES
+from leanseason.sources import price_pages
 from leanseason.sources.tables import read_tables
 from leanseason.storage.catalog import Namespace
 from leanseason.storage.store import ConcurrentWriteError, Store
 from leanseason.storage.writes import compact, insert_new, seed_table, upsert
-from leanseason.streaming import shared_store, sql
-from tests.build import data_folder, frame, price, served_price
+from leanseason.streaming import queries, shared_store, sql
+from tests.build import data_folder, frame, price, price_page, price_record, served_price
 from tests.compare import assert_matches_sql, connect, sorted_rows
 from tests.failures import Stopped, overtaken_once, stopping_at_commit, writes
+from tests.metrics import measured
 
 
 def insert(store, table, *rows):
@@ -107,3 +110,26 @@ def test_three_writers_lose_and_double_nothing_although_one_fails_at_first(spark
     assert set(found) <= possible and [row[:4] for row in found] == sorted({row[:4] for row in possible})
     assert len(found) == prices.count() + streamed + reports["staged"].inserted
     assert_matches_sql(store.read(RAW_INDICATORS), plans_sql.INGEST_MACRO_MONTHLY, folder)
+
+
+def test_naming_the_origins_shuffles_only_what_the_writers_added(spark, tmp_path):
+    stored = [price("2024-03", 1, market_name=str(n)) for n in range(2000)]
+    offered = [price("2024-03", 2, market_name=name) | {"row_id": n, "batch_id": 1} for n, name in enumerate("1BC")]
+    page = price_page(1, *(price_record(mktName=name) for name in "1AB"))
+    tables = {RAW_PRICES: stored, schemas.STAGED_PRICES: offered, schemas.PRICE_PAGES: [page]}
+    found = queries.load_with_concurrent_writers(spark, str(data_folder(tmp_path, tables)))
+    assert measured(found, "Exchange", "shuffleRecordsWritten") < 50
+    expected = {str(n): "stored" for n in range(2000)} | {"A": "stream", "B": "both", "C": "staged"}
+    assert sorted_rows(found, "market_name", "origin") == sorted(expected.items())
+
+
+def test_an_overtaken_batch_of_the_price_stream_is_parsed_once(spark, store, tmp_path):
+    page = price_page(1, price_record(), price_record(mktName="Hill"))
+    folder = data_folder(tmp_path / "data", {schemas.PRICE_PAGES: [page]})
+    with (
+        mock.patch.object(price_pages, "explode_records", wraps=price_pages.explode_records) as parses,
+        overtaken_once(lambda: insert(store, RAW_PRICES, price("2024-03", 2)), lambda own: RAW_PRICES in own.appended),
+    ):
+        queries.stream_price_ingest(spark, str(folder), output=store.folder.uri)
+    assert parses.call_count == 1
+    assert sorted_rows(store.read(RAW_PRICES), "market_name", "price_local") == [("Hill", 350), ("Port", 2)]
