@@ -1,9 +1,10 @@
 """Strict JSON access for documents of any size that keeps numbers exactly as written.
 
 Spark's streaming JSON reader has no limit on a document's size and lets the last of repeated keys win, but it turns
-numbers into doubles and cannot tell ``"5"`` from ``5`` or ``"[]"`` from ``[]``. So one linear pass first *tags* every
-scalar: the number ``5`` becomes ``"5|"`` and the text ``"5"`` becomes ``"|5"``. A *value* below is a string column that
-holds such a scalar, an object or array of them as JSON, or null for one that is absent or written as ``null``.
+numbers into doubles and cannot tell ``"5"`` from ``5`` or ``"[]"`` from ``[]``. So one linear pass first *tags* the
+numbers, and the few texts that could pass for something else: ``5`` becomes ``"5|"`` and ``"[]"`` becomes ``"|[]"``.
+A *value* below is a string column that holds a scalar of such a document, an object or array of them as JSON, or null
+for one that is absent or written as ``null``.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All repetition is possessive, so matching takes linear time and constant stack.
+# All repetition is possessive or lies in a group that is, so matching takes linear time and constant stack.
 _BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_NEXT_SCALAR = rf'\G((?:[^"\d-]++|"{_BODY}"\s*+:)*+)(?:({_NUMBER})(?!\s*+:)|"({_BODY})")'
+# Java's fastest loop is a greedy star on a class whose members are listed one by one.
+_GAP = r'[^"0123456789-]*'
+_PLAIN_TEXT = r'"(?![\[{]|true"|false"|end")[^"\\|]*"'
+_NEXT_SCALAR = rf'\G((?>{_GAP})(?:(?:{_PLAIN_TEXT}|"{_BODY}"\s*+:){_GAP})*+)(?:({_NUMBER})(?!\s*+:)|"({_BODY})")'
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
@@ -31,7 +35,7 @@ def parse_document(text: Column | str, wanted: str = "[{") -> Column:
     A text beyond the reader's limits fails the job if it opens with a ``wanted`` bracket. Any other is of no use.
 
     Spark stops reading after the first value and would accept ``{} <html>``. The text is therefore framed in an array
-    whose second element must be an untagged string, which the text itself cannot supply.
+    whose second element must be an untagged ``"end"``, which the text itself cannot supply.
     """
     text = F.col(text) if isinstance(text, str) else text
     tagged = F.regexp_replace(text, _NEXT_SCALAR, '$1"$2|$3"')
@@ -80,7 +84,12 @@ def is_object(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A string's text or a number's digits; null for lists, objects and truth values."""
-    return F.when(value.startswith("|"), F.substr(value, F.lit(2))).otherwise(_digits(value))
+    is_no_text = value.startswith("{") | value.startswith("[") | value.isin("true", "false")
+    return (
+        F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+        .when(value.endswith("|"), F.substring_index(value, "|", 1))
+        .when(~is_no_text, value)
+    )
 
 
 def as_number(value: Column, decimal_type: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leanseason.functions import json_text
 from leanseason.functions.dates import utc_midnight
-from leanseason.operators.execution import checkpointed, select_once
+from leanseason.operators.execution import checkpointed, select_many_once, select_once
 from leanseason.schemas import COUNTRY_CODE, INDICATOR_CODE, INDICATOR_NAME, INDICATOR_VALUE, RAW_INDICATORS
 from leanseason.sources.pages import accepted, any_empty, any_too_long, explode_records, with_reason
 
@@ -32,7 +32,7 @@ def validate_macro_records(pages: DataFrame) -> DataFrame:
     year = written_year.try_cast("int")
     requested = pages.withColumnRenamed("indicator_name", "requested_name")
     records = explode_records(requested, ["requested_name"], RECORD_FIELDS, _parts(), _records, _has_record_slot)
-    typed = select_once(
+    typed = select_many_once(
         records.withColumn("indicator", json_text.members(record.indicator, "id", "value")),
         "*",
         written_year=written_year,

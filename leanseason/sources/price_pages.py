@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leanseason.functions import json_text
 from leanseason.functions.dates import parse_iso_date, utc_midnight
-from leanseason.operators.execution import select_once
+from leanseason.operators.execution import select_many_once, select_once
 from leanseason.operators.keyed import first_per_key
 from leanseason.schemas import COMMODITY, CURRENCY, MARKET_NAME, PRICE, RAW_PRICES, UNIT
 from leanseason.sources.pages import accepted, any_empty, any_too_long, explode_records, with_reason
@@ -25,7 +25,7 @@ def validate_price_records(pages: DataFrame) -> DataFrame:
     """
     record, document = F.col("record"), _document()
     written_date = json_text.as_text(record.date)
-    typed = select_once(
+    typed = select_many_once(
         explode_records(pages, ["country_code"], RECORD_FIELDS, document, _records, json_text.is_object),
         "*",
         written_date=written_date,

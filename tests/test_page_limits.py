@@ -88,3 +88,12 @@ def test_gaps_are_listed_within_the_announced_pages_and_an_absurd_count_names_it
     assert rows_of(fetch_completeness(frame(spark, MACRO_PAGES, pages)), "missing_pages") == [((1, 2, 5, 7),)]
     with pytest.raises(PySparkException, match="Fetch 77"):
         fetch_completeness(frame(spark, MACRO_PAGES, [macro_page(1, pages=2**31 - 1, fetch_id=77)])).collect()
+
+
+def test_texts_that_resemble_other_values_stay_texts(spark):
+    texts = ["", "5", "5|", "|", "a|b", "true", "false", "null", "end", "[]", " {}", '"', "\\", "é", "Port"]
+    written = json.dumps([*texts, True, False, None, [], {}, 5], ensure_ascii=False)
+    rows = frame(spark, "text string", [{"text": written.removesuffix("]") + ', "\\u0074rue"]'}])
+    values = rows.select(F.explode(json_text.elements(json_text.parse_document("text"))).alias("value"))
+    found = rows_of(values.select(json_text.as_text(F.col("value")), json_text.as_integer(F.col("value"), "int")))
+    assert found == [*((text, None) for text in texts), *[(None, None)] * 5, ("5", 5), ("true", None)]

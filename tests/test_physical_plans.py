@@ -90,3 +90,11 @@ def test_the_three_marts_scan_the_raw_prices_once(spark, data_root, store):
         build_marts(store, read_prices(spark, folder), read_indicators(spark, folder))
     scanned = [file for write in writes.call_args_list for file in write.args[2].inputFiles()]
     assert writes.call_count == 3 and sum("raw_prices" in file for file in scanned) == 1
+
+
+@pytest.mark.parametrize("name", ["parse_price_pages", "parse_macro_pages"])
+def test_the_parsers_methods_are_short_enough_for_the_jvm_to_compile(spark, data_root, capsys, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    named_queries()[name](session, str(data_root / "sf0.001")).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
