@@ -1,4 +1,4 @@
-"""One row per key. These are aggregations, so a key with many rows shrinks before the shuffle."""
+"""One row per key. Rows are picked by aggregation, so a key with many rows shrinks before the shuffle."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leanseason.operators.execution import checkpointed_with, dealt_out
+from leanseason.operators.groups import BROADCAST_GROUPS
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row by ``order``. Rows have no order of their own, so it must be in the data."""
@@ -30,8 +33,18 @@ def _pick(
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that more than one row has, with their number of ``copies``."""
-    return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    """The keys that more than one row has, with their number of ``copies``. It reads the rows up to three times.
+
+    Most keys occur once, so only their hashes are counted at first. The keys behind repeated hashes are then compared.
+    """
+    keys, size = rows.select(*key, F.xxhash64(*key).alias("_hash")), rows.count()
+    hashes = dealt_out(keys.select("_hash"), ["_hash"], size).groupBy("_hash").count()
+    repeated, repeats = checkpointed_with(hashes.where("count > 1").select("_hash"), F.count("*"))
+    if repeats <= BROADCAST_GROUPS:
+        suspects = keys.join(F.broadcast(repeated), "_hash", "left_semi")
+    else:
+        suspects = dealt_out(keys.drop("_hash"), key, size)
+    return suspects.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
