@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
@@ -170,13 +171,18 @@ def load_window(
     return report
 
 
+def parsed_month(feed: Feed, pages: DataFrame, logical_date: date) -> AbstractContextManager[DataFrame]:
+    """Keep the records that a monthly load needs. Loads of these pages and this date within the block share them."""
+    wanted = feed.validate(pages).where(F.col("reason").isNotNull() | time_within(*rolling_window(logical_date)))
+    needed = wanted.select(*(name for name in wanted.columns if name in feed.target.columns + feed.quarantine.columns))
+    return nullcontext(needed) if needed.storageLevel.useMemory else cached(needed)
+
+
 def load_month(
     store: Store, feed: Feed, pages: DataFrame, logical_date: date, loaded_at: datetime | None = None
 ) -> LoadReport:
     """Load a feed's rolling window in one commit. If another writer gets in first, the pages are not parsed again."""
-    wanted = feed.validate(pages).where(F.col("reason").isNotNull() | time_within(*rolling_window(logical_date)))
-    needed = [name for name in wanted.columns if name in feed.target.columns + feed.quarantine.columns]
-    with cached(wanted.select(*needed)) as validated:
+    with parsed_month(feed, pages, logical_date) as validated:
         return store.run(lambda transaction: load_window(transaction, feed, validated, logical_date, loaded_at))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import UTC, date, datetime
 from functools import partial, reduce
 from itertools import pairwise
@@ -104,10 +105,13 @@ def ingest_monthly_with_gate(
     """Run both monthly loads and their gates, then both again to show that a replay inserts nothing."""
     store = _seeded(open_store(spark, output), data_dir, RAW_PRICES, RAW_INDICATORS)
     pages, loaded_at = _landed_pages(spark, data_dir), for_run(loaded_at, logical_date)
-    gates = ingest.ingest_month(store, pages, logical_date, loaded_at)
-    replays = concurrently(
-        spark, *(partial(ingest.load_month, store, feed, pages[feed], logical_date, loaded_at) for feed in pages)
-    )
+    with ExitStack() as parsed:
+        for feed in pages:
+            parsed.enter_context(ingest.parsed_month(feed, pages[feed], logical_date))
+        gates = ingest.ingest_month(store, pages, logical_date, loaded_at)
+        replays = concurrently(
+            spark, *(partial(ingest.load_month, store, feed, pages[feed], logical_date, loaded_at) for feed in pages)
+        )
     rows = [
         (g.feed.name, g.load.submitted, g.load.inserted, g.load.skipped, g.rows_since, g.passed, again.inserted)
         for g, again in zip(gates, replays, strict=True)
