@@ -12,6 +12,7 @@ from leanseason.functions.dates import or_now
 from leanseason.operators.execution import checkpointed
 from leanseason.operators.keyed import last_per_key
 from leanseason.operators.merge import differs
+from leanseason.operators.sieve import divided, sieved
 from leanseason.schemas import RAW_PRICES, Field, Table
 from leanseason.sources.pages import ARRIVAL
 from leanseason.sources.price_pages import price_records
@@ -36,7 +37,7 @@ def merge_price_revisions(store: Store, pages: DataFrame, loaded_at: datetime |
     landed = checkpointed(last_per_key(price_records(pages), _KEY, ARRIVAL))
 
     def merge(transaction: Transaction) -> int:
-        stored = transaction.read(RAW_PRICES, periods_in(landed, RAW_PRICES)).hint("merge")
+        stored = sieved(transaction.read(RAW_PRICES, periods_in(landed, RAW_PRICES)), landed, _KEY).hint("merge")
         old, new = F.col("old"), F.struct(*_PRICES)
         outcome = F.when(old.isNull(), "inserted").when(differs(old, new, _PRICES), "updated")
         changes = (
@@ -46,7 +47,7 @@ def merge_price_revisions(store: Store, pages: DataFrame, loaded_at: datetime |
         )
         changed = transaction.replace(PRICE_CHANGES, changes)
         if changed:
-            upsert(transaction, RAW_PRICES, transaction.read(PRICE_CHANGES), update=[*_PRICES, "ingested_at"])
+            upsert(transaction, RAW_PRICES, transaction.read(PRICE_CHANGES), [*_PRICES, "ingested_at"], few_keys=True)
         return changed
 
     changed = store.run(merge)
@@ -58,4 +59,6 @@ def prices_with_outcome(store: Store) -> DataFrame:
     """The raw prices, each marked as ``inserted``, ``updated`` or left ``unchanged`` by the latest merge."""
     snapshot = store.snapshot()
     outcomes = snapshot.read(PRICE_CHANGES).select(*_KEY, "outcome")
-    return snapshot.read(RAW_PRICES).join(outcomes, _KEY, "left").fillna({"outcome": "unchanged"})
+    doubtful, untouched = divided(snapshot.read(RAW_PRICES), outcomes, _KEY)
+    marked = doubtful.join(outcomes.hint("merge"), _KEY, "left").unionByName(untouched, allowMissingColumns=True)
+    return marked.fillna({"outcome": "unchanged"})

@@ -13,7 +13,7 @@ from leanseason.operators.constraints import column_faults, refusing
 from leanseason.operators.execution import concurrently
 from leanseason.operators.keyed import first_per_key, repeated_keys
 from leanseason.operators.merge import unseen, upserted
-from leanseason.operators.sieve import MOST_KEYS, sieved
+from leanseason.operators.sieve import MOST_KEYS, divided, sieved
 from leanseason.schemas import Table
 from leanseason.storage.layout import period_name, period_of, periods_in
 from leanseason.storage.store import Commit, ConcurrentWriteError, Snapshot, Store, Transaction
@@ -95,15 +95,22 @@ def insert_new(transaction: Transaction, table: Table, batch: DataFrame) -> int:
 
 
 def upsert(
-    transaction: Transaction, table: Table, batch: DataFrame, update: Sequence[str] | None = None
+    transaction: Transaction,
+    table: Table,
+    batch: DataFrame,
+    update: Sequence[str] | None = None,
+    few_keys: bool = False,
 ) -> int:
     """Insert new keys and overwrite the ``update`` columns of stored ones. Returns the batch's size.
 
-    A batch that breaks a constraint or repeats a key fails the job.
+    A batch that breaks a constraint or repeats a key fails the job. If it has only ``few_keys`` of its periods, it is
+    read once more for a Bloom filter, which keeps the other stored rows out of the join.
     """
     periods = periods_in(batch, table)
     checked = refusing(batch, table, column_faults(table))
-    merged = upserted(transaction.read(table, periods), checked, table.key, update)
+    stored = transaction.read(table, periods)
+    doubtful, untouched = divided(stored, batch, table.key) if few_keys else (stored, stored.limit(0))
+    merged = upserted(doubtful, checked, table.key, update).union(untouched.withColumn("from_batch", F.lit(False)))
     return transaction.replace(table, merged, periods, counted="from_batch")
 
 

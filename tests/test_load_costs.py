@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from leanseason.plans import queries
-from leanseason.schemas import MACRO_PAGES, PRICE_PAGES
-from tests.build import data_folder, macro_page, macro_record, price_page, price_record
+from leanseason.schemas import MACRO_PAGES, PRICE_PAGES, RAW_PRICES
+from tests.build import data_folder, macro_page, macro_record, price, price_page, price_record
 from tests.compare import sorted_rows
+from tests.metrics import measured
 
 
 def test_a_gated_load_and_its_replay_read_each_page_once(spark, tmp_path, monkeypatch):
@@ -18,3 +19,14 @@ def test_a_gated_load_and_its_replay_read_each_page_once(spark, tmp_path, monkey
     gates = queries.ingest_monthly_with_gate(spark, str(data_folder(tmp_path, tables)))
     assert sorted_rows(gates, "inserted", "replay_inserted") == [(1, 0), (1, 0)]
     assert reads.value == 2
+
+
+def test_marking_revised_prices_does_not_shuffle_the_unchanged_ones(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = [price("2024-03", 1, market_name=str(n)) for n in range(2000)]
+    tables = {RAW_PRICES: stored, PRICE_PAGES: [price_page(1, price_record(mktName="7"), price_record())]}
+    merged = queries.upsert_price_revisions(session, str(data_folder(tmp_path, tables)))
+    assert measured(merged, "Exchange", "shuffleRecordsWritten") < 50
+    expected = {str(n): (1, "unchanged") for n in range(2000)} | {"7": (350, "updated"), "Port": (350, "inserted")}
+    assert sorted_rows(merged, "market_name", "price_local", "outcome") == sorted((k, *v) for k, v in expected.items())
