@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leanseason.functions.dates import month_number
 from leanseason.functions.numbers import clamp
 from leanseason.marts.core import PRICE_SERIES
+from leanseason.operators.execution import dealt_out
 
 # A change of unit starts a new series, as prices on its two sides cannot be compared.
 UNIT_SERIES = (*PRICE_SERIES, "unit")
@@ -20,6 +21,11 @@ def log_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def log_prices_by_series(prices: DataFrame) -> DataFrame:
+    """:func:`log_prices` in tasks of bounded size that hold whole series. It counts the prices first."""
+    return dealt_out(log_prices(prices), UNIT_SERIES, prices.count())
+
+
 def damped(change: Column, limit: float) -> Column:
     """Limit a change of log price, so that one slipped decimal point cannot dominate. Null stays null."""
     return F.when(change.isNotNull(), clamp(change, -limit, limit))

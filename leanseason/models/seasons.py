@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leanseason.functions.dates import month_start
 from leanseason.marts.risk import PER_MARKET
-from leanseason.models.log_prices import UNIT_SERIES, log_prices
+from leanseason.models.log_prices import UNIT_SERIES, log_prices, log_prices_by_series
 from leanseason.operators.execution import checkpointed, concurrently
 
 # A season is fitted only to a series with this many prices, in this many different months of the year.
@@ -42,7 +42,7 @@ def seasonal_fits(prices: DataFrame) -> DataFrame:
     variables = _regressors() | {"y": F.col("log_price")}
     month_bit = F.call_function("shiftleft", F.lit(1), F.col("month") % 12)
     moments = (
-        log_prices(prices)
+        log_prices_by_series(prices)
         .withColumns(variables)
         .groupBy(*UNIT_SERIES)
         .agg(
@@ -69,8 +69,9 @@ def shocks(prices: DataFrame) -> DataFrame:
     """The prices that are higher than their series' trend and season can explain."""
     explained = _dot([F.col(name) for name in _WEIGHTS], list(_regressors().values())) + F.col("intercept")
     excess = F.col("log_price") - F.col("explained")
-    fits = checkpointed(seasonal_fits(prices))
-    compared = log_prices(prices).join(fits, list(UNIT_SERIES)).withColumn("explained", explained)
+    # A task holds only the fits of its own series, and their prices stream past unsorted.
+    fits = seasonal_fits(prices).hint("shuffle_hash")
+    compared = log_prices_by_series(prices).join(fits, list(UNIT_SERIES)).withColumn("explained", explained)
     return compared.where((excess > F.col("rmse") * SHOCK_ERRORS) & (F.expm1(excess) * 100 > SHOCK_PCT)).select(
         month_start(F.col("month")).alias("period"),
         *UNIT_SERIES,

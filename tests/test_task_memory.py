@@ -5,12 +5,19 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from leanseason.models import seasons
 from leanseason.operators import execution, keyed
-from tests.build import frame
+from tests.build import frame, prices, series
 from tests.compare import rows_of
 from tests.metrics import measured
 
 
+def market_prices(spark, markets: int):
+    """Two years of each market's prices, the last one a shock, all in one input task."""
+    rows = [row for n in range(markets) for row in series("2022-01", [1] * 23 + [9], market_name=str(n))]
+    return prices(spark, rows).coalesce(1)
+
+
 def most_in_a_task(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -34,3 +41,9 @@ def test_keys_that_share_a_hash_are_told_apart(spark, monkeypatch, broadcast_gro
     keys = [("x", None), (None, "x"), (None, None), (None, None), *[("x", "y")] * 3, ("y", "x")]
     rows = frame(spark, "a string, b string", [{"a": a, "b": b} for a, b in keys])
     assert sorted(rows_of(keyed.repeated_keys(rows, ["a", "b"])), key=str) == [("x", "y", 3), (None, None, 2)]
+
+
+def test_a_task_finds_the_shocks_of_few_series(spark, monkeypatch):
+    monkeypatch.setattr(execution, "TASK_ROWS", 240)
+    found = seasons.shocks(market_prices(spark, 200))
+    assert found.count() == 200 and most_in_a_task(found) <= 25
