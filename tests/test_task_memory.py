@@ -47,3 +47,15 @@ def test_a_task_finds_the_shocks_of_few_series(spark, monkeypatch):
     monkeypatch.setattr(execution, "TASK_ROWS", 240)
     found = seasons.shocks(market_prices(spark, 200))
     assert found.count() == 200 and most_in_a_task(found) <= 25
+
+
+def test_a_task_fits_few_series(spark, monkeypatch):
+    monkeypatch.setattr(execution, "TASK_ROWS", 240)
+    fits = seasons.seasonal_fits(market_prices(spark, 200))
+    assert fits.count() == 200 and most_in_a_task(fits) <= 25
+
+
+def test_no_series_is_aggregated_before_the_prices_are_dealt_out(spark, capsys):
+    seasons.seasonal_fits(market_prices(spark, 2)).explain()
+    above, _, below = capsys.readouterr().out.rpartition("Exchange hashpartitioning")
+    assert "HashAggregate" in above and "HashAggregate" not in below
