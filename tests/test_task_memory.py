@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from leanseason.models import seasons
 from leanseason.operators import execution, keyed
-from tests.build import frame, prices, series
+from leanseason.schemas import RAW_PRICES
+from leanseason.storage.writes import import_rows
+from tests.build import frame, price, prices, series
 from tests.compare import rows_of
 from tests.metrics import measured
 
@@ -59,3 +63,14 @@ def test_no_series_is_aggregated_before_the_prices_are_dealt_out(spark, capsys):
     seasons.seasonal_fits(market_prices(spark, 2)).explain()
     above, _, below = capsys.readouterr().out.rpartition("Exchange hashpartitioning")
     assert "HashAggregate" in above and "HashAggregate" not in below
+
+
+def test_an_import_counts_hashes_in_small_tasks_and_still_refuses_one_repeated_key(spark, store, monkeypatch):
+    monkeypatch.setattr(execution, "TASK_ROWS", 100)
+    rows = frame(spark, RAW_PRICES, [price("2024-01", n, market_name=str(n % 1999)) for n in range(2000)])
+    with mock.patch.object(keyed, "dealt_out", wraps=execution.dealt_out) as deals:
+        with pytest.raises(ValueError, match="Repeated key in raw_prices.*'market_name': '0'"):
+            import_rows(store, RAW_PRICES, rows)
+    hashes = execution.dealt_out(*deals.call_args.args)
+    assert len(hashes.columns) == 1 and most_in_a_task(hashes) < 150
+    assert store.read(RAW_PRICES).isEmpty()
