@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leanseason.functions.csv_text import first_non_empty, split_cells, split_records, strip
-from leanseason.operators.execution import select_once
+from leanseason.operators.execution import select_many_once, select_once
 from leanseason.schemas import PRICE
 from leanseason.sources.pages import any_empty
 
@@ -80,7 +80,7 @@ def judged_lines(pieces: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
 def _judged(pieces: DataFrame, first_year: int) -> DataFrame:
     """One row per line after the header among each row's ``records``, typed, with the first fault that it has."""
     carried = [name for name in pieces.columns if name != "records"]
-    typed = select_once(
+    typed = select_many_once(
         _cells(pieces, carried),
         *(*carried, "line_no", "record"),
         year=_date_part(1, 4, "year"),
@@ -112,7 +112,8 @@ def _cells(pieces: DataFrame, carried: list[str]) -> DataFrame:
         column: first_non_empty(*(F.get("cells", f"at_{name}") for name in dialects))
         for column, dialects in HEADERS.items()
     }
-    return select_once(lines.withColumn("cells", split_cells(F.col("record"))), *carried, "line_no", "record", **texts)
+    split = lines.withColumn("cells", split_cells(F.col("record")))
+    return select_many_once(split, *carried, "line_no", "record", **texts)
 
 
 def _header_index(name: str) -> Column:

@@ -92,7 +92,7 @@ def test_the_three_marts_scan_the_raw_prices_once(spark, data_root, store):
     assert writes.call_count == 3 and sum("raw_prices" in file for file in scanned) == 1
 
 
-@pytest.mark.parametrize("name", ["parse_price_pages", "parse_macro_pages"])
+@pytest.mark.parametrize("name", ["parse_price_pages", "parse_macro_pages", "parse_price_csv"])
 def test_the_parsers_methods_are_short_enough_for_the_jvm_to_compile(spark, data_root, capsys, name):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
