@@ -7,10 +7,12 @@ import random
 import statistics
 from datetime import timedelta
 from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from leanseason.operators import components
 from leanseason.operators.components import connected_components
 from leanseason.operators.execution import concurrently, with_retries
 from leanseason.operators.groups import join_groups
@@ -140,3 +142,11 @@ def test_retries_end_with_the_last_error():
     with pytest.raises(ZeroDivisionError):
         with_retries(lambda: 1 / divisors.pop(0), retries=2)
     assert with_retries(lambda: 1 / divisors.pop(0), retries=2) == 0.5
+
+
+def test_a_small_remnant_of_edges_takes_no_further_passes(spark):
+    chain = spark.range(2000).selectExpr("id AS a", "id + 1 AS b").where("a != 999")
+    with mock.patch.object(components, "_renamed", wraps=components._renamed) as passes:
+        labels = sorted_rows(connected_components(chain))
+    assert passes.call_count == 1
+    assert labels == [(node, 0 if node < 1000 else 1000) for node in range(2001)]
