@@ -15,7 +15,7 @@ from leanseason.operators.keyed import first_per_key, repeated_keys
 from leanseason.operators.merge import unseen, upserted
 from leanseason.operators.sieve import MOST_KEYS, divided, sieved
 from leanseason.schemas import Table
-from leanseason.storage.layout import period_name, period_of, periods_in
+from leanseason.storage.layout import period_name, period_of, period_shares, periods_in
 from leanseason.storage.store import Commit, ConcurrentWriteError, Snapshot, Store, Transaction
 
 
@@ -38,7 +38,7 @@ def seed_table(store: Store, table: Table, rows: DataFrame, trusted: bool = True
 
     def seed(transaction: Transaction) -> Snapshot:
         if not transaction.folders(table):
-            write = Transaction.replace if trusted else _replace_checked
+            write = _copy if trusted else _replace_checked
             write(transaction, table, rows)
         return Snapshot(store, Commit(folders=transaction.new_folders))
 
@@ -50,10 +50,15 @@ def import_rows(store: Store, table: Table, rows: DataFrame) -> int:
     return store.run(lambda transaction: _replace_checked(transaction, table, rows))
 
 
+def _copy(transaction: Transaction, table: Table, rows: DataFrame) -> int:
+    """Replace a table with rows that are cheap to read twice, in tasks of bounded size whatever their order."""
+    return transaction.replace(table, rows, shares=period_shares(rows, table))
+
+
 def _replace_checked(transaction: Transaction, table: Table, rows: DataFrame) -> int:
     count, repeats = concurrently(
         rows.sparkSession,
-        lambda: transaction.replace(table, refusing(rows, table, column_faults(table))),
+        lambda: _copy(transaction, table, refusing(rows, table, column_faults(table))),
         lambda: repeated_keys(rows, table.key).take(1),
     )
     if repeats:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from unittest import mock
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from leanseason.models import seasons
 from leanseason.operators import execution, keyed
 from leanseason.schemas import RAW_PRICES
-from leanseason.storage.writes import import_rows
+from leanseason.storage import layout
+from leanseason.storage.writes import import_rows, seed_table
 from tests.build import frame, price, prices, series
 from tests.compare import rows_of
 from tests.metrics import measured
@@ -74,3 +76,21 @@ def test_an_import_counts_hashes_in_small_tasks_and_still_refuses_one_repeated_k
     hashes = execution.dealt_out(*deals.call_args.args)
     assert len(hashes.columns) == 1 and most_in_a_task(hashes) < 150
     assert store.read(RAW_PRICES).isEmpty()
+
+
+@pytest.mark.parametrize("trusted", [True, False])
+def test_a_large_month_from_one_task_is_written_by_many_and_a_small_one_stays_whole(spark, store, monkeypatch, trusted):
+    monkeypatch.setattr(layout, "TASK_ROWS", 100, raising=False)
+    months = ["2024-01"] * 2000 + ["2024-02"] * 100
+    given = [price(month, n, market_name=str(n)) for n, month in enumerate(months)]
+    rows, merging = frame(spark, RAW_PRICES, given).coalesce(1), "spark.sql.adaptive.coalescePartitions.enabled"
+    # Shares this small would otherwise be merged again.
+    spark.conf.set(merging, "false")
+    try:
+        seed_table(store, RAW_PRICES, rows, trusted)
+    finally:
+        spark.conf.unset(merging)
+    files = spark.read.parquet(store.path(RAW_PRICES)).groupBy("month", F.input_file_name()).count()
+    assert rows_of(files.where(F.col("month") == date(2024, 2, 1)), "count") == [(100,)]
+    assert files.agg(F.max("count")).first()[0] < 500
+    assert sorted(store.read(RAW_PRICES).collect()) == sorted(rows.collect())
