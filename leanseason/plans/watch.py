@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.operators.execution import concurrently
 from leanseason.plans.warehouse import Warehouse
-from leanseason.quality.monitoring import SOURCES
+from leanseason.quality.monitoring import SOURCES, Source
 from leanseason.schemas import Field, Table
 from leanseason.storage.store import starts_over
 
@@ -28,6 +25,7 @@ WATCH_LOG = Table(
 )
 
 _MART_OF = {"prices": "prices_monthly", "indicators": "macro_indicators_annual"}
+_MONITORING_VIEWS = ("source_freshness", "null_rates", "row_counts")
 _STAGES = "watched_stages"
 
 
@@ -45,25 +43,34 @@ def log_stage(warehouse: Warehouse) -> None:
 
 
 def visible_state(warehouse: Warehouse) -> DataFrame:
-    """Per source, the sizes of its views and marts and its latest load. All are read by name, as any reader would."""
-
-    def figures(layer: str, relation: str, source: Column, **totals: Column) -> DataFrame:
-        rows = warehouse.catalog[layer].read(relation)
-        return rows.groupBy(source.alias("source")).agg(*(total.alias(name) for name, total in totals.items()))
-
-    size, named, of_table = F.count("*"), F.col("source"), F.substring_index("source_table", "_", -1)
-    freshness = {name: F.max(name) for name in ("total_rows", "last_ingested_at")}
-    reads = [
-        partial(figures, "monitoring", "source_freshness", of_table, **freshness),
-        partial(figures, "monitoring", "null_rates", named, null_count=F.sum("null_count")),
-        partial(figures, "monitoring", "row_counts", named, country_periods=size),
-    ]
-    for source in SOURCES:
-        reads += [
-            partial(figures, "raw", source.table, F.lit(source.name), raw_rows=size),
-            partial(figures, "core", f"core_{source.name}", F.lit(source.name), core_rows=size),
-            partial(figures, "marts", _MART_OF[source.name], F.lit(source.name), mart_rows=size),
-            partial(figures, "marts", "risk_score_monthly", F.lit(source.name), risk_rows=size),
-        ]
-    seen = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), concurrently(warehouse.raw.spark, *reads))
-    return seen.groupBy("source").agg(*(F.max(name).alias(name) for name in WATCH_LOG.columns[2:])).fillna(0, _COUNTS)
+    """Per source, the sizes of its views and marts and its latest load. All are read by name, as any reader would.
+
+    The views are read in one statement, because only there does Spark see that they lie on the same files. It then
+    takes the totals of a source's raw, core and freshness views from one scan.
+    """
+
+    def size(mart: str) -> Column:
+        return warehouse.catalog["marts"].read(mart).agg(F.count("*")).scalar()
+
+    # Each mention of a view lists its folders anew, so those that both sources share are named only once.
+    monitoring = warehouse.catalog["monitoring"]
+    shared = ", ".join(f"{name} AS (SELECT * FROM {monitoring.qualified(name)})" for name in _MONITORING_VIEWS)
+    figures = " UNION ALL ".join(_view_figures(warehouse, source) for source in SOURCES)
+    views = monitoring.spark.sql(f"WITH {shared} {figures}")
+    mart_rows = F.coalesce(*(F.when(F.col("source") == name, size(mart)) for name, mart in _MART_OF.items()))
+    return views.withColumns({"mart_rows": mart_rows, "risk_rows": size("risk_score_monthly")})
+
+
+def _view_figures(warehouse: Warehouse, source: Source) -> str:
+    """SQL for one row with what a source's raw and core view and the ``_MONITORING_VIEWS`` show of it."""
+    raw = warehouse.catalog["raw"].qualified(source.table)
+    core = warehouse.catalog["core"].qualified(f"core_{source.name}")
+    return f"""
+        SELECT '{source.name}' AS source,
+            (SELECT count(*) FROM {raw}) AS raw_rows,
+            (SELECT count(*) FROM {core}) AS core_rows,
+            (SELECT total_rows FROM source_freshness WHERE source_table = '{source.table}') AS total_rows,
+            (SELECT last_ingested_at FROM source_freshness WHERE source_table = '{source.table}') AS last_ingested_at,
+            (SELECT coalesce(sum(null_count), 0) FROM null_rates WHERE source = '{source.name}') AS null_count,
+            (SELECT count(*) FROM row_counts WHERE source = '{source.name}') AS country_periods
+    """

@@ -7,7 +7,8 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException
 
-from leanseason.plans import queries
+from leanseason.plans import queries, watch
+from leanseason.plans.warehouse import Warehouse, transform
 from leanseason.schemas import RAW_INDICATORS, RAW_PRICES, STAGED_PRICES
 from leanseason.sources.tables import publish_table
 from leanseason.storage.catalog import Namespace, committed_rows
@@ -68,6 +69,33 @@ def test_monitoring_sees_a_load_at_once_while_the_marts_stay(spark, tmp_path):
     assert [spark.table(f"watched_{name}").count() for name in ("core.core_prices", "marts.prices_monthly")] == [3, 2]
 
 
+def built_on(spark, root, prices, indicators):
+    house = Warehouse(spark, str(root))
+    for table, rows in ((RAW_PRICES, prices), (RAW_INDICATORS, indicators)):
+        replace_table(house.raw, table, frame(spark, table, rows))
+    transform(house, build.countries(spark, "XAB"))
+    return house
+
+
+def test_watching_scans_a_raw_table_once_per_grouping_and_each_mart_once(spark, tmp_path):
+    prices = [row for market in range(50) for row in series("2024-01", [1, 2], market_name=str(market))]
+    seen = watch.visible_state(built_on(spark, tmp_path, prices, [build.indicator(2024, 5)]))
+    assert measured(seen, "Scan parquet", "numOutputRows") == 3 * (100 + 1) + 2 + 1 + 1
+    sizes = sorted_rows(seen, "source", "raw_rows", "core_rows", "total_rows", "mart_rows", "risk_rows")
+    assert sizes == [("indicators", 1, 1, 1, 1, 1), ("prices", 100, 100, 100, 2, 1)]
+
+
+def test_watching_counts_nulls_and_repeated_rows_and_gives_zeros_for_an_empty_source(spark, tmp_path):
+    prices = [price("2024-01", None)] * 2 + [price("2024-01", 1, country_code=None, ingested_at=None)]
+    house = built_on(spark, tmp_path, prices, [])
+    watch.log_stage(house)
+    logged = house.monitoring.read(watch.WATCH_LOG)
+    counts = sorted_rows(logged.drop("last_ingested_at"))
+    assert counts == [(0, "indicators", 0, 0, 0, 0, 0, 0, 0), (0, "prices", 3, 3, 3, 2, 2, 2, 0)]
+    loads = dict(logged.selectExpr("source", "unix_seconds(last_ingested_at)").collect())
+    assert loads == {"indicators": None, "prices": build.at("2024-01-28").timestamp()}
+
+
 @pytest.mark.parametrize("table", [RAW_PRICES, replace(RAW_PRICES, layout=None)], ids=["by month", "no layout"])
 def test_a_view_of_a_plain_file_moves_on_to_the_first_commit_and_follows_later_ones(spark, tmp_path, table):
     folder = build.data_folder(tmp_path / "o'clock, `data", {RAW_PRICES: series("2024-01", [9])})
