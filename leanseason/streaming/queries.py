Name the prices' origins from what the writers already worked out

Symptom: After its writers had finished, load_with_concurrent_writers parsed every price page again, checked every staged row again and scanned all stored prices, only to label the added rows.
Evidence: On the tenfold tables that one stage took in 7,058,730 rows and 20 CPU seconds, more than any other but the copy of the price table.
Fix: The stream keeps each batch's keys in the shared folder, the staged load hands on its batch tally, and the stored prices are looked up only if some may lie outside the copied folders. A resumed run still parses the pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2037 -> 2348 s, shuffle 4.99 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.09 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 12875 -> 9225 s, shuffle 49.66 -> 49.16 GB, spill 0.00 -> 0.00 GB, read 37.65 -> 33.78 GB, longest task 71 -> 70 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 2647 -> 1685 s, shuffle 5.43 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 5.75 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -138,5 +138,9 @@ def load_with_concurrent_writers(
     copied, _ = concurrently(spark, *(partial(seed_table, store, table, rows) for table, rows in stored.items()))
     price_pages, macro_pages = (read_landed(spark, data_dir, feed.pages) for feed in FEEDS)
     staged, loaded_at = read_table(spark, data_dir, STAGED_PRICES), for_run(loaded_at, logical_date)
-    shared_store.load_together(store.folder.uri, price_pages, staged, macro_pages, logical_date, loaded_at)
-    return shared_store.prices_with_origin(copied, stored[RAW_PRICES], price_pages, staged).drop("ingested_at")
+    stream, staged_load, _ = shared_store.load_together(
+        store.folder.uri, price_pages, staged, macro_pages, logical_date, loaded_at
+    )
+    return shared_store.prices_with_origin(
+        copied, stored[RAW_PRICES], price_pages, staged, stream.parsed, staged_load.batches
+    ).drop("ingested_at")

@@ -7,19 +7,22 @@ that it writes looks again at what is stored by then, and skips the keys that we
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.operators.execution import concurrently
+from leanseason.operators.execution import checkpointed, concurrently
 from leanseason.operators.sieve import sieved
 from leanseason.plans.ingest import INDICATORS, load_month
 from leanseason.plans.staged import load_batches, sound_rows, tally_batches
 from leanseason.schemas import RAW_PRICES
+from leanseason.sources.pages import accepted
 from leanseason.sources.price_pages import price_records
-from leanseason.storage.store import Snapshot, Store
+from leanseason.storage.store import Snapshot, Store, Transaction
 from leanseason.streaming.prices import ingest_totals, price_ingest
 from leanseason.streaming.replay import replay
 
@@ -28,11 +31,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class WriterReport:
-    """How many usable rows a writer submitted in one run, repeats included, and how many of them it added."""
+    """How many usable rows a writer submitted in one run, repeats included, and how many of them it added.
+
+    For :func:`with_origin`, the staged load also has its tallied ``batches``. A stream that took all its pages in this
+    run has the keys that it ``parsed`` from them, batch by batch.
+    """
 
     writer: str
     submitted: int
     inserted: int
+    parsed: Sequence[DataFrame] = field(default=(), compare=False)
+    batches: DataFrame | None = field(default=None, compare=False)
 
     @property
     def skipped(self) -> int:
@@ -51,14 +60,24 @@ def load_together(
     spark = price_pages.sparkSession
 
     def stream() -> WriterReport:
-        store = Store(spark, root)
-        before = ingest_totals(store.snapshot())
-        replay(price_ingest(loaded_at), store, price_pages, "page_id")
-        return WriterReport("stream", *(now - then for now, then in zip(ingest_totals(store.snapshot()), before)))
+        store, job = Store(spark, root), price_ingest(loaded_at)
+        parsed: dict[str, DataFrame] = {}
+
+        def load_and_keep_keys(transaction: Transaction, validated: DataFrame) -> None:
+            job.apply(transaction, validated)
+            if (batch := transaction.mark(job.name)) not in parsed:
+                parsed[batch] = checkpointed(accepted(validated).select(*RAW_PRICES.key), spark)
+
+        before = store.snapshot()
+        at_landing = replay(replace(job, apply=load_and_keep_keys), store, price_pages, "page_id")
+        resumed = at_landing.base.number < before.base.number
+        counts = (now - then for now, then in zip(ingest_totals(store.snapshot()), ingest_totals(before)))
+        return WriterReport("stream", *counts, parsed=() if resumed else tuple(parsed.values()))
 
     def staged() -> WriterReport:
-        committed = load_batches(Store(spark, root), staged_prices).where("status = 'committed'")
-        return WriterReport("staged", *committed.agg(F.sum("submitted"), F.sum("inserted")).fillna(0).first())
+        batches = load_batches(Store(spark, root), staged_prices)
+        counts = batches.where("status = 'committed'").agg(F.sum("submitted"), F.sum("inserted")).fillna(0).first()
+        return WriterReport("staged", *counts, batches=batches)
 
     def indicators() -> WriterReport:
         load = load_month(Store(spark, root), INDICATORS, macro_pages, logical_date, loaded_at)
@@ -71,23 +90,45 @@ def load_together(
 
 
 def prices_with_origin(
-    copied: Snapshot, stored: DataFrame, price_pages: DataFrame, staged_prices: DataFrame
+    copied: Snapshot,
+    stored: DataFrame,
+    price_pages: DataFrame,
+    staged_prices: DataFrame,
+    parsed: Sequence[DataFrame] = (),
+    batches: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`with_origin` of a store's latest prices. The folders that were ``copied`` from ``stored`` need no join."""
-    latest = copied.store.snapshot()
-    written = with_origin(latest.read_appended(RAW_PRICES, since=copied), stored, price_pages, staged_prices)
+    latest, copies = copied.store.snapshot(), set(copied.folders(RAW_PRICES))
+    if copies and copies <= set(latest.folders(RAW_PRICES)):
+        # Writers skip the stored keys, so only a compaction could have put one into another folder.
+        stored = stored.limit(0)
+    appended = latest.read_appended(RAW_PRICES, since=copied)
+    written = with_origin(appended, stored, price_pages, staged_prices, parsed, batches)
     has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in RAW_PRICES.key))
     untouched = latest.read_untouched(RAW_PRICES, since=copied).withColumn("origin", F.when(has_key, "stored"))
     return untouched.unionByName(written)
 
 
-def with_origin(prices: DataFrame, stored: DataFrame, price_pages: DataFrame, staged_prices: DataFrame) -> DataFrame:
-    """Add who had each key: ``stored`` beforehand, or else offered by the ``stream``, ``staged`` or by ``both``."""
+def with_origin(
+    prices: DataFrame,
+    stored: DataFrame,
+    price_pages: DataFrame,
+    staged_prices: DataFrame,
+    parsed: Sequence[DataFrame] = (),
+    batches: DataFrame | None = None,
+) -> DataFrame:
+    """Add who had each key: ``stored`` beforehand, or else offered by the ``stream``, ``staged`` or by ``both``.
+
+    The keys ``parsed`` from all the pages and the tallied ``batches`` are worked out here only if they are not given.
+    """
     key = list(RAW_PRICES.key)
+    unparsed = price_pages.limit(0) if parsed else price_pages
+    streamed = reduce(DataFrame.union, parsed, price_records(unparsed).select(*key))
+    staged = sound_rows(staged_prices, tally_batches(staged_prices) if batches is None else batches)
     holders = (
         stored.select(*key, F.lit(1).alias("holder"))
-        .union(price_records(price_pages).select(*key, F.lit(2)))
-        .union(sound_rows(staged_prices, tally_batches(staged_prices)).select(*key, F.lit(4)))
+        .union(streamed.select(*key, F.lit(2)))
+        .union(staged.select(*key, F.lit(4)))
     )
     origin = "CASE bit_or(holder) WHEN 2 THEN 'stream' WHEN 4 THEN 'staged' WHEN 6 THEN 'both' ELSE 'stored' END"
     origins = sieved(holders, prices, key).groupBy(*key).agg(F.expr(origin).alias("origin"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import subprocess
 import sys
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from leanseason import schemas
 from leanseason.defaults import LOADED_AT, LOGICAL_DATE
@@ -20,9 +22,9 @@ from leanseason.sources.tables import read_tables
 from leanseason.storage.catalog import Namespace
 from leanseason.storage.store import ConcurrentWriteError, Store
 from leanseason.storage.writes import compact, insert_new, seed_table, upsert
-from leanseason.streaming import queries, shared_store, sql
+from leanseason.streaming import queries, runner, shared_store, sql
 from tests.build import data_folder, frame, price, price_page, price_record, served_price
-from tests.compare import assert_matches_sql, connect, sorted_rows
+from tests.compare import assert_matches_sql, connect, rows_of, sorted_rows
 from tests.failures import Stopped, overtaken_once, stopping_at_commit, writes
 from tests.metrics import measured
 
@@ -123,6 +125,46 @@ def test_naming_the_origins_shuffles_only_what_the_writers_added(spark, tmp_path
     assert sorted_rows(found, "market_name", "origin") == sorted(expected.items())
 
 
+def odd_offers(folder):
+    """Repeated rows and ids, null keys, an empty page and a refused batch, with the origins that they give."""
+    stored = [price("2024-03", 1, market_name=name) for name in ("Old", "Old", None)]
+    batches = {"Old": 1, "Both": 1, "Staged": 1, "Stream": 2, None: 2}
+    offered = [price("2024-03", 2, market_name=name, row_id=1, batch_id=batch) for name, batch in batches.items()]
+    pages = [
+        price_page(1, *(price_record(mktName=name) for name in ("Old", "Both", "Both", None))),
+        price_page(1, payload=None),
+        price_page(2, price_record(mktName="Stream")),
+        price_page(2, price_record(mktName="Nowhere"), country_code=None),
+    ]
+    origins = [("Old", "stored")] * 2 + [("Both", "both"), ("Staged", "staged"), ("Stream", "stream")]
+    tables = {RAW_PRICES: stored, schemas.STAGED_PRICES: offered, schemas.PRICE_PAGES: pages}
+    return str(data_folder(folder, tables)), Counter([*origins, (None, None), ("Nowhere", None)])
+
+
+def test_naming_the_origins_repeats_none_of_the_writers_work(spark, tmp_path):
+    folder, expected = odd_offers(tmp_path)
+    with mock.patch.object(shared_store, "tally_batches", wraps=staged.tally_batches) as second_tally:
+        found = queries.load_with_concurrent_writers(spark, folder)
+    assert Counter(rows_of(found, "market_name", "origin")) == expected
+    assert not {"raw_prices.parquet", "price_pages.parquet"} & {Path(file).name for file in found.inputFiles()}
+    assert not second_tally.called
+
+
+def test_stored_rows_that_a_compaction_moves_keep_their_origin(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS", 1)
+    folder, expected = odd_offers(tmp_path)
+    assert Counter(rows_of(queries.load_with_concurrent_writers(spark, folder), "market_name", "origin")) == expected
+
+
+def test_a_resumed_run_names_the_origins_of_earlier_batches_too(spark, store, tmp_path):
+    folder, expected = odd_offers(tmp_path / "data")
+    with stopping_at_commit(lambda own: own.new_marks.get("price_ingest") == "1"):
+        with pytest.raises(StreamingQueryException):
+            queries.load_with_concurrent_writers(spark, folder, output=store.folder.uri)
+    found = queries.load_with_concurrent_writers(spark, folder, output=store.folder.uri)
+    assert Counter(rows_of(found, "market_name", "origin")) == expected
+
+
 def test_an_overtaken_batch_of_the_price_stream_is_parsed_once(spark, store, tmp_path):
     page = price_page(1, price_record(), price_record(mktName="Hill"))
     folder = data_folder(tmp_path / "data", {schemas.PRICE_PAGES: [page]})
