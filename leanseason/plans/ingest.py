@@ -29,7 +29,7 @@ from leanseason.sources.macro_pages import validate_macro_records
 from leanseason.sources.pages import ARRIVAL, accepted, rejected
 from leanseason.sources.price_pages import validate_price_records
 from leanseason.storage.store import Store, Transaction
-from leanseason.storage.writes import extent, insert_new, new_rows
+from leanseason.storage.writes import extent, insert_new, new_rows, spanning
 
 log = logging.getLogger(__name__)
 
@@ -125,7 +125,8 @@ def load_records(
     in_window = time_within(*window)
     # One row per reason, and one for the usable records.
     by_reason = validated.where(F.col("reason").isNotNull() | in_window).groupBy("reason")
-    extents = dict(by_reason.agg(extent(feed.target)).collect())
+    groups = by_reason.agg(extent(feed.target), extent(feed.quarantine)).collect()
+    extents = {reason: own for reason, own, _ in groups}
     tally = {reason: own.size for reason, own in extents.items()}
     submitted = tally.pop(None, 0)
 
@@ -137,7 +138,8 @@ def load_records(
 
     def set_aside() -> None:
         if tally:
-            insert_new(transaction, feed.quarantine, rejected(validated))
+            unusable = spanning([own for reason, _, own in groups if reason is not None])
+            insert_new(transaction, feed.quarantine, rejected(validated), unusable)
 
     (inserted, added), _ = concurrently(validated.sparkSession, insert, set_aside)
     report = LoadReport(submitted, inserted, tally, added)

@@ -9,13 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leanseason.operators.execution import cached, checkpointed, concurrently
+from leanseason.operators.execution import cached, checkpointed, checkpointed_with, concurrently
 from leanseason.plans.direct import run_price_job
 from leanseason.plans.ingest import FEEDS, Feed, load_records, load_window
 from leanseason.schemas import PRICE_FILES, Table
 from leanseason.sources.landing import read_saved_files
 from leanseason.sources.price_files import picked_file_ids, price_lines
 from leanseason.storage.store import Store, Transaction
+from leanseason.storage.writes import extent, insert_new
 
 
 def load_folders(
@@ -42,11 +43,12 @@ def load_pages(
     pages: DataFrame,
     loaded_at: datetime | None = None,
     logical_date: date | None = None,
+    register: Table | None = None,
 ) -> DataFrame:
     """Load all periods of some pages, or the rolling window of a ``logical_date``. Each page is parsed once.
 
     Returns per ``page_id`` its ``size_bytes``, its usable records of any period (``kept``), its ``rejected`` ones, and
-    the rows that it ``inserted``.
+    the rows that it ``inserted``. A ``register`` table gets these entries too, for the pages that it lacks.
     """
     with cached(feed.validate(pages)) as validated:
         load = partial(load_window, logical_date=logical_date) if logical_date else load_records
@@ -57,7 +59,12 @@ def load_pages(
             added.selectExpr("page_id", "1 AS inserted"),
         )
         ledger = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries).fillna(0)
-        return checkpointed(ledger.groupBy("page_id").agg(*(F.sum(name).alias(name) for name in ledger.columns[1:])))
+        totals = ledger.groupBy("page_id").agg(*(F.sum(name).alias(name) for name in ledger.columns[1:]))
+        if register is None:
+            return checkpointed(totals)
+        totals, page_range = checkpointed_with(totals, extent(register))
+    insert_new(transaction, register, totals, page_range)
+    return totals
 
 
 def _load_month(store: Store, feed: Feed, folder: str, logical_date: date, loaded_at: datetime | None) -> DataFrame:

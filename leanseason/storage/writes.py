@@ -72,10 +72,22 @@ def extent(table: Table) -> Column:
     return F.struct(F.count("*").alias("size"), F.min(lead), F.max(lead), periods)
 
 
+def spanning(extents: Collection[Row]) -> Row:
+    """One :func:`extent` for several sets of rows that are meant for a table without layout."""
+    sizes, lowest, highest, _ = zip(*extents)
+    ends = [end for end in lowest + highest if end is not None]
+    return Row(sum(sizes), min(ends, default=None), max(ends, default=None), None)
+
+
 def _leading_column(table: Table) -> str:
     return next(name for name in table.key if table.layout is None or name != table.layout.column)
 
 
+def _keys_within(snapshot: Snapshot, table: Table, batch_extent: Row) -> DataFrame:
+    _, lowest, highest, periods = batch_extent
+    return snapshot.read_keys(table, periods).where(F.col(_leading_column(table)).between(lowest, highest))
+
+
 def new_rows(
     snapshot: Snapshot, table: Table, batch: DataFrame, arrival: Sequence[str] = (), known_extent: Row | None = None
 ) -> DataFrame:
@@ -87,16 +99,22 @@ def new_rows(
     firsts = first_per_key(batch, table.key, arrival) if arrival else batch
     if not snapshot.folders(table):
         return firsts
-    size, lowest, highest, periods = known_extent or batch.agg(extent(table)).first()[0]
-    nearby = snapshot.read_keys(table, periods).where(F.col(_leading_column(table)).between(lowest, highest))
+    batch_extent = known_extent or batch.agg(extent(table)).first()[0]
+    size, nearby = batch_extent[0], _keys_within(snapshot, table, batch_extent)
     # Keys compress so well that Spark would think millions of them small enough to broadcast.
     stored = (sieved(nearby, batch, table.key) if size <= MOST_KEYS else nearby).hint("merge")
     return unseen(firsts, stored, table.key)
 
 
-def insert_new(transaction: Transaction, table: Table, batch: DataFrame) -> int:
-    """Append the :func:`new_rows` of a batch with unique keys, so that the first write wins. Returns their number."""
-    return transaction.append(table, new_rows(transaction, table, batch))
+def insert_new(transaction: Transaction, table: Table, batch: DataFrame, known_extent: Row | None = None) -> int:
+    """Append the :func:`new_rows` of a batch with unique keys, so that the first write wins. Returns their number.
+
+    Keys that count arrivals seldom lie among the stored ones. If none is stored within the ``known_extent``, the batch
+    is read only once and not shuffled.
+    """
+    if known_extent and transaction.folders(table) and not _keys_within(transaction, table, known_extent).count():
+        return transaction.append(table, batch)
+    return transaction.append(table, new_rows(transaction, table, batch, known_extent=known_extent))
 
 
 def upsert(

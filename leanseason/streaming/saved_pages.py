@@ -11,7 +11,6 @@ from leanseason.plans.ingest import Feed
 from leanseason.plans.saved_files import load_pages
 from leanseason.schemas import PAGE_ID, Field, Table
 from leanseason.storage.store import Transaction
-from leanseason.storage.writes import insert_new
 from leanseason.streaming.runner import StreamJob
 
 
@@ -26,6 +25,6 @@ def saved_page_ingest(feed: Feed, loaded_at: datetime | None = None) -> StreamJo
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         with cached(batch) as pages:
-            insert_new(transaction, register_of(feed), load_pages(transaction, feed, pages, loaded_at))
+            load_pages(transaction, feed, pages, loaded_at, register=register_of(feed))
 
     return StreamJob(f"saved_{feed.pages.name}", feed.pages, apply, reads_saved_files=True)

@@ -6,10 +6,12 @@ import json
 import os
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leanseason.operators.merge import unseen
 from leanseason.plans.ingest import PRICES
 from leanseason.plans.saved_files import load_pages
 from leanseason.schemas import MACRO_PAGES, PRICE_PAGES, RAW_PRICES
@@ -55,6 +57,32 @@ def test_a_stream_that_is_stopped_and_resumed_equals_the_load_of_all_files(spark
     assert {(row[0].date(), row[1]) for row in sorted_rows(store.read(RAW_PRICES))} == {(date(2024, 3, 1), "X/+")}
 
 
+def load_batch(store: Store, *pages: dict) -> None:
+    batch = frame(store.spark, PRICE_PAGES, pages)
+    store.run(lambda transaction: saved_page_ingest(PRICES).apply(transaction, batch))
+
+
+def test_new_files_reach_the_quarantine_and_the_register_without_a_join(store):
+    load_batch(store, price_page(1, price_record(), None))
+    with mock.patch("leanseason.storage.writes.unseen", wraps=unseen) as joins:
+        load_batch(store, price_page(2, price_record(), None), price_page(3, payload=""))
+    assert [join.args[2] for join in joins.call_args_list] == [RAW_PRICES.key]
+    assert sorted_rows(store.read(PRICES.quarantine), "page_id", "position") == [(1, 1), (2, 1), (3, -1)]
+    assert sorted_rows(store.read(register_of(PRICES)).drop("size_bytes")) == [(1, 1, 1, 1), (2, 1, 1, 0), (3, 0, 1, 0)]
+
+
+def test_a_page_that_comes_again_is_entered_once_among_empty_and_odd_batches(store):
+    again = price_page(5, price_record(date="never"))
+    load_batch(store, again)
+    load_batch(store)
+    load_batch(store, price_page(None, payload=None))
+    load_batch(store, price_page(4, None), again, *[price_page(6, payload=None)] * 2, price_page(7))
+    quarantined = sorted_rows(store.read(PRICES.quarantine).fillna(0), "page_id", "position")
+    assert quarantined == [(0, -1), (4, 0), (5, 0), (6, -1), (6, -1)]
+    registered = sorted_rows(store.read(register_of(PRICES)), "page_id", "rejected")
+    assert registered == [(0, 1), (4, 1), (5, 1), (6, 2), (7, 0)]
+
+
 def test_described_files_read_back_as_the_rows_that_were_saved(spark, tmp_path):
     rows = [macro_page(-1, indicator_name='é/="' * 200, fetched_at=at("2024-12-01T01:02:03.456789"))]
     rows += [macro_page(2, payload="", indicator_code=""), macro_page(2**62, payload="\N{BYTE ORDER MARK}a\r\n")]
