@@ -164,12 +164,10 @@ def load_window(
 ) -> LoadReport:
     """:func:`load_records` for the rolling window of a monthly run, with a count of what was fetched for it."""
     window = rolling_window(logical_date)
+    report = load_records(transaction, feed, validated, loaded_at, window, traced)
+    # The load has filled the cache by now. Two jobs that fill it at once parse the same pages on different executors.
     fetched = accepted(validated).where(time_within(*window)).groupBy(*feed.fetched.key).count()
-    report, _ = concurrently(
-        validated.sparkSession,
-        lambda: load_records(transaction, feed, validated, loaded_at, window, traced),
-        lambda: transaction.replace(feed.fetched, fetched.withColumnRenamed("count", "records")),
-    )
+    transaction.replace(feed.fetched, fetched.withColumnRenamed("count", "records"))
     return report
 
 

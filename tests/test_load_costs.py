@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from leanseason.defaults import LOGICAL_DATE
 from leanseason.plans import queries
+from leanseason.plans.ingest import PRICES, load_month
 from leanseason.schemas import MACRO_PAGES, PRICE_PAGES, RAW_PRICES
-from tests.build import data_folder, macro_page, macro_record, price, price_page, price_record
+from leanseason.storage.store import Transaction
+from tests.build import data_folder, frame, macro_page, macro_record, price, price_page, price_record
 from tests.compare import sorted_rows
 from tests.metrics import measured
 
@@ -21,6 +24,23 @@ def test_a_gated_load_and_its_replay_read_each_page_once(spark, tmp_path, monkey
     assert reads.value == 2
 
 
+def test_a_monthly_load_counts_the_fetched_records_only_once_its_pages_are_parsed(spark, store, monkeypatch):
+    pages = [price_page(1, price_record(), price_record(), None), price_page(1, payload=None), price_page(2)]
+    pages.append(price_page(3, price_record(), country_code=None))
+    reads, read_before, replace = spark.sparkContext.accumulator(0), {}, Transaction.replace
+
+    def noting_reads(transaction, table, rows):
+        read_before[table] = reads.value
+        return replace(transaction, table, rows)
+
+    monkeypatch.setattr(Transaction, "replace", noting_reads)
+    counted = F.udf(lambda page_id: reads.add(1) or page_id, "long", useArrow=False)("page_id")
+    load = load_month(store, PRICES, frame(spark, PRICE_PAGES, pages).withColumn("page_id", counted), LOGICAL_DATE)
+    assert (load.submitted, load.inserted, sum(load.rejected.values())) == (3, 2, 2)
+    assert dict(store.read(PRICES.fetched).collect()) == {"XAB": 2, None: 1}
+    assert read_before[PRICES.fetched] == reads.value == len(pages)
+
+
 def test_marking_revised_prices_does_not_shuffle_the_unchanged_ones(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
